@@ -1,0 +1,24 @@
+"""Building Spark ML vectors without leaving the JVM."""
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_SPARSE = 0
+
+
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A sparse vector from ascending indices and their values.
+
+    Spark has a function for dense vectors only, and no cast into the vector type. Its JSON reader
+    does accept that type, and doubles survive the trip through JSON exactly.
+    """
+    parts = F.struct(
+        F.lit(_SPARSE).alias("type"),
+        F.lit(size).alias("size"),
+        indices.alias("indices"),
+        values.alias("values"),
+    )
+    as_json = F.to_json(F.struct(parts.alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]

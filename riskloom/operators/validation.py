@@ -1,0 +1,196 @@
+"""Checking delivered CSV lines against the declared tables, in one pass over all files.
+
+``lines`` always has the columns ``table_name``, ``file_id``, ``line_no`` and ``line``. The first
+line of a file is its header, and its other non-empty lines are its data lines. Files for tables
+that are not declared are ignored.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.csv_fields import field_text, split_fields
+from riskloom.operators.lookups import join_lookups
+from riskloom.sources.declared import Declarations, DeclaredColumn, DeclaredTable
+from riskloom.sources.scratch import materialise
+
+FILE = ["table_name", "file_id"]
+DELIVERY_ORDER = ["file_id", "line_no"]
+
+QUARANTINE_SCHEMA = (
+    "table_name string, file_id bigint, line_no bigint, reason string, column_name string,"
+    " line string"
+)
+
+# How each type has to be written. A cast alone would also take padded or abridged values.
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_SPELLINGS = {
+    "int": "[+-]?[0-9]+",
+    "bigint": "[+-]?[0-9]+",
+    "boolean": "(?i:1|0|t|f|true|false)",
+    "date": _DATE,
+    "timestamp": _DATE + " ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?",
+    "uuid": "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
+}
+
+
+def read_headers(lines: DataFrame, declared: Declarations) -> DataFrame:
+    """One row per file, describing its header.
+
+    ``positions`` says where each declared column stands, from 1, or 0 if it is absent; header
+    names are matched in upper case, and of a repeated name the first counts. ``missing`` names
+    the absent columns, and the header is ``usable`` if there are none. ``width`` is its number of
+    fields, and ``data_lines`` the number of data lines under it.
+    """
+    names = _per_table(declared, lambda table: f"array({', '.join(map(repr, table.names))})")
+    return (
+        lines.where(F.col("table_name").isin(*declared))
+        .groupBy(*FILE)
+        .agg(
+            F.expr("min(line_no) AS header_no"),
+            F.expr("min_by(line, line_no) AS header"),
+            F.expr("count_if(line != '') AS filled_lines"),
+        )
+        .withColumns(
+            {"fields": F.transform(split_fields(F.col("header")), field_text), "names": names}
+        )
+        .selectExpr(
+            *FILE,
+            "header_no",
+            "filled_lines - IF(header = '', 0, 1) AS data_lines",
+            "coalesce(array_size(fields), 0) AS width",
+            "transform(names, n -> int(coalesce(array_position(fields, upper(n)), 0))) AS positions",
+            "filter(names, (n, i) -> positions[i] = 0) AS missing",
+            "size(missing) = 0 AS usable",
+        )
+    )
+
+
+def pick_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The data lines of the files in ``headers``, with the ``fields`` of the declared columns.
+
+    Where a line has no such fields, ``fault`` says why: ``bad_header`` or ``malformed``.
+    """
+    layouts = headers.select(*FILE, "header_no", "width", "positions", "usable")
+    fault = """CASE WHEN NOT usable THEN 'bad_header'
+                    WHEN NOT array_size(cells) <=> width THEN 'malformed' END"""
+    in_order = F.transform("positions", lambda at: field_text(F.element_at("cells", at)))
+    return (
+        join_lookups(lines.where("line != ''"), FILE, layouts)
+        .where("line_no > header_no")
+        .withColumn("cells", split_fields(F.col("line")))
+        .withColumn("fault", F.expr(fault))
+        .select(*lines.columns, "fault", F.when(F.isnull("fault"), in_order).alias("fields"))
+    )
+
+
+def check_lines(lines: DataFrame, headers: DataFrame, declared: Declarations) -> DataFrame:
+    """Convert and judge every data line. Materialise the result before filtering it.
+
+    ``broken`` lists each column that breaks the rule ``required``, ``length`` or ``type``.
+    ``reason`` and ``column_name`` give the line's first problem, so a line is valid if its reason
+    is null. ``key`` is the converted primary key as text, if the line has a sound one. The
+    converted values are kept for ``valid_rows``.
+    """
+    converted = pick_fields(lines, headers).selectExpr("*", *map(_record, declared.values()))
+    judged = converted.withColumns(
+        {
+            "broken": F.when(F.isnull("fault"), F.array_compact(_per_table(declared, _breaches))),
+            "key": _per_table(declared, _key),
+        }
+    )
+    return judged.drop("fields").selectExpr(
+        "*",
+        "coalesce(fault, get(broken, 0).rule) AS reason",
+        "get(broken, 0).column_name AS column_name",
+    )
+
+
+def validate(lines: DataFrame, declared: Declarations) -> DataFrame:
+    """Read the headers, check the lines under them, and keep the outcome for repeated use."""
+    headers = materialise(read_headers(lines, declared))
+    own = lines.where(F.col("table_name").isin(*declared))
+    return materialise(check_lines(own, headers, declared))
+
+
+def valid_rows(checked: DataFrame, table: DeclaredTable) -> DataFrame:
+    """The typed rows of one table's valid lines, with the file and line that each came from."""
+    valid = checked.where(f"table_name = '{table.name}' AND reason IS NULL")
+    return valid.select(f"{_record_name(table)}.*", *DELIVERY_ORDER)
+
+
+def mark_repeats(checked: DataFrame, among: Column) -> DataFrame:
+    """Add ``repeated``: the line meets ``among``, and so does an earlier one with its key."""
+    place = F.struct(*DELIVERY_ORDER)
+    firsts = materialise(
+        checked.where(among & F.isnotnull("key"))
+        .groupBy("table_name", "key")
+        .agg(F.min(place).alias("_first"), F.count("*").alias("_lines"))
+        .where("_lines > 1")
+        .drop("_lines")
+    )
+    repeated = F.coalesce(among & (place > F.col("_first")), F.lit(False))
+    marked = join_lookups(checked, ["table_name", "key"], firsts).withColumn("repeated", repeated)
+    return marked.drop("_first")
+
+
+def refuse_keys(checked: DataFrame, taken: Column, declared: Declarations) -> DataFrame:
+    """Give the reason ``repeated_key`` to the valid lines whose key is ``taken``."""
+    refused = F.isnull("reason") & taken
+    key_name = key_column_name(declared)
+    return checked.withColumns(
+        {
+            "reason": F.when(refused, "repeated_key").otherwise(F.col("reason")),
+            "column_name": F.when(refused, key_name).otherwise(F.col("column_name")),
+        }
+    )
+
+
+def key_column_name(declared: Declarations) -> Column:
+    """The name of the primary key of each line's table."""
+    return _per_table(declared, lambda table: repr(table.key) if table.key else "string(NULL)")
+
+
+def _per_table(declared: Declarations, expression: Callable[[DeclaredTable], str]) -> Column:
+    branches = (f"WHEN '{name}' THEN {expression(table)}" for name, table in declared.items())
+    return F.expr(f"CASE table_name {' '.join(branches)} END")
+
+
+def _record_name(table: DeclaredTable) -> str:
+    return f"_as_{table.name}"
+
+
+def _record(table: DeclaredTable) -> str:
+    values = ", ".join(
+        f"{_convert(f'fields[{table.columns.index(column)}]', column)} AS `{column.name}`"
+        for column in table.stored_columns
+    )
+    return f"IF(table_name = '{table.name}', struct({values}), NULL) AS {_record_name(table)}"
+
+
+def _convert(text: str, column: DeclaredColumn) -> str:
+    """The typed value of a field; null if it is too long or not of the type."""
+    if column.length is not None:
+        kept = f"rtrim({text})" if column.type == "char" else text
+        return f"IF(char_length({kept}) <= {column.length}, {kept}, NULL)"
+    value = f"lower({text})" if column.type == "uuid" else f"try_cast({text} AS {column.spark_type})"
+    return rf"IF({text} RLIKE r'\A{_SPELLINGS[column.type]}\z', {value}, NULL)"
+
+
+def _breaches(table: DeclaredTable) -> str:
+    def breach(column: DeclaredColumn, rule: str) -> str:
+        return f"struct('{column.name}' AS column_name, '{rule}' AS rule)"
+
+    checks = (
+        f"""CASE WHEN fields[{at}] IS NULL
+                 THEN {breach(column, "required") if column.required else "NULL"}
+                 WHEN {_record_name(table)}.`{column.name}` IS NULL
+                 THEN {breach(column, "type" if column.length is None else "length")} END"""
+        for at, column in enumerate(table.columns)
+    )
+    return f"array({', '.join(checks)})"
+
+
+def _key(table: DeclaredTable) -> str:
+    return f"string({_record_name(table)}.`{table.key}`)" if table.key else "string(NULL)"

@@ -1,0 +1,64 @@
+"""The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total length of the files under the path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The sorted names of the folders in ``parent`` that Spark wrote to their end."""
+    system, pattern = _locate(spark, f"{parent}/*/{SUCCESS_MARKER}")
+    markers = system.globStatus(pattern) or ()
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not in use yet."""
+    system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    if system.exists(new):
+        raise FileExistsError(target)
+    if not system.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+class TemporaryFolder:
+    """A newly made folder with a random name. It is the only thing that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/riskloom-scratch-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written into it."""
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._location)

@@ -1,0 +1,85 @@
+"""Working space in the folder that the cluster shares as ``spark.checkpoint.dir``."""
+
+import functools
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.sources.files import TemporaryFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_application_folders: dict[str, TemporaryFolder] = {}
+_short_lived_folder: ContextVar[TemporaryFolder | None] = ContextVar("folder", default=None)
+
+
+@functools.cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="riskloom-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return _single_machine_folder()
+
+
+def work_folder(spark: SparkSession, work_dir: str | None) -> str:
+    """The folder for a job's output: the one asked for, else a new one in the shared folder."""
+    return work_dir or f"{shared_folder(spark)}/riskloom-output-{uuid.uuid4().hex}"
+
+
+def intermediate_path(spark: SparkSession) -> str:
+    """An unused path for data that is needed only until the application ends."""
+    folder = _short_lived_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialised inside the block when it ends, so that a stream leaves none."""
+    folder = TemporaryFolder(spark, _application_folder(spark).path)
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    parent = shared_folder(spark)
+    if parent not in _application_folders:
+        folder = TemporaryFolder(spark, parent)
+        folder.remove_at_exit()
+        _application_folders[parent] = folder
+    return _application_folders[parent]
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute rows once into shared Parquet, and return a scan of it.
+
+    The copy outlives any executor, later steps read only the columns they need, and its true size
+    is known when Spark decides on a broadcast.
+    """
+    spark = rows.sparkSession
+    path = intermediate_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialise``, for when the partitions and the order in them have to be kept."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return rows.checkpoint()
