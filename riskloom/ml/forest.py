@@ -49,6 +49,7 @@ class ForestSettings:
             impurity="gini",
             featureSubsetStrategy="sqrt",
             bootstrap=True,
+            cacheNodeIds=True,
             rawPredictionCol="",
             predictionCol="",
         )
