@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.skew import SLICE, estimated_bytes, find_hot_groups
 
+BROADCAST_SETTING = "spark.riskloom.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 * 2**20
+
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """The size in bytes, as stored, of the largest lookup that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def join_lookups(rows: DataFrame, keys: Sequence[str], *lookups: DataFrame) -> DataFrame:
     """Left-join lookups that have at most one row per key.
 
-    A lookup within the session's broadcast limit is broadcast. For the larger ones the rows are
+    A lookup whose size is within ``broadcast_limit`` is broadcast. For the larger ones the rows are
     shuffled, once for all of them, with each hot key salted over many tasks and only that key's
     lookup row copied. Adaptive execution cannot be relied on for this, since it does not split a
     join whose other side was just aggregated or de-duplicated.

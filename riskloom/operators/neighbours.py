@@ -5,12 +5,13 @@ that of the one-hot vectors: the squared differences of the numbers, plus 2 for
 that differs. The search is branch and bound over a packed R-tree, laid out as tables:
 
 1. Sort the points so that similar ones are adjacent, and cut them into leaves of equal size.
-2. Search each leaf by itself. That gives every point a radius that its true neighbours lie in.
+2. Search each home, a run of a few leaves, by itself. That gives every point a radius that its
+   true neighbours lie in.
 3. Put bounding boxes around the leaves, and around groups of boxes. Each point descends, by one
    join per level, only into the boxes that reach inside its radius.
 4. Search the leaves so reached, and keep the nearest points found anywhere.
 
-No task holds more than one leaf and a bounded number of points that visit it.
+No task holds more than one home, or one leaf and a bounded number of points that visit it.
 """
 
 from dataclasses import dataclass
@@ -28,8 +29,9 @@ from riskloom.sources.scratch import materialise
 
 MOST_BOXES_TO_BROADCAST = 32_768
 
-# Grids of growing fineness. Sorting by the cells in turn keeps near numbers near in the order.
-_GRID_CELLS = """flatten(transform(array(1, 2, 4, 8, 32, 256),
+# Grids of growing fineness, from the bare sign down. Sorting by their cells in turn keeps near
+# numbers near in the order.
+_GRID_CELLS = """flatten(transform(array(1e-9, 0.25D, 0.5D, 1D, 2D, 4D, 8D, 32D, 256D),
                          fineness -> transform(numbers, x -> floor(x * fineness))))"""
 _POINT = ["position", "numbers", "slots"]
 
@@ -38,7 +40,8 @@ _POINT = ["position", "numbers", "slots"]
 class TreeShape:
     """The sizes of the search's units of work. They affect its speed, not its distances."""
 
-    leaf_points: int = 512
+    leaf_points: int = 256
+    leaves_per_home: int = 4
     single_leaf_points: int = 4096
     fan_out: int = 32
     visitors_per_task: int = 16_384
@@ -72,10 +75,13 @@ def nearest_neighbours(
 
     order = ["slots", F.expr(_GRID_CELLS), "numbers", "id"]
     placed = number_rows(points, ["tree"], order, "position").selectExpr(
-        "id", *_POINT, f"least(position div {shape.leaf_points}, {leaves - 1}) AS leaf"
+        "id",
+        *_POINT,
+        f"least(position div {shape.leaf_points}, {leaves - 1}) AS leaf",
+        f"leaf div {shape.leaves_per_home} AS home",
     )
     found_column = f"found array<struct<squared: double, neighbour_id: {id_type}>>"
-    members = _search_own_leaves(placed, count, found_column)
+    members = _search_homes(placed, count, found_column)
     candidates = members.select("id", "position", "found")
     if leaves > 1:
         members = materialise(members)
@@ -89,28 +95,34 @@ def nearest_neighbours(
     return nearest.selectExpr("id", "position", "place", "neighbour_id", "sqrt(squared) AS distance")
 
 
-def _spread(rows: DataFrame, *keys: str):
-    """Group over a fixed number of tasks. By size alone, Spark would merge this costly work."""
-    return rows.repartition(partition_count(rows.sparkSession), *keys).groupBy(*keys)
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use a fixed number of tasks. Going by size alone, Spark would merge this costly work."""
+    return rows.repartition(partition_count(rows.sparkSession), *keys)
 
 
-def _search_own_leaves(placed: DataFrame, count: int, found_column: str) -> DataFrame:
-    def search(leaf: pa.Table) -> pa.Table:
-        return leaf.append_column("found", nearest_in_leaf(leaf, leaf, count))
+def _search_homes(placed: DataFrame, count: int, found_column: str) -> DataFrame:
+    def search(home: pa.Table) -> pa.Table:
+        return home.append_column("found", nearest_in_leaf(home, home, count))
 
     columns = f"{placed.schema.toNullable().toDDL()}, {found_column}"
-    return _spread(placed, "leaf").applyInArrow(search, columns)
+    return _spread(placed, "home").groupBy("home").applyInArrow(search, columns)
 
 
 def _seekers(members: DataFrame, exact_share: float) -> DataFrame:
     """The points that might have nearer neighbours elsewhere, with their squared ``radius``."""
-    seekers = members.selectExpr("id", *_POINT, "leaf AS home", "array_max(found.squared) AS radius")
+    seekers = members.selectExpr("id", *_POINT, "home", "array_max(found.squared) AS radius")
     if exact_share < 1:
         widest = seekers.select(F.percentile_approx("radius", exact_share)).first()[0]
         seekers = seekers.withColumn("radius", F.least("radius", F.lit(widest)))
     return seekers.where("radius > 0")
 
 
+def _slot_bits(attribute: int) -> str:
+    """Two bits that stand for a slot, as in a Bloom filter: a set without both lacks the slot."""
+    slot = f"slots[{attribute}]"
+    return f"shiftleft(1L, {slot} % 48) | shiftleft(1L, 48 + {slot} div 48 % 16)"
+
+
 def _box_levels(
     members: DataFrame, leaves: int, fan_out: int, dimensions: int, attributes: int
 ) -> list[tuple[DataFrame, int]]:
@@ -120,7 +132,7 @@ def _box_levels(
     """
     extent = [f"min(numbers[{d}]) AS low{d}" for d in range(dimensions)]
     extent += [f"max(numbers[{d}]) AS high{d}" for d in range(dimensions)]
-    extent += [f"bit_or(shiftleft(1L, slots[{a}] % 64)) AS set{a}" for a in range(attributes)]
+    extent += [f"bit_or({_slot_bits(a)}) AS set{a}" for a in range(attributes)]
     merged = [f"min(low{d}) AS low{d}" for d in range(dimensions)]
     merged += [f"max(high{d}) AS high{d}" for d in range(dimensions)]
     merged += [f"bit_or(set{a}) AS set{a}" for a in range(attributes)]
@@ -151,18 +163,27 @@ def _descend(
     attributes: int,
 ) -> DataFrame:
     """One row for each seeker and foreign ``leaf`` whose box reaches inside its radius."""
-    gaps = (f"greatest(low{d} - numbers[{d}], numbers[{d}] - high{d}, 0D)" for d in range(dimensions))
+    # The arrays are unpacked once per seeker, which keeps the test of each box short and fast.
+    seekers = seekers.selectExpr(
+        "*",
+        *(f"coalesce(numbers[{d}], 0D) AS x{d}" for d in range(dimensions)),
+        *(f"coalesce({_slot_bits(a)}, 0L) AS bits{a}" for a in range(attributes)),
+    )
     nearest_possible = " + ".join(
-        [f"2 * (1 - getbit(set{a}, slots[{a}] % 64))" for a in range(attributes)]
-        + [f"{gap} * {gap}" for gap in gaps]
+        [f"IF(set{a} & bits{a} = bits{a}, 0D, 2D)" for a in range(attributes)]
+        + [f"pow(greatest(low{d} - x{d}, x{d} - high{d}, 0D), 2)" for d in range(dimensions)]
     )
     reaches = F.expr(f"inside = box div {shape.fan_out} AND {nearest_possible} < radius")
 
     visits = seekers.withColumn("inside", F.expr(f"home div {shape.fan_out ** len(levels)}"))
     for boxes, most in reversed(levels):
         side = F.broadcast(boxes) if most <= MOST_BOXES_TO_BROADCAST else boxes
-        visits = visits.join(side, reaches).select(*seekers.columns, F.col("box").alias("inside"))
-    return visits.where("inside != home").selectExpr("id", *_POINT, "inside AS leaf")
+        # Besides evening out the work, the shuffle keeps Spark from compiling all levels into one
+        # method, which would be too long for the JVM to optimise.
+        visits = _spread(visits, "position", "inside").join(side, reaches)
+        visits = visits.select(*seekers.columns, F.col("box").alias("inside"))
+    away = visits.where(f"inside div {shape.leaves_per_home} != home")
+    return away.selectExpr("id", *_POINT, "inside AS leaf")
 
 
 def _search_visited_leaves(
@@ -185,5 +206,7 @@ def _search_visited_leaves(
         found = nearest_in_leaf(seekers, leaf, count)
         return seekers.select(["id", "position"]).append_column("found", found)
 
-    meetings = _spread(visitors, "leaf", "shift").cogroup(_spread(hosts, "leaf", "shift"))
-    return meetings.applyInArrow(search, members.select("id", "position", "found").schema)
+    task = ["leaf", "shift"]
+    seeking, hosting = (_spread(side, *task).groupBy(*task) for side in (visitors, hosts))
+    columns = members.select("id", "position", "found").schema
+    return seeking.cogroup(hosting).applyInArrow(search, columns)

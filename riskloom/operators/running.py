@@ -67,10 +67,10 @@ def running_totals(
     if not hot:
         return window_totals(rows, keys, order, earlier, overall)
 
-    sliced = hot.cut(rows, order)
+    ranges = hot.ranges(rows, order)
     totals = {**earlier, **overall}
     per_slice = (
-        sliced.where(F.col(SLICE).isNotNull())
+        ranges.assign(rows, hot_only=True)
         .groupBy(*keys, SLICE)
         .agg(*(total.aggregate.alias(name) for name, total in totals.items()))
     )
@@ -84,7 +84,7 @@ def running_totals(
         for name, total in earlier.items()
     } | {name: F.coalesce(f"_carried.{name}", name) for name in overall}
     return (
-        window_totals(sliced, [*keys, SLICE], order, earlier, overall)
+        window_totals(ranges.assign(rows), [*keys, SLICE], order, earlier, overall)
         .join(F.broadcast(carried), slice_id == F.col("_slice_id"), "left")
         .withColumns(combined)
         .drop(SLICE, "_slice_id", "_carried")

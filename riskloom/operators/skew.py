@@ -64,42 +64,50 @@ class HotGroups:
         every = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
         return self._with_slice_count(rows).withColumn(SLICE, every).drop("_slices")
 
-    def cut(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-        """Cut each hot group into consecutive ranges of ``order``. Other rows get no slice.
-
-        The cuts are sampled quantiles, so they follow the data however it is bunched.
-        """
-        placed = rows.withColumns({GROUP: F.struct(*self.keys), "_place": F.struct(*order)})
-        cuts = (
-            placed.select(GROUP, "_place")
+    def ranges(self, rows: DataFrame, order: Sequence[Column | str]) -> "Ranges":
+        """Cut each hot group at sampled quantiles of ``order``, however its rows are bunched."""
+        group, place = F.struct(*self.keys), F.struct(*order)
+        every_nth = "transform(sequence(0L, _slices - 1), i -> _all[i * size(_all) div _slices])"
+        starts = (
+            rows.select(group.alias(GROUP), place.alias("_place"))
             .sample(self.sample_rate, SAMPLE_SEED)
             .join(F.broadcast(self.sizes), GROUP)
             .where(f"rand({SAMPLE_SEED + 1}) * _sampled < _slices * {SAMPLES_PER_SLICE}")
             .groupBy(GROUP, "_slices")
-            .agg(F.sort_array(F.collect_list("_place")).alias("_sample"))
-            .selectExpr(
-                GROUP,
-                "transform(sequence(0L, _slices - 1), i -> _sample[i * size(_sample) div _slices])"
-                " AS _cuts",
-            )
+            .agg(F.sort_array(F.collect_list("_place")).alias("_all"))
+            .selectExpr(GROUP, f"{every_nth} AS _starts")
         )
         # Collecting the cuts fixes them, so that every later use of the rows sees the same slices.
-        fixed = cuts.toArrow()
-        most_cuts = max((len(group) for group in fixed["_cuts"]), default=0)
-        sliced = placed.join(
-            F.broadcast(rows.sparkSession.createDataFrame(fixed, cuts.schema)), GROUP, "left"
-        ).withColumn(SLICE, F.expr("IF(_cuts IS NULL, NULL, 0)"))
-        for bit in reversed(range(most_cuts.bit_length())):
-            further = f"{SLICE} + {1 << bit}"
-            bisected = f"IF(get(_cuts, {further}) <= _place, {further}, {SLICE})"
-            sliced = sliced.withColumn(SLICE, F.expr(bisected))
-        return sliced.drop(GROUP, "_place", "_cuts")
+        fixed = starts.toArrow()
+        most_slices = max((len(of_group) for of_group in fixed["_starts"]), default=1)
+        return Ranges(group, place, rows.sparkSession.createDataFrame(fixed, starts.schema), most_slices)
 
     def _with_slice_count(self, rows: DataFrame) -> DataFrame:
         counts = F.broadcast(self.sizes.select(GROUP, "_slices"))
         return rows.join(counts, F.struct(*self.keys) == F.col(GROUP), "left").drop(GROUP)
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """Where the consecutive slices of each hot group start."""
+
+    group: Column
+    place: Column
+    starts: DataFrame
+    most_slices: int
+
+    def assign(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:
+        """Find each row's slice by bisection. Rows of other groups get null, or are left out."""
+        join_type = "inner" if hot_only else "left"
+        sliced = rows.join(F.broadcast(self.starts), self.group == F.col(GROUP), join_type)
+        sliced = sliced.withColumns({"_place": self.place, SLICE: F.expr("nvl2(_starts, 0, NULL)")})
+        for bit in reversed(range((self.most_slices - 1).bit_length())):
+            further = f"{SLICE} + {1 << bit}"
+            bisected = f"IF(get(_starts, {further}) <= _place, {further}, {SLICE})"
+            sliced = sliced.withColumn(SLICE, F.expr(bisected))
+        return sliced.drop(GROUP, "_place", "_starts")
+
+
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """The groups that fill two slices or more, or None. Costs one scan of the key columns.
 

@@ -93,14 +93,19 @@ def check_lines(lines: DataFrame, headers: DataFrame, declared: Declarations) ->
     is null. ``key`` is the converted primary key as text, if the line has a sound one. The
     converted values are kept for ``valid_rows``.
     """
-    converted = pick_fields(lines, headers).selectExpr("*", *map(_record, declared.values()))
+    converted = pick_fields(lines, headers).selectExpr(
+        *lines.columns,
+        "fault",
+        "transform(fields, field -> field IS NULL) AS empty",
+        *map(_record, declared.values()),
+    )
     judged = converted.withColumns(
         {
             "broken": F.when(F.isnull("fault"), F.array_compact(_per_table(declared, _breaches))),
             "key": _per_table(declared, _key),
         }
     )
-    return judged.drop("fields").selectExpr(
+    return judged.drop("empty").selectExpr(
         "*",
         "coalesce(fault, get(broken, 0).rule) AS reason",
         "get(broken, 0).column_name AS column_name",
@@ -183,7 +188,7 @@ def _breaches(table: DeclaredTable) -> str:
         return f"struct('{column.name}' AS column_name, '{rule}' AS rule)"
 
     checks = (
-        f"""CASE WHEN fields[{at}] IS NULL
+        f"""CASE WHEN empty[{at}]
                  THEN {breach(column, "required") if column.required else "NULL"}
                  WHEN {_record_name(table)}.`{column.name}` IS NULL
                  THEN {breach(column, "type" if column.length is None else "length")} END"""

@@ -37,13 +37,15 @@ def load_log(spark: SparkSession, warehouse_dir: str) -> StoredTable:
     return StoredTable(spark, f"{warehouse_dir}/load_log", LOAD_LOG_SCHEMA)
 
 
-def set_aside_lines(checked: DataFrame, warehouse_dir: str, label: str = "") -> DataFrame:
-    """Put the lines that have a ``reason`` into the quarantine table, once each, and return it."""
-    quarantine = StoredTable(
-        checked.sparkSession, f"{warehouse_dir}/quarantine", QUARANTINE_SCHEMA, [*FILE, "line_no"]
-    )
+def quarantine_table(spark: SparkSession, warehouse_dir: str) -> StoredTable:
+    """The delivered lines that were not loaded, each once, with their reason."""
+    return StoredTable(spark, f"{warehouse_dir}/quarantine", QUARANTINE_SCHEMA, [*FILE, "line_no"])
+
+
+def set_aside_lines(checked: DataFrame, warehouse_dir: str, label: str = "") -> None:
+    """Put the lines that have a ``reason`` into the quarantine table."""
+    quarantine = quarantine_table(checked.sparkSession, warehouse_dir)
     quarantine.merge(checked.where("reason IS NOT NULL"), label=label)
-    return quarantine.read()
 
 
 def load_files(
@@ -102,9 +104,9 @@ def load_lines(lines: DataFrame, warehouse_dir: str, declared: Declarations = DE
     fresh = mark_repeats(drop_matching(checked, FILE, done), among=F.isnull("reason"))
     marked = mark_matching(fresh, _KEY, taken, "taken")
     judged = materialise(refuse_keys(marked, F.expr("repeated OR taken"), declared))
-    quarantine = set_aside_lines(judged, warehouse_dir)
+    set_aside_lines(judged, warehouse_dir)
     _append_all(judged, tables, declared)
-    return quarantine
+    return quarantine_table(spark, warehouse_dir).read()
 
 
 @job

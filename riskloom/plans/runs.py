@@ -69,7 +69,7 @@ def full_analysis_run(
         "stats_rows",
         "feature_rows",
         "fraud_rows",
-        "tn + fp + fn + tp AS test_rows",
+        "test_rows",
         *_CELLS,
         "accuracy",
         "roc_auc",

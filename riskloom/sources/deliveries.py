@@ -3,8 +3,8 @@
 A delivery is named ``<table>.<file_id>.csv``, with ids that rise in order of delivery, or just
 ``<table>.csv``, which has the id 0. It is UTF-8 text that starts with its own header. A long
 delivery may come in parts named ``<table>.<file_id>.<line_no>.csv``: each part repeats the header
-and goes on with that line of the delivery. The name may also be that of a folder with one file in
-it, as Spark writes them. Delivered files are only ever read.
+and goes on with that line of the delivery. A name may end in ``.gz`` or ``.bz2``, or be that of a
+folder with one file in it, as Spark writes them. Delivered files are only ever read.
 """
 
 from collections.abc import Iterable
@@ -20,7 +20,7 @@ from riskloom.sources.scratch import materialise
 LINES_PER_PART = 1_000_000
 
 _FILE = ["table_name", "file_id"]
-_PATH = rf"[/=]({NAME_PATTERN})(?:\.(-?[0-9]+))?(?:\.(-?[0-9]+))?\.csv(?:/part-[^/]+)?$"
+_PATH = rf"[/=]({NAME_PATTERN})(?:\.(-?[0-9]+))?(?:\.(-?[0-9]+))?\.csv(?:\.gz|\.bz2|/part-[^/]+)?$"
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 

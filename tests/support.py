@@ -7,15 +7,23 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.definitions import definition
+from riskloom.operators.lookups import BROADCAST_SETTING
 from riskloom.operators.skew import SLICE_ROWS_SETTING
+from riskloom.plans.features import MODEL_INPUTS
+from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import SCHEMAS
 
 # Nothing may be broadcast and a few dozen rows make a hot key, so that small tables take the
 # paths that very large ones would.
-LIKE_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", SLICE_ROWS_SETTING: "16"}
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_SETTING: "-1",
+    SLICE_ROWS_SETTING: "16",
+}
 
 
 @contextmanager
@@ -89,3 +97,33 @@ def pairwise_roc_auc(rows, label: str = "fraudster", score: str = "score") -> fl
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def dense_vectors(encoded_rows: list[dict]) -> dict[str, np.ndarray]:
+    """The full vector of each row that ``encode_feature_rows`` spells out, by id."""
+    vectors = {}
+    for row in encoded_rows:
+        vector = np.isin(np.arange(row["vector_size"]), row["hot_slots"]).astype(float)
+        vector[: len(MODEL_INPUTS.numeric)] = [row[name] for name in MODEL_INPUTS.numeric]
+        vectors[row["id"]] = vector
+    return vectors
+
+
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stopping_at(method: str, path_end: str) -> Iterator[None]:
+    """Expect the block to be stopped just before that write to the stored table of that name."""
+    write = getattr(StoredTable, method)
+
+    def stop_or_write(table: StoredTable, *args, **kwargs):
+        if table.path.endswith(path_end):
+            raise Stop("stopped for the test")
+        return write(table, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, method, stop_or_write)
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
