@@ -26,7 +26,7 @@ from riskloom.functions.vectors import sparse_vector
 from riskloom.operators.lookups import broadcast_limit, join_lookups
 from riskloom.operators.reshaping import stack_as_text
 from riskloom.operators.running import number_rows
-from riskloom.session import side_by_side
+from riskloom.session import together
 from riskloom.sources.scratch import materialise
 
 VOCABULARY_SCHEMA = "attribute string, value string, slot int, n bigint"
@@ -73,10 +73,10 @@ class FeatureEncoder(Estimator):
         self.inputs = inputs
 
     def _fit(self, dataset: DataFrame) -> "Encoding":
-        scalings, (attributes, vocabulary) = side_by_side(
+        scalings, (attributes, vocabulary) = together(
             dataset.sparkSession,
-            lambda learn: learn(dataset, self.inputs),
-            [_learn_scalings, learn_vocabulary],
+            lambda: _learn_scalings(dataset, self.inputs),
+            lambda: learn_vocabulary(dataset, self.inputs),
         )
         return Encoding(scalings, attributes, vocabulary)
 

@@ -70,7 +70,7 @@ def train_forest(
         )
         return None
     added = examples.shortfall(settings.oversampling)
-    rows = examples.balanced(settings.oversampling, settings.seed) if added else examples.unbalanced()
+    rows = examples.balanced(settings.oversampling, settings.seed) if added else examples.real
     identity = ["id", "sample_no"] if added else ["id"]
     laid_out = in_fixed_order(rows, identity, sum(examples.class_sizes) + added)
     features = examples.encoding.vector(F.col("slot_values")).alias("features")

@@ -78,14 +78,10 @@ class Examples:
         return FeatureEncoder(self.inputs).fit(self.rows)
 
     @_computed_once
-    def encoded(self) -> DataFrame:
-        """``id``, ``label``, ``numbers`` and ``slots`` of every row."""
-        return materialise(self.encoding.encode(self.rows).select("id", "label", "numbers", "slots"))
-
-    @property
     def minority(self) -> DataFrame:
-        """The encoded rows of the smaller class."""
-        return self.encoded.where(F.col("label") == self.minority_label).drop("label")
+        """``id``, ``numbers`` and ``slots`` of the rows of the smaller class."""
+        rows = self.rows.where(F.col("label") == self.minority_label)
+        return materialise(self.encoding.encode(rows).select("id", "numbers", "slots"))
 
     @_computed_once
     def neighbours(self) -> DataFrame:
@@ -122,12 +118,13 @@ class Examples:
             )
         spark = self.rows.sparkSession
         samples = spark.range(1, self.shortfall(ratio) + 1, 1, partition_count(spark))
+        pair_count = max(1, min(self.class_sizes) * NEIGHBOURS)
         draws = samples.select(
             F.col("id").alias("sample_no"),
-            draw_below(max(1, min(self.class_sizes) * NEIGHBOURS), "id", seed, "pair").alias("pair"),
+            draw_below(pair_count, "id", seed, "pair").alias("pair"),
             draw_fraction("id", seed, "gap").alias("gap"),
         )
-        return draws.join(self._pairs, "pair").selectExpr(
+        return join_lookups(draws, ["pair"], self._pairs).selectExpr(
             "sample_no",
             f"{self.minority_label} AS label",
             "base_id",
@@ -141,12 +138,14 @@ class Examples:
         )
 
     def balanced(self, ratio: float = 1.0, seed: int = SEED) -> DataFrame:
-        """The real rows, which have an ``id``, and the synthetic ones, which have a ``sample_no``."""
-        return self.unbalanced().unionByName(self.synthetic(ratio, seed), allowMissingColumns=True)
+        """The real rows, each with an ``id``, and the synthetic ones, with a ``sample_no``."""
+        return self.real.unionByName(self.synthetic(ratio, seed), allowMissingColumns=True)
 
-    def unbalanced(self) -> DataFrame:
-        """The real rows alone, with ``slot_values`` like the synthetic ones."""
-        return self.encoded.withColumn("slot_values", whole_slot_values())
+    @_computed_once
+    def real(self) -> DataFrame:
+        """The real rows alone, encoded, with ``slot_values`` like the synthetic ones."""
+        encoded = self.encoding.encode(self.rows).withColumn("slot_values", whole_slot_values())
+        return encoded.select("id", "label", "numbers", "slots", "slot_values")
 
     @_computed_once
     def _pairs(self) -> DataFrame:

@@ -92,7 +92,8 @@ def nearest_neighbours(
 
     pairs = candidates.select("id", "position", F.inline("found"))
     nearest = first_few_per_key(pairs, ["position"], ["squared", "neighbour_id"], count)
-    return nearest.selectExpr("id", "position", "place", "neighbour_id", "sqrt(squared) AS distance")
+    distance = F.sqrt("squared").alias("distance")
+    return nearest.select("id", "position", "place", "neighbour_id", distance)
 
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -8,4 +8,5 @@ from pyspark.sql import DataFrame
 def stack_as_text(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row of ``keep``, ``attribute`` and its ``value`` as text for each non-null cell."""
     as_text = rows.selectExpr(*keep, *(f"string({name}) AS {name}" for name in columns))
-    return as_text.unpivot(list(keep), list(columns), "attribute", "value").where("value IS NOT NULL")
+    cells = as_text.unpivot(list(keep), list(columns), "attribute", "value")
+    return cells.where("value IS NOT NULL")

@@ -80,7 +80,8 @@ class HotGroups:
         # Collecting the cuts fixes them, so that every later use of the rows sees the same slices.
         fixed = starts.toArrow()
         most_slices = max((len(of_group) for of_group in fixed["_starts"]), default=1)
-        return Ranges(group, place, rows.sparkSession.createDataFrame(fixed, starts.schema), most_slices)
+        starts = rows.sparkSession.createDataFrame(fixed, starts.schema)
+        return Ranges(group, place, starts, most_slices)
 
     def _with_slice_count(self, rows: DataFrame) -> DataFrame:
         counts = F.broadcast(self.sizes.select(GROUP, "_slices"))

@@ -32,9 +32,16 @@ def exact_summary(rows: DataFrame, keys: Sequence[str], value: str, name: str) -
     summary = _from_ranks(ranked, keys, name)
     if heavy is None:
         return summary
-    counts = materialise(heavy.groupBy(*keys, "_value").agg(F.count("*").alias("_copies")))
-    ranked = running_totals(counts, keys, ["_value"], _EARLIER, _OVERALL)
-    return summary.unionByName(_from_ranks(ranked, keys, name))
+    return summary.unionByName(summary_of_large_groups(heavy, keys, "_value", name))
+
+
+def summary_of_large_groups(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """``exact_summary`` for a few large groups: count each value, then rank the values."""
+    per_value = rows.groupBy(*keys, F.col(value).alias("_value"))
+    counts = materialise(per_value.agg(F.count("*").alias("_copies")))
+    return _from_ranks(running_totals(counts, keys, ["_value"], _EARLIER, _OVERALL), keys, name)
 
 
 def _from_ranks(ranked: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -7,7 +7,7 @@ the difference of two running totals: all that came before its end, less all bef
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import epoch_microseconds
@@ -43,7 +43,7 @@ def trailing_totals(
 
 
 def _by_window(timed: DataFrame, row_id: str, key: str, lengths: Mapping[str, int]) -> DataFrame:
-    def before(value: str, length: int):
+    def before(value: str, length: int) -> Column:
         frame = Window.partitionBy(key).orderBy("_at")
         frame = frame.rangeBetween(Window.unboundedPreceding, -length - 1)
         return F.coalesce(F.expr(f"sum({value})").over(frame), F.lit(0))
@@ -80,12 +80,9 @@ def _by_markers(timed: DataFrame, row_id: str, key: str, lengths: Mapping[str, i
         ["_at", "_weight", row_id],
         {"count": Total("sum", "_weight"), "amount": Total("sum", "_amount")},
     ).where("_back IS NOT NULL")
-    return markers.groupBy(row_id, key).agg(
-        *(
-            F.expr(f"sum(CASE _back WHEN 0 THEN {measure} WHEN {length} THEN -{measure} END)").alias(
-                f"{measure}_{name}"
-            )
-            for measure in ("count", "amount")
-            for name, length in lengths.items()
-        )
+    differences = (
+        f"sum(CASE _back WHEN 0 THEN {total} WHEN {length} THEN -{total} END) AS {total}_{name}"
+        for total in ("count", "amount")
+        for name, length in lengths.items()
     )
+    return markers.groupBy(row_id, key).agg(*map(F.expr, differences))

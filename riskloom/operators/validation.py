@@ -60,7 +60,7 @@ def read_headers(lines: DataFrame, declared: Declarations) -> DataFrame:
             "header_no",
             "filled_lines - IF(header = '', 0, 1) AS data_lines",
             "coalesce(array_size(fields), 0) AS width",
-            "transform(names, n -> int(coalesce(array_position(fields, upper(n)), 0))) AS positions",
+            "transform(names, n -> int(nvl(array_position(fields, upper(n)), 0))) AS positions",
             "filter(names, (n, i) -> positions[i] = 0) AS missing",
             "size(missing) = 0 AS usable",
         )
@@ -179,7 +179,8 @@ def _convert(text: str, column: DeclaredColumn) -> str:
     if column.length is not None:
         kept = f"rtrim({text})" if column.type == "char" else text
         return f"IF(char_length({kept}) <= {column.length}, {kept}, NULL)"
-    value = f"lower({text})" if column.type == "uuid" else f"try_cast({text} AS {column.spark_type})"
+    cast = f"try_cast({text} AS {column.spark_type})"
+    value = f"lower({text})" if column.type == "uuid" else cast
     return rf"IF({text} RLIKE r'\A{_SPELLINGS[column.type]}\z', {value}, NULL)"
 
 

@@ -59,7 +59,9 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     in_lines = marked.withColumn("key_name", key_column_name(DECLARED)).selectExpr(
         *FILE, f"inline(array_compact(concat(coalesce(broken, array()), array({whole_line}))))"
     )
-    in_headers = headers.selectExpr(*FILE, "explode(missing) AS column_name", "'missing_column' AS rule")
+    in_headers = headers.selectExpr(
+        *FILE, "explode(missing) AS column_name", "'missing_column' AS rule"
+    )
     return (
         in_lines.unionByName(in_headers)
         .groupBy("table_name", "column_name", "rule")
@@ -81,7 +83,9 @@ def conform_csv_files(spark: SparkSession, data_dir: str, work_dir: str | None =
     results = ResultFolder(spark, work_dir)
     results.write_table("unusable_files", _audit(headers).where("NOT usable"))
     side_by_side(
-        spark, lambda table: results.write_csv(table.name, _as_columns(sound, table)), DECLARED.values()
+        spark,
+        lambda table: results.write_csv(table.name, _as_columns(sound, table)),
+        DECLARED.values(),
     )
     return sound.select(*FILE, "line_no", join_fields(F.col("fields")).alias("conformed_line"))
 

@@ -1,8 +1,9 @@
 """Giving transactions and accounts their fraud label, currency details and country names."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.lookups import join_lookups
@@ -26,6 +27,19 @@ LETTER_CODES = ("code", "code3")
 ALL_CODES = (*LETTER_CODES, "numcode", "phonecode")
 
 
+@dataclass(frozen=True)
+class CountryMatching:
+    """Which codes find a country. By default only the two- and three-letter ones do.
+
+    ``numeric_codes`` adds the numeric and phone codes, which several countries may share.
+    ``null_codes`` lets a missing code match a country whose code is missing, as a pandas merge
+    does. It is only for reproducing figures that were made that way.
+    """
+
+    numeric_codes: bool = False
+    null_codes: bool = False
+
+
 def listed_fraudsters(tables: Tables) -> DataFrame:
     """Each listed ``user_id`` once, with ``fraudster`` 1."""
     listed = tables.fraudsters.where("user_id IS NOT NULL").distinct()
@@ -64,16 +78,29 @@ def stacked_codes(tables: Tables, kinds: Sequence[str]) -> DataFrame:
     return as_text.unpivot("name", list(kinds), "code_kind", "code")
 
 
-def country_names(tables: Tables, kinds: Sequence[str] = LETTER_CODES) -> DataFrame:
-    """One ``name`` for each ``code``: the smallest, if the table has several."""
-    named = stacked_codes(tables, kinds).dropna()
-    return named.groupBy("code").agg(F.min("name").alias("name"))
+def country_names(tables: Tables, matching: CountryMatching = CountryMatching()) -> DataFrame:
+    """One ``name`` for each ``code``: by letter codes before numbers, and then the smallest."""
+    kinds = ALL_CODES if matching.numeric_codes else LETTER_CODES
+    usable = stacked_codes(tables, kinds).dropna(subset=["name"] if matching.null_codes else None)
+    trust = "CASE code_kind WHEN 'numcode' THEN 1 WHEN 'phonecode' THEN 2 ELSE 0 END"
+    return usable.groupBy("code").agg(F.expr(f"min_by(name, struct({trust}, name)) AS name"))
+
 
+def with_country_name(
+    rows: DataFrame,
+    tables: Tables,
+    code: str,
+    name: str,
+    matching: CountryMatching = CountryMatching(),
+) -> DataFrame:
+    """Set the column ``name`` to the country that the column ``code`` means, in any case."""
 
-def with_country_name(rows: DataFrame, tables: Tables, code: str, name: str) -> DataFrame:
-    """Set the column ``name`` to the country of a two- or three-letter code, in any case."""
-    lookup = country_names(tables).toDF("_code", "_name")
-    found = join_lookups(rows.withColumn("_code", F.upper(code)), ["_code"], lookup)
+    def key(text: str) -> Column:
+        # Null never equals null, but two arrays that hold a null are equal.
+        return (F.array(F.expr(text)) if matching.null_codes else F.expr(text)).alias("_code")
+
+    lookup = country_names(tables, matching).select(key("code"), F.col("name").alias("_name"))
+    found = join_lookups(rows.select("*", key(f"upper({code})")), ["_code"], lookup)
     return found.drop("_code", name).withColumnRenamed("_name", name)
 
 
@@ -144,5 +171,9 @@ def major_unit_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts in their currency's major unit; null where its number of decimals is unknown."""
     tables = Tables(spark, data_dir)
     return with_currency(tables.transactions, tables).selectExpr(
-        "id", "currency", "amount", "exponent", "try_divide(amount, pow(10, exponent)) AS amount_major"
+        "id",
+        "currency",
+        "amount",
+        "exponent",
+        "try_divide(amount, pow(10, exponent)) AS amount_major",
     )

@@ -45,7 +45,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged model's precision, recall, F1 and support by class, with averages and accuracy."""
+    """Each logged model's precision, recall and F1 by class, with averages and accuracy."""
     return metrics.classification_report(_outcomes(spark, data_dir), MODEL)
 
 

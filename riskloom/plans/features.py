@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import CALENDAR_FEATURES, calendar_features, whole_days_between
 from riskloom.ml.encoding import Inputs
 from riskloom.operators.missing import count_nulls
-from riskloom.plans.enrichment import upper_cased, with_country_name, with_currency, with_label
+from riskloom.plans.enrichment import (
+    CountryMatching,
+    upper_cased,
+    with_country_name,
+    with_currency,
+    with_label,
+)
 from riskloom.registry import job
 from riskloom.sources.results import ResultFolder
 from riskloom.sources.scratch import materialise
@@ -78,6 +84,7 @@ class FeatureSettings:
 
     as_of_year: int = 2020
     amount_factor: int = 100
+    countries: CountryMatching = CountryMatching()
 
 
 def derived_numbers(settings: FeatureSettings) -> dict[str, Column]:
@@ -96,14 +103,15 @@ def joined_features(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """``keep``, feature and context columns for every transaction, null where data is missing."""
+    matching = settings.countries
     accounts = tables.users.withColumnsRenamed({"id": "account_id", "state": "user_state"})
     rows = transactions.withColumnsRenamed(
         {"state": "transaction_state", "created_date": "transaction_date"}
     )
     rows = with_label(rows, tables, accounts.withColumn("user_id", F.col("account_id")))
     rows = with_currency(rows, tables)
-    rows = with_country_name(rows, tables, "merchant_country", "merchant_country")
-    rows = with_country_name(rows, tables, "country", "user_country")
+    rows = with_country_name(rows, tables, "merchant_country", "merchant_country", matching)
+    rows = with_country_name(rows, tables, "country", "user_country", matching)
     derived = calendar_features("transaction_date") | derived_numbers(settings)
     rows = upper_cased(rows, _TEXT).withColumns(derived)
     return rows.selectExpr(*keep, *FEATURE_COLUMNS, *CONTEXT_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.claims import refused_claimants
-from riskloom.operators.lookups import drop_matching, keep_matching, mark_matching
+from riskloom.operators.lookups import drop_matching, join_lookups, keep_matching, mark_matching
 from riskloom.operators.validation import (
     FILE,
     QUARANTINE_SCHEMA,
@@ -86,7 +86,9 @@ def load_files(
     )
 
 
-def load_lines(lines: DataFrame, warehouse_dir: str, declared: Declarations = DECLARED) -> DataFrame:
+def load_lines(
+    lines: DataFrame, warehouse_dir: str, declared: Declarations = DECLARED
+) -> DataFrame:
     """Append every valid line whose key is new, and return the quarantine that takes the rest.
 
     Of the lines with one key, the first delivered is loaded. Stored rows never change. A file that
@@ -97,9 +99,7 @@ def load_lines(lines: DataFrame, warehouse_dir: str, declared: Declarations = DE
     stored = _stored_keys(tables)
     checked = validate(lines, declared)
     done, taken = side_by_side(
-        spark,
-        materialise,
-        [stored.select(*FILE).distinct(), stored.select(*_KEY).join(checked, _KEY, "left_semi")],
+        spark, materialise, [stored.select(*FILE).distinct(), _taken_keys(checked, stored)]
     )
     fresh = mark_repeats(drop_matching(checked, FILE, done), among=F.isnull("reason"))
     marked = mark_matching(fresh, _KEY, taken, "taken")
@@ -156,11 +156,39 @@ def _append_all(
     )
 
 
+def _taken_keys(checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivered keys that are stored already. A small delivery shuffles no stored rows."""
+    return stored.select(*_KEY).join(checked.select(*_KEY).distinct(), _KEY, "left_semi")
+
+
 def _judge_files(headers: DataFrame, checked: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``status`` of each file, and whether all of its rows were ``stored_before``."""
+    files, disputed = side_by_side(
+        checked.sparkSession,
+        materialise,
+        [_judge_contents(headers, checked, stored), _disputed_keys(checked, stored)],
+    )
+    sound_lines = keep_matching(checked, FILE, files.where("status IS NULL"))
+    uses = materialise(
+        join_lookups(sound_lines.where("key IS NOT NULL"), _KEY, disputed)
+        .where("is_stored IS NOT NULL")
+        .groupBy(*FILE, "key")
+        .agg(F.expr("count(*) > 1 OR any(is_stored) AS clashes"))
+    )
+    clashing = uses.where("clashes").select(*FILE).distinct()
+    claims = drop_matching(uses, FILE, clashing).select(
+        F.struct(*FILE).alias("claimant"), F.concat_ws(":", *_KEY).alias("item")
+    )
+    refused = clashing.unionByName(refused_claimants(claims).select("claimant.*"))
+    marked = files.join(refused.withColumn("refusal", F.lit("repeated_key")), FILE, "left")
+    return marked.withColumn("status", F.coalesce("status", "refusal", F.lit(LOADED)))
+
+
+def _judge_contents(headers: DataFrame, checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each file's ``status`` as far as it does not depend on keys; otherwise null."""
     flaws = checked.groupBy(*FILE).agg(F.count("reason").alias("bad_lines"))
     stored_rows = stored.groupBy(*FILE).agg(F.count("*").alias("stored_rows"))
-    files = materialise(
+    return (
         headers.join(flaws, FILE, "left")
         .join(stored_rows, FILE, "left")
         .selectExpr(
@@ -172,19 +200,15 @@ def _judge_files(headers: DataFrame, checked: DataFrame, stored: DataFrame) -> D
                      WHEN stored_before THEN '{LOADED}' END AS status""",
         )
     )
-    keys = materialise(
-        keep_matching(checked.where("key IS NOT NULL"), FILE, files.where("status IS NULL"))
-        .groupBy(*FILE, "key")
-        .count()
-    )
-    taken = stored.select(*_KEY).join(keys, _KEY, "left_semi")
-    clashing = materialise(
-        keys.where("count > 1").unionByName(keys.join(taken, _KEY, "left_semi")).select(*FILE).distinct()
-    )
-    claims = drop_matching(keys, FILE, clashing).select(
-        F.struct(*FILE).alias("claimant"), F.concat_ws(":", *_KEY).alias("item")
-    )
-    refused = clashing.unionByName(refused_claimants(claims).select("claimant.*"))
-    return files.join(refused.withColumn("refusal", F.lit("repeated_key")), FILE, "left").withColumn(
-        "status", F.coalesce("status", "refusal", F.lit(LOADED))
+
+
+def _disputed_keys(checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """The keys that are delivered twice or are stored already. Only these can cost a file."""
+    delivered = checked.where("key IS NOT NULL").selectExpr(*_KEY, "false AS is_stored")
+    return (
+        delivered.union(_taken_keys(checked, stored).selectExpr(*_KEY, "true"))
+        .groupBy(*_KEY)
+        .agg(F.count("*").alias("uses"), F.bool_or("is_stored").alias("is_stored"))
+        .where("uses > 1")
+        .drop("uses")
     )

@@ -47,7 +47,8 @@ class Revisions:
         winners = materialise(last_per_key(contest, taken_in.key, [*taken_in.precedence, "_known"]))
 
         def laid_over_base(rows: DataFrame) -> DataFrame:
-            return base.join(rows, taken_in.key, "left_anti").unionByName(rows.select(*base.columns))
+            untouched = base.join(rows, taken_in.key, "left_anti")
+            return untouched.unionByName(rows.select(*base.columns))
 
         self.new = winners.where("_known IS NULL")
         self.before = laid_over_base(known)
@@ -95,7 +96,7 @@ def upsert_transactions(
     """
     tables, warehouse_dir = Tables(spark, data_dir), work_folder(spark, work_dir)
     transactions = tables.stored_copy(TRANSACTIONS, warehouse_dir)
-    rejected_events(spark, warehouse_dir).merge(tables.feed.where(~is_usable_event()))
+    rejected_events(spark, warehouse_dir).merge(tables.feed.where(~is_usable_event()).distinct())
     transactions.merge(last_per_key(tables.feed.where(is_usable_event()), ["id"], EVENT_ORDER))
     return transactions.read().select(*DECLARED[TRANSACTIONS].stored_names, "event_id")
 
@@ -119,7 +120,8 @@ def refresh_user_amount_stats(
 
     revised = _revised_transactions(tables, folder)
     replaced = revised.before.join(revised.new, "id", "left_semi")
-    concerned = materialise(revised.new.select("user_id").union(replaced.select("user_id")).distinct())
+    owners = revised.new.select("user_id").union(replaced.select("user_id"))
+    concerned = materialise(owners.distinct())
     amounts = keep_matching(revised.after.select("user_id", "amount_usd"), ["user_id"], concerned)
     redone = materialise(amount_statistics(materialise(amounts), tables))
     statistics.merge(

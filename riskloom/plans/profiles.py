@@ -7,7 +7,7 @@ from riskloom.functions.numbers import sum_where
 from riskloom.functions.times import CALENDAR_FEATURES, calendar_features
 from riskloom.operators.reshaping import stack_as_text
 from riskloom.operators.running import ROW_COUNT, Total, running_totals
-from riskloom.operators.summaries import exact_summary
+from riskloom.operators.summaries import summary_of_large_groups
 from riskloom.plans.enrichment import (
     clean_transactions,
     clean_users,
@@ -16,6 +16,7 @@ from riskloom.plans.enrichment import (
     with_label,
 )
 from riskloom.registry import job
+from riskloom.session import together
 from riskloom.sources.results import ResultFolder
 from riskloom.sources.scratch import materialise
 from riskloom.sources.tables import Tables
@@ -66,7 +67,9 @@ def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = running_totals(
         counts, groups, [-F.col("n"), "value"], {"ahead": ROW_COUNT}, {"total": Total("sum", "n")}
     )
-    return ranked.selectExpr(*groups, "value", "n", "100 * n / total AS percent", "ahead + 1 AS place")
+    return ranked.selectExpr(
+        *groups, "value", "n", "100 * n / total AS percent", "ahead + 1 AS place"
+    )
 
 
 @job
@@ -76,8 +79,13 @@ def class_profile(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     Users are classed by their account flag, and transactions by the fraudster list. Also writes
     ``amount_histogram``.
     """
-    ResultFolder(spark, work_dir).write_table("amount_histogram", amount_histogram(spark, data_dir))
-    return category_shares(spark, data_dir)
+    results = ResultFolder(spark, work_dir)
+    shares, _ = together(
+        spark,
+        lambda: category_shares(spark, data_dir),
+        lambda: results.write_table("amount_histogram", amount_histogram(spark, data_dir)),
+    )
+    return shares
 
 
 @job
@@ -115,10 +123,8 @@ def class_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum, mean, deviation and exact median of the amounts of each class and type."""
     tables = Tables(spark, data_dir)
     labelled = upper_cased(with_label(tables.transactions, tables), ["type"])
-    amounts = materialise(labelled.select("fraudster", "type", "amount_usd"))
-    return exact_summary(amounts, ["fraudster", "type"], "amount_usd", "amount").withColumnRenamed(
-        "amount_count", "transactions"
-    )
+    summary = summary_of_large_groups(labelled, ["fraudster", "type"], "amount_usd", "amount")
+    return summary.withColumnRenamed("amount_count", "transactions")
 
 
 @job
@@ -166,7 +172,8 @@ def fraud_rate_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_rate_by_country_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud by the user's and the merchant's country, for transactions where both are known."""
     tables = Tables(spark, data_dir)
-    rows = with_label(tables.transactions, tables, tables.users.selectExpr("id AS user_id", "country"))
+    home_countries = tables.users.selectExpr("id AS user_id", "country")
+    rows = with_label(tables.transactions, tables, home_countries)
     rows = with_country_name(rows, tables, "country", "user_country")
     rows = with_country_name(rows, tables, "merchant_country", "merchant_country")
     pair = ["user_country", "merchant_country"]

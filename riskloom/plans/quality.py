@@ -58,7 +58,7 @@ def _check_link(name: str, values: DataFrame, partners: DataFrame) -> DataFrame:
 def dropped_rows_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions of each class are ``kept`` for the model, and why the rest are not."""
     tables = Tables(spark, data_dir)
-    blame = " ".join(f"WHEN {column} IS NULL THEN '{cause}'" for cause, column in DROP_CAUSES.items())
+    blame = " ".join(f"WHEN {name} IS NULL THEN '{cause}'" for cause, name in DROP_CAUSES.items())
     in_class = F.sum("transactions").over(Window.partitionBy("fraudster"))
     return (
         joined_features(tables.transactions, tables)

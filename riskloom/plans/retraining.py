@@ -57,10 +57,15 @@ def quarterly_retraining(
 
 
 def _train_and_test(
-    rows: DataFrame, reviews: DataFrame, start: date, settings: ForestSettings, results: ResultFolder
+    rows: DataFrame,
+    reviews: DataFrame,
+    start: date,
+    settings: ForestSettings,
+    results: ResultFolder,
 ) -> tuple:
     known_reviews = reviews.where(F.col("reviewed_at") < F.lit(start).cast("timestamp_ntz"))
-    past = materialise(with_reviewed_label(rows.where(F.col("quarter_start") < start), known_reviews))
+    earlier = rows.where(F.col("quarter_start") < start)
+    past = materialise(with_reviewed_label(earlier, known_reviews))
     current = rows.where(F.col("quarter_start") == start).withColumnRenamed("fraudster", "label")
 
     examples = Examples(past, "label", MODEL_INPUTS, APPROXIMATE)

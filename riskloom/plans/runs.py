@@ -10,7 +10,7 @@ from riskloom.plans.profiles import amount_histogram, category_shares
 from riskloom.plans.training import saved_model, write_evaluation
 from riskloom.plans.user_activity import STATISTICS_CSV, STATISTICS_SCHEMA, amount_statistics
 from riskloom.registry import job
-from riskloom.session import side_by_side, small_table
+from riskloom.session import small_table, together
 from riskloom.sources.declared import DECLARED, TRANSACTIONS, USERS
 from riskloom.sources.results import ResultFolder
 from riskloom.sources.scratch import materialise, work_folder
@@ -37,14 +37,13 @@ def analyse(
     """
 
     def summary() -> DataFrame:
-        stages = [
+        of_statistics, of_model, _ = together(
+            tables.spark,
             lambda: _export_statistics(tables, results),
-            lambda: _write_profiles(tables, results),
             lambda: _build_model(tables, results, features, forest),
-        ]
-        figures = {}
-        for found in side_by_side(tables.spark, lambda stage: stage(), stages):
-            figures |= found or {}
+            lambda: _write_profiles(tables, results),
+        )
+        figures = of_statistics | of_model
         schema = ", ".join(f"{name} {kind}" for name, kind in _SUMMARY_TYPES.items())
         return small_table(tables.spark, [tuple(map(figures.get, _SUMMARY_TYPES))], schema)
 
@@ -64,7 +63,8 @@ def full_analysis_run(
 
     ``average_precision`` is that of the hard predictions; the written ``summary`` has both kinds.
     """
-    summary = analyse(Tables(spark, data_dir), ResultFolder(spark, work_dir, resume), features, forest)
+    results = ResultFolder(spark, work_dir, resume)
+    summary = analyse(Tables(spark, data_dir), results, features, forest)
     return summary.selectExpr(
         "stats_rows",
         "feature_rows",
@@ -139,9 +139,7 @@ def _build_model(
 
     model = saved_model(rows, results, forest)
     if model:
-        scored = results.stage(
-            "test_scores",
-            lambda: score(model, held_out_part(rows)).select("id", "fraudster", "score", "prediction"),
-        )
+        scored = score(model, held_out_part(rows)).select("id", "fraudster", "score", "prediction")
+        scored = results.write_table("test_scores", scored)
         figures |= write_evaluation(scored, "fraudster", results).first().asDict()
     return figures

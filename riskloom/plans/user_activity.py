@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import timedelta
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import sum_where
@@ -140,7 +140,7 @@ def user_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
         },
     )
 
-    def seconds_since(moment: str):
+    def seconds_since(moment: str) -> Column:
         return seconds_between(F.col(moment), F.col("created_date")).cast("double")
 
     return past.select(

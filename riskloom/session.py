@@ -36,6 +36,11 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at the same time, and return their results in order."""
+    return side_by_side(spark, lambda step: step(), steps)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

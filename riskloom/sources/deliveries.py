@@ -21,7 +21,11 @@ LINES_PER_PART = 1_000_000
 
 _FILE = ["table_name", "file_id"]
 _PATH = rf"[/=]({NAME_PATTERN})(?:\.(-?[0-9]+))?(?:\.(-?[0-9]+))?\.csv(?:\.gz|\.bz2|/part-[^/]+)?$"
-_READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+_READ_OPTIONS = {
+    "recursiveFileLookup": "true",
+    "pathGlobFilter": "*.{csv,txt,gz,bz2}",
+    "lineSep": "\n",
+}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -78,7 +82,10 @@ def number_lines(text: DataFrame) -> DataFrame:
 
 
 def unpack_archive(
-    archive: DataFrame, tables: Iterable[str], landing_dir: str, lines_per_part: int = LINES_PER_PART
+    archive: DataFrame,
+    tables: Iterable[str],
+    landing_dir: str,
+    lines_per_part: int = LINES_PER_PART,
 ) -> None:
     """Restore the archived deliveries for the given tables as files in a new folder.
 

@@ -30,9 +30,9 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+def finished_folders(spark: SparkSession, parent: str, prefix: str = "") -> list[str]:
     """The sorted names of the folders in ``parent`` that Spark wrote to their end."""
-    system, pattern = _locate(spark, f"{parent}/*/{SUCCESS_MARKER}")
+    system, pattern = _locate(spark, f"{parent}/{prefix}*/{SUCCESS_MARKER}")
     markers = system.globStatus(pattern) or ()
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
@@ -48,7 +48,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 class TemporaryFolder:
-    """A newly made folder with a random name. It is the only thing that the library ever removes."""
+    """A new folder with a random name: the only thing that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent}/riskloom-scratch-{uuid.uuid4().hex}"

@@ -54,6 +54,7 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.precedence = list(precedence)
+        self._known: list[_Write] = []
 
     @property
     def version(self) -> int:
@@ -125,12 +126,18 @@ class StoredTable:
         return sorted({write.path for write in self._writes()} - {*base, *changes})
 
     def _writes(self) -> list[_Write]:
-        names = map(_FOLDER_NAME.fullmatch, files.finished_folders(self.spark, self.path))
-        return [
-            _Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}")
-            for name in names
-            if name
-        ]
+        """The finished writes in order. Only new ones are looked for, as streams make thousands."""
+        while True:
+            prefix = f"{self._known[-1].version + 1:010d}." if self._known else ""
+            names = files.finished_folders(self.spark, self.path, prefix)
+            found = [
+                _Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}")
+                for name in map(_FOLDER_NAME.fullmatch, names)
+                if name
+            ]
+            if not found:
+                return self._known
+            self._known = self._known + found
 
     def _live_paths(self) -> tuple[list[str], list[str]]:
         base, changes = [], []

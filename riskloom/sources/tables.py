@@ -72,7 +72,7 @@ class Tables:
     * ``catalog:<namespace>``, for tables in any catalog that the session knows.
 
     Delivered CSV files are taken from the archive table ``csv_lines``, which has one row per line.
-    Where there is none, the location itself is taken to be their landing folder.
+    Where there is none, they are looked for anywhere under the location itself.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -102,7 +102,7 @@ class Tables:
         return reader.schema(SCHEMAS[name]).parquet(path)
 
     def stored_copy(self, name: str, warehouse_dir: str) -> StoredTable:
-        """A declared table in a warehouse. If it is not there yet, it starts as a copy from here."""
+        """A declared table in a warehouse, which starts as a copy from here if it is absent."""
         stored = warehouse_table(self.spark, warehouse_dir, DECLARED[name])
         return stored.create_if_absent(self.read(name))
 

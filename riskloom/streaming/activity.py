@@ -11,7 +11,7 @@ from riskloom.sources.declared import TRANSACTIONS
 from riskloom.sources.scratch import work_folder
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import FEED, Tables
-from riskloom.streaming.runner import Pace, run_stream
+from riskloom.streaming.runner import Pace, first_sightings, run_stream
 
 USER_TOTALS_SCHEMA = (
     "user_id string, transactions bigint, amount_sum bigint, amount_mean double,"
@@ -70,7 +70,6 @@ def stream_hourly_activity(
             F.when(is_declined(), 1).otherwise(0).alias("declined"),
             F.coalesce("amount_usd", F.lit(0)).alias("amount_sum"),
         )
-        .dropDuplicates(["event_id"])
     )
 
     def store(batch: DataFrame, label: str) -> None:
@@ -78,5 +77,5 @@ def stream_hourly_activity(
         both = hourly.read().unionByName(with_label(batch, tables).select(*key, *measures))
         hourly.replace(both.groupBy(*key).agg(*(F.sum(m).alias(m) for m in measures)), label)
 
-    run_stream(events, store, "hourly_activity", folder, pace)
+    run_stream(first_sightings(events, ["event_id"]), store, "hourly_activity", folder, pace)
     return hourly.read()

@@ -9,13 +9,15 @@ from riskloom.registry import job
 from riskloom.sources.scratch import materialise, work_folder
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import REVIEWS, SCORES, Tables
-from riskloom.streaming.runner import Pace, run_stream
+from riskloom.streaming.runner import Pace, first_sightings, run_stream
 
 TALLY_SCHEMA = (
     "user_id string, strikes bigint,"
     " earliest array<struct<flagged_at: timestamp_ntz, transaction_id: string>>"
 )
-BLOCK_LIST_SCHEMA = "user_id string, strikes bigint, blocked_at timestamp_ntz, transaction_id string"
+BLOCK_LIST_SCHEMA = (
+    "user_id string, strikes bigint, blocked_at timestamp_ntz, transaction_id string"
+)
 FLAG_STATUS_SCHEMA = (
     "user_id string, transaction_id string, flagged_at timestamp_ntz, status string,"
     " review_id bigint, reviewed_at timestamp_ntz"
@@ -41,7 +43,7 @@ def stream_user_strikes(
 
     scores = flagging_scores(Tables(spark, data_dir).stream(SCORES, **pace.source_options))
     sightings = scores.selectExpr(*FLAG, "scored_at AS flagged_at", "0L AS strikes")
-    first_sightings = sightings.dropDuplicates(FLAG).withColumn("strikes", F.lit(1))
+    new_strikes = first_sightings(sightings, FLAG).withColumn("strikes", F.lit(1))
 
     def store(batch: DataFrame, label: str) -> None:
         users = materialise(batch.select("user_id").distinct())
@@ -51,16 +53,14 @@ def stream_user_strikes(
 
         if not tallies.has(label):
             tallies.merge(_add_to_tallies(their_tallies(), batch, limit), label=label)
-        deciding = f"earliest[{limit - 1}]"
-        blocked = their_tallies().where(F.col("strikes") >= limit)
-        block_list.merge(
-            blocked.selectExpr(
-                "user_id", "strikes", f"{deciding}.flagged_at AS blocked_at", f"{deciding}.transaction_id AS transaction_id"
-            ),
-            label=label,
+        blocked = (
+            their_tallies()
+            .where(F.col("strikes") >= limit)
+            .select("user_id", "strikes", F.inline(F.slice("earliest", limit, 1)))
         )
+        block_list.merge(blocked.withColumnRenamed("flagged_at", "blocked_at"), label=label)
 
-    run_stream(sightings.unionByName(first_sightings), store, "block_list", folder, pace)
+    run_stream(sightings.unionByName(new_strikes), store, "block_list", folder, pace)
     return block_list.read()
 
 

@@ -12,7 +12,7 @@ from riskloom.sources.deliveries import number_lines, stream_landing
 from riskloom.sources.scratch import work_folder
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import FEED, SCHEMAS, Tables
-from riskloom.streaming.runner import Pace, run_stream
+from riskloom.streaming.runner import Pace, first_sightings, run_stream
 
 
 @job
@@ -36,7 +36,8 @@ def stream_load_files(
         checked = validate(number_lines(text), only(TRANSACTIONS))
         set_aside_lines(checked, folder, label)
         rows = valid_rows(checked, declared)
-        transactions.merge(rows.selectExpr("*", "array(~file_id, ~line_no) AS earliness"), label=label)
+        ranked = rows.selectExpr("*", "array(-file_id, -line_no) AS earliness")
+        transactions.merge(ranked, label=label)
 
     landing_dir = Tables(spark, data_dir).landing_folder([TRANSACTIONS], keep_in=folder)
     text = stream_landing(spark, landing_dir, **pace.source_options)
@@ -62,7 +63,7 @@ def stream_upsert_transactions(
 
     # Each unusable event forms a group of its own, so that one stream can serve both tables.
     latest = (
-        events.dropDuplicates(["event_id"])
+        first_sightings(events, ["event_id"])
         .groupBy("id", F.when(~is_usable_event(), F.col("event_id")).alias("unusable_event"))
         .agg(
             F.max_by(F.struct(*events.columns), F.struct(*EVENT_ORDER)).alias("event"),

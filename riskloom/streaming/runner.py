@@ -1,13 +1,15 @@
 """Running a stream whose batches are written to stored tables exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.sources.scratch import materialise, short_lived_intermediates
 
+THINNING_SALTS = 256
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -38,6 +40,16 @@ class Pace:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key, however late its repeats come.
+
+    A stream's ``dropDuplicates`` shuffles every copy to one task. So the copies are first thinned
+    in many places, and a row that is resent without end reaches that task only a few times.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id() % THINNING_SALTS)
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+
 def run_stream(
     stream: DataFrame,
     store: Callable[[DataFrame, str], None],

@@ -10,20 +10,20 @@ from riskloom.sources.results import ResultFolder
 from riskloom.sources.scratch import materialise, work_folder
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import FEED, Tables
-from riskloom.streaming.runner import Pace, run_stream
+from riskloom.streaming.runner import Pace, first_sightings, run_stream
 
 SCORES_SCHEMA = "event_id bigint, id string, user_id string, score double, prediction int"
 
 
 def _distinct_events(tables: Tables, pace: Pace) -> DataFrame:
-    return tables.stream(FEED, **pace.source_options).dropDuplicates(["event_id"])
+    return first_sightings(tables.stream(FEED, **pace.source_options), ["event_id"])
 
 
 @job
 def stream_feature_rows(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append a labelled feature row for each complete event, so that training data keeps growing."""
+    """Append a labelled feature row for each complete event, so that the training data grows."""
     tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
     features = StoredTable(spark, f"{folder}/event_features", f"event_id bigint, {FEATURE_SCHEMA}")
 

@@ -80,7 +80,8 @@ def user(number: int, **changes) -> dict:
 
 def event(event_id: int, minute: int, number: int, owner: int = 1, **changes) -> dict:
     received_at = datetime(2019, 12, 1) + timedelta(minutes=minute)
-    return transaction(number, owner, **changes) | {"event_id": event_id, "received_at": received_at}
+    arrival = {"event_id": event_id, "received_at": received_at}
+    return transaction(number, owner, **changes) | arrival
 
 
 def logged_score(number: int, owner: int, score: float | None, model="m", hour=0) -> dict:
@@ -149,18 +150,20 @@ def awkward_tables() -> dict[str, list[dict]]:
     """All tables, dense with ties, repeats, nulls and boundary values. User 1 is the hot key."""
     rng = random.Random(5)
     pick = rng.choice
+    known_codes = ["XAA", "xa", "XB", "xbb", "NA", "nan"]
 
     def payment(number: int) -> dict:
         offset = pick([0, 0, 1, -1, 24, 168, 169, -25, rng.randrange(9000)])
+        nudge = pick([0, 0, 1, -1])
         return transaction(
             number,
             pick([1, rng.randrange(1, 24)]),
             currency=pick(["AAA"] * 5 + ["BBB", "CCC", "aaa", "AA "]),
             amount=rng.randrange(-500, 10**6),
             state=pick(["SETTLED", "DECLINED", "declined", "DECLINED "]),
-            created_date=IN_THE_CLOCK_GAP + timedelta(hours=offset, microseconds=pick([0, 0, 1, -1])),
+            created_date=IN_THE_CLOCK_GAP + timedelta(hours=offset, microseconds=nudge),
             merchant_category=pick(["café", "CAFÉ", "", None, "食料品"]),
-            merchant_country=pick(["XAA", "xa", "XB", "xbb", "NA", "nan"] * 2 + ["XNN", "4", "93", "1", "04", None]),
+            merchant_country=pick(known_codes * 2 + ["XNN", "4", "93", "1", "04", None]),
             type=pick(["PURCHASE", "purchase", "WIRE"]),
             amount_usd=pick([0, -5, 499, 500, 510, 511, 1500, 1501, 10**12, rng.randrange(2000)]),
         )
@@ -173,7 +176,7 @@ def awkward_tables() -> dict[str, list[dict]]:
             number,
             has_email=number % 3 > 0,
             is_fraudster=number in (2, 5, 26),
-            state=pick(["OPEN", "locked", "LOCKED ", "dormant"]),
+            state=["dormant", "OPEN", "locked", "LOCKED "][number % 4],
             country=pick(["xa", "XB", "NA"]),
             birth_year=1950 + number,
             terms_version=pick([None, date(2018, 5, 25)]),
@@ -252,7 +255,7 @@ def awkward_deliveries(users: list[dict]) -> list[dict]:
         delivery(payments, 3, transaction(2002, amount=2), transaction(2003)),
         delivery(payments, 4, transaction(2003, id=uuid(2003).upper()), transaction(2004)),
         delivery(payments, 5, *[transaction(2005)] * 70),
-        delivery(payments, 6, *damaged, header(payments), transaction(2000, state=None, amount="x")),
+        delivery(payments, 6, *damaged, header(payments), transaction(2000, state="", amount="x")),
         delivery(payments, 7, *(transaction(number) for number in range(3000, 3080))),
         delivery(payments, 8),
         delivery(payments, 9, transaction(2100), head=header(payments).lower()),
@@ -263,7 +266,8 @@ def awkward_deliveries(users: list[dict]) -> list[dict]:
         delivery("users", 20, users[0], users[1] | {"kyc": None}, user(22), user(15)),
         delivery("users", 21, user(22, has_email="T"), user(22, has_email="0", country="NA")),
         delivery("users", 22, user(3, has_email="yes"), user(4, birth_year=2**31), user(60)),
-        delivery("users", 23, user(5, terms_version="2019-2-1"), user(6, terms_version="2020-02-29")),
+        delivery("users", 23, user(5, terms_version="2019-2-1")),
+        delivery("users", 24, user(6, terms_version="2020-02-29")),
         delivery("fraudsters", 30, uuid(1), uuid(1), '""', ""),
         delivery("fraudsters", 31, f"x,{uuid(2)},y", ",,", head='NOTE,"USER_ID",USER_ID'),
         delivery("currency_details", 40, "false,AAA,2", "1,aaa,", head="IS_CRYPTO,CCY,EXPONENT"),

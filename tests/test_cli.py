@@ -42,7 +42,8 @@ def test_other_tables_can_be_declared(spark, tmp_path, capsys):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "desks.csv").write_text("NO\n7\n+007\n")
     folders = [str(tmp_path / "landing"), str(tmp_path / "warehouse")]
-    main(["load", *folders, "--line-by-line", "--declarations", str(tmp_path / "tables.toml")], spark)
+    options = ["--line-by-line", "--declarations", str(tmp_path / "tables.toml")]
+    main(["load", *folders, *options], spark)
     assert "repeated_key|no" in capsys.readouterr().out
 
 

@@ -72,7 +72,8 @@ def test_joined_fields_are_standard_csv_and_split_back(spark):
     csv.writer(expected).writerows(records)
     lines = evaluate(spark, join_fields(F.col("x")), records, "array<string>")
     assert lines == expected.getvalue().splitlines()
-    assert evaluate(spark, F.transform(split_fields(F.col("x")), field_text), lines, "string") == records
+    fields = F.transform(split_fields(F.col("x")), field_text)
+    assert evaluate(spark, fields, lines, "string") == records
 
 
 def test_draws_are_uniform_and_independent(spark):

@@ -14,17 +14,18 @@ TINY_TREE = TreeShape(leaf_points=16, single_leaf_points=16, fan_out=4, visitors
 
 
 def random_points(count: int, copies: int = 0) -> list[tuple]:
-    """Heavy-tailed numbers, slots that collide in a 64-bit set, and many copies of one point."""
+    """Heavy-tailed numbers, slots beyond 64, and many copies of one point."""
     rng = np.random.default_rng(4)
+    attributes = ([0, 1], [2, 66, 3], [4, 5, 6])
     points = [
-        (rng.standard_t(2, 3).tolist(), [int(rng.choice(s)) for s in ([0, 1], [2, 66, 3], [4, 5, 6])])
+        (rng.standard_t(2, 3).tolist(), [int(rng.choice(slots)) for slots in attributes])
         for _ in range(count)
     ]
     return [(at, *point) for at, point in enumerate(points + points[:1] * copies)]
 
 
 def vectors_of(points: list[tuple]) -> dict:
-    return {at: np.concatenate([numbers, np.isin(range(70), slots)]) for at, numbers, slots in points}
+    return {at: np.append(numbers, np.isin(range(70), slots)) for at, numbers, slots in points}
 
 
 def share_of_true_neighbours(found: list[dict], vectors: dict, count: int = 5) -> float:
@@ -38,7 +39,8 @@ def share_of_true_neighbours(found: list[dict], vectors: dict, count: int = 5) -
         distances = [row["distance"] for row in rows]
         assert all(row["neighbour_id"] != own_id for row in rows)
         assert distances == sorted(distances)
-        assert distances == pytest.approx([np.linalg.norm(own - vectors[r["neighbour_id"]]) for r in rows])
+        measured = [np.linalg.norm(own - vectors[row["neighbour_id"]]) for row in rows]
+        assert distances == pytest.approx(measured)
         farthest_true = np.sort(np.linalg.norm(everything - own, axis=1))[count]
         right += sum(distance <= farthest_true + 1e-9 for distance in distances)
     return right / len(found)
@@ -59,7 +61,7 @@ def test_the_approximate_search_keeps_its_promise(spark):
 
 
 def test_ties_fall_the_same_way_however_the_input_is_divided(spark):
-    points = [(at, [round(x) * 1.0 for x in numbers], slots) for at, numbers, slots in random_points(300)]
+    points = [(at, np.rint(numbers).tolist(), slots) for at, numbers, slots in random_points(300)]
     one_way = small_table(spark, points, POINTS).coalesce(1)
     another = small_table(spark, points[::-1], POINTS).repartition(7)
     first, second = (nearest_neighbours(frame, shape=TINY_TREE) for frame in (one_way, another))
@@ -93,4 +95,5 @@ def test_a_handful_of_points_list_all_the_others(spark, count):
 )
 def test_the_jobs_search_the_encoded_fraud_rows(spark, sample_dir, job, least_share):
     fraud = [row for row in defined_rows(sample_dir, "encode_feature_rows") if row["fraudster"]]
-    assert share_of_true_neighbours(rows_of(job(spark, sample_dir)), dense_vectors(fraud)) >= least_share
+    found = rows_of(job(spark, sample_dir))
+    assert share_of_true_neighbours(found, dense_vectors(fraud)) >= least_share

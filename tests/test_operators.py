@@ -31,7 +31,11 @@ def skewed_rows(count: int = 900) -> list[tuple]:
     """Id, key and value. One key and the null key hold a third each, and most values are equal."""
     rng = random.Random(1)
     return [
-        (at, rng.choice(["hot", None, f"k{rng.randrange(150)}"]), rng.choice([7, rng.randint(-99, 99)]))
+        (
+            at,
+            rng.choice(["hot", None, f"k{rng.randrange(150)}"]),
+            rng.choice([7, rng.randint(-99, 99)]),
+        )
         for at in range(count)
     ]
 
@@ -44,7 +48,8 @@ def grouped(rows: list[tuple]) -> dict:
 
 
 def largest_task_share(frame) -> float:
-    sizes = Counter(row["task"] for row in rows_of(frame.withColumn("task", F.spark_partition_id())))
+    placed = frame.withColumn("task", F.spark_partition_id())
+    sizes = Counter(row["task"] for row in rows_of(placed))
     return max(sizes.values()) / sizes.total()
 
 
@@ -95,7 +100,8 @@ def test_exact_summary_matches_the_statistics_module(spark, either_way):
 def test_deviation_stays_accurate_for_huge_nearly_equal_values(spark):
     big = 10**15 + 1
     rows = [("near", big), ("near", big + 2), *[("same", 3 * 10**17 + 1)] * 7]
-    summary = by_key(exact_summary(small_table(spark, rows, "k string, x long"), ["k"], "x", "x"), "k")
+    frame = small_table(spark, rows, "k string, x long")
+    summary = by_key(exact_summary(frame, ["k"], "x", "x"), "k")
     assert summary["near"]["x_standard_deviation"] == pytest.approx(2**0.5)
     assert summary["same"]["x_standard_deviation"] == 0
 
@@ -108,7 +114,8 @@ def test_trailing_totals_match_a_scan_of_all_rows(spark, either_way):
     expected = []
     for row_id, key, at, _ in rows:
         covered = [row[3] for row in rows if row[1] == key and at - span <= row[2] < at]
-        expected.append({"id": row_id, "key": key, "count_x": len(covered), "amount_x": sum(covered)})
+        totals = {"count_x": len(covered), "amount_x": sum(covered)}
+        expected.append({"id": row_id, "key": key} | totals)
     assert_same_rows(trailing_totals(frame, "id", "key", "at", "amount", {"x": span}), expected)
 
 
@@ -133,7 +140,8 @@ def one_key_holds_half(spark):
         SLICE_ROWS_SETTING: "1000",
     }
     with configured(spark, settings):
-        yield spark.range(0, 100_000, 1, 32).selectExpr("id", "IF(id % 2 = 0, -1, id) AS key", "0 AS x")
+        rows = spark.range(0, 100_000, 1, 32)
+        yield rows.selectExpr("id", "IF(id % 2 = 0, -1, id) AS key", "0 AS x")
 
 
 def test_no_task_gets_the_hot_key_of_a_running_total(one_key_holds_half):
@@ -177,7 +185,8 @@ def test_claims_are_served_in_order(spark, collect_limit):
         else:
             taken |= items
     claims = [(claimant, item) for claimant, items in wishes.items() for item in items]
-    found = refused_claimants(small_table(spark, claims, "claimant long, item string"), collect_limit)
+    frame = small_table(spark, claims, "claimant long, item string")
+    found = refused_claimants(frame, collect_limit)
     assert sorted(row["claimant"] for row in rows_of(found)) == sorted(refused)
 
 

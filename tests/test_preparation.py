@@ -30,7 +30,8 @@ def assert_a_fifth_is_tested(splits: list[str]) -> None:
 
 def test_rows_are_split_evenly_in_each_class_and_user(spark, sample_dir):
     rows = rows_of(preparation.train_test_split(spark, sample_dir))
-    assert by_key(rows, "id").keys() == by_key(defined_rows(sample_dir, "feature_table"), "id").keys()
+    features = defined_rows(sample_dir, "feature_table")
+    assert by_key(rows, "id").keys() == by_key(features, "id").keys()
     [(busiest, _)] = Counter(row["user_id"] for row in rows).most_common(1)
     for column, value in [("fraudster", 0), ("fraudster", 1), ("user_id", busiest)]:
         assert_a_fifth_is_tested([row["split"] for row in rows if row[column] == value])
@@ -82,7 +83,8 @@ def test_synthetic_rows_lie_between_a_fraud_row_and_a_near_one(spark, sample_dir
     reach = {i: np.sort(np.linalg.norm(all_fraud - v, axis=1))[5] + 1e-9 for i, v in fraud.items()}
 
     made = rows_of(preparation.oversample_minority(spark, sample_dir, str(tmp_path)))
-    assert sorted(row["sample_no"] for row in made) == list(range(1, len(encoded) - 2 * len(fraud) + 1))
+    shortfall = len(encoded) - 2 * len(fraud)
+    assert sorted(row["sample_no"] for row in made) == list(range(1, shortfall + 1))
     for row in made:
         base, other = fraud[row["base_id"]], fraud[row["neighbour_id"]]
         assert row["base_id"] != row["neighbour_id"]

@@ -12,7 +12,7 @@ from tests.support import LIKE_A_CLUSTER, configured, physical_plan
 
 
 def transaction_scans(plan: str) -> list[str]:
-    return [line for line in plan.splitlines() if "FileScan" in line and "bank_transactions" in line]
+    return re.findall("FileScan.*bank_transactions.*", plan)
 
 
 def test_features_need_no_shuffle_of_transactions_while_lookups_are_small(spark, sample_dir):

@@ -72,7 +72,8 @@ def test_an_earlier_file_that_lands_late_still_wins(spark, tmp_path):
     landing, work_dir = tmp_path / "landing", str(tmp_path / "work")
     landing.mkdir()
     for file_id in (2, 1, 3):
-        lines = delivery("bank_transactions", file_id, transaction(100, amount=file_id), "cut,short")
+        row = transaction(100, amount=file_id)
+        lines = delivery("bank_transactions", file_id, row, "made up,and cut short")
         text = "\n".join(row["line"] for row in lines)
         (landing / f"bank_transactions.{file_id}.csv").write_text(text)
         loaded = loading.stream_load_files(spark, str(landing), work_dir)
@@ -82,11 +83,12 @@ def test_an_earlier_file_that_lands_late_still_wins(spark, tmp_path):
 
 
 def test_streamed_scores_are_those_of_the_saved_model(spark, awkward_dir, tmp_path, monkeypatch):
-    work_dir, settings = str(tmp_path), ForestSettings(max_depth=5)
+    work_dir = str(tmp_path)
+    arguments = (spark, awkward_dir, work_dir, FILE_BY_FILE, ForestSettings(max_depth=5))
     with stopping_at("append", "events_to_review"):
-        scoring.stream_score_transactions(spark, awkward_dir, work_dir, FILE_BY_FILE, settings)
+        scoring.stream_score_transactions(*arguments)
     monkeypatch.setattr(training, "train_forest", lambda *_: pytest.fail("trained again"))
-    streamed = scoring.stream_score_transactions(spark, awkward_dir, work_dir, FILE_BY_FILE, settings)
+    streamed = scoring.stream_score_transactions(*arguments)
 
     tables, model = Tables(spark, awkward_dir), PipelineModel.load(f"{work_dir}/model")
     in_one_batch = rows_of(training.score_events(model, tables.feed.distinct(), tables))

@@ -165,7 +165,8 @@ def test_the_full_run_describes_what_it_wrote(spark, sample_dir, result_of, outp
         ("null_profile", "null_profile"),
     ]:
         assert_same_rows(written(spark, folder / table), defined_rows(sample_dir, definition))
-    assert written(spark, folder / "roc_curve") and written(spark, folder / "precision_recall_curve")
+    assert written(spark, folder / "roc_curve")
+    assert written(spark, folder / "precision_recall_curve")
 
 
 def test_the_run_from_files_analyses_what_it_loaded(spark, sample_dir, result_of, output, tmp_path):
@@ -218,12 +219,13 @@ def test_tuning_saves_the_best_candidate(result_of, output):
 
 
 def test_each_quarter_trains_on_all_the_quarters_before(result_of, output, features):
-    first, *later = sorted(result_of(retraining.quarterly_retraining), key=lambda r: r["quarter_start"])
+    rows = result_of(retraining.quarterly_retraining)
+    first, *later = sorted(rows, key=lambda row: row["quarter_start"])
     assert (first["train_rows"], first["tp"], first["roc_auc"]) == (0, None, None)
     seen = first["test_rows"]
     for quarter in later:
         assert quarter["train_rows"] == seen
-        assert (output / "quarterly_retraining" / f"quarter-{quarter['quarter_start']}/model").exists()
+        assert (output / f"quarterly_retraining/quarter-{quarter['quarter_start']}/model").exists()
         seen += quarter["test_rows"]
     assert seen == len(features)
     assert sum(quarter["roc_auc"] for quarter in later) / len(later) > 0.75
@@ -258,10 +260,11 @@ def test_only_confirmed_users_are_to_be_locked(spark, sample_dir, result_of, out
     rows = result_of(user_models.confirm_locks_by_profile)
     struck = defined_rows(sample_dir, "user_strikes")
     assert by_key(rows, "user_id", "strikes").keys() == by_key(struck, "user_id", "strikes").keys()
-    judged = [r | {"fraudster": r["user_id"] in fraudsters} for r in rows if r["profile_score"] is not None]
+    profiled = [row for row in rows if row["profile_score"] is not None]
+    judged = [row | {"fraudster": row["user_id"] in fraudsters} for row in profiled]
     assert pairwise_roc_auc(judged, score="profile_score") >= 0.8
     confirmed = [row for row in rows if (row["profile_score"] or 0) > 0.5]
-    assert_same_rows(written(spark, output / "confirm_locks_by_profile" / "users_to_lock"), confirmed)
+    assert_same_rows(written(spark, output / "confirm_locks_by_profile/users_to_lock"), confirmed)
 
 
 @pytest.mark.parametrize("transactions", [0, 30])
