@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.ml.forest import ForestSettings
 from riskloom.plans.features import FeatureSettings
 from riskloom.plans.loading import load_files, load_lines
+from riskloom.plans.maintenance import compact_warehouse
 from riskloom.plans.runs import full_analysis_run
 from riskloom.plans.training import write_feed_scores
 from riskloom.registry import all_jobs
@@ -44,6 +45,10 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return load_files(spark, arguments.landing, arguments.warehouse, declared).orderBy("file_id")
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return compact_warehouse(spark, arguments.warehouse, read_declarations(arguments.declarations))
+
+
 def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return full_analysis_run(
         spark,
@@ -94,11 +99,16 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "validate delivered CSV files and load them into a warehouse")
     load.add_argument("landing", help="the folder of <table>.csv or <table>.<file_id>.csv files")
     load.add_argument("warehouse", help="the folder of the stored tables, created if absent")
-    load.add_argument("--declarations", help="a TOML file that declares other tables")
     load.add_argument(
         "--line-by-line", action="store_true", help="quarantine bad lines instead of whole files"
     )
 
+    compact = command("compact", _compact, "fold merged changes into a warehouse's tables")
+    compact.add_argument("warehouse", help="the folder of the stored tables")
+
+    for configurable in (load, compact):
+        configurable.add_argument("--declarations", help="a TOML file that declares other tables")
+
     analyse = command("analyse", _analyse, "write statistics, profiles, a model and its evaluation")
     analyse.add_argument("tables", help=TABLES_HELP)
     analyse.add_argument("results", help="the result folder, created if absent")

@@ -16,6 +16,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table is known to be within the broadcast limit."""
+    return estimated_bytes(lookup) <= broadcast_limit(lookup.sparkSession)
+
+
 def join_lookups(rows: DataFrame, keys: Sequence[str], *lookups: DataFrame) -> DataFrame:
     """Left-join lookups that have at most one row per key.
 
@@ -25,10 +30,9 @@ def join_lookups(rows: DataFrame, keys: Sequence[str], *lookups: DataFrame) -> D
     join whose other side was just aggregated or de-duplicated.
     """
     keys = list(keys)
-    limit = broadcast_limit(rows.sparkSession)
     small, large = [], []
     for lookup in lookups:
-        (small if estimated_bytes(lookup) <= limit else large).append(lookup)
+        (small if fits_broadcast(lookup) else large).append(lookup)
     joined = _shuffle_join(rows, keys, large) if large else rows
     for lookup in small:
         joined = joined.join(F.broadcast(lookup), keys, "left")

@@ -14,7 +14,9 @@ that differs. The search is branch and bound over a packed R-tree, laid out as t
 No task holds more than one home, or one leaf and a bounded number of points that visit it.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +27,7 @@ from riskloom.operators.lookups import join_lookups
 from riskloom.operators.picking import first_few_per_key
 from riskloom.operators.running import number_rows
 from riskloom.operators.skew import partition_count
+from riskloom.session import small_table
 from riskloom.sources.scratch import materialise
 
 MOST_BOXES_TO_BROADCAST = 32_768
@@ -69,7 +72,7 @@ def nearest_neighbours(
     id_type = points.schema["id"].dataType.simpleString()
     if total < 2:
         columns = f"id {id_type}, position long, place int, neighbour_id {id_type}, distance double"
-        return points.sparkSession.createDataFrame([], columns)
+        return small_table(points.sparkSession, [], columns)
     count = min(count, total - 1)
     leaves = 1 if total <= shape.single_leaf_points else max(1, total // shape.leaf_points)
 
@@ -113,11 +116,22 @@ def _seekers(members: DataFrame, exact_share: float) -> DataFrame:
     """The points that might have nearer neighbours elsewhere, with their squared ``radius``."""
     seekers = members.selectExpr("id", *_POINT, "home", "array_max(found.squared) AS radius")
     if exact_share < 1:
-        widest = seekers.select(F.percentile_approx("radius", exact_share)).first()[0]
+        widest = _radius_covering(seekers, exact_share)
         seekers = seekers.withColumn("radius", F.least("radius", F.lit(widest)))
     return seekers.where("radius > 0")
 
 
+def _radius_covering(seekers: DataFrame, share: float) -> float:
+    """A radius that at least that share of the seekers stay within.
+
+    It is read off a histogram with steps of about 1%, which unlike a quantile sketch comes out
+    the same on every run.
+    """
+    steps = seekers.groupBy(F.ceil(100 * F.log("radius"))).agg(F.max("radius"), F.count("*"))
+    radii, counts = zip(*sorted((radius, count) for _, radius, count in steps.collect()))
+    return radii[bisect_left(list(accumulate(counts)), share * sum(counts))]
+
+
 def _slot_bits(attribute: int) -> str:
     """Two bits that stand for a slot, as in a Bloom filter: a set without both lacks the slot."""
     slot = f"slots[{attribute}]"
@@ -176,6 +190,7 @@ def _descend(
     )
     reaches = F.expr(f"inside = box div {shape.fan_out} AND {nearest_possible} < radius")
 
+    # Every seeker starts in the root, which like any other box has at most fan_out children.
     visits = seekers.withColumn("inside", F.expr(f"home div {shape.fan_out ** len(levels)}"))
     for boxes, most in reversed(levels):
         side = F.broadcast(boxes) if most <= MOST_BOXES_TO_BROADCAST else boxes

@@ -1,5 +1,7 @@
 """Merging changes into stored tables, and redoing only the derived rows that they touch."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,15 @@ from riskloom.plans.features import FEATURE_SCHEMA, complete_rows, feature_rows,
 from riskloom.plans.loading import set_aside_lines
 from riskloom.plans.user_activity import STATISTICS_SCHEMA, amount_statistics
 from riskloom.registry import job
-from riskloom.sources.declared import DECLARED, TRANSACTIONS, USERS, only
+from riskloom.session import side_by_side, small_table
+from riskloom.sources.declared import (
+    DECLARED,
+    TRANSACTIONS,
+    USERS,
+    Declarations,
+    DeclaredTable,
+    only,
+)
 from riskloom.sources.deliveries import read_landing
 from riskloom.sources.scratch import materialise, work_folder
 from riskloom.sources.stored import StoredTable
@@ -30,6 +40,24 @@ def rejected_events(spark: SparkSession, warehouse_dir: str) -> StoredTable:
     return StoredTable(spark, f"{warehouse_dir}/rejected_events", SCHEMAS[FEED], ["event_id"])
 
 
+def compact_warehouse(
+    spark: SparkSession, warehouse_dir: str, declared: Declarations = DECLARED
+) -> DataFrame:
+    """Fold merged changes into the declared tables, and list each ``obsolete_folder`` left over.
+
+    Until then every reader of a table pays for joining its changes in, so this is worth doing
+    between a large merge and a series of analyses.
+    """
+
+    def compact(declaration: DeclaredTable) -> list[tuple[str, str]]:
+        table = warehouse_table(spark, warehouse_dir, declaration)
+        table.compact()
+        return [(declaration.name, folder) for folder in table.obsolete_folders()]
+
+    left_over = chain.from_iterable(side_by_side(spark, compact, declared.values()))
+    return small_table(spark, left_over, "table_name string, obsolete_folder string")
+
+
 class Revisions:
     """Rows that replace or add to a base table, and which of them a derived table has taken in.
 

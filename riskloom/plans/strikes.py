@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import ratio_or_zero
-from riskloom.functions.payments import LOCKED, is_flagged, is_probability
+from riskloom.functions.payments import LOCKED, is_declined, is_flagged, is_probability
+from riskloom.operators.lookups import join_lookups
 from riskloom.operators.picking import first_few_per_key
 from riskloom.plans.enrichment import with_user_label
 from riskloom.registry import job
@@ -85,6 +86,29 @@ def lock_flagged_users(
     )
 
 
+@job
+def transactions_after_block(
+    spark: SparkSession, data_dir: str, limit: int = STRIKE_LIMIT
+) -> DataFrame:
+    """For each user who reached the strike limit, what a block at that moment would have stopped.
+
+    For a fraudster that is the loss avoided, and for an honest user the business turned away.
+    Transactions that were declined anyway do not count.
+    """
+    tables = Tables(spark, data_dir)
+    blocks = materialise(
+        user_strikes(spark, data_dir, limit).where("blocked").select("user_id", "blocked_at")
+    )
+    stopped = (
+        join_lookups(tables.transactions.where(~is_declined()), ["user_id"], blocks)
+        .where("created_date > blocked_at")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("transactions"), F.sum("amount_usd").alias("amount_sum"))
+    )
+    effects = with_user_label(blocks, tables).join(stopped, "user_id", "left")
+    return effects.fillna(0, ["transactions", "amount_sum"])
+
+
 @job
 def strike_limit_comparison(
     spark: SparkSession, data_dir: str, limits: Sequence[int] = (1, 2, 3, 4, 5)

@@ -21,8 +21,9 @@ def build_session(name: str = "riskloom") -> SparkSession:
     """A session for the command line. Master, memory and partitions are left to spark-submit."""
     return (
         SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()

@@ -17,9 +17,10 @@ from riskloom.operators.skew import partition_count
 from riskloom.sources.declared import NAME_PATTERN
 from riskloom.sources.scratch import materialise
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 _FILE = ["table_name", "file_id"]
+_BLOCK = ["path", "block_start"]
 _PATH = rf"[/=]({NAME_PATTERN})(?:\.(-?[0-9]+))?(?:\.(-?[0-9]+))?\.csv(?:\.gz|\.bz2|/part-[^/]+)?$"
 _READ_OPTIONS = {
     "recursiveFileLookup": "true",
@@ -48,30 +49,14 @@ def stream_landing(spark: SparkSession, landing_dir: str, **options: str) -> Dat
 def number_lines(text: DataFrame) -> DataFrame:
     """Turn scanned text into ``table_name``, ``file_id``, ``line_no`` and ``line``.
 
-    Spark reads a large file as many blocks. A first pass counts the lines of each block, so the
-    second can number all lines where they are, without shuffling them. A header takes the number
-    just before its first data line, and only the first part's header is kept.
+    Spark reads a large file as many blocks. Once the lines of each block are counted, all lines
+    can be numbered where they are, without a shuffle. A header takes the number just before its
+    first data line, and only the first part's header is kept.
     """
-    block = ["path", "block_start"]
-    scanned = text.withColumn("serial", F.monotonically_increasing_id())
-    blocks = (
-        scanned.groupBy(*block)
-        .agg(F.expr("min(serial) AS first_serial"), F.expr("count(*) AS lines"))
-        .select("*", *_name_parts("path"))
-        .where("table_name != ''")
-        .selectExpr(
-            *block,
-            *_FILE,
-            "first_serial",
-            """sum(lines) OVER (PARTITION BY table_name, file_id, path ORDER BY block_start)
-               - lines + resumes_at - 1 AS first_line_no""",
-            """block_start = 0
-               AND rank() OVER (PARTITION BY table_name, file_id ORDER BY resumes_at, path) > 1
-               AS repeats_header""",
-        )
-    )
+    # The files are read only once, since their blocks change when executors come and go.
+    scanned = materialise(text.withColumn("serial", F.monotonically_increasing_id()))
     return (
-        join_lookups(scanned, block, materialise(blocks))
+        join_lookups(scanned, _BLOCK, materialise(_locate_blocks(scanned)))
         .where("NOT (repeats_header AND serial = first_serial)")
         .selectExpr(
             *_FILE,
@@ -92,7 +77,6 @@ def unpack_archive(
     Long deliveries are written in parts, by many tasks. Lines that the archive left out become
     empty lines, so that every line keeps its number.
     """
-    spark = archive.sparkSession
     lines = archive.where(F.col("table_name").isin(*tables))
     headers = materialise(
         lines.groupBy(*_FILE).agg(
@@ -103,7 +87,7 @@ def unpack_archive(
     placed = (
         join_lookups(lines, _FILE, headers)
         .withColumn("part", F.expr(f"(line_no - header_no) div {lines_per_part}"))
-        .repartition(partition_count(spark), *_FILE, "part")
+        .repartition(partition_count(archive.sparkSession), *_FILE, "part")
         .withColumns(
             {
                 "skipped": (F.col("line_no") - F.lag("line_no").over(part) - 1).cast("int"),
@@ -115,7 +99,8 @@ def unpack_archive(
     # keeps those that belong to the delivered text.
     opening = F.lit(_BYTE_ORDER_MARK)
     lead_in = (
-        F.when(F.expr("line_no = header_no"), opening)
+        F.when(F.col("line").contains("\n"), F.raise_error("an archived line holds a line end"))
+        .when(F.expr("line_no = header_no"), opening)
         .when(F.isnull("skipped"), F.concat(opening, "header", F.lit("\r\n")))
         .otherwise(F.repeat(F.lit("\n"), F.col("skipped")))
     )
@@ -128,6 +113,24 @@ def unpack_archive(
     writer.text(landing_dir, lineSep="\r\n")
 
 
+def _locate_blocks(scanned: DataFrame) -> DataFrame:
+    """The delivery that each block belongs to, and the number of its first line."""
+    parts = Window.partitionBy(*_FILE).orderBy("resumes_at")
+    so_far = Window.partitionBy(*_FILE, "resumes_at").orderBy("block_start")
+    lines_before = F.sum("lines").over(so_far) - F.col("lines")
+    first_line_no = F.when(
+        F.min("path").over(so_far) == F.col("path"), F.col("resumes_at") - 1 + lines_before
+    ).otherwise(F.raise_error(F.concat("path", F.lit(" has the same id as another file"))))
+    repeats_header = (F.col("block_start") == 0) & (F.rank().over(parts) > 1)
+    return (
+        scanned.groupBy(*_BLOCK)
+        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
+        .select("*", *_name_parts("path"))
+        .where("table_name != ''")
+        .withColumns({"repeats_header": repeats_header, "first_line_no": first_line_no})
+    )
+
+
 def _with_source(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "value", "_metadata.file_path AS path", "_metadata.file_block_start AS block_start"

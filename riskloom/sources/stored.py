@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from riskloom.operators.lookups import fits_broadcast
 from riskloom.operators.picking import last_per_key
 from riskloom.sources import files
 
@@ -70,19 +71,21 @@ class StoredTable:
         return any(write.label == label for write in self._writes())
 
     def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the DataFrame."""
+        """The rows as of now; later writes do not change the DataFrame.
+
+        While the changed keys are few enough to broadcast, the other rows are not shuffled.
+        """
         base, changes = self._live_paths()
         rows = self._scan(base, self.schema)
         if not changes:
             return rows
         changed = self._scan(changes, StructType([*self.schema, *_CHANGE_FIELDS]))
-        keys = changed.select(*self.key)
-        if self.precedence:
-            challenged = rows.join(keys, self.key, "left_semi")
-            changed = changed.unionByName(challenged, allowMissingColumns=True)
-        winners = last_per_key(changed, self.key, [*self.precedence, "_version"])
-        kept = winners.where("_deleted IS NOT TRUE").select(*self.schema.names)
-        return kept.unionByName(rows.join(keys, self.key, "left_anti")) if base else kept
+        keys = changed.select(*self.key).distinct()
+        if not base or not fits_broadcast(keys):
+            return self._winners(rows, changed)
+        touched = rows.join(F.broadcast(keys), self.key, "left_semi")
+        untouched = rows.join(F.broadcast(keys), self.key, "left_anti")
+        return self._winners(touched, changed).unionByName(untouched)
 
     def create_if_absent(self, rows: DataFrame | None = None) -> "StoredTable":
         """Start the table with the given rows, or empty, unless it exists."""
@@ -117,8 +120,10 @@ class StoredTable:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the table in one piece, so that reading it is a plain scan again."""
-        self.replace(self.read())
+        """Fold any merged changes into the table, so that reading it is a plain scan again."""
+        _, changes = self._live_paths()
+        if changes:
+            self.replace(self.read())
 
     def obsolete_folders(self) -> list[str]:
         """Folders that only earlier readers still use. Removing them is left to the owner."""
@@ -158,6 +163,11 @@ class StoredTable:
         )
         return change_bytes > base_bytes
 
+    def _winners(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        rivals = changed.unionByName(rows, allowMissingColumns=True)
+        winners = last_per_key(rivals, self.key, [*self.precedence, "_version"])
+        return winners.where("_deleted IS NOT TRUE").select(*self.schema.names)
+
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 

@@ -32,8 +32,8 @@ def stream_load_files(
         precedence=["earliness"],
     )
 
-    def store(text: DataFrame, label: str) -> None:
-        checked = validate(number_lines(text), only(TRANSACTIONS))
+    def store(lines: DataFrame, label: str) -> None:
+        checked = validate(lines, only(TRANSACTIONS))
         set_aside_lines(checked, folder, label)
         rows = valid_rows(checked, declared)
         ranked = rows.selectExpr("*", "array(-file_id, -line_no) AS earliness")
@@ -41,7 +41,7 @@ def stream_load_files(
 
     landing_dir = Tables(spark, data_dir).landing_folder([TRANSACTIONS], keep_in=folder)
     text = stream_landing(spark, landing_dir, **pace.source_options)
-    run_stream(text, store, "landed_transactions", folder, pace)
+    run_stream(text, store, "landed_transactions", folder, pace, take_in=number_lines)
     return transactions.read().select(*declared.stored_names, *DELIVERY_ORDER)
 
 

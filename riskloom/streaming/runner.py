@@ -57,18 +57,20 @@ def run_stream(
     work_dir: str,
     pace: Pace,
     mode: str = "append",
+    take_in: Callable[[DataFrame], DataFrame] = materialise,
 ) -> None:
     """Pass each batch to ``store`` with a label, keeping the stream's progress in ``work_dir``.
 
     After a failure Spark presents the unfinished batch again, under the same label. Stored tables
     skip a write whose label they have seen, so no batch is lost or counted twice.
+
+    ``take_in`` runs the batch exactly once and returns what ``store`` gets. Running a batch is
+    what commits its state, whether ``store`` then reads it several times or skips it.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with short_lived_intermediates(batch.sparkSession):
-            # Running the batch is what commits its state. That has to happen exactly once,
-            # whether ``store`` reads it several times or skips it.
-            store(materialise(batch), f"{name}-{batch_id}")
+            store(take_in(batch), f"{name}-{batch_id}")
 
     writer = (
         stream.writeStream.outputMode(mode)

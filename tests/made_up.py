@@ -227,6 +227,7 @@ def awkward_tables() -> dict[str, list[dict]]:
 def awkward_deliveries(users: list[dict]) -> list[dict]:
     """Files that overlap, repeat, and break every rule in turn."""
     payments = "bank_transactions"
+    # Damaged and borderline values, made up for the test.
     damage = {
         "amount": ["1.0", " 1", "+007", "9223372036854775808", "-9223372036854775808", "١", '""'],
         "currency": ["AAA  ", "AAAA", "   ", " AAA"],

@@ -46,7 +46,7 @@ def test_weeks_start_on_monday(spark):
 
 
 def test_lines_split_strictly(spark):
-    # The last five lines are damaged on purpose.
+    # Made up for the test; the last five lines are damaged on purpose.
     cases = {
         "a, b ,NA": ["a", " b ", "NA"],
         ',"",': [None, None, None],

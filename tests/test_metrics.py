@@ -12,7 +12,7 @@ from tests.support import by_key, defined_rows, query, rows_of
 BY_HAND = [(1, 0.9), (0, 0.8), (1, 0.6), (0, 0.6), (1, 0.3), (0, 0.2), (0, 0.1), (0, 0.1)]
 
 
-@pytest.fixture(params=["large_sample_dir", "awkward_dir"])
+@pytest.fixture(params=["large_sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 

@@ -117,6 +117,11 @@ def test_too_few_rare_rows_are_reported_and_not_oversampled(spark, caplog):
     assert "the rare class has 5 rows" in caplog.text
 
 
+@pytest.mark.parametrize("job", [preparation.minority_neighbours, preparation.oversample_minority])
+def test_empty_tables_have_no_rare_rows(spark, empty_dir, job):
+    assert job(spark, empty_dir).isEmpty()
+
+
 def test_partial_oversampling_stops_at_the_asked_share(spark):
     examples = Examples(labelled(spark, 40, 8), "label", INPUTS)
     assert [examples.balanced_class_sizes(r) for r in (0, 0.5, 1)] == [(40, 8), (40, 20), (40, 40)]

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from riskloom.operators.lookups import BROADCAST_SETTING
-from riskloom.plans import profiles, user_activity
+from riskloom.plans import maintenance, profiles, user_activity
 from riskloom.plans.features import feature_rows
 from riskloom.sources.tables import Tables
 from tests.support import LIKE_A_CLUSTER, configured, physical_plan
@@ -37,6 +37,13 @@ def test_statistics_read_two_columns_and_shuffle_them_once(spark, sample_dir):
     assert plan[: plan.index(scan)].count("Exchange hashpartitioning") == 1
 
 
+def test_a_merged_table_shuffles_its_base_once(spark, sample_dir, like_a_cluster):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = physical_plan(maintenance.upsert_transactions(spark, sample_dir))
+    scans = re.findall(r"FileScan parquet \[.*?\]", plan)
+    assert sum("currency" in scan and "_version" not in scan for scan in scans) == 1
+
+
 def test_the_histogram_range_reaches_the_scan(spark, sample_dir):
     [scan] = transaction_scans(physical_plan(profiles.amount_histogram(spark, sample_dir)))
     assert "GreaterThanOrEqual(amount_usd,500)" in scan

@@ -160,7 +160,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     (landing / "notes.txt").write_text("not a delivery")
     nothing = small_table(spark, [], "table_name string, file_id long")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        found = rows_of(read_landing(spark, str(landing), skip=nothing))
+        found = read_landing(spark, str(landing), skip=nothing)
+    # From here on Spark would cut the files differently, as it does after losing an executor.
     expected = [
         {"table_name": table, "file_id": file_id, "line_no": line_no, "line": line}
         for table, file_id in [("users", 12), ("countries", 0), ("fraudsters", 3)]
@@ -169,6 +170,13 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert_same_rows(found, expected)
 
 
+def test_two_files_with_one_id_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "fraudsters.1.csv").write_text("USER_ID,NOTE\n,a\n")
+    (tmp_path / "fraudsters.01.csv").write_text("NOTE,USER_ID\nb,\n")
+    with pytest.raises(Exception, match="same id as another file"):
+        read_landing(spark, str(tmp_path))
+
+
 def test_an_archive_comes_back_from_files_written_in_parts(spark, awkward_dir, tmp_path):
     archive = Tables(spark, awkward_dir).delivered_lines.where(F.col("table_name").isin(*DECLARED))
     landing = str(tmp_path / "landing")
