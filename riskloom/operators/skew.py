@@ -16,6 +16,9 @@ SAMPLES_PER_SLICE = 16
 SLICES_PER_PARTITION = 4
 SAMPLE_SEED = 7
 
+ROW_GROUP_BYTES = 128 * 2**20
+BYTES_WORTH_A_TASK = 400 * 2**10
+
 GROUP = "_group"
 SLICE = "_slice"
 
@@ -31,6 +34,17 @@ def partition_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small table out over the cores, ahead of work that is costly per row.
+
+    A table that fits one Parquet row group is read by a single task, and shuffling it costs next
+    to nothing. A larger one comes in enough pieces already and is left as it is.
+    """
+    size = estimated_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, *keys) if tasks > 1 and size <= ROW_GROUP_BYTES else rows
+
+
 @dataclass(frozen=True)
 class HotGroups:
     """The largest groups of a table, and the number of slices that each should be cut into.

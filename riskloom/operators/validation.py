@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.csv_fields import field_text, split_fields
 from riskloom.operators.lookups import join_lookups
+from riskloom.operators.skew import spread_if_small
 from riskloom.sources.declared import Declarations, DeclaredColumn, DeclaredTable
 from riskloom.sources.scratch import materialise
 
@@ -77,7 +78,7 @@ def pick_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
                     WHEN NOT array_size(cells) <=> width THEN 'malformed' END"""
     in_order = F.transform("positions", lambda at: field_text(F.element_at("cells", at)))
     return (
-        join_lookups(lines.where("line != ''"), FILE, layouts)
+        join_lookups(spread_if_small(lines.where("line != ''"), *DELIVERY_ORDER), FILE, layouts)
         .where("line_no > header_no")
         .withColumn("cells", split_fields(F.col("line")))
         .withColumn("fault", F.expr(fault))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import CALENDAR_FEATURES, calendar_features, whole_days_between
 from riskloom.ml.encoding import Inputs
 from riskloom.operators.missing import count_nulls
+from riskloom.operators.skew import spread_if_small
 from riskloom.plans.enrichment import (
     CountryMatching,
     upper_cased,
@@ -105,7 +106,7 @@ def joined_features(
     """``keep``, feature and context columns for every transaction, null where data is missing."""
     matching = settings.countries
     accounts = tables.users.withColumnsRenamed({"id": "account_id", "state": "user_state"})
-    rows = transactions.withColumnsRenamed(
+    rows = spread_if_small(transactions, "id").withColumnsRenamed(
         {"state": "transaction_state", "created_date": "transaction_date"}
     )
     rows = with_label(rows, tables, accounts.withColumn("user_id", F.col("account_id")))
