@@ -34,7 +34,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    result = arguments.action(spark or build_session(), arguments)
+    try:
+        result = arguments.action(spark or build_session(), arguments)
+    except FileExistsError as error:
+        raise SystemExit(str(error)) from error
     result.show(arguments.show, truncate=False)
 
 
@@ -65,7 +68,6 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         PipelineModel.load(arguments.model),
         Tables(spark, arguments.tables),
         ResultFolder(spark, arguments.results),
-        FeatureSettings(arguments.as_of_year),
     )
 
 
@@ -112,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     analyse = command("analyse", _analyse, "write statistics, profiles, a model and its evaluation")
     analyse.add_argument("tables", help=TABLES_HELP)
     analyse.add_argument("results", help="the result folder, created if absent")
+    analyse.add_argument("--as-of-year", type=int, default=FeatureSettings.as_of_year)
     analyse.add_argument("--trees", type=int, default=ForestSettings.trees)
     analyse.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
     analyse.add_argument("--oversampling", type=float, default=ForestSettings.oversampling)
@@ -122,14 +125,6 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("tables", help=TABLES_HELP)
     score.add_argument("results", help="the folder to write the table 'scores' into")
 
-    for dated in (analyse, score):
-        dated.add_argument(
-            "--as-of-year",
-            type=int,
-            default=FeatureSettings.as_of_year,
-            help="the year that ages count up to; the same for training and scoring",
-        )
-
     run = command("run", _run, "run any job by name")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("tables", help=TABLES_HELP)

@@ -1,7 +1,9 @@
 """Turning feature rows into vectors: standardised numbers first, then category indicators.
 
-An encoded row is kept as ``numbers`` and the ascending ``slots`` that are set, so its size does
-not depend on the number of categories. The vocabulary stays a table for the same reason.
+An encoded row is kept as ``numbers`` and the ascending ``slots`` that are set. Its size does not
+depend on the number of categories, and unlike the vectors of Spark ML's own encoders it can be
+sorted, compared and interpolated by SQL functions, which oversampling needs. The vocabulary stays
+a table, where ``StringIndexer`` would collect it.
 """
 
 import math
@@ -84,14 +86,22 @@ class FeatureEncoder(Estimator):
 class Encoding(Model, MLReadable, MLWritable):
     """A fitted encoding. As a pipeline stage it adds the vector column ``features``.
 
-    A missing number takes the mean, and a missing or unseen category sets no slot.
+    A missing number takes the mean, and a missing or unseen category sets no slot. ``provenance``
+    is saved along with it, for a record of how the input columns were derived.
     """
 
-    def __init__(self, scalings: list[Scaling], attributes: list[Attribute], vocabulary: DataFrame):
+    def __init__(
+        self,
+        scalings: list[Scaling],
+        attributes: list[Attribute],
+        vocabulary: DataFrame,
+        provenance: dict | None = None,
+    ):
         super().__init__()
         self.scalings = scalings
         self.attributes = attributes
         self.vocabulary = vocabulary
+        self.provenance = provenance or {}
 
     @property
     def vector_size(self) -> int:
@@ -156,6 +166,7 @@ class _EncodingWriter(MLWriter):
         fitted = {
             "scalings": [vars(scaling) for scaling in self.encoding.scalings],
             "attributes": [vars(attribute) for attribute in self.encoding.attributes],
+            "provenance": self.encoding.provenance,
         }
         DefaultParamsWriter.saveMetadata(self.encoding, path, self.sparkSession, fitted)
         self.encoding.vocabulary.write.parquet(f"{path}/vocabulary")
@@ -168,6 +179,7 @@ class _EncodingReader(MLReader):
             [Scaling(**scaling) for scaling in fitted["scalings"]],
             [Attribute(**attribute) for attribute in fitted["attributes"]],
             self.sparkSession.read.schema(VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary"),
+            fitted["provenance"],
         )
 
 

@@ -40,7 +40,7 @@ def confusion_matrix(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return outcomes.selectExpr(*by, cells)
 
 
-def class_measures(right: str, wrongly_called: str, missed: str) -> str:
+def _class_measures(right: str, wrongly_called: str, missed: str) -> str:
     """SQL for a struct of one class's precision, recall, f1 and support. Undefined ratios are 0."""
     return f"""struct(
         coalesce(try_divide({right}, {right} + {wrongly_called}), 0D) AS precision,
@@ -54,8 +54,8 @@ def classification_report(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFr
     classes = outcomes.selectExpr(
         "*",
         "tn + fp + fn + tp AS total",
-        f"{class_measures('tn', 'fn', 'fp')} AS honest",
-        f"{class_measures('tp', 'fp', 'fn')} AS fraud",
+        f"{_class_measures('tn', 'fn', 'fp')} AS honest",
+        f"{_class_measures('tp', 'fp', 'fn')} AS fraud",
     )
 
     def each_ratio(template: str) -> str:
@@ -171,6 +171,15 @@ def curve_areas(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def detection_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group: the outcome counts, the three ratios of class 1, and both areas."""
+    areas = curve_areas(threshold_counts(scored, by, [BY_SCORE]), by)
+    ratios = ("ratios.precision", "ratios.recall", "ratios.f1")
+    return areas.withColumn("ratios", F.expr(_class_measures("tp", "fp", "fn"))).select(
+        *by, "tn", "fp", "fn", "tp", *ratios, "roc_auc", "average_precision"
+    )
+
+
 def thresholds_for_recall(
     counts: DataFrame, target_percents: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import ratio_or_zero, sum_where
+from riskloom.functions.numbers import sum_where
 from riskloom.functions.payments import is_flagged, is_probability
 from riskloom.functions.times import first_day_of
 from riskloom.ml import metrics
@@ -98,15 +98,13 @@ def monthly_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     by = [*MODEL, "month_start"]
     scores = _labelled_scores(spark, data_dir, "scored_at")
     by_month = scores.withColumn("month_start", first_day_of("month", "scored_at"))
-    counts = metrics.threshold_counts(by_month, by, [metrics.BY_SCORE])
-    positives, flagged = F.expr("tp + fn"), F.expr("tp + fp")
-    return metrics.curve_areas(counts, by).select(
+    return metrics.detection_summary(by_month, by).selectExpr(
         *by,
-        F.expr("tn + fp + fn + tp AS scored"),
-        positives.alias("positives"),
-        flagged.alias("flagged"),
-        ratio_or_zero("tp", flagged).alias("precision"),
-        ratio_or_zero("tp", positives).alias("recall"),
+        "tn + fp + fn + tp AS scored",
+        "tp + fn AS positives",
+        "tp + fp AS flagged",
+        "precision",
+        "recall",
         "roc_auc",
     )
 

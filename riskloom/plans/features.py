@@ -1,8 +1,9 @@
 """The model's table: label, transaction, calendar and account features for each transaction."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,15 +79,22 @@ _TEXT = ("currency", "transaction_state", "type", "source", "entry_method", "pho
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """Ages count up to ``as_of_year`` and not to today, so that results do not drift with time.
-
-    Rows must be scored with the settings that the model's training rows were built with.
-    """
+    """Ages count up to ``as_of_year`` and not to today, so that results do not drift with time."""
 
     as_of_year: int = 2020
     amount_factor: int = 100
     countries: CountryMatching = CountryMatching()
 
+    def record_in(self, model: PipelineModel) -> None:
+        """Note in a model that its training rows were built with these settings."""
+        model.stages[0].provenance = asdict(self)
+
+    @classmethod
+    def recorded_in(cls, model: PipelineModel | None) -> "FeatureSettings":
+        """The settings that a model's inputs have to be built with; the defaults if it has none."""
+        recorded = dict(model.stages[0].provenance) if model else {}
+        return cls(countries=CountryMatching(**recorded.pop("countries", {})), **recorded)
+
 
 def derived_numbers(settings: FeatureSettings) -> dict[str, Column]:
     """The numeric features that are computed. Here ``created_date`` is the account's sign-up."""

@@ -73,8 +73,8 @@ def _train_and_test(
     quality = (None, None, None)
     if model:
         results.publish(MODEL, model.save)
-        counts = metrics.threshold_counts(score(model, current), bases=[metrics.BY_SCORE])
-        quality = metrics.curve_areas(counts).select("tp", "fp", "roc_auc").first()
+        summary = metrics.detection_summary(score(model, current))
+        quality = summary.select("tp", "fp", "roc_auc").first()
 
     trained, tested = examples.class_sizes, class_sizes(current, "label")
     relabelled = past.where("label != fraudster").count()

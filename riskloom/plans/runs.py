@@ -137,7 +137,7 @@ def _build_model(
     )
     figures = sizes.first().asDict()
 
-    model = saved_model(rows, results, forest)
+    model = saved_model(rows, results, forest, features)
     if model:
         scored = score(model, held_out_part(rows)).select("id", "fraudster", "score", "prediction")
         scored = results.write_table("test_scores", scored)

@@ -1,4 +1,4 @@
-"""Starting a Spark session, and running independent Spark actions side by side in it."""
+"""Starting a Spark session, making small tables in it, and running actions side by side."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -30,9 +30,10 @@ def build_session(name: str = "riskloom") -> SparkSession:
     )
 
 
-def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a DataFrame of known size, whose scan needs no Python worker."""
-    schema = StructType.fromDDL(columns)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 

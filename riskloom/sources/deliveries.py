@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.lookups import join_lookups
 from riskloom.operators.skew import partition_count
+from riskloom.session import small_table
 from riskloom.sources.declared import NAME_PATTERN
 from riskloom.sources.scratch import materialise
 
+LINES_SCHEMA = "table_name string, file_id bigint, line_no bigint, line string"
 LINES_PER_PART = 250_000
 
 _FILE = ["table_name", "file_id"]
@@ -38,6 +40,8 @@ def read_landing(spark: SparkSession, landing_dir: str, skip: DataFrame | None =
         pending = listing.select("path", *_name_parts("path")).join(skip, _FILE, "left_anti")
         # Spark holds the listing of all files in this process anyway, and this is a part of it.
         paths = pending.select("path").toArrow()["path"].to_pylist()
+    if not paths:
+        return small_table(spark, [], LINES_SCHEMA)
     return number_lines(_with_source(spark.read.options(**_READ_OPTIONS).text(paths)))
 
 

@@ -35,7 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     """The folder for a job's output: the one asked for, else a new one in the shared folder."""
-    return work_dir or f"{shared_folder(spark)}/riskloom-output-{uuid.uuid4().hex}"
+    if work_dir:
+        return str(work_dir).rstrip("/")
+    return f"{shared_folder(spark)}/riskloom-output-{uuid.uuid4().hex}"
 
 
 def intermediate_path(spark: SparkSession) -> str:

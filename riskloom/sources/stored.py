@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from riskloom.operators.lookups import fits_broadcast
 from riskloom.operators.picking import last_per_key
+from riskloom.session import small_table
 from riskloom.sources import files
 
 SNAPSHOT, APPEND, CHANGES = "snapshot", "append", "changes"
@@ -169,6 +170,8 @@ class StoredTable:
         return winners.where("_deleted IS NOT TRUE").select(*self.schema.names)
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _conform(self, rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from riskloom.sources.declared import (
     USERS,
     DeclaredTable,
 )
-from riskloom.sources.deliveries import read_landing, unpack_archive
+from riskloom.sources.deliveries import LINES_SCHEMA, read_landing, unpack_archive
 from riskloom.sources.results import ResultFolder
 from riskloom.sources.scratch import intermediate_path
 from riskloom.sources.stored import StoredTable
@@ -28,7 +28,7 @@ SCORES = "score_log"
 REVIEWS = "reviews"
 
 SCHEMAS = {name: table.schema for name, table in DECLARED.items()} | {
-    DELIVERY_ARCHIVE: "table_name string, file_id bigint, line_no bigint, line string",
+    DELIVERY_ARCHIVE: LINES_SCHEMA,
     FEED: f"{DECLARED[TRANSACTIONS].schema}, event_id bigint, received_at timestamp_ntz",
     SCORES: (
         "transaction_id string, model_name string, user_id string, score double,"

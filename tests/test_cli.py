@@ -4,8 +4,10 @@ import csv
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 
 from riskloom.cli import main
+from riskloom.plans.features import FeatureSettings
 from riskloom.sources.declared import DECLARED
 from tests import made_up
 from tests.support import assert_same_rows, defined_rows
@@ -28,7 +30,13 @@ def test_files_are_loaded_analysed_and_used_for_scoring(spark, awkward_dir, tmp_
     statistics = pq.read_table(tmp_path / "stats").to_pylist()
     assert_same_rows(statistics, defined_rows(awkward_dir, "user_amount_stats"))
 
-    main(["analyse", str(warehouse), str(results), "--max-depth", "3"], spark)
+    analyse = ["analyse", str(warehouse), str(results), "--max-depth", "3", "--as-of-year", "2031"]
+    main(analyse, spark)
+    model = PipelineModel.load(str(results / "model"))
+    assert FeatureSettings.recorded_in(model) == FeatureSettings(as_of_year=2031)
+    with pytest.raises(SystemExit, match="exists already"):
+        main(analyse, spark)
+
     main(["score", str(results / "model"), awkward_dir, str(results)], spark)
     scores = pq.read_table(results / "scores")["score"].to_pylist()
     assert len(scores) == len({event["event_id"] for event in tables["incoming_transactions"]})

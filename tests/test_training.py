@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from riskloom.ml.forest import score
-from riskloom.plans import retraining, runs, training, tuning, user_models
+from riskloom.plans import experiments, retraining, runs, training, tuning, user_models
 from riskloom.plans.features import MODEL_INPUTS, feature_rows
 from riskloom.sources.tables import Tables
 from riskloom.streaming import scoring
@@ -25,10 +25,10 @@ WRITING_JOBS = [
     training.train_with_extended_inputs,
     training.retrain_with_verdicts,
     training.score_incoming_transactions,
-    training.oversampling_comparison,
+    experiments.oversampling_comparison,
     user_models.confirm_locks_by_profile,
 ]
-READING_JOBS = [training.input_importance, user_models.user_profile_model]
+READING_JOBS = [experiments.input_importance, user_models.user_profile_model]
 
 
 def run_together(spark, data_dir, folder, writing_jobs=WRITING_JOBS):
@@ -135,7 +135,7 @@ def test_every_event_is_scored_once(spark, sample_dir, result_of, fraudsters):
 
 
 def test_oversampling_raises_recall(result_of):
-    variants = by_key(result_of(training.oversampling_comparison), "variant")
+    variants = by_key(result_of(experiments.oversampling_comparison), "variant")
     plain, oversampled = variants["plain"], variants["oversampled"]
     honest = plain["fit_rows"] - plain["fit_fraud_rows"]
     assert (oversampled["fit_rows"], oversampled["fit_fraud_rows"]) == (2 * honest, honest)
@@ -145,7 +145,7 @@ def test_oversampling_raises_recall(result_of):
 
 def test_separate_runs_train_the_same_forest(result_of):
     alone = pairwise_roc_auc(held_out(result_of(training.train_and_evaluate)))
-    compared = by_key(result_of(training.oversampling_comparison), "variant")["oversampled"]
+    compared = by_key(result_of(experiments.oversampling_comparison), "variant")["oversampled"]
     [whole_run] = result_of(runs.full_analysis_run)
     assert [compared["roc_auc"], whole_run["roc_auc"]] == pytest.approx([alone, alone], abs=1e-12)
 
@@ -200,7 +200,7 @@ def test_a_run_stopped_in_training_resumes_after_its_finished_stages(
 
 
 def test_importances_cover_the_inputs_and_sum_to_one(result_of):
-    rows = result_of(training.input_importance)
+    rows = result_of(experiments.input_importance)
     assert sorted(row["input"] for row in rows) == sorted(MODEL_INPUTS.names)
     assert [row["place"] for row in rows] == list(range(1, 15))
     shares = [row["importance"] for row in rows]
@@ -285,7 +285,7 @@ def test_without_fraud_to_learn_from_there_are_rows_but_no_scores(spark, tmp_pat
         assert all(row.get(name) is None for row in result_of(job) for name in needing_a_model)
     assert len(result_of(training.train_and_evaluate)) == transactions
     assert len(result_of(scoring.stream_score_transactions)) == 1
-    assert len(result_of(training.oversampling_comparison)) == 2
+    assert len(result_of(experiments.oversampling_comparison)) == 2
     assert result_of(runs.full_analysis_run)[0]["feature_rows"] == transactions
     assert result_of(runs.full_analysis_run)[0]["test_rows"] is not None
     assert not list(tmp_path.rglob("model"))
