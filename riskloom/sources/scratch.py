@@ -13,6 +13,9 @@ from riskloom.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let the next step split the rows evenly, however unevenly they were written.
+INTERMEDIATE_ROW_GROUP_BYTES = 4 * 2**20
+
 _application_folders: dict[str, TemporaryFolder] = {}
 _short_lived_folder: ContextVar[TemporaryFolder | None] = ContextVar("folder", default=None)
 
@@ -75,7 +78,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = intermediate_path(spark)
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", INTERMEDIATE_ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
