@@ -1,5 +1,6 @@
 """Running a stream whose batches are written to stored tables exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,6 +14,9 @@ THINNING_SALTS = 256
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A stream copies the session's settings as it starts, so streams must not start at the same time.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -78,7 +82,7 @@ def run_stream(
         .trigger(**pace.trigger)
         .foreachBatch(on_batch)
     )
-    with _state_on_disk(stream.sparkSession):
+    with _starting, _state_on_disk(stream.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -1,7 +1,8 @@
 """Running jobs and their SQL definitions, and comparing what they return."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -114,8 +115,8 @@ class Stop(Exception):
 
 
 @contextmanager
-def stopping_at(method: str, path_end: str) -> Iterator[None]:
-    """Expect the block to be stopped just before that write to the stored table of that name."""
+def failing_write(method: str, path_end: str) -> Iterator[None]:
+    """Within the block, that kind of write to the stored table at that path raises ``Stop``."""
     write = getattr(StoredTable, method)
 
     def stop_or_write(table: StoredTable, *args, **kwargs):
@@ -125,5 +126,17 @@ def stopping_at(method: str, path_end: str) -> Iterator[None]:
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StoredTable, method, stop_or_write)
-        with pytest.raises(Exception, match="stopped for the test"):
-            yield
+        yield
+
+
+@contextmanager
+def stopping_at(method: str, path_end: str) -> Iterator[None]:
+    """Expect the block to be stopped just before that write."""
+    with failing_write(method, path_end), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
+def outcomes_of(run: Callable, cases: Iterable) -> dict[object, Future]:
+    """Run the cases side by side, as small jobs leave cores idle. A failure stays with its case."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, case) for case in cases}

@@ -1,12 +1,17 @@
 """Every job with a SQL definition returns exactly what that definition does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from riskloom.definitions import has_definition
 from riskloom.registry import all_jobs
-from tests.support import LIKE_A_CLUSTER, assert_same_rows, configured, defined_rows, rows_of
+from tests.support import (
+    LIKE_A_CLUSTER,
+    assert_same_rows,
+    configured,
+    defined_rows,
+    outcomes_of,
+    rows_of,
+)
 
 DEFINED_JOBS = {name: job for name, job in all_jobs().items() if has_definition(name)}
 
@@ -19,7 +24,7 @@ SCENARIOS = {
 
 @pytest.fixture(scope="module", params=SCENARIOS)
 def scenario(request, spark):
-    """The tables and the outcome of each selected job on them. Small jobs run faster together."""
+    """The tables and the outcome of each selected job on them."""
     folder_fixture, settings = SCENARIOS[request.param]
     data_dir = request.getfixturevalue(folder_fixture)
     selected = [
@@ -31,9 +36,8 @@ def scenario(request, spark):
     def run(name):
         return rows_of(DEFINED_JOBS[name](spark, data_dir))
 
-    with configured(spark, settings), ThreadPoolExecutor(6) as pool:
-        outcomes = {name: pool.submit(run, name) for name in selected}
-    return data_dir, outcomes
+    with configured(spark, settings):
+        return data_dir, outcomes_of(run, selected)
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)

@@ -15,43 +15,51 @@ from riskloom.sources.tables import Tables
 from riskloom.streaming import activity, flags, loading, scoring
 from riskloom.streaming.runner import Pace
 from tests.made_up import delivery, transaction
-from tests.support import assert_same_rows, by_key, defined_rows, rows_of, stopping_at
+from tests.support import assert_same_rows, by_key, defined_rows, outcomes_of, rows_of, stopping_at
 
 FILE_BY_FILE = Pace(files_per_batch=1)
-FEED = ["incoming_transactions"]
 
+STREAMED_TABLES = {
+    loading.stream_upsert_transactions: ["incoming_transactions"],
+    activity.stream_user_amount_stats: ["bank_transactions"],
+    activity.stream_hourly_activity: ["incoming_transactions"],
+    scoring.stream_feature_rows: ["incoming_transactions"],
+    flags.stream_user_strikes: ["score_log"],
+    flags.stream_flags_with_reviews: ["score_log", "reviews"],
+}
 
-def copy_without_first_parts(source: str, target: Path, late_tables: list[str]) -> str:
+
+def copy_without_late_parts(source: str, target: Path, late_tables: list[str]) -> str:
     def late(folder: str, _) -> list[str]:
         return ["part-0.parquet"] if Path(folder).stem in late_tables else []
 
     return str(shutil.copytree(source, target, ignore=late))
 
 
-@pytest.mark.parametrize(
-    ("job", "streamed", "last_table"),
-    [
-        (loading.stream_upsert_transactions, FEED, "current_transactions"),
-        (activity.stream_user_amount_stats, ["bank_transactions"], "user_totals"),
-        (activity.stream_hourly_activity, FEED, "hourly_activity"),
-        (scoring.stream_feature_rows, FEED, "event_features"),
-        (flags.stream_user_strikes, ["score_log"], "block_list"),
-        (flags.stream_flags_with_reviews, ["score_log", "reviews"], "flag_statuses"),
-    ],
-)
-def test_late_files_and_a_replayed_batch_change_nothing(
-    spark, awkward_dir, tmp_path, job, streamed, last_table
-):
-    data_dir = copy_without_first_parts(awkward_dir, tmp_path / "data", streamed)
-    work_dir = tmp_path / "work"
-    job(spark, data_dir, str(work_dir), FILE_BY_FILE)
-
-    # As if the stream had died after storing its last batch, but before noting that it had.
-    for note in (work_dir / "progress" / last_table / "commits").glob("*1*"):
-        note.unlink()
-    shutil.copytree(awkward_dir, data_dir, dirs_exist_ok=True)
-    result = job(spark, data_dir, str(work_dir), FILE_BY_FILE)
-    assert_same_rows(result, defined_rows(awkward_dir, job.__name__))
+@pytest.fixture(scope="module")
+def after_a_restart(spark, awkward_dir, tmp_path_factory):
+    """What each stream ends with after two batches, a crash, and the late arrival of a file."""
+    folders = {job: tmp_path_factory.mktemp("stream") for job in STREAMED_TABLES}
+
+    def run(job):
+        data_dir = copy_without_late_parts(awkward_dir, folders[job] / "data", STREAMED_TABLES[job])
+        work_dir = folders[job] / "work"
+        job(spark, data_dir, str(work_dir), FILE_BY_FILE)
+
+        # As if the stream had died after storing its last batch, but before noting that it had.
+        notes = list(work_dir.glob("progress/*/commits/*1*"))
+        assert notes
+        for note in notes:
+            note.unlink()
+        shutil.copytree(awkward_dir, data_dir, dirs_exist_ok=True)
+        return rows_of(job(spark, data_dir, str(work_dir), FILE_BY_FILE))
+
+    return outcomes_of(run, STREAMED_TABLES)
+
+
+@pytest.mark.parametrize("job", STREAMED_TABLES)
+def test_late_files_and_a_replayed_batch_change_nothing(after_a_restart, awkward_dir, job):
+    assert_same_rows(after_a_restart[job].result(), defined_rows(awkward_dir, job.__name__))
 
 
 def test_a_stop_between_tallies_and_block_list_counts_no_strike_twice(spark, awkward_dir, tmp_path):

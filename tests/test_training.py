@@ -1,7 +1,6 @@
 """The trained models find fraud in rows that they have not seen, and the runs add up."""
 
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -13,7 +12,15 @@ from riskloom.plans.features import MODEL_INPUTS, feature_rows
 from riskloom.sources.tables import Tables
 from riskloom.streaming import scoring
 from tests import made_up
-from tests.support import Stop, assert_same_rows, by_key, defined_rows, pairwise_roc_auc, rows_of
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    by_key,
+    defined_rows,
+    outcomes_of,
+    pairwise_roc_auc,
+    rows_of,
+)
 
 WRITING_JOBS = [
     tuning.tune_forest,
@@ -38,8 +45,7 @@ def run_together(spark, data_dir, folder, writing_jobs=WRITING_JOBS):
         options = {"work_dir": str(folder / job.__name__)} if job in writing_jobs else {}
         return rows_of(job(spark, data_dir, **options))
 
-    with ThreadPoolExecutor(4) as pool:
-        outcomes = {job: pool.submit(run, job) for job in [*writing_jobs, *READING_JOBS]}
+    outcomes = outcomes_of(run, [*writing_jobs, *READING_JOBS])
     return lambda job: outcomes[job].result()
 
 
