@@ -34,7 +34,10 @@ def refused_claimants(claims: DataFrame, collect_limit: int = MOST_CLAIMS_TO_COL
 
 
 def _distinct_contests(claims: DataFrame) -> DataFrame:
-    """Keep one item for each set of rivals: a million shared items decide no more than one."""
+    """Keep one item for each set of rivals: a million shared items decide no more than one.
+
+    A set is told from others by its size, its two ends and a 64-bit hash, so none is collected.
+    """
     rivals = {
         "rivals": "count(*)",
         "earliest": "min(claimant)",

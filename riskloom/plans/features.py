@@ -136,6 +136,11 @@ def feature_rows(tables: Tables, settings: FeatureSettings = FeatureSettings())
     return complete_rows(joined_features(tables.transactions, tables, settings))
 
 
+def distinct_events(tables: Tables) -> DataFrame:
+    """Each event of the feed once."""
+    return materialise(tables.feed.distinct())
+
+
 def event_features(
     events: DataFrame, tables: Tables, settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:

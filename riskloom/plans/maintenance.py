@@ -61,26 +61,32 @@ def compact_warehouse(
 class Revisions:
     """Rows that replace or add to a base table, and which of them a derived table has taken in.
 
-    ``new`` are the winning rows that it has not, and ``before`` and ``after`` are the table
-    without and with them. Update the derived table first and then call ``commit``: if the run
-    stops in between, the next one finds the same rows new and repeats the same update.
+    ``new`` are the winning rows that it has not. Update the derived table first and then call
+    ``commit``: if the run stops in between, the next one finds the same rows new and repeats the
+    same update.
     """
 
     def __init__(self, base: DataFrame, candidates: DataFrame, taken_in: StoredTable):
+        self._base = base
         self._taken_in = taken_in
-        known = taken_in.read()
-        contest = candidates.unionByName(
-            known.withColumn("_known", F.lit(True)), allowMissingColumns=True
-        )
-        winners = materialise(last_per_key(contest, taken_in.key, [*taken_in.precedence, "_known"]))
-
-        def laid_over_base(rows: DataFrame) -> DataFrame:
-            untouched = base.join(rows, taken_in.key, "left_anti")
-            return untouched.unionByName(rows.select(*base.columns))
-
-        self.new = winners.where("_known IS NULL")
-        self.before = laid_over_base(known)
-        self.after = laid_over_base(winners)
+        self._known = taken_in.read().withColumn("_known", F.lit(True))
+        rivals = candidates.unionByName(self._known, allowMissingColumns=True)
+        order = [*taken_in.precedence, "_known"]
+        self._winners = materialise(last_per_key(rivals, taken_in.key, order))
+        self.new = self._winners.where("_known IS NULL")
+
+    def replaced(self) -> DataFrame:
+        """The rows whose place the new ones take."""
+        key = self._taken_in.key
+        base, known = (rows.join(self.new, key, "left_semi") for rows in (self._base, self._known))
+        return base.join(known, key, "left_anti").unionByName(known.select(*base.columns))
+
+    def current(self, users: DataFrame | None = None) -> DataFrame:
+        """The revised table, or only the rows of the given distinct ``user_id`` values."""
+        base, revised = self._base, self._winners.select(*self._base.columns)
+        if users is not None:
+            base, revised = (keep_matching(rows, ["user_id"], users) for rows in (base, revised))
+        return base.join(self._winners, self._taken_in.key, "left_anti").unionByName(revised)
 
     def commit(self) -> None:
         """Record that the derived table now reflects the new rows."""
@@ -147,10 +153,9 @@ def refresh_user_amount_stats(
         statistics.replace(initial.withColumn("refreshed", F.lit(False)))
 
     revised = _revised_transactions(tables, folder)
-    replaced = revised.before.join(revised.new, "id", "left_semi")
-    owners = revised.new.select("user_id").union(replaced.select("user_id"))
+    owners = revised.new.select("user_id").union(revised.replaced().select("user_id"))
     concerned = materialise(owners.distinct())
-    amounts = keep_matching(revised.after.select("user_id", "amount_usd"), ["user_id"], concerned)
+    amounts = revised.current(concerned).select("user_id", "amount_usd")
     redone = materialise(amount_statistics(materialise(amounts), tables))
     statistics.merge(
         redone.withColumn("refreshed", F.lit(True)),
@@ -179,11 +184,12 @@ def refresh_feature_table(
     users = Revisions(tables.users, delivered, warehouse_table(spark, folder, DECLARED[USERS]))
 
     concerned = materialise(
-        keep_matching(transactions.after, ["user_id"], users.new.selectExpr("id AS user_id"))
+        transactions.current(users.new.selectExpr("id AS user_id"))
         .join(transactions.new, "id", "left_anti")
         .unionByName(transactions.new.select(*tables.transactions.columns))
     )
-    rebuilt = materialise(complete_rows(joined_features(concerned, tables.with_users(users.after))))
+    joined = joined_features(concerned, tables.with_users(users.current()))
+    rebuilt = materialise(complete_rows(joined))
     features.merge(rebuilt, deleted=concerned.join(rebuilt, "id", "left_anti"))
     transactions.commit()
     users.commit()
