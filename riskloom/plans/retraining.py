@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.functions.times import first_day_of
 from riskloom.ml import metrics
@@ -63,10 +62,10 @@ def _train_and_test(
     settings: ForestSettings,
     results: ResultFolder,
 ) -> tuple:
-    known_reviews = reviews.where(F.col("reviewed_at") < F.lit(start).cast("timestamp_ntz"))
-    earlier = rows.where(F.col("quarter_start") < start)
+    known_reviews = reviews.where(f"reviewed_at < TIMESTAMP_NTZ '{start}'")
+    earlier = rows.where(f"quarter_start < DATE '{start}'")
     past = materialise(with_reviewed_label(earlier, known_reviews))
-    current = rows.where(F.col("quarter_start") == start).withColumnRenamed("fraudster", "label")
+    current = rows.where(f"quarter_start = DATE '{start}'").withColumnRenamed("fraudster", "label")
 
     examples = Examples(past, "label", MODEL_INPUTS, APPROXIMATE)
     model = train_forest(examples, settings)

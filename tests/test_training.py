@@ -1,7 +1,7 @@
 """The trained models find fraud in rows that they have not seen, and the runs add up."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -239,6 +239,7 @@ def test_each_quarter_trains_on_all_the_quarters_before(result_of, output, featu
 
 def test_a_quarter_knows_only_earlier_verdicts_and_is_not_redone(spark, tmp_path, monkeypatch):
     made_in = [made_up.IN_THE_CLOCK_GAP.replace(month=month) for month in (3, 4, 7)]
+    made_in.append(datetime.min)
     start_of_april = 21 * 24 - 2.5
     data_dir = made_up.write_tables(
         tmp_path / "data",
@@ -252,6 +253,7 @@ def test_a_quarter_knows_only_earlier_verdicts_and_is_not_redone(spark, tmp_path
     monkeypatch.setattr(retraining, "train_forest", lambda *_: pytest.fail("trained again"))
     rows = rows_of(retraining.quarterly_retraining(spark, data_dir, str(tmp_path / "work")))
     relabelled = {row["quarter_start"]: row["relabelled_rows"] for row in rows}
+    assert relabelled.pop(date.min) == 0
     assert relabelled == {date(2018, 1, 1): 0, date(2018, 4, 1): 0, date(2018, 7, 1): 1}
 
 
