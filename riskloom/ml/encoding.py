@@ -28,8 +28,8 @@ from riskloom.functions.vectors import sparse_vector
 from riskloom.operators.lookups import broadcast_limit, join_lookups
 from riskloom.operators.reshaping import stack_as_text
 from riskloom.operators.running import number_rows
+from riskloom.scratch import materialise
 from riskloom.session import together
-from riskloom.sources.scratch import materialise
 
 VOCABULARY_SCHEMA = "attribute string, value string, slot int, n bigint"
 BYTES_PER_CATEGORY_BESIDES_TEXT = 32

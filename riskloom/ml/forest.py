@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.payments import is_flagged
 from riskloom.ml.oversampling import FEWEST_MINORITY_ROWS, Examples
 from riskloom.ml.splits import SEED
-from riskloom.sources.scratch import checkpoint
+from riskloom.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 

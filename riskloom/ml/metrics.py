@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.payments import is_flagged
 from riskloom.operators.running import ROW_COUNT, Total, running_totals
-from riskloom.sources.scratch import materialise
+from riskloom.scratch import materialise
 
 BY_SCORE, BY_PREDICTION = "score", "prediction"
 

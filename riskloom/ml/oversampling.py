@@ -17,7 +17,7 @@ from riskloom.ml.splits import SEED
 from riskloom.operators.lookups import join_lookups
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.skew import partition_count
-from riskloom.sources.scratch import materialise
+from riskloom.scratch import materialise
 
 log = logging.getLogger(__name__)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.lookups import join_lookups
-from riskloom.sources.scratch import materialise
+from riskloom.scratch import materialise
 
 MOST_CLAIMS_TO_COLLECT = 100_000
 

@@ -27,8 +27,8 @@ from riskloom.operators.lookups import join_lookups
 from riskloom.operators.picking import first_few_per_key
 from riskloom.operators.running import number_rows
 from riskloom.operators.skew import partition_count
+from riskloom.scratch import materialise
 from riskloom.session import small_table
-from riskloom.sources.scratch import materialise
 
 MOST_BOXES_TO_BROADCAST = 32_768
 

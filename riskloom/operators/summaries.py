@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.running import Total, running_totals, window_totals
 from riskloom.operators.skew import find_hot_groups
-from riskloom.sources.scratch import materialise
+from riskloom.scratch import materialise
 
 _EARLIER = {"_before": Total("sum", "_copies")}
 _OVERALL = {"_count": Total("sum", "_copies"), "_sum": Total("sum", "_copies * _value")}

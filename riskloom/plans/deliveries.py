@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.csv_fields import join_fields
-from riskloom.operators.validation import (
+from riskloom.registry import job
+from riskloom.scratch import materialise
+from riskloom.session import side_by_side
+from riskloom.sources.declared import DECLARED, DeclaredTable
+from riskloom.sources.deliveries import read_landing
+from riskloom.sources.results import ResultFolder
+from riskloom.sources.tables import Tables
+from riskloom.sources.validation import (
     FILE,
     check_lines,
     key_column_name,
@@ -12,13 +19,6 @@ from riskloom.operators.validation import (
     pick_fields,
     read_headers,
 )
-from riskloom.registry import job
-from riskloom.session import side_by_side
-from riskloom.sources.declared import DECLARED, DeclaredTable
-from riskloom.sources.deliveries import read_landing
-from riskloom.sources.results import ResultFolder
-from riskloom.sources.scratch import materialise
-from riskloom.sources.tables import Tables
 
 
 def _audit(headers: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from riskloom.ml.splits import held_out_part
 from riskloom.plans.features import MODEL_INPUTS, feature_rows
 from riskloom.plans.training import Holdout
 from riskloom.registry import job
+from riskloom.scratch import materialise
 from riskloom.session import side_by_side, small_table
 from riskloom.sources.results import ResultFolder
-from riskloom.sources.scratch import materialise
 from riskloom.sources.tables import Tables
 
 IMPORTANCE_SCHEMA = "input string, kind string, importance double, roc_auc_drop double, place int"

@@ -19,8 +19,8 @@ from riskloom.plans.enrichment import (
     with_label,
 )
 from riskloom.registry import job
+from riskloom.scratch import materialise
 from riskloom.sources.results import ResultFolder
-from riskloom.sources.scratch import materialise
 from riskloom.sources.tables import Tables
 
 FEATURE_COLUMNS = {

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.claims import refused_claimants
 from riskloom.operators.lookups import drop_matching, join_lookups, keep_matching, mark_matching
-from riskloom.operators.validation import (
+from riskloom.registry import job
+from riskloom.scratch import materialise, work_folder
+from riskloom.session import side_by_side
+from riskloom.sources.declared import DECLARED, TRANSACTIONS, Declarations, only
+from riskloom.sources.deliveries import read_landing
+from riskloom.sources.stored import StoredTable
+from riskloom.sources.tables import Tables, warehouse_table
+from riskloom.sources.validation import (
     FILE,
     QUARANTINE_SCHEMA,
     check_lines,
@@ -18,13 +25,6 @@ from riskloom.operators.validation import (
     valid_rows,
     validate,
 )
-from riskloom.registry import job
-from riskloom.session import side_by_side
-from riskloom.sources.declared import DECLARED, TRANSACTIONS, Declarations, only
-from riskloom.sources.deliveries import read_landing
-from riskloom.sources.scratch import materialise, work_folder
-from riskloom.sources.stored import StoredTable
-from riskloom.sources.tables import Tables, warehouse_table
 
 LOADED = "loaded"
 LOAD_LOG_SCHEMA = "table_name string, file_id bigint, status string, data_lines bigint"

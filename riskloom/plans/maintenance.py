@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.lookups import keep_matching
 from riskloom.operators.picking import last_per_key
-from riskloom.operators.validation import DELIVERY_ORDER, valid_rows, validate
 from riskloom.plans.features import FEATURE_SCHEMA, complete_rows, feature_rows, joined_features
 from riskloom.plans.loading import set_aside_lines
 from riskloom.plans.user_activity import STATISTICS_SCHEMA, amount_statistics
 from riskloom.registry import job
+from riskloom.scratch import materialise, work_folder
 from riskloom.session import side_by_side, small_table
 from riskloom.sources.declared import (
     DECLARED,
@@ -22,9 +22,9 @@ from riskloom.sources.declared import (
     only,
 )
 from riskloom.sources.deliveries import read_landing
-from riskloom.sources.scratch import materialise, work_folder
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import FEED, SCHEMAS, Tables, warehouse_table
+from riskloom.sources.validation import DELIVERY_ORDER, valid_rows, validate
 
 EVENT_ORDER = ["received_at", "event_id"]
 

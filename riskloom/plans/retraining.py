@@ -12,9 +12,9 @@ from riskloom.plans.features import MODEL_INPUTS, complete_rows, joined_features
 from riskloom.plans.reviews import with_reviewed_label
 from riskloom.plans.training import MODEL
 from riskloom.registry import job
+from riskloom.scratch import materialise, work_folder
 from riskloom.session import side_by_side, small_table
 from riskloom.sources.results import ResultFolder
-from riskloom.sources.scratch import materialise, work_folder
 from riskloom.sources.tables import Tables
 
 REPORT = "report"

@@ -8,8 +8,8 @@ from riskloom.operators.picking import last_per_key
 from riskloom.plans.enrichment import listed_fraudsters, with_label
 from riskloom.plans.strikes import flags
 from riskloom.registry import job
+from riskloom.scratch import materialise, work_folder
 from riskloom.sources.declared import FRAUDSTERS
-from riskloom.sources.scratch import materialise, work_folder
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import Tables
 

@@ -10,10 +10,10 @@ from riskloom.plans.profiles import amount_histogram, category_shares
 from riskloom.plans.training import saved_model, write_evaluation
 from riskloom.plans.user_activity import STATISTICS_CSV, STATISTICS_SCHEMA, amount_statistics
 from riskloom.registry import job
+from riskloom.scratch import materialise, work_folder
 from riskloom.session import small_table, together
 from riskloom.sources.declared import DECLARED, TRANSACTIONS, USERS
 from riskloom.sources.results import ResultFolder
-from riskloom.sources.scratch import materialise, work_folder
 from riskloom.sources.tables import Tables
 
 RUN_SUMMARY = "run_summary"

@@ -11,8 +11,8 @@ from riskloom.operators.lookups import join_lookups
 from riskloom.operators.picking import first_few_per_key
 from riskloom.plans.enrichment import with_user_label
 from riskloom.registry import job
+from riskloom.scratch import materialise, work_folder
 from riskloom.sources.declared import DECLARED, USERS
-from riskloom.sources.scratch import materialise, work_folder
 from riskloom.sources.tables import Tables
 
 STRIKE_LIMIT = 3

@@ -17,8 +17,8 @@ from riskloom.operators.summaries import exact_summary
 from riskloom.operators.trailing import trailing_totals
 from riskloom.plans.enrichment import with_user_label, without_fraudsters
 from riskloom.registry import job
+from riskloom.scratch import materialise
 from riskloom.sources.results import ResultFolder
-from riskloom.sources.scratch import materialise
 from riskloom.sources.tables import Tables
 
 STATISTICS_CSV = "user_amount_stats"

@@ -14,9 +14,9 @@ from riskloom.ml.splits import training_part, with_fold, with_split
 from riskloom.plans.strikes import strike_counts
 from riskloom.plans.user_activity import user_activity_profile
 from riskloom.registry import job
+from riskloom.scratch import checkpoint, materialise
 from riskloom.session import side_by_side
 from riskloom.sources.results import ResultFolder
-from riskloom.sources.scratch import checkpoint, materialise
 from riskloom.sources.tables import Tables
 
 PROFILE_INPUTS = ("transactions", "active_days", "per_day", "amount_mean", "days_since_last")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.lookups import join_lookups
 from riskloom.operators.skew import partition_count
+from riskloom.scratch import materialise
 from riskloom.session import small_table
 from riskloom.sources.declared import NAME_PATTERN
-from riskloom.sources.scratch import materialise
 
 LINES_SCHEMA = "table_name string, file_id bigint, line_no bigint, line string"
 LINES_PER_PART = 250_000

@@ -6,9 +6,9 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom import files
+from riskloom.scratch import work_folder
 from riskloom.session import side_by_side
-from riskloom.sources import files
-from riskloom.sources.scratch import work_folder
 
 log = logging.getLogger(__name__)
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from riskloom import files
 from riskloom.operators.lookups import fits_broadcast
 from riskloom.operators.picking import last_per_key
 from riskloom.session import small_table
-from riskloom.sources import files
 
 SNAPSHOT, APPEND, CHANGES = "snapshot", "append", "changes"
 MERGES_BETWEEN_SIZE_CHECKS = 16

@@ -7,7 +7,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.sources import files
+from riskloom import files
+from riskloom.scratch import intermediate_path
 from riskloom.sources.declared import (
     COUNTRIES,
     CURRENCIES,
@@ -19,7 +20,6 @@ from riskloom.sources.declared import (
 )
 from riskloom.sources.deliveries import LINES_SCHEMA, read_landing, unpack_archive
 from riskloom.sources.results import ResultFolder
-from riskloom.sources.scratch import intermediate_path
 from riskloom.sources.stored import StoredTable
 
 DELIVERY_ARCHIVE = "csv_lines"

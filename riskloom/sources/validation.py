@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.csv_fields import field_text, split_fields
 from riskloom.operators.lookups import join_lookups
 from riskloom.operators.skew import spread_if_small
+from riskloom.scratch import materialise
 from riskloom.sources.declared import Declarations, DeclaredColumn, DeclaredTable
-from riskloom.sources.scratch import materialise
 
 FILE = ["table_name", "file_id"]
 DELIVERY_ORDER = ["file_id", "line_no"]

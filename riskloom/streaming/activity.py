@@ -7,8 +7,8 @@ from riskloom.functions.payments import is_declined
 from riskloom.functions.times import start_of_hour
 from riskloom.plans.enrichment import with_label, without_fraudsters
 from riskloom.registry import job
+from riskloom.scratch import work_folder
 from riskloom.sources.declared import TRANSACTIONS
-from riskloom.sources.scratch import work_folder
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import FEED, Tables
 from riskloom.streaming.runner import Pace, first_sightings, run_stream

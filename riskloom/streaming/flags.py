@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.plans.reviews import REVIEW_ORDER, decisive_reviews
 from riskloom.plans.strikes import FLAG, STRIKE_LIMIT, earliest_flags, flagging_scores
 from riskloom.registry import job
-from riskloom.sources.scratch import materialise, work_folder
+from riskloom.scratch import materialise, work_folder
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import REVIEWS, SCORES, Tables
 from riskloom.streaming.runner import Pace, first_sightings, run_stream

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.validation import DELIVERY_ORDER, valid_rows, validate
 from riskloom.plans.loading import set_aside_lines
 from riskloom.plans.maintenance import EVENT_ORDER, is_usable_event, rejected_events
 from riskloom.registry import job
+from riskloom.scratch import work_folder
 from riskloom.sources.declared import DECLARED, TRANSACTIONS, only
 from riskloom.sources.deliveries import number_lines, stream_landing
-from riskloom.sources.scratch import work_folder
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import FEED, SCHEMAS, Tables
+from riskloom.sources.validation import DELIVERY_ORDER, valid_rows, validate
 from riskloom.streaming.runner import Pace, first_sightings, run_stream
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.sources.scratch import materialise, short_lived_intermediates
+from riskloom.scratch import materialise, short_lived_intermediates
 
 THINNING_SALTS = 256
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"

@@ -6,8 +6,8 @@ from riskloom.ml.forest import ForestSettings
 from riskloom.plans.features import FEATURE_SCHEMA, complete_rows, feature_rows, joined_features
 from riskloom.plans.training import saved_model, score_events
 from riskloom.registry import job
+from riskloom.scratch import materialise, work_folder
 from riskloom.sources.results import ResultFolder
-from riskloom.sources.scratch import materialise, work_folder
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import FEED, Tables
 from riskloom.streaming.runner import Pace, first_sightings, run_stream

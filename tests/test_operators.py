@@ -196,6 +196,12 @@ def test_null_percent_takes_halves_to_the_even_digit(spark):
     assert (profile["a"]["null_percent"], profile["b"]["null_percent"]) == (0.0, 0.02)
 
 
+def test_not_a_number_is_missing_but_empty_text_is_not(spark):
+    rows = [(1.0, ""), (float("nan"), "NaN"), (None, None)]
+    profile = by_key(count_nulls(small_table(spark, rows, "x double, s string")), "column_name")
+    assert (profile["x"]["null_percent"], profile["s"]["null_percent"]) == (66.67, 33.33)
+
+
 def test_means_are_not_truncated_and_not_invented(spark):
     rows = small_table(spark, zip([1, 2, None], itertools.repeat(None)), "a int, b int")
     filled = rows_of(fill_with_means(rows, ["a", "b"]))

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom import scratch
 from riskloom.plans.user_activity import user_amount_stats, user_decline_rates
 from riskloom.session import side_by_side, small_table
-from riskloom.sources import scratch, stored
+from riskloom.sources import stored
 from riskloom.sources.declared import DECLARED, read_declarations
 from riskloom.sources.deliveries import read_landing, unpack_archive
 from riskloom.sources.results import ResultFolder
