@@ -1,6 +1,8 @@
 """Streams end at the batch result, whatever the batches, the order of arrival and the restarts."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,7 +16,7 @@ from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import Tables
 from riskloom.streaming import activity, flags, loading, scoring
 from riskloom.streaming.runner import Pace
-from tests.made_up import delivery, transaction
+from tests.made_up import delivery, transaction, write_rows, write_tables
 from tests.support import assert_same_rows, by_key, defined_rows, outcomes_of, rows_of, stopping_at
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -62,6 +64,30 @@ def test_late_files_and_a_replayed_batch_change_nothing(after_a_restart, awkward
     assert_same_rows(after_a_restart[job].result(), defined_rows(awkward_dir, job.__name__))
 
 
+def test_a_running_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+    data_dir, work_dir = write_tables(tmp_path / "data"), str(tmp_path / "work")
+    totals = StoredTable(spark, f"{work_dir}/user_totals", activity.USER_TOTALS_SCHEMA, ["user_id"])
+    job, pace = activity.stream_user_amount_stats, Pace(interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, data_dir, work_dir, pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [stream] = spark.streams.active
+        try:
+            for count in (1, 2):
+                draft = tmp_path / "draft.parquet"
+                write_rows(draft, "bank_transactions", [transaction(count)])
+                draft.rename(f"{data_dir}/bank_transactions.parquet/new-{count}.parquet")
+                deadline = time.monotonic() + 120
+                while totals.read().where(f"transactions = {count}").isEmpty():
+                    assert stream.isActive and time.monotonic() < deadline
+                    time.sleep(0.2)
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert [row["amount_sum"] for row in rows_of(running.result())] == [1400]
+
+
 def test_a_stop_between_tallies_and_block_list_counts_no_strike_twice(spark, awkward_dir, tmp_path):
     with stopping_at("merge", "block_list"):
         flags.stream_user_strikes(spark, awkward_dir, str(tmp_path))
