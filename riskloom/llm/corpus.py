@@ -6,18 +6,13 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-}
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 DRAW_RANGE = 2**62
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``, from ``<data_dir>/<name>.parquet``."""
+    """``documents``, ``labels``, ``benchmark`` or ``embeddings``, from ``<name>.parquet``."""
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 

@@ -18,6 +18,7 @@ from riskloom.llm.secret_scan import PATTERN_KINDS, fit_secret_model, labelled_t
 from riskloom.llm.substring_dedup import remove_repeated_words
 from riskloom.llm.suffix_dedup import remove_repeated_bytes
 from riskloom.llm.texts import list_offsets
+from riskloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from riskloom.llm.vector_search import quantise, top_inner_products
 
 
@@ -91,6 +92,14 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, by a model that has not seen the labels of a fifth of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is, under models counted on nine tenths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(10, 0)

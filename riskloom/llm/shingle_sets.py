@@ -19,10 +19,10 @@ from riskloom.llm.execution import Columns, map_partitions, store
 from riskloom.llm.texts import (
     Words,
     as_lists,
+    distinct_by_piece,
     gram_hashes,
     list_offsets,
     offsets_of,
-    owners_of,
     ranges,
     run_starts,
 )
@@ -40,13 +40,7 @@ def distinct_shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndar
     hashes = np.insert(words.hashes(), np.repeat(words.offsets[1:], padding), 0)
     starts, counts = offsets_of(counts + padding)[:-1], np.maximum(counts + padding - length + 1, 0)
     shingles = gram_hashes(hashes, length)[ranges(starts, counts)].view(np.int64)
-
-    offsets = offsets_of(counts)
-    for start, end in pairwise(offsets):
-        shingles[start:end].sort()
-    owners = owners_of(offsets)
-    distinct = run_starts(owners, shingles)
-    return owners[distinct], shingles[distinct]
+    return distinct_by_piece(shingles, offsets_of(counts))
 
 
 def ordered_sets(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:

@@ -50,6 +50,15 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def distinct_by_piece(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each piece, as its number and the value. Sorts the pieces in place."""
+    for start, end in pairwise(offsets):
+        values[start:end].sort()
+    owners = owners_of(offsets)
+    distinct = run_starts(owners, values)
+    return owners[distinct], values[distinct]
+
+
 def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The values, cut into lists at the offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
