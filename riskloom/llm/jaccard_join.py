@@ -139,7 +139,7 @@ def _in_cells(sets: DataFrame, settings: JoinSettings) -> DataFrame:
 
     A family is a leader and those linked with it, or else one set alone.
     """
-    needed = F.expr(f"(size * {settings.percent} + 99) div 100")
+    needed = F.expr(f"greatest((size * {settings.percent} + 99) div 100, 1)")
     members = sets.withColumn("prefix_length", (F.size("shared") - needed + 1).cast("int"))
     members = members.where("prefix_length > 0").withColumn("group", F.xxhash64("size", _prefix()))
 
