@@ -26,6 +26,9 @@ SLOT_MULTIPLIER = np.uint32(0x9E3779B1)
 TEXTS_PER_PRODUCT = 32
 SHARPNESS_CHOICES = np.geomspace(2, 32, 17)
 
+# Outputs aim at 1 for a text's language and 0 for the others. "None of them" competes with this one.
+OUTPUT_FOR_NONE = 0.15
+
 
 def has_letter(text: Column) -> Column:
     """Whether a text holds a letter of any script. False for null."""
@@ -58,9 +61,10 @@ def _times(texts: pa.Array, matrix: np.ndarray) -> np.ndarray:
     return product
 
 
-def _softmax(outputs: np.ndarray) -> np.ndarray:
-    odds = np.exp(outputs - outputs.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+def _chances(outputs: np.ndarray, sharpness: float) -> np.ndarray:
+    outputs = np.pad(outputs, ((0, 0), (0, 1)), constant_values=OUTPUT_FOR_NONE)
+    odds = np.exp(sharpness * (outputs - outputs.max(axis=1, keepdims=True)))
+    return odds[:, :-1] / odds.sum(axis=1, keepdims=True)
 
 
 def _normalised(text: Column) -> Column:
@@ -77,13 +81,14 @@ class LanguageModel:
 
     languages: tuple[str, ...]
     weights: np.ndarray
+    sharpness: float = 1.0
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest language of each normalised text, and its probability."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             known = texts.is_valid().to_numpy(zero_copy_only=False)
-            chances = _softmax(_times(texts.drop_null(), self.weights))
+            chances = _chances(_times(texts.drop_null(), self.weights), self.sharpness)
             names[known] = np.array(self.languages, object)[chances.argmax(axis=1)]
             scores[known] = chances.max(axis=1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["name", "score"])
@@ -109,8 +114,8 @@ def fit_language_model(
         labels, kernel = _kernel_rows(sample, basis)
 
     languages, numbers = np.unique(labels, return_inverse=True)
-    coefficients = _solve(kernel, (basis.T @ basis).astype(float), numbers, ridge)
-    return LanguageModel(tuple(languages), basis @ coefficients.astype(np.float32))
+    coefficients, sharpness = _solve(kernel, (basis.T @ basis).astype(float), numbers, ridge)
+    return LanguageModel(tuple(languages), basis @ coefficients.astype(np.float32), sharpness)
 
 
 def _landmark_vectors(chosen: DataFrame) -> np.ndarray:
@@ -138,7 +143,7 @@ def _kernel_rows(sample: DataFrame, basis: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _solve(kernel: np.ndarray, among_landmarks: np.ndarray, labels: np.ndarray, ridge: float):
-    """The landmarks' coefficients, scaled so that a softmax fits the leave-one-out outputs."""
+    """The landmarks' coefficients, and the softmax factor that suits the leave-one-out outputs."""
     strengths, directions = np.linalg.eigh(among_landmarks)
     useful = strengths > 1e-6 * strengths.max()
     whitening = directions[:, useful] / np.sqrt(strengths[useful])
@@ -148,10 +153,8 @@ def _solve(kernel: np.ndarray, among_landmarks: np.ndarray, labels: np.ndarray,
 
     leverage = np.einsum("ij,ji->i", features, solver)[:, None]
     left_out = (features @ weights - leverage * targets) / (1 - leverage)
-    sharpness = min(
-        SHARPNESS_CHOICES, key=lambda factor: np.square(_softmax(factor * left_out) - targets).sum()
-    )
-    return sharpness * whitening @ weights
+    errors = [np.square(_chances(left_out, factor) - targets).sum() for factor in SHARPNESS_CHOICES]
+    return whitening @ weights, SHARPNESS_CHOICES[np.argmin(errors)]
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
