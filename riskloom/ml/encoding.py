@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from riskloom.functions.vectors import sparse_vector
+from riskloom.ml.vectors import with_sparse_vector
 from riskloom.operators.lookups import broadcast_limit, join_lookups
 from riskloom.operators.reshaping import stack_as_text
 from riskloom.operators.running import number_rows
@@ -135,17 +135,14 @@ class Encoding(Model, MLReadable, MLWritable):
         """The elements of ``numbers`` under the names of their inputs."""
         return [F.expr(f"numbers[{at}] AS {s.name}") for at, s in enumerate(self.scalings)]
 
-    def vector(self, slot_values: Column) -> Column:
-        """The Spark ML vector of an encoded row whose ``slots`` hold the given values."""
-        return sparse_vector(
-            self.vector_size,
-            F.expr(f"concat(sequence(0, {len(self.scalings) - 1}), slots)"),
-            F.concat("numbers", slot_values),
-        )
+    def vectors(self, encoded: DataFrame, keep: list[str], slot_values: Column) -> DataFrame:
+        """``keep`` and ``features``, the Spark ML vector in which ``slots`` hold the given values."""
+        indices = F.expr(f"concat(sequence(0, {len(self.scalings) - 1}), slots)")
+        values = F.concat("numbers", slot_values)
+        return with_sparse_vector(encoded, keep, "features", self.vector_size, indices, values)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        vectors = self.encode(dataset).withColumn("features", self.vector(whole_slot_values()))
-        return vectors.drop("numbers", "slots")
+        return self.vectors(self.encode(dataset), dataset.columns, whole_slot_values())
 
     def write(self) -> MLWriter:
         """A writer, so that the encoding is saved along with its pipeline."""

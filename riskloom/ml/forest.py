@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from riskloom.functions.payments import is_flagged
 from riskloom.ml.oversampling import FEWEST_MINORITY_ROWS, Examples
 from riskloom.ml.splits import SEED
-from riskloom.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 DEEPEST_TREE = 30
+FORESTS_AT_ONCE = 4
 ROWS_PER_SMALL_TASK = 10_000
 ROWS_PER_FULL_TASK = 250_000
 TASKS_BEFORE_FILLING = 8
@@ -29,14 +29,14 @@ class ForestSettings:
     """How a forest is grown: always on bootstrap samples, by Gini, from √n inputs per split.
 
     ``oversampling`` is the size that the rare class is brought to, as a share of the other; 0
-    turns it off. ``smallest_leaf_share`` bounds a tree at a million leaves, so that the model
-    still fits in memory when the data does not. It has no effect below a million rows.
+    turns it off. ``rows_per_class`` bounds the labelled rows that are fitted on, since unpruned
+    trees grow with them and have to fit in memory. Scoring and evaluation take all rows.
     """
 
     trees: int = 10
     max_depth: int = DEEPEST_TREE
     oversampling: float = 1.0
-    smallest_leaf_share: float = 1e-6
+    rows_per_class: int = 1_000_000
     seed: int = SEED
 
     def classifier(self) -> RandomForestClassifier:
@@ -44,7 +44,6 @@ class ForestSettings:
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
-            minWeightFractionPerNode=self.smallest_leaf_share,
             seed=self.seed,
             impurity="gini",
             featureSubsetStrategy="sqrt",
@@ -62,6 +61,7 @@ def train_forest(
 
     Oversampling is a step of training only and is not part of the model.
     """
+    examples = examples.at_most(settings.rows_per_class, settings.seed)
     if not examples.can_be_balanced:
         log.warning(
             "no model: the classes have %d and %d training rows, and each needs %d",
@@ -72,9 +72,9 @@ def train_forest(
     added = examples.shortfall(settings.oversampling)
     rows = examples.balanced(settings.oversampling, settings.seed) if added else examples.real
     identity = ["id", "sample_no"] if added else ["id"]
-    laid_out = in_fixed_order(rows, identity, sum(examples.class_sizes) + added)
-    features = examples.encoding.vector(F.col("slot_values")).alias("features")
-    forest = settings.classifier().fit(checkpoint(laid_out.select("label", features)))
+    vectors = examples.encoding.vectors(rows, [*identity, "label"], F.col("slot_values"))
+    laid_out = in_fixed_order(vectors, identity, sum(examples.class_sizes) + added)
+    forest = settings.classifier().fit(laid_out)
     return PipelineModel([examples.encoding, forest])
 
 

@@ -16,6 +16,7 @@ from riskloom.ml.encoding import Encoding, FeatureEncoder, Inputs, whole_slot_va
 from riskloom.ml.splits import SEED
 from riskloom.operators.lookups import join_lookups
 from riskloom.operators.neighbours import nearest_neighbours
+from riskloom.operators.running import number_rows
 from riskloom.operators.skew import partition_count
 from riskloom.scratch import materialise
 
@@ -24,22 +25,27 @@ log = logging.getLogger(__name__)
 NEIGHBOURS = 5
 FEWEST_MINORITY_ROWS = NEIGHBOURS + 1
 
-# The share of rows whose neighbours the approximate search still finds exactly.
-APPROXIMATE = 0.92
+# The share of true neighbours that a search has to reach. The first leaves a margin above 90%.
+APPROXIMATE = 0.94
 EXACT = 1.0
 
 
-def _computed_once(compute: Callable) -> property:
-    """Like ``cached_property``, but threads that ask at the same time share one computation."""
+def _once(compute: Callable) -> Callable:
+    """Remember a method's results. Threads that ask at the same time share one computation."""
 
     @functools.wraps(compute)
-    def shared(self: "Examples"):
-        with self._locks.setdefault(compute.__name__, threading.Lock()):
-            if compute.__name__ not in self._computed:
-                self._computed[compute.__name__] = compute(self)
-        return self._computed[compute.__name__]
+    def shared(self: "Examples", *arguments):
+        call = compute.__name__, *arguments
+        with self._locks.setdefault(call, threading.Lock()):
+            if call not in self._computed:
+                self._computed[call] = compute(self, *arguments)
+        return self._computed[call]
+
+    return shared
 
-    return property(shared)
+
+def _computed_once(compute: Callable) -> property:
+    return property(_once(compute))
 
 
 def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
@@ -54,13 +60,25 @@ class Examples:
     computed when first needed and then shared by everything that is trained on these examples.
     """
 
-    def __init__(self, rows: DataFrame, label: str, inputs: Inputs, exact_share: float = EXACT):
+    def __init__(self, rows: DataFrame, label: str, inputs: Inputs, recall: float = EXACT):
         self.rows = rows.select("id", F.col(label).alias("label"), *inputs.names)
         self.inputs = inputs
-        self.exact_share = exact_share
+        self.recall = recall
         self.class_sizes = class_sizes(rows, label)
-        self._computed: dict[str, object] = {}
-        self._locks: dict[str, threading.Lock] = {}
+        self._computed: dict[tuple, object] = {}
+        self._locks: dict[tuple, threading.Lock] = {}
+
+    @_once
+    def at_most(self, rows_per_class: int, seed: int) -> "Examples":
+        """The examples with the lowest draws of each class, whatever the order of the rows."""
+        if max(self.class_sizes) <= rows_per_class:
+            return self
+        drawn = self.rows.withColumn("draw", draw_fraction("id", seed, "fit"))
+        generous = [(2 * rows_per_class + 100) / max(size, 1) for size in self.class_sizes]
+        likely = materialise(drawn.where(F.col("draw") < F.lit(generous)[F.col("label")]))
+        placed = number_rows(likely, ["label"], ["draw", "id"], "place")
+        chosen = materialise(placed.where(F.col("place") < rows_per_class))
+        return Examples(chosen, "label", self.inputs, self.recall)
 
     @property
     def minority_label(self) -> int:
@@ -90,7 +108,7 @@ class Examples:
         fewest_first = sorted(range(len(attributes)), key=lambda at: attributes[at].categories)
         slots = F.expr(f"array({', '.join(f'slots[{at}]' for at in fewest_first)})")
         points = self.minority.withColumn("slots", slots)
-        return materialise(nearest_neighbours(points, NEIGHBOURS, self.exact_share))
+        return nearest_neighbours(points, NEIGHBOURS, self.recall)
 
     def shortfall(self, ratio: float = 1.0) -> int:
         """How many synthetic rows bring the smaller class to ``ratio`` times the larger."""

@@ -11,12 +11,12 @@ that differs. The search is branch and bound over a packed R-tree, laid out as t
    join per level, only into the boxes that reach inside its radius.
 4. Search the leaves so reached, and keep the nearest points found anywhere.
 
+An approximate search enters only a few of these boxes on each level, the most promising ones.
+
 No task holds more than one home, or one leaf and a bounded number of points that visit it.
 """
 
-from bisect import bisect_left
 from dataclasses import dataclass
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,28 +30,29 @@ from riskloom.operators.skew import partition_count
 from riskloom.scratch import materialise
 from riskloom.session import small_table
 
-MOST_BOXES_TO_BROADCAST = 32_768
+AUDITED_POINTS = 1000
 
 # Grids of growing fineness, from the bare sign down. Sorting by their cells in turn keeps near
 # numbers near in the order.
 _GRID_CELLS = """flatten(transform(array(1e-9, 0.25D, 0.5D, 1D, 2D, 4D, 8D, 32D, 256D),
                          fineness -> transform(numbers, x -> floor(x * fineness))))"""
 _POINT = ["position", "numbers", "slots"]
+_SEEKER = ["id", "position", "exact"]
 
 
 @dataclass(frozen=True)
 class TreeShape:
-    """The sizes of the search's units of work. They affect its speed, not its distances."""
+    """The sizes of the search's units of work, and the boxes that an approximate one starts with."""
 
     leaf_points: int = 256
     leaves_per_home: int = 4
-    single_leaf_points: int = 4096
     fan_out: int = 32
     visitors_per_task: int = 16_384
+    boxes_per_level: int = 8
 
 
 def nearest_neighbours(
-    points: DataFrame, count: int = 5, exact_share: float = 1.0, shape: TreeShape = TreeShape()
+    points: DataFrame, count: int = 5, recall: float = 1.0, shape: TreeShape = TreeShape()
 ) -> DataFrame:
     """``place``, ``neighbour_id`` and ``distance`` of the ``count`` nearest others of each ``id``.
 
@@ -59,9 +60,9 @@ def nearest_neighbours(
     depend on how the input is ordered or divided. The search prunes best if the attributes with
     the fewest categories come first in ``slots``.
 
-    Outliers have wide radii and cause most of the visits. With an ``exact_share`` below 1 only
-    that share of the points, those with the smallest radii, is certain to get its true neighbours.
-    The others search no farther than these do, and keep the best that they have met.
+    With a ``recall`` below 1, every point does the same bounded work. An even sample of the points
+    is searched exactly as well, and the bound is doubled until that share of what they were given
+    are true neighbours.
     """
     if not 0 < count < shape.leaf_points:
         raise ValueError("count must be positive and smaller than a leaf")
@@ -73,8 +74,7 @@ def nearest_neighbours(
     if total < 2:
         columns = f"id {id_type}, position long, place int, neighbour_id {id_type}, distance double"
         return small_table(points.sparkSession, [], columns)
-    count = min(count, total - 1)
-    leaves = 1 if total <= shape.single_leaf_points else max(1, total // shape.leaf_points)
+    count, leaves = min(count, total - 1), max(1, total // shape.leaf_points)
 
     order = ["slots", F.expr(_GRID_CELLS), "numbers", "id"]
     placed = number_rows(points, ["tree"], order, "position").selectExpr(
@@ -84,19 +84,35 @@ def nearest_neighbours(
         f"leaf div {shape.leaves_per_home} AS home",
     )
     found_column = f"found array<struct<squared: double, neighbour_id: {id_type}>>"
-    members = _search_homes(placed, count, found_column)
-    candidates = members.select("id", "position", "found")
-    if leaves > 1:
-        members = materialise(members)
-        levels = _box_levels(members, leaves, shape.fan_out, dimensions, attributes)
-        visits = _descend(_seekers(members, exact_share), levels, shape, dimensions, attributes)
-        elsewhere = _search_visited_leaves(materialise(visits), members, count, shape)
-        candidates = members.select("id", "position", "found").unionByName(elsewhere)
-
-    pairs = candidates.select("id", "position", F.inline("found"))
-    nearest = first_few_per_key(pairs, ["position"], ["squared", "neighbour_id"], count)
-    distance = F.sqrt("squared").alias("distance")
-    return nearest.select("id", "position", "place", "neighbour_id", distance)
+    members = materialise(_search_homes(placed, count, found_column))
+    levels = _box_levels(members, leaves, shape.fan_out, dimensions, attributes)
+
+    def search(seekers: DataFrame, most_boxes: int | None) -> DataFrame:
+        candidates = seekers.select(*_SEEKER, "found")
+        if levels:
+            visits = _descend(seekers, levels, shape, most_boxes, dimensions, attributes)
+            candidates = candidates.union(_search_visited_leaves(visits, members, count, shape))
+        pairs = candidates.select(*_SEEKER, F.inline("found"))
+        nearest = first_few_per_key(pairs, ["position", "exact"], ["squared", "neighbour_id"], count)
+        return materialise(nearest.withColumn("distance", F.sqrt("squared")))
+
+    result = ["id", "position", "place", "neighbour_id", "distance"]
+    if recall >= 1:
+        return search(members.withColumn("exact", F.lit(True)), None).select(result)
+    audited = f"position % {max(1, total // AUDITED_POINTS)} = 0"
+    both_ways = F.expr(f"explode(IF({audited}, array(false, true), array(false)))")
+    most_boxes = shape.boxes_per_level
+    while True:
+        nearest = search(members.withColumn("exact", both_ways), most_boxes)
+        if _share_of_true_neighbours(nearest.where(audited)) >= recall:
+            return nearest.where("NOT exact").select(result)
+        most_boxes *= 2
+
+
+def _share_of_true_neighbours(both_ways: DataFrame) -> float:
+    farthest_true = "max(IF(exact, squared, NULL)) OVER (PARTITION BY position)"
+    judged = both_ways.selectExpr("exact", f"int(squared <= {farthest_true}) AS is_true")
+    return judged.where("NOT exact").agg(F.avg("is_true")).first()[0]
 
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -112,26 +128,6 @@ def _search_homes(placed: DataFrame, count: int, found_column: str) -> DataFrame
     return _spread(placed, "home").groupBy("home").applyInArrow(search, columns)
 
 
-def _seekers(members: DataFrame, exact_share: float) -> DataFrame:
-    """The points that might have nearer neighbours elsewhere, with their squared ``radius``."""
-    seekers = members.selectExpr("id", *_POINT, "home", "array_max(found.squared) AS radius")
-    if exact_share < 1:
-        widest = _radius_covering(seekers, exact_share)
-        seekers = seekers.withColumn("radius", F.least("radius", F.lit(widest)))
-    return seekers.where("radius > 0")
-
-
-def _radius_covering(seekers: DataFrame, share: float) -> float:
-    """A radius that at least that share of the seekers stay within.
-
-    It is read off a histogram with steps of about 1%, which unlike a quantile sketch comes out
-    the same on every run.
-    """
-    steps = seekers.groupBy(F.ceil(100 * F.log("radius"))).agg(F.max("radius"), F.count("*"))
-    radii, counts = zip(*sorted((radius, count) for _, radius, count in steps.collect()))
-    return radii[bisect_left(list(accumulate(counts)), share * sum(counts))]
-
-
 def _slot_bits(attribute: int) -> str:
     """Two bits that stand for a slot, as in a Bloom filter: a set without both lacks the slot."""
     slot = f"slots[{attribute}]"
@@ -140,8 +136,8 @@ def _slot_bits(attribute: int) -> str:
 
 def _box_levels(
     members: DataFrame, leaves: int, fan_out: int, dimensions: int, attributes: int
-) -> list[tuple[DataFrame, int]]:
-    """The boxes of each level, leaves first, with an upper bound on their number.
+) -> list[DataFrame]:
+    """For each level above the leaves, lowest first, the ``boxes`` that lie ``inside`` each box.
 
     A box holds the range of each number and a 64-bit set of the slots of each attribute.
     """
@@ -162,44 +158,54 @@ def _box_levels(
     )
     boxes = first_few_per_key(boxes, ["sole_vector", "mixed_box"], ["box"], 1)
 
-    levels = [(materialise(boxes.drop("sole_vector", "mixed_box", "place")), leaves)]
-    while levels[-1][1] > fan_out:
-        boxes, most = levels[-1]
-        parents = boxes.groupBy(F.expr(f"box div {fan_out} AS box")).agg(*map(F.expr, merged))
-        levels.append((materialise(parents), -(-most // fan_out)))
+    boxes, levels = boxes.drop("sole_vector", "mixed_box", "place"), []
+    while fan_out ** len(levels) < leaves:
+        children = F.collect_list(F.struct(*boxes.columns)).alias("boxes")
+        parents = boxes.groupBy(F.expr(f"box div {fan_out} AS inside"))
+        parents = materialise(parents.agg(children, *map(F.expr, merged)))
+        levels.append(parents.select("inside", "boxes"))
+        boxes = parents.drop("boxes").withColumnRenamed("inside", "box")
     return levels
 
 
 def _descend(
     seekers: DataFrame,
-    levels: list[tuple[DataFrame, int]],
+    levels: list[DataFrame],
     shape: TreeShape,
+    most_boxes: int | None,
     dimensions: int,
     attributes: int,
 ) -> DataFrame:
-    """One row for each seeker and foreign ``leaf`` whose box reaches inside its radius."""
-    # The arrays are unpacked once per seeker, which keeps the test of each box short and fast.
-    seekers = seekers.selectExpr(
-        "*",
-        *(f"coalesce(numbers[{d}], 0D) AS x{d}" for d in range(dimensions)),
-        *(f"coalesce({_slot_bits(a)}, 0L) AS bits{a}" for a in range(attributes)),
-    )
+    """One row for each seeker and foreign ``leaf`` whose box reaches inside its radius.
+
+    A seeker that is not ``exact`` keeps ``most_boxes`` on each level. It prefers near boxes and
+    uniform ones: a box with many categories is near to everything and holds few close points.
+    """
+    # The arrays are unpacked once per visit, which keeps the test of each box short and fast.
+    unpacked = [f"coalesce(numbers[{d}], 0D) AS x{d}" for d in range(dimensions)]
+    unpacked += [f"coalesce({_slot_bits(a)}, 0L) AS bits{a}" for a in range(attributes)]
+    held = [f"set{a} & bits{a} = bits{a}" for a in range(attributes)]
     nearest_possible = " + ".join(
-        [f"IF(set{a} & bits{a} = bits{a}, 0D, 2D)" for a in range(attributes)]
+        [f"IF({is_held}, 0D, 2D)" for is_held in held]
         + [f"pow(greatest(low{d} - x{d}, x{d} - high{d}, 0D), 2)" for d in range(dimensions)]
     )
-    reaches = F.expr(f"inside = box div {shape.fan_out} AND {nearest_possible} < radius")
-
-    # Every seeker starts in the root, which like any other box has at most fan_out children.
-    visits = seekers.withColumn("inside", F.expr(f"home div {shape.fan_out ** len(levels)}"))
-    for boxes, most in reversed(levels):
-        side = F.broadcast(boxes) if most <= MOST_BOXES_TO_BROADCAST else boxes
-        # Besides evening out the work, the shuffle keeps Spark from compiling all levels into one
-        # method, which would be too long for the JVM to optimise.
-        visits = _spread(visits, "position", "inside").join(side, reaches)
-        visits = visits.select(*seekers.columns, F.col("box").alias("inside"))
-    away = visits.where(f"inside div {shape.leaves_per_home} != home")
-    return away.selectExpr("id", *_POINT, "inside AS leaf")
+    mixture = [f"IF({held[a]}, 1 - 1 / bit_count(shiftleft(set{a}, 16)), 0)" for a in range(attributes)]
+
+    carried = ["id", "exact", *_POINT, "home"]
+    visits = seekers.selectExpr(*carried, "array_max(found.squared) AS radius", "home * 0 AS inside")
+    visits = visits.where("radius > 0")
+    for level in reversed(levels):
+        opened = join_lookups(_spread(visits, "position", "exact"), ["inside"], level)
+        reached = opened.selectExpr(*carried, "radius", *unpacked, "boxes")
+        reached = reached.selectExpr("*", "inline(boxes)").where(f"{nearest_possible} < radius")
+        if level is levels[0]:
+            reached = reached.where(f"box div {shape.leaves_per_home} != home")
+        if most_boxes:
+            promise = f"PARTITION BY position, exact ORDER BY {' + '.join([nearest_possible, *mixture])}, box"
+            reached = reached.selectExpr("*", f"row_number() OVER ({promise}) AS place")
+            reached = reached.where(f"exact OR place <= {most_boxes}")
+        visits = materialise(reached.selectExpr(*carried, "radius", "box AS inside"))
+    return visits.selectExpr("id", "exact", *_POINT, "inside AS leaf")
 
 
 def _search_visited_leaves(
@@ -210,7 +216,7 @@ def _search_visited_leaves(
         visits.groupBy("leaf").agg(F.ceil(F.count("*") / shape.visitors_per_task).alias("shifts"))
     )
     visitors = join_lookups(visits, ["leaf"], shifts).selectExpr(
-        "leaf", "pmod(xxhash64(position), shifts) AS shift", "id", *_POINT
+        "leaf", "pmod(xxhash64(position), shifts) AS shift", "id", "exact", *_POINT
     )
     hosts = join_lookups(members, ["leaf"], shifts).selectExpr(
         "leaf", "explode(sequence(0L, shifts - 1)) AS shift", "id", *_POINT
@@ -220,9 +226,9 @@ def _search_visited_leaves(
         if not seekers.num_rows:
             return pa.table({})
         found = nearest_in_leaf(seekers, leaf, count)
-        return seekers.select(["id", "position"]).append_column("found", found)
+        return seekers.select(_SEEKER).append_column("found", found)
 
     task = ["leaf", "shift"]
     seeking, hosting = (_spread(side, *task).groupBy(*task) for side in (visitors, hosts))
-    columns = members.select("id", "position", "found").schema
+    columns = members.withColumn("exact", F.lit(True)).select(*_SEEKER, "found").schema.toNullable()
     return seeking.cogroup(hosting).applyInArrow(search, columns)

@@ -54,7 +54,8 @@ def oversampling_comparison(
 
 def _try_variant(holdout: Holdout, variant: str, settings: ForestSettings) -> DataFrame:
     scored = holdout.test_scores(train_forest(holdout.examples, settings))
-    honest, fraud = holdout.examples.balanced_class_sizes(settings.oversampling)
+    fitted = holdout.examples.at_most(settings.rows_per_class, settings.seed)
+    honest, fraud = fitted.balanced_class_sizes(settings.oversampling)
     return metrics.detection_summary(scored.withColumnRenamed("fraudster", "label")).selectExpr(
         f"'{variant}' AS variant",
         f"{honest + fraud}L AS fit_rows",

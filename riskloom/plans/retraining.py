@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.times import first_day_of
 from riskloom.ml import metrics
-from riskloom.ml.forest import ForestSettings, score, train_forest
+from riskloom.ml.forest import FORESTS_AT_ONCE, ForestSettings, score, train_forest
 from riskloom.ml.oversampling import APPROXIMATE, Examples, class_sizes
 from riskloom.plans.features import MODEL_INPUTS, complete_rows, joined_features
 from riskloom.plans.reviews import with_reviewed_label
@@ -30,6 +30,7 @@ def quarterly_retraining(
     data_dir: str,
     work_dir: str | None = None,
     settings: ForestSettings = ForestSettings(),
+    forests_at_once: int = FORESTS_AT_ONCE,
 ) -> DataFrame:
     """Retrain for each quarter on the earlier rows and verdicts, and test on that quarter.
 
@@ -52,7 +53,8 @@ def quarterly_retraining(
         return results.path_of(REPORT)
 
     quarters = sorted(row[0] for row in rows.select("quarter_start").distinct().collect())
-    return spark.read.schema(REPORT_SCHEMA).parquet(*side_by_side(spark, run_quarter, quarters))
+    reports = side_by_side(spark, run_quarter, quarters, forests_at_once)
+    return spark.read.schema(REPORT_SCHEMA).parquet(*reports)
 
 
 def _train_and_test(

@@ -22,7 +22,8 @@ from riskloom.sources.tables import Tables
 PROFILE_INPUTS = ("transactions", "active_days", "per_day", "amount_mean", "days_since_last")
 
 # Five noisy inputs call for many shallow trees rather than a few deep ones.
-PROFILE_FOREST = ForestSettings(trees=50, max_depth=6, smallest_leaf_share=0.01)
+PROFILE_FOREST = ForestSettings(trees=50, max_depth=6)
+SMALLEST_LEAF_SHARE = 0.01
 
 
 def train_profile_model(profiles: DataFrame) -> PipelineModel | None:
@@ -35,7 +36,8 @@ def train_profile_model(profiles: DataFrame) -> PipelineModel | None:
     examples = assembler.transform(laid_out).selectExpr(
         "features", "fraudster AS label", f"IF(fraudster = 1, {honest / fraud!r}D, 1D) AS weight"
     )
-    forest = PROFILE_FOREST.classifier().setWeightCol("weight").fit(checkpoint(examples))
+    classifier = PROFILE_FOREST.classifier().setMinWeightFractionPerNode(SMALLEST_LEAF_SHARE)
+    forest = classifier.setWeightCol("weight").fit(checkpoint(examples))
     return PipelineModel([assembler, forest])
 
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.files import TemporaryFolder
 
@@ -51,7 +52,7 @@ def intermediate_path(spark: SparkSession) -> str:
 
 @contextmanager
 def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
-    """Remove what is materialised inside the block when it ends, so that a stream leaves none."""
+    """Remove what is materialised inside the block when it ends. No result may depend on it."""
     folder = TemporaryFolder(spark, _application_folder(spark).path)
     token = _short_lived_folder.set(folder)
     try:
@@ -70,7 +71,7 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
     return _application_folders[parent]
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute rows once into shared Parquet, and return a scan of it.
 
     The copy outlives any executor, later steps read only the columns they need, and its true size
@@ -79,7 +80,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = intermediate_path(spark)
     rows.write.option("parquet.block.size", INTERMEDIATE_ROW_GROUP_BYTES).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(read_as or rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

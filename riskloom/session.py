@@ -44,10 +44,13 @@ def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
 
 
 def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = CONCURRENT_ACTIONS,
 ) -> list[Result]:
-    """Apply ``action`` to all items at once, so that small Spark jobs share the cluster."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    """Apply ``action`` to several items at once, so that small Spark jobs share the cluster."""
+    with ThreadPoolExecutor(at_once) as pool:
         # Each call is wrapped on its own, so that no two threads share their job properties.
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import times
 from riskloom.functions.csv_fields import field_text, join_fields, split_fields
 from riskloom.functions.draws import draw_fraction
-from riskloom.functions.vectors import sparse_vector
+from riskloom.ml.vectors import with_sparse_vector
 from riskloom.session import small_table
 from tests.made_up import IN_THE_CLOCK_GAP, SIGN_UP
 from tests.support import rows_of
@@ -86,5 +86,5 @@ def test_draws_are_uniform_and_independent(spark):
 
 def test_sparse_vectors_keep_every_bit(spark):
     values = [0.1 + 0.2, -1e-300]
-    [vector] = spark.range(1).select(sparse_vector(9, F.lit([2, 8]), F.lit(values))).first()
+    [vector] = with_sparse_vector(spark.range(1), [], "v", 9, F.lit([2, 8]), F.lit(values)).first()
     assert vector == SparseVector(9, [2, 8], values)

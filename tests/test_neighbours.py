@@ -1,16 +1,19 @@
 """The neighbour search finds the distances that comparing all pairs would."""
 
+import re
+
 import numpy as np
 import pytest
 
+from riskloom.definitions import definition
 from riskloom.operators import neighbours
 from riskloom.operators.neighbours import TreeShape, nearest_neighbours
 from riskloom.plans import preparation
 from riskloom.session import small_table
-from tests.support import by_key, defined_rows, dense_vectors, rows_of
+from tests.support import by_key, dense_vectors, physical_plan, query, rows_of
 
 POINTS = "id long, numbers array<double>, slots array<int>"
-TINY_TREE = TreeShape(leaf_points=16, single_leaf_points=16, fan_out=4, visitors_per_task=32)
+TINY_TREE = TreeShape(leaf_points=16, fan_out=4, visitors_per_task=32, boxes_per_level=1)
 
 
 def random_points(count: int, copies: int = 0) -> list[tuple]:
@@ -53,11 +56,12 @@ def test_a_deep_tree_is_exact_when_a_third_of_the_points_are_copies(spark, like_
     assert {row["position"] for row in found} == set(range(len(points)))
 
 
-def test_the_approximate_search_keeps_its_promise(spark):
+@pytest.mark.parametrize("recall", [0.6, 0.93])
+def test_the_approximate_search_keeps_its_promise(spark, recall):
     points = random_points(600)
     frame = small_table(spark, points, POINTS)
-    found = rows_of(nearest_neighbours(frame, exact_share=0.6, shape=TINY_TREE))
-    assert 0.6 <= share_of_true_neighbours(found, vectors_of(points)) < 1
+    found = rows_of(nearest_neighbours(frame, recall=recall, shape=TINY_TREE))
+    assert recall <= share_of_true_neighbours(found, vectors_of(points)) < 1
 
 
 def test_ties_fall_the_same_way_however_the_input_is_divided(spark):
@@ -68,17 +72,37 @@ def test_ties_fall_the_same_way_however_the_input_is_divided(spark):
     assert by_key(first, "id", "place") == by_key(second, "id", "place")
 
 
-def test_a_point_visits_few_of_the_leaves(spark, monkeypatch):
-    visits, search = [], neighbours._search_visited_leaves
+@pytest.fixture
+def visits(monkeypatch):
+    """The visits to foreign leaves of each search that is made."""
+    made, search = [], neighbours._search_visited_leaves
+    monkeypatch.setattr(
+        neighbours, "_search_visited_leaves", lambda *given: made.append(given[0]) or search(*given)
+    )
+    return made
 
-    def counting(found, *rest):
-        visits.append(found.count())
-        return search(found, *rest)
 
-    monkeypatch.setattr(neighbours, "_search_visited_leaves", counting)
+def test_a_point_visits_few_of_the_leaves(spark, visits):
     points, shape = random_points(12_800), TreeShape(leaf_points=64)
     nearest_neighbours(small_table(spark, points, POINTS), shape=shape)
-    assert visits[0] / len(points) < 0.1 * len(points) / shape.leaf_points
+    assert visits[0].count() / len(points) < 0.1 * len(points) / shape.leaf_points
+
+
+def test_an_approximate_search_bounds_the_visits_of_every_point(spark, visits):
+    shape = TreeShape(leaf_points=64)
+    nearest_neighbours(small_table(spark, random_points(12_800), POINTS), recall=0.9, shape=shape)
+    [search] = visits
+    per_point = rows_of(search.where("NOT exact").groupBy("position").count())
+    assert max(row["count"] for row in per_point) == shape.boxes_per_level
+
+
+def test_a_box_that_all_points_open_is_salted(spark, like_a_cluster, monkeypatch):
+    plans, materialise = [], neighbours.materialise
+    monkeypatch.setattr(
+        neighbours, "materialise", lambda rows: plans.append(physical_plan(rows)) or materialise(rows)
+    )
+    nearest_neighbours(small_table(spark, random_points(200), POINTS), shape=TreeShape(16))
+    assert any(re.search(r"hashpartitioning\(inside#\w+, _slice", plan) for plan in plans)
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 5])
@@ -93,7 +117,8 @@ def test_a_handful_of_points_list_all_the_others(spark, count):
     ("job", "least_share"),
     [(preparation.minority_neighbours, 1), (preparation.minority_neighbours_approx, 0.9)],
 )
-def test_the_jobs_search_the_encoded_fraud_rows(spark, sample_dir, job, least_share):
-    fraud = [row for row in defined_rows(sample_dir, "encode_feature_rows") if row["fraudster"]]
-    found = rows_of(job(spark, sample_dir))
+def test_the_jobs_search_the_encoded_fraud_rows(spark, large_sample_dir, visits, job, least_share):
+    fraud = query(large_sample_dir, f"FROM ({definition('encode_feature_rows')}) WHERE fraudster = 1")
+    found = rows_of(job(spark, large_sample_dir))
+    assert not visits[0].isEmpty()
     assert share_of_true_neighbours(found, dense_vectors(fraud)) >= least_share
