@@ -1,8 +1,9 @@
 """Parquet tables that can be appended to and merged into without ever being seen half changed.
 
 Every write goes to a new numbered folder, which counts once Spark has marked it as finished. A
-merge writes only the changed rows, and reading lays them over the older ones, so the cost of a
-change follows the size of the change. Each table expects one writer at a time.
+merge writes only the changed rows, and reading lays them over the older ones. Once their keys are
+too many to broadcast, the writer folds them in, so that no reader has to shuffle the table. Each
+table expects one writer at a time.
 """
 
 import re
@@ -20,15 +21,17 @@ from riskloom.operators.picking import last_per_key
 from riskloom.session import small_table
 
 SNAPSHOT, APPEND, CHANGES = "snapshot", "append", "changes"
-MERGES_BETWEEN_SIZE_CHECKS = 16
+MOST_LIVE_FOLDERS = 16
 
-_FOLDER_NAME = re.compile(rf"(\d+)\.({SNAPSHOT}|{APPEND}|{CHANGES})\.([\w-]*)\.[0-9a-f]+")
+# Version, kind, the first version that the folder takes the place of if any, label, random part.
+_FOLDER_NAME = re.compile(rf"(\d+)\.({SNAPSHOT}|{APPEND}|{CHANGES})(\d*)\.([\w-]*)\.[0-9a-f]+")
 _CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
 
 
 class _Write(NamedTuple):
     version: int
     kind: str
+    replaces_from: int
     label: str
     path: str
 
@@ -74,13 +77,13 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the DataFrame.
 
-        While the changed keys are few enough to broadcast, the other rows are not shuffled.
+        Only changed rows are shuffled, unless a writer stopped before folding in a large merge.
         """
         base, changes = self._live_paths()
         rows = self._scan(base, self.schema)
         if not changes:
             return rows
-        changed = self._scan(changes, StructType([*self.schema, *_CHANGE_FIELDS]))
+        changed = self._scan_changes(changes)
         keys = changed.select(*self.key).distinct()
         if not base or not fits_broadcast(keys):
             return self._winners(rows, changed)
@@ -105,6 +108,7 @@ class StoredTable:
             self.merge(rows, label=label)
         else:
             self._write(APPEND, self._conform(rows), label)
+            self._tidy()
 
     def merge(self, rows: DataFrame, deleted: DataFrame | None = None, label: str = "") -> None:
         """Insert or replace ``rows`` and remove the keys in ``deleted``, all in one step."""
@@ -117,8 +121,7 @@ class StoredTable:
             gone = self._conform(deleted.select(*self.key)).withColumn("_deleted", F.lit(True))
             changed = changed.unionByName(gone)
         self._write(CHANGES, changed, label)
-        if self._changes_outweigh_base():
-            self.compact()
+        self._tidy()
 
     def compact(self) -> None:
         """Fold any merged changes into the table, so that reading it is a plain scan again."""
@@ -137,38 +140,61 @@ class StoredTable:
             prefix = f"{self._known[-1].version + 1:010d}." if self._known else ""
             names = files.finished_folders(self.spark, self.path, prefix)
             found = [
-                _Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}")
-                for name in map(_FOLDER_NAME.fullmatch, names)
-                if name
+                _Write(int(version), kind, int(first or version), label, f"{self.path}/{name[0]}")
+                for name in filter(None, map(_FOLDER_NAME.fullmatch, names))
+                for version, kind, first, label in [name.groups()]
             ]
             if not found:
                 return self._known
             self._known = self._known + found
 
+    def _live(self) -> list[_Write]:
+        live = []
+        for write in self._writes():
+            first = 0 if write.kind == SNAPSHOT else write.replaces_from
+            live = [*(earlier for earlier in live if earlier.version < first), write]
+        return live
+
     def _live_paths(self) -> tuple[list[str], list[str]]:
         base, changes = [], []
-        for write in self._writes():
-            if write.kind == SNAPSHOT:
-                base, changes = [], []
+        for write in self._live():
             (changes if write.kind == CHANGES else base).append(write.path)
         return base, changes
 
-    def _changes_outweigh_base(self) -> bool:
-        """Compacting only then keeps the total of all rewrites in proportion to the changes."""
+    def _tidy(self) -> None:
+        """Keep the changes small enough to broadcast, and the folders few."""
         base, changes = self._live_paths()
-        if not changes or len(changes) % MERGES_BETWEEN_SIZE_CHECKS:
-            return False
-        base_bytes, change_bytes = (
-            sum(files.size_in_bytes(self.spark, path) for path in paths)
-            for paths in (base, changes)
-        )
-        return change_bytes > base_bytes
+        if changes and not fits_broadcast(self._scan_changes(changes).select(*self.key).distinct()):
+            self.compact()
+        elif len(base) + len(changes) > MOST_LIVE_FOLDERS:
+            self._pack(self._live())
+
+    def _pack(self, live: list[_Write]) -> None:
+        """Make one folder of the first that the later ones outweigh, and of these.
+
+        A row's folder then doubles each time it is rewritten, so it is rewritten only a few times.
+        """
+        sizes = [files.size_in_bytes(self.spark, write.path) for write in live]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        packed = live[next(outweighed, -2) :]
+        kind, paths = packed[-1].kind, [write.path for write in packed]
+        if len(packed) == len(live) or packed[0].kind != kind:
+            self.replace(self.read())
+        elif kind == APPEND:
+            self._write(APPEND, self._scan(paths, self.schema), "", packed[0].version)
+        else:
+            self._write(CHANGES, self._latest(self._scan_changes(paths)), "", packed[0].version)
+
+    def _latest(self, rivals: DataFrame) -> DataFrame:
+        return last_per_key(rivals, self.key, [*self.precedence, "_version"])
 
     def _winners(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        rivals = changed.unionByName(rows, allowMissingColumns=True)
-        winners = last_per_key(rivals, self.key, [*self.precedence, "_version"])
+        winners = self._latest(changed.unionByName(rows, allowMissingColumns=True))
         return winners.where("_deleted IS NOT TRUE").select(*self.schema.names)
 
+    def _scan_changes(self, paths: list[str]) -> DataFrame:
+        return self._scan(paths, StructType([*self.schema, *_CHANGE_FIELDS]))
+
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return small_table(self.spark, [], schema)
@@ -178,11 +204,11 @@ class StoredTable:
         """The table's columns in order, with nulls for those that the rows do not have."""
         return rows.to(self.schema.toNullable())
 
-    def _write(self, kind: str, rows: DataFrame, label: str) -> None:
+    def _write(self, kind: str, rows: DataFrame, label: str, replaces_from: int = 0) -> None:
         if label and self.has(label):
             return
         version = self.version + 1
-        name = f"{version:010d}.{kind}.{label}.{uuid.uuid4().hex[:12]}"
+        name = f"{version:010d}.{kind}{replaces_from or ''}.{label}.{uuid.uuid4().hex[:12]}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a label may hold letters, digits, '_' and '-', not {label!r}")
         if kind == CHANGES:

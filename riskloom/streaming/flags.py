@@ -47,16 +47,12 @@ def stream_user_strikes(
 
     def store(batch: DataFrame, label: str) -> None:
         users = materialise(batch.select("user_id").distinct())
-
-        def their_tallies() -> DataFrame:
-            return tallies.read().join(users, "user_id", "left_semi")
-
+        current = tallies.read().join(users, "user_id", "left_semi")
         if not tallies.has(label):
-            tallies.merge(_add_to_tallies(their_tallies(), batch, limit), label=label)
-        blocked = (
-            their_tallies()
-            .where(F.col("strikes") >= limit)
-            .select("user_id", "strikes", F.inline(F.slice("earliest", limit, 1)))
+            current = materialise(_add_to_tallies(current, batch, limit))
+            tallies.merge(current, label=label)
+        blocked = current.where(F.col("strikes") >= limit).select(
+            "user_id", "strikes", F.inline(F.slice("earliest", limit, 1))
         )
         block_list.merge(blocked.withColumnRenamed("flagged_at", "blocked_at"), label=label)
 

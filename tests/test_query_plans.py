@@ -37,11 +37,13 @@ def test_statistics_read_two_columns_and_shuffle_them_once(spark, sample_dir):
     assert plan[: plan.index(scan)].count("Exchange hashpartitioning") == 1
 
 
-def test_a_merged_table_shuffles_its_base_once(spark, sample_dir, like_a_cluster):
-    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        plan = physical_plan(maintenance.upsert_transactions(spark, sample_dir))
-    scans = re.findall(r"FileScan parquet \[.*?\]", plan)
-    assert sum("currency" in scan and "_version" not in scan for scan in scans) == 1
+def test_a_table_that_took_a_large_merge_is_a_plain_scan(spark, sample_dir, like_a_cluster):
+    merged = maintenance.upsert_transactions(spark, sample_dir)
+    plan = physical_plan(merged.where("amount_usd > 500").select("user_id", "amount_usd"))
+    [scan] = re.findall("FileScan.*", plan)
+    assert "GreaterThan(amount_usd,500)" in scan
+    assert "ReadSchema: struct<user_id:string,amount_usd:bigint>" in scan
+    assert "Exchange" not in plan
 
 
 def test_the_histogram_range_reaches_the_scan(spark, sample_dir):
