@@ -12,25 +12,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.lookups import join_lookups
+from riskloom.operators.lookups import drop_matching, keep_matching
 from riskloom.scratch import materialise
+from riskloom.session import small_table
 
-MOST_CLAIMS_TO_COLLECT = 100_000
+CLAIMS_PER_BLOCK = 200_000
 
 
-def refused_claimants(claims: DataFrame, collect_limit: int = MOST_CLAIMS_TO_COLLECT) -> DataFrame:
+def refused_claimants(claims: DataFrame, block_claims: int = CLAIMS_PER_BLOCK) -> DataFrame:
     """The ``claimant`` values that are refused, given distinct rows of ``claimant`` and ``item``.
 
-    Each pass settles everyone who waits for nobody. A long chain of overlaps would need many
-    passes, so once at most ``collect_limit`` claims are open they are settled in one sweep.
+    Each pass serves the earliest open claimants, as many as have ``block_claims`` claims, and then
+    refuses all later ones who want an item just granted. So the number of passes follows the
+    number of blocks, however long the chains of overlaps are.
     """
     open_claims = materialise(_distinct_contests(claims))
+    outcome = open_claims.select("claimant", F.lit(True).alias("granted")).schema
     refused = []
-    while (few := open_claims.limit(collect_limit + 1).toArrow()).num_rows > collect_limit:
-        losers, open_claims = _settle_front(open_claims)
+    while True:
+        block = open_claims.orderBy("claimant").limit(block_claims + 1).toArrow()
+        is_last = block.num_rows <= block_claims
+        served = small_table(claims.sparkSession, _serve(block, is_last), outcome)
+        if is_last:
+            refused.append(served.where("NOT granted").select("claimant"))
+            return reduce(DataFrame.unionByName, refused)
+
+        granted = served.where("granted").select("claimant")
+        taken = materialise(keep_matching(open_claims, ["claimant"], granted).select("item"))
+        waiting = drop_matching(open_claims, ["claimant"], granted)
+        losers = materialise(keep_matching(waiting, ["item"], taken).select("claimant").distinct())
+        open_claims = materialise(drop_matching(waiting, ["claimant"], losers))
         refused.append(losers)
-    swept = claims.sparkSession.createDataFrame(_sweep(few), open_claims.select("claimant").schema)
-    return reduce(DataFrame.unionByName, refused, swept)
 
 
 def _distinct_contests(claims: DataFrame) -> DataFrame:
@@ -54,36 +66,16 @@ def _distinct_contests(claims: DataFrame) -> DataFrame:
     return claims.join(contests.select("item"), "item", "left_semi")
 
 
-def _settle_front(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Grant those who are first for all their items. Returns who loses to them, and the rest."""
-    firsts = materialise(claims.groupBy("item").agg(F.min("claimant").alias("first")))
-    queued = join_lookups(claims, ["item"], firsts)
-    granted = materialise(
-        queued.groupBy("claimant")
-        .agg(F.expr("every(claimant = first) AS granted"))
-        .where("granted")
-    )
-    losers = materialise(
-        queued.where("claimant != first")
-        .select("claimant", "first")
-        .distinct()
-        .join(granted.selectExpr("claimant AS first"), "first", "left_semi")
-        .select("claimant")
-        .distinct()
-    )
-    settled = losers.unionByName(granted.select("claimant"))
-    return losers, materialise(claims.join(settled, "claimant", "left_anti"))
+def _serve(block: pa.Table, is_last: bool) -> list[tuple]:
+    """Each claimant of a sorted block, and whether it is granted.
 
-
-def _sweep(claims: pa.Table) -> pa.Table:
-    """Serve a bounded number of claims in order."""
-    queue = claims.sort_by("claimant")
-    taken, refused = set(), []
-    rows = zip(queue["claimant"].to_pylist(), queue["item"].to_pylist())
+    The block may end amid a claimant's items. That one has to wait, unless nobody is before it.
+    """
+    taken, served = set(), []
+    rows = zip(block["claimant"].to_pylist(), block["item"].to_pylist())
     for claimant, own in itertools.groupby(rows, key=lambda row: row[0]):
         items = {item for _, item in own}
-        if taken.isdisjoint(items):
+        served.append((claimant, granted := taken.isdisjoint(items)))
+        if granted:
             taken |= items
-        else:
-            refused.append(claimant)
-    return pa.table({"claimant": pa.array(refused, queue["claimant"].type)})
+    return served if is_last or len(served) == 1 else served[:-1]

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import claims as claims_module
 from riskloom.operators.claims import refused_claimants
 from riskloom.operators.lookups import drop_matching, join_lookups, keep_matching
 from riskloom.operators.missing import count_nulls, fill_with_means
@@ -172,8 +173,8 @@ def test_first_few_are_narrowed_before_the_shuffle(one_key_holds_half):
     assert plan.index("Exchange") < plan.index("row_number(), 3, Partial")
 
 
-@pytest.mark.parametrize("collect_limit", [0, 10, 10_000])
-def test_claims_are_served_in_order(spark, collect_limit):
+@pytest.mark.parametrize("block_claims", [0, 10, 10_000])
+def test_claims_are_served_in_order(spark, block_claims):
     rng = random.Random(3)
     wishes = {at: {f"link{at}", f"link{at + 1}"} for at in range(6)}
     wishes |= {at: {f"item{rng.randrange(25)}" for _ in range(2)} for at in range(10, 30)}
@@ -186,10 +187,19 @@ def test_claims_are_served_in_order(spark, collect_limit):
             taken |= items
     claims = [(claimant, item) for claimant, items in wishes.items() for item in items]
     frame = small_table(spark, claims, "claimant long, item string")
-    found = refused_claimants(frame, collect_limit)
+    found = refused_claimants(frame, block_claims)
     assert sorted(row["claimant"] for row in rows_of(found)) == sorted(refused)
 
 
+def test_a_chain_of_a_thousand_claimants_takes_one_pass_per_block(spark, monkeypatch):
+    passes, serve = [], claims_module._serve
+    monkeypatch.setattr(claims_module, "_serve", lambda *block: passes.append(1) or serve(*block))
+    chain = spark.range(1000).selectExpr("id AS claimant", "explode(array(id, id + 1)) AS item")
+    refused = refused_claimants(chain, block_claims=700)
+    assert sorted(row["claimant"] for row in rows_of(refused)) == list(range(1, 1000, 2))
+    assert len(passes) == 3
+
+
 def test_null_percent_takes_halves_to_the_even_digit(spark):
     rows = spark.range(20_000).selectExpr("IF(id < 1, NULL, 0) AS a", "IF(id < 3, NULL, 0) AS b")
     profile = by_key(count_nulls(rows), "column_name")
