@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.ml.forest import ForestSettings
 from riskloom.plans.features import FeatureSettings
-from riskloom.plans.loading import load_files, load_lines
+from riskloom.plans.loading import load_files, load_lines, load_log, log_unrecognised
 from riskloom.plans.maintenance import compact_warehouse
 from riskloom.plans.runs import full_analysis_run
 from riskloom.plans.training import write_feed_scores
 from riskloom.registry import all_jobs
 from riskloom.session import build_session
+from riskloom.sources.arrivals import Arrivals
 from riskloom.sources.declared import read_declarations
-from riskloom.sources.deliveries import read_landing
 from riskloom.sources.results import ResultFolder
 from riskloom.sources.tables import Tables
 from riskloom.streaming.runner import Pace
@@ -43,9 +43,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     declared = read_declarations(arguments.declarations)
+    folders = arguments.landing, arguments.warehouse
     if arguments.line_by_line:
-        return load_lines(read_landing(spark, arguments.landing), arguments.warehouse, declared)
-    return load_files(spark, arguments.landing, arguments.warehouse, declared).orderBy("file_id")
+        arrivals = Arrivals(spark, *folders, declared)
+        log_unrecognised(arrivals.strays, load_log(spark, arguments.warehouse))
+        return load_lines(arrivals.lines(), arguments.warehouse, declared)
+    return load_files(spark, *folders, declared, arguments.conform).orderBy("file_id")
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -58,7 +61,9 @@ def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         arguments.tables,
         arguments.results,
         FeatureSettings(arguments.as_of_year),
-        ForestSettings(arguments.trees, arguments.max_depth, arguments.oversampling),
+        ForestSettings(
+            arguments.trees, arguments.max_depth, arguments.oversampling, arguments.rows_per_class
+        ),
         arguments.resume,
     )
 
@@ -101,9 +106,11 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "validate delivered CSV files and load them into a warehouse")
     load.add_argument("landing", help="the folder of <table>.csv or <table>.<file_id>.csv files")
     load.add_argument("warehouse", help="the folder of the stored tables, created if absent")
-    load.add_argument(
+    way = load.add_mutually_exclusive_group()
+    way.add_argument(
         "--line-by-line", action="store_true", help="quarantine bad lines instead of whole files"
     )
+    way.add_argument("--conform", action="store_true", help="keep conformed files and load those")
 
     compact = command("compact", _compact, "fold merged changes into a warehouse's tables")
     compact.add_argument("warehouse", help="the folder of the stored tables")
@@ -118,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--trees", type=int, default=ForestSettings.trees)
     analyse.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
     analyse.add_argument("--oversampling", type=float, default=ForestSettings.oversampling)
+    analyse.add_argument("--rows-per-class", type=int, default=ForestSettings.rows_per_class)
     analyse.add_argument("--resume", action="store_true", help="go on with a stopped run")
 
     score = command("score", _score, "score the feed's events with a saved model")

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.csv_fields import join_fields
 from riskloom.registry import job
 from riskloom.scratch import materialise
-from riskloom.session import side_by_side
-from riskloom.sources.declared import DECLARED, DeclaredTable
+from riskloom.sources.conforming import conform_lines, write_conformed
+from riskloom.sources.declared import DECLARED
 from riskloom.sources.deliveries import read_landing
 from riskloom.sources.results import ResultFolder
 from riskloom.sources.tables import Tables
@@ -16,7 +15,6 @@ from riskloom.sources.validation import (
     check_lines,
     key_column_name,
     mark_repeats,
-    pick_fields,
     read_headers,
 )
 
@@ -73,26 +71,14 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_csv_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rewrite the delivered lines with only the declared columns, in order. Values stay as is.
 
-    Writes a CSV folder for each table, and ``unusable_files`` for those that lack a column.
-    Malformed lines are left out.
+    Writes a folder of deliveries for each table, ready to be loaded, and ``unusable_files`` for
+    those that lack a column. Malformed lines are left out.
     """
     lines = read_landing(spark, Tables(spark, data_dir).landing_folder(DECLARED))
     headers = materialise(read_headers(lines, DECLARED))
-    sound = materialise(pick_fields(lines, headers).drop("line")).where("fault IS NULL")
+    conformed = materialise(conform_lines(lines, headers)).where("line IS NOT NULL")
 
     results = ResultFolder(spark, work_dir)
     results.write_table("unusable_files", _audit(headers).where("NOT usable"))
-    side_by_side(
-        spark,
-        lambda table: results.write_csv(table.name, _as_columns(sound, table)),
-        DECLARED.values(),
-    )
-    return sound.select(*FILE, "line_no", join_fields(F.col("fields")).alias("conformed_line"))
-
-
-def _as_columns(sound: DataFrame, table: DeclaredTable) -> DataFrame:
-    columns = sound.where(F.col("table_name") == table.name).selectExpr(
-        *(f"fields[{at}] AS {name.upper()}" for at, name in enumerate(table.names))
-    )
-    # A lone null would be an empty line, which readers skip. As "" it stays a row.
-    return columns.fillna("") if len(table.columns) == 1 else columns
+    write_conformed(conformed, headers.where("usable"), DECLARED, results)
+    return conformed.withColumnRenamed("line", "conformed_line")

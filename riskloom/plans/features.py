@@ -1,7 +1,7 @@
 """The model's table: label, transaction, calendar and account features for each transaction."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,8 +98,10 @@ class FeatureSettings:
 
 def derived_numbers(settings: FeatureSettings) -> dict[str, Column]:
     """The numeric features that are computed. Here ``created_date`` is the account's sign-up."""
+    too_large = F.format_string("the amount_usd of transaction %s is too large to scale", "id")
+    refusal = F.when(F.isnotnull("amount_usd"), F.raise_error(too_large))
     return {
-        "amount_usd": F.col("amount_usd") * settings.amount_factor,
+        "amount_usd": F.coalesce(F.try_multiply("amount_usd", F.lit(settings.amount_factor)), refusal),
         "age": settings.as_of_year - F.col("birth_year"),
         "diff_in_days": whole_days_between(F.col("created_date"), F.col("transaction_date")),
     }
@@ -149,8 +151,9 @@ def event_features(
     return joined.select("event_id", "id", "user_id", *MODEL_INPUTS.names)
 
 
-def missing_values(joined: DataFrame) -> DataFrame:
+def missing_values(tables: Tables, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Null counts of the joined columns. Here ``id`` is the account's: null without an account."""
+    joined = joined_features(tables.transactions, tables, replace(settings, amount_factor=1))
     return count_nulls(joined.drop("id").withColumnRenamed("account_id", "id"))
 
 
@@ -163,13 +166,11 @@ def feature_table(
 ) -> DataFrame:
     """One complete feature row per transaction. Writes ``null_profile`` to show what was lost."""
     tables = Tables(spark, data_dir)
-    joined = materialise(joined_features(tables.transactions, tables, settings))
-    ResultFolder(spark, work_dir).write_table("null_profile", missing_values(joined))
-    return complete_rows(joined)
+    ResultFolder(spark, work_dir).write_table("null_profile", missing_values(tables, settings))
+    return feature_rows(tables, settings)
 
 
 @job
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each joined column is missing, before incomplete transactions are dropped."""
-    tables = Tables(spark, data_dir)
-    return missing_values(joined_features(tables.transactions, tables))
+    return missing_values(Tables(spark, data_dir))

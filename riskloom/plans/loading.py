@@ -1,42 +1,52 @@
 """Loading delivered CSV files into the warehouse, either file by file or line by line."""
 
+import logging
+import uuid
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.claims import refused_claimants
-from riskloom.operators.lookups import drop_matching, join_lookups, keep_matching, mark_matching
+from riskloom.operators.lookups import drop_matching, keep_matching, mark_matching
 from riskloom.registry import job
-from riskloom.scratch import materialise, work_folder
-from riskloom.session import side_by_side
+from riskloom.scratch import materialise, short_lived_intermediates, work_folder
+from riskloom.session import side_by_side, together
+from riskloom.sources.arrivals import Arrivals
+from riskloom.sources.conforming import conform_lines, write_conformed
 from riskloom.sources.declared import DECLARED, TRANSACTIONS, Declarations, only
 from riskloom.sources.deliveries import read_landing
+from riskloom.sources.results import ResultFolder
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import Tables, warehouse_table
 from riskloom.sources.validation import (
     FILE,
     QUARANTINE_SCHEMA,
-    check_lines,
+    converted_rows,
     mark_repeats,
     read_headers,
     refuse_keys,
     valid_rows,
     validate,
 )
+from riskloom.sources.verdicts import FAULTS_SCHEMA, KEY, LOADED, Verdicts, taken_keys
 
-LOADED = "loaded"
-LOAD_LOG_SCHEMA = "table_name string, file_id bigint, status string, data_lines bigint"
+logger = logging.getLogger(__name__)
 
-_KEY = ["table_name", "key"]
+UNRECOGNISED = "unrecognised"
+LOAD_LOG_SCHEMA = "table_name string, file_id bigint, status string, data_lines bigint, path string"
 
 
 def load_log(spark: SparkSession, warehouse_dir: str) -> StoredTable:
-    """The verdict on every file that ``load_files`` has dealt with."""
+    """The verdict on every file that ``load_files`` has met. Unrecognised ones have their path."""
     return StoredTable(spark, f"{warehouse_dir}/load_log", LOAD_LOG_SCHEMA)
 
 
+def load_faults(spark: SparkSession, warehouse_dir: str) -> StoredTable:
+    """Every fault for which ``load_files`` rejected a file: the line, its column and the rule."""
+    return StoredTable(spark, f"{warehouse_dir}/load_faults", FAULTS_SCHEMA)
+
+
 def quarantine_table(spark: SparkSession, warehouse_dir: str) -> StoredTable:
     """The delivered lines that were not loaded, each once, with their reason."""
     return StoredTable(spark, f"{warehouse_dir}/quarantine", QUARANTINE_SCHEMA, [*FILE, "line_no"])
@@ -48,32 +58,50 @@ def set_aside_lines(checked: DataFrame, warehouse_dir: str, label: str = "") ->
     quarantine.merge(checked.where("reason IS NOT NULL"), label=label)
 
 
+def log_unrecognised(strays: DataFrame, log: StoredTable) -> None:
+    """Enter the files that are not in the log yet as unrecognised, and warn of them."""
+    new = strays.join(log.read(), strays.columns, "left_anti")
+    if count := new.count():
+        logger.warning("%d files are no delivery for a declared table; see %s", count, log.path)
+        log.append(new.withColumn("status", F.lit(UNRECOGNISED)))
+
+
 def load_files(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str, declared: Declarations = DECLARED
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    declared: Declarations = DECLARED,
+    conform: bool = False,
 ) -> DataFrame:
-    """Create the declared tables if absent, and load each new file wholly or not at all.
+    """Create the declared tables if absent, and load each new or replaced file wholly or not at all.
 
     A file is rejected for a ``bad_header``, for any ``bad_line``, or for a ``repeated_key``: one
-    that stands twice in it, or in a file loaded before it. Returns one row for every file ever
-    delivered, with its ``status`` and the size of its table.
+    that stands twice in it, or in a file loaded before it. One that is not named as a delivery is
+    ``unrecognised``. Returns one row for every file ever met, with its ``status`` and the size of
+    its table. With ``conform``, the files are first rewritten into the warehouse's ``conformed``
+    folder and loaded from there.
 
-    The rows are stored before the log, and each names its file. So a run that follows a stop
-    between the two recognises those files and does not load them again.
+    Faults are stored first, then rows and then the log, and each names its file. So a run that
+    follows a stop between them recognises those files and stores nothing twice.
     """
-    tables = {name: warehouse_table(spark, warehouse_dir, t) for name, t in declared.items()}
-    log = load_log(spark, warehouse_dir)
-    stored = _stored_keys(tables)
+    tables, log = _warehouse_tables(spark, warehouse_dir, declared), load_log(spark, warehouse_dir)
+    with short_lived_intermediates(spark):
+        arrivals, logged = Arrivals(spark, landing_dir, warehouse_dir, declared), log.read()
+        lines, _ = together(
+            spark, partial(arrivals.lines, logged), partial(log_unrecognised, arrivals.strays, log)
+        )
+        if conform:
+            lines = _through_conformed_files(lines, f"{warehouse_dir}/conformed", declared)
+        headers = materialise(read_headers(lines, declared))
+        if not headers.isEmpty():
+            verdicts = Verdicts(lines, headers, _stored_keys(tables), declared)
+            _store_faults(verdicts, load_faults(spark, warehouse_dir))
+            accepted = verdicts.files.where(f"status = '{LOADED}' AND NOT stored_before")
+            rows_for = partial(converted_rows, keep_matching(lines, FILE, accepted), headers)
+            side_by_side(spark, lambda t: tables[t.name].append(rows_for(t)), declared.values())
+            log.append(verdicts.files)
     side_by_side(spark, StoredTable.create_if_absent, tables.values())
 
-    lines = read_landing(spark, landing_dir, skip=log.read() if log.exists() else None)
-    headers = materialise(read_headers(lines, declared))
-    if not headers.isEmpty():
-        checked = materialise(check_lines(lines, headers, declared).drop("line"))
-        verdicts = materialise(_judge_files(headers, checked, stored))
-        accepted = verdicts.where(f"status = '{LOADED}' AND NOT stored_before")
-        _append_all(keep_matching(checked, FILE, accepted), tables, declared)
-        log.append(verdicts)
-
     sizes = _stored_keys(tables).groupBy("table_name").agg(F.count("*").alias("table_rows"))
     return (
         log.read()
@@ -95,25 +123,62 @@ def load_lines(
     has rows in its table was dealt with by an earlier run, and is passed over.
     """
     spark = lines.sparkSession
-    tables = {name: warehouse_table(spark, warehouse_dir, t) for name, t in declared.items()}
+    tables = _warehouse_tables(spark, warehouse_dir, declared)
     stored = _stored_keys(tables)
     checked = validate(lines, declared)
     done, taken = side_by_side(
-        spark, materialise, [stored.select(*FILE).distinct(), _taken_keys(checked, stored)]
+        spark, materialise, [stored.select(*FILE).distinct(), taken_keys(checked, stored)]
     )
     fresh = mark_repeats(drop_matching(checked, FILE, done), among=F.isnull("reason"))
-    marked = mark_matching(fresh, _KEY, taken, "taken")
+    marked = mark_matching(fresh, KEY, taken, "taken")
     judged = materialise(refuse_keys(marked, F.expr("repeated OR taken"), declared))
     set_aside_lines(judged, warehouse_dir)
-    _append_all(judged, tables, declared)
+    side_by_side(spark, lambda t: tables[t.name].append(valid_rows(judged, t)), declared.values())
     return quarantine_table(spark, warehouse_dir).read()
 
 
+def arrived_lines(tables: Tables, name: str, warehouse_dir: str) -> DataFrame:
+    """The lines delivered for one table, under the ids that a warehouse knows their files by."""
+    landing_dir = tables.landing_folder([name], keep_in=warehouse_dir)
+    return Arrivals(tables.spark, landing_dir, warehouse_dir, only(name)).lines()
+
+
 @job
 def load_all_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the delivered files into the five tables of ``work_dir``, each wholly or not at all."""
-    landing_dir = Tables(spark, data_dir).landing_folder(DECLARED)
-    return load_files(spark, landing_dir, work_folder(spark, work_dir))
+    warehouse_dir = work_folder(spark, work_dir)
+    landing_dir = Tables(spark, data_dir).landing_folder(DECLARED, keep_in=warehouse_dir)
+    report = load_files(spark, landing_dir, warehouse_dir)
+    return report.where(F.col("status") != UNRECOGNISED).drop("path")
+
+
+@job
+def rejected_file_reasons(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Load the delivered files, and tell the senders every fault for which one was rejected."""
+    warehouse_dir = work_folder(spark, work_dir)
+    load_all_tables(spark, data_dir, warehouse_dir)
+    return load_faults(spark, warehouse_dir).read()
+
+
+@job
+def conform_then_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Conform the new deliveries, load the files so written, and return all five tables stacked.
+
+    The tables end as ``load_all_tables`` would leave them. Each row has its ``table_name``, and
+    nulls in the columns of the other tables. Every delivery's outcome is in ``load_log``.
+    """
+    source, warehouse_dir = Tables(spark, data_dir), work_folder(spark, work_dir)
+    landing_dir = source.landing_folder(DECLARED, keep_in=warehouse_dir)
+    load_files(spark, landing_dir, warehouse_dir, conform=True)
+    if source.has_archive():
+        undeclared = source.delivered_lines.where(~F.col("table_name").isin(*DECLARED))
+        log_unrecognised(undeclared.select(*FILE).distinct(), load_log(spark, warehouse_dir))
+
+    warehouse = Tables(spark, warehouse_dir)
+    named = (warehouse.read(name).select(F.lit(name).alias("table_name"), "*") for name in DECLARED)
+    return reduce(lambda above, rows: above.unionByName(rows, allowMissingColumns=True), named)
 
 
 @job
@@ -131,11 +196,17 @@ def append_transactions(
     """Append the delivered transactions that are valid and new, and return the grown table."""
     tables, warehouse_dir = Tables(spark, data_dir), work_folder(spark, work_dir)
     transactions = tables.stored_copy(TRANSACTIONS, warehouse_dir)
-    lines = read_landing(spark, tables.landing_folder([TRANSACTIONS]))
+    lines = arrived_lines(tables, TRANSACTIONS, warehouse_dir)
     load_lines(lines, warehouse_dir, only(TRANSACTIONS))
     return transactions.read().select(*DECLARED[TRANSACTIONS].stored_names, "file_id")
 
 
+def _warehouse_tables(
+    spark: SparkSession, warehouse_dir: str, declared: Declarations
+) -> dict[str, StoredTable]:
+    return {name: warehouse_table(spark, warehouse_dir, table) for name, table in declared.items()}
+
+
 def _stored_keys(tables: Mapping[str, StoredTable]) -> DataFrame:
     """``table_name``, ``file_id`` and ``key`` (as text, or null) of all stored rows."""
 
@@ -146,69 +217,24 @@ def _stored_keys(tables: Mapping[str, StoredTable]) -> DataFrame:
     return reduce(DataFrame.union, (keys_of(name, table) for name, table in tables.items()))
 
 
-def _append_all(
-    checked: DataFrame, tables: Mapping[str, StoredTable], declared: Declarations
-) -> None:
-    side_by_side(
-        checked.sparkSession,
-        lambda table: tables[table.name].append(valid_rows(checked, table)),
-        declared.values(),
-    )
-
-
-def _taken_keys(checked: DataFrame, stored: DataFrame) -> DataFrame:
-    """The delivered keys that are stored already. A small delivery shuffles no stored rows."""
-    return stored.select(*_KEY).join(checked.select(*_KEY).distinct(), _KEY, "left_semi")
-
-
-def _judge_files(headers: DataFrame, checked: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``status`` of each file, and whether all of its rows were ``stored_before``."""
-    files, disputed = side_by_side(
-        checked.sparkSession,
-        materialise,
-        [_judge_contents(headers, checked, stored), _disputed_keys(checked, stored)],
-    )
-    sound_lines = keep_matching(checked, FILE, files.where("status IS NULL"))
-    uses = materialise(
-        join_lookups(sound_lines.where("key IS NOT NULL"), _KEY, disputed)
-        .where("is_stored IS NOT NULL")
-        .groupBy(*FILE, "key")
-        .agg(F.expr("count(*) > 1 OR any(is_stored) AS clashes"))
-    )
-    clashing = uses.where("clashes").select(*FILE).distinct()
-    claims = drop_matching(uses, FILE, clashing).select(
-        F.struct(*FILE).alias("claimant"), F.concat_ws(":", *_KEY).alias("item")
-    )
-    refused = clashing.unionByName(refused_claimants(claims).select("claimant.*"))
-    marked = files.join(refused.withColumn("refusal", F.lit("repeated_key")), FILE, "left")
-    return marked.withColumn("status", F.coalesce("status", "refusal", F.lit(LOADED)))
-
-
-def _judge_contents(headers: DataFrame, checked: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each file's ``status`` as far as it does not depend on keys; otherwise null."""
-    flaws = checked.groupBy(*FILE).agg(F.count("reason").alias("bad_lines"))
-    stored_rows = stored.groupBy(*FILE).agg(F.count("*").alias("stored_rows"))
-    return (
-        headers.join(flaws, FILE, "left")
-        .join(stored_rows, FILE, "left")
-        .selectExpr(
-            *FILE,
-            "data_lines",
-            "stored_rows <=> data_lines AS stored_before",
-            f"""CASE WHEN NOT usable THEN 'bad_header'
-                     WHEN bad_lines > 0 THEN 'bad_line'
-                     WHEN stored_before THEN '{LOADED}' END AS status""",
-        )
-    )
+def _store_faults(verdicts: Verdicts, table: StoredTable) -> None:
+    faults = verdicts.faults()
+    if table.exists():
+        faults = drop_matching(faults, FILE, materialise(table.read().select(*FILE).distinct()))
+    table.append(faults)
 
 
-def _disputed_keys(checked: DataFrame, stored: DataFrame) -> DataFrame:
-    """The keys that are delivered twice or are stored already. Only these can cost a file."""
-    delivered = checked.where("key IS NOT NULL").selectExpr(*_KEY, "false AS is_stored")
-    return (
-        delivered.union(_taken_keys(checked, stored).selectExpr(*_KEY, "true"))
-        .groupBy(*_KEY)
-        .agg(F.count("*").alias("uses"), F.bool_or("is_stored").alias("is_stored"))
-        .where("uses > 1")
-        .drop("uses")
-    )
+def _through_conformed_files(lines: DataFrame, parent: str, declared: Declarations) -> DataFrame:
+    """The lines as read back from conformed files, and as they came where a file cannot conform."""
+    spark = lines.sparkSession
+    headers = materialise(read_headers(lines, declared))
+    if headers.isEmpty():
+        return lines
+    conformed = materialise(conform_lines(lines, headers))
+    damaged = conformed.where("line IS NULL").select(*FILE)
+    unfit = materialise(damaged.union(headers.where("NOT usable").select(*FILE)).distinct())
+
+    results = ResultFolder(spark, f"{parent}/run-{uuid.uuid4().hex}")
+    fit_lines, fit_headers = (drop_matching(rows, FILE, unfit) for rows in (conformed, headers))
+    write_conformed(fit_lines, fit_headers, declared, results)
+    return read_landing(spark, results.path).unionByName(keep_matching(lines, FILE, unfit))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.lookups import keep_matching
 from riskloom.operators.picking import last_per_key
 from riskloom.plans.features import FEATURE_SCHEMA, complete_rows, feature_rows, joined_features
-from riskloom.plans.loading import set_aside_lines
+from riskloom.plans.loading import arrived_lines, set_aside_lines
 from riskloom.plans.user_activity import STATISTICS_SCHEMA, amount_statistics
 from riskloom.registry import job
 from riskloom.scratch import materialise, work_folder
@@ -21,7 +21,6 @@ from riskloom.sources.declared import (
     DeclaredTable,
     only,
 )
-from riskloom.sources.deliveries import read_landing
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import FEED, SCHEMAS, Tables, warehouse_table
 from riskloom.sources.validation import DELIVERY_ORDER, valid_rows, validate
@@ -40,13 +39,23 @@ def rejected_events(spark: SparkSession, warehouse_dir: str) -> StoredTable:
     return StoredTable(spark, f"{warehouse_dir}/rejected_events", SCHEMAS[FEED], ["event_id"])
 
 
+def merge_feed(tables: Tables, warehouse_dir: str, label: str = "") -> StoredTable:
+    """Set the unusable events aside, and merge the others into the warehouse's transactions."""
+    transactions = tables.stored_copy(TRANSACTIONS, warehouse_dir)
+    unusable = tables.feed.where(~is_usable_event()).distinct()
+    rejected_events(tables.spark, warehouse_dir).merge(unusable, label=label)
+    latest = last_per_key(tables.feed.where(is_usable_event()), ["id"], EVENT_ORDER)
+    transactions.merge(latest, label=label)
+    return transactions
+
+
 def compact_warehouse(
     spark: SparkSession, warehouse_dir: str, declared: Declarations = DECLARED
 ) -> DataFrame:
     """Fold merged changes into the declared tables, and list each ``obsolete_folder`` left over.
 
-    Until then every reader of a table pays for joining its changes in, so this is worth doing
-    between a large merge and a series of analyses.
+    Large merges are folded in as they are written. Smaller ones cost every reader a second scan, so
+    this is worth doing before a series of analyses.
     """
 
     def compact(declaration: DeclaredTable) -> list[tuple[str, str]]:
@@ -105,7 +114,7 @@ def upsert_users(spark: SparkSession, data_dir: str, work_dir: str | None = None
     originals = tables.users.select("id", F.struct(*names).alias("original"))
     users = tables.stored_copy(USERS, warehouse_dir)
 
-    checked = validate(read_landing(spark, tables.landing_folder([USERS])), only(USERS))
+    checked = validate(arrived_lines(tables, USERS, warehouse_dir), only(USERS))
     set_aside_lines(checked, warehouse_dir)
     winners = last_per_key(valid_rows(checked, DECLARED[USERS]), ["id"], DELIVERY_ORDER)
     # A line that was merged before must not undo what has happened to its account since.
@@ -128,10 +137,7 @@ def upsert_transactions(
     The latest event received wins, in whatever pieces and order the feed is merged. Events that
     lack a required value go to ``rejected_events``.
     """
-    tables, warehouse_dir = Tables(spark, data_dir), work_folder(spark, work_dir)
-    transactions = tables.stored_copy(TRANSACTIONS, warehouse_dir)
-    rejected_events(spark, warehouse_dir).merge(tables.feed.where(~is_usable_event()).distinct())
-    transactions.merge(last_per_key(tables.feed.where(is_usable_event()), ["id"], EVENT_ORDER))
+    transactions = merge_feed(Tables(spark, data_dir), work_folder(spark, work_dir))
     return transactions.read().select(*DECLARED[TRANSACTIONS].stored_names, "event_id")
 
 

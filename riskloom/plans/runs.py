@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.ml.forest import ForestSettings, score
 from riskloom.ml.splits import TEST, held_out_part, with_split
-from riskloom.plans.features import FeatureSettings, complete_rows, joined_features, missing_values
-from riskloom.plans.loading import LOADED, load_files, load_log
+from riskloom.plans.features import FeatureSettings, feature_rows, missing_values
+from riskloom.plans.loading import UNRECOGNISED, load_files, load_log
 from riskloom.plans.profiles import amount_histogram, category_shares
 from riskloom.plans.training import saved_model, write_evaluation
 from riskloom.plans.user_activity import STATISTICS_CSV, STATISTICS_SCHEMA, amount_statistics
@@ -15,6 +15,7 @@ from riskloom.session import small_table, together
 from riskloom.sources.declared import DECLARED, TRANSACTIONS, USERS
 from riskloom.sources.results import ResultFolder
 from riskloom.sources.tables import Tables
+from riskloom.sources.verdicts import LOADED
 
 RUN_SUMMARY = "run_summary"
 
@@ -92,7 +93,8 @@ def files_to_model_run(
     """
     folder = work_folder(spark, work_dir)
     warehouse_dir = f"{folder}/warehouse"
-    report = load_files(spark, Tables(spark, data_dir).landing_folder(DECLARED), warehouse_dir)
+    landing_dir = Tables(spark, data_dir).landing_folder(DECLARED, keep_in=folder)
+    report = load_files(spark, landing_dir, warehouse_dir).where(f"status != '{UNRECOGNISED}'")
     loaded = report.selectExpr(
         f"count_if(status = '{LOADED}') AS loaded_files",
         f"count_if(status != '{LOADED}') AS rejected_files",
@@ -125,11 +127,8 @@ def _write_profiles(tables: Tables, results: ResultFolder) -> None:
 def _build_model(
     tables: Tables, results: ResultFolder, features: FeatureSettings, forest: ForestSettings
 ) -> dict:
-    joined = results.stage(
-        "joined_transactions", lambda: joined_features(tables.transactions, tables, features)
-    )
-    results.stage("null_profile", lambda: missing_values(joined))
-    rows = with_split(complete_rows(joined), "id")
+    results.stage("null_profile", lambda: missing_values(tables, features))
+    rows = results.stage("feature_rows", lambda: with_split(feature_rows(tables, features), "id"))
     sizes = rows.selectExpr(
         "count(*) AS feature_rows",
         "count_if(fraudster = 1) AS fraud_rows",

@@ -1,6 +1,7 @@
 SELECT table_name, file_id, line_no,
        string_agg(
            CASE WHEN regexp_matches(field, '[,"]') THEN '"' || replace(field, '"', '""') || '"'
+                WHEN table_name = 'fraudsters' THEN coalesce(field, '""')
                 ELSE coalesce(field, '') END,
            ',' ORDER BY column_no
        ) AS conformed_line

@@ -32,17 +32,30 @@ _READ_OPTIONS = {
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def read_landing(spark: SparkSession, landing_dir: str, skip: DataFrame | None = None) -> DataFrame:
-    """The lines of the delivered files. Those listed in ``skip`` are not even opened."""
-    paths = [landing_dir]
-    if skip is not None:
-        listing = spark.read.options(**_READ_OPTIONS).format("binaryFile").load(landing_dir)
-        pending = listing.select("path", *_name_parts("path")).join(skip, _FILE, "left_anti")
-        # Spark holds the listing of all files in this process anyway, and this is a part of it.
-        paths = pending.select("path").toArrow()["path"].to_pylist()
+def list_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every file with any content: ``path``, what its name says, and a ``stamp`` of size and time.
+
+    ``table_name`` is empty if the name is not that of a delivery. No file is opened.
+    """
+    listing = spark.read.format("binaryFile").load(landing_dir, recursiveFileLookup=True)
+    named = listing.select("*", *_name_parts("path"))
+    stamp = F.xxhash64("resumes_at", "length", "modificationTime")
+    return named.select("path", *_FILE, stamp.alias("stamp"))
+
+
+def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The lines of all delivered files, under the ids in their names."""
+    return number_lines(_with_source(spark.read.options(**_READ_OPTIONS).text(landing_dir)))
+
+
+def read_deliveries(chosen: DataFrame, ids: DataFrame) -> DataFrame:
+    """The lines of the files at each ``path``, with the ``file_id`` given to each ``named_id``."""
+    spark = chosen.sparkSession
+    # Spark holds the listing of all files in this process anyway, and this is a part of it.
+    paths = chosen.toArrow()["path"].to_pylist()
     if not paths:
         return small_table(spark, [], LINES_SCHEMA)
-    return number_lines(_with_source(spark.read.options(**_READ_OPTIONS).text(paths)))
+    return number_lines(_with_source(spark.read.text(paths, lineSep="\n")), ids)
 
 
 def stream_landing(spark: SparkSession, landing_dir: str, **options: str) -> DataFrame:
@@ -50,7 +63,7 @@ def stream_landing(spark: SparkSession, landing_dir: str, **options: str) -> Dat
     return _with_source(spark.readStream.options(**_READ_OPTIONS, **options).text(landing_dir))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Turn scanned text into ``table_name``, ``file_id``, ``line_no`` and ``line``.
 
     Spark reads a large file as many blocks. Once the lines of each block are counted, all lines
@@ -59,8 +72,11 @@ def number_lines(text: DataFrame) -> DataFrame:
     """
     # The files are read only once, since their blocks change when executors come and go.
     scanned = materialise(text.withColumn("serial", F.monotonically_increasing_id()))
+    blocks = _locate_blocks(scanned)
+    if ids is not None:
+        blocks = blocks.withColumnRenamed("file_id", "named_id").join(ids, ["table_name", "named_id"])
     return (
-        join_lookups(scanned, _BLOCK, materialise(_locate_blocks(scanned)))
+        join_lookups(scanned, _BLOCK, materialise(blocks))
         .where("NOT (repeats_header AND serial = first_serial)")
         .selectExpr(
             *_FILE,
@@ -99,14 +115,14 @@ def unpack_archive(
             }
         )
     )
-    # Reading drops one byte order mark per file and one carriage return per line. Writing both
-    # keeps those that belong to the delivered text.
-    opening = F.lit(_BYTE_ORDER_MARK)
+    # Reading drops one byte order mark per file and one carriage return per line. Writing one
+    # more keeps those that belong to the delivered text.
+    opening = F.when(F.col("header").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
     lead_in = (
         F.when(F.col("line").contains("\n"), F.raise_error("an archived line holds a line end"))
         .when(F.expr("line_no = header_no"), opening)
         .when(F.isnull("skipped"), F.concat(opening, "header", F.lit("\r\n")))
-        .otherwise(F.repeat(F.lit("\n"), F.col("skipped")))
+        .otherwise(F.repeat(F.lit("\r\n"), F.col("skipped")))
     )
     text = (
         placed.withColumn("delivery", F.concat_ws(".", *_FILE, "resumes_at", F.lit("csv")))

@@ -21,10 +21,10 @@ CSV_OPTIONS = {
 
 
 class ResultFolder:
-    """Outputs are written under a draft name and renamed when complete. None is overwritten.
+    """Outputs are written under a hidden draft name and renamed when complete.
 
-    Writing a name that is taken is an error, unless ``resume`` is set: then the finished output
-    is kept and the work is skipped, which lets a stopped run go on.
+    None is overwritten. Writing a name that is taken is an error, unless ``resume`` is set: then
+    the finished output is kept and the work is skipped, which lets a stopped run go on.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, resume: bool = False):
@@ -47,7 +47,7 @@ class ResultFolder:
         """Have ``write`` fill a new folder, then give that folder its name. Returns its path."""
         target = self.path_of(name)
         if not self.is_done(name):
-            draft = self.path_of(f"draft-{uuid.uuid4().hex}")
+            draft = self.path_of(f"_draft-{uuid.uuid4().hex}")
             write(draft)
             files.rename(self.spark, draft, target)
             log.info("wrote %s", target)

@@ -1,14 +1,17 @@
 """The input tables of the payment service, wherever they are kept."""
 
 import copy
-from collections.abc import Iterable
+import uuid
+from collections.abc import Collection
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom import files
-from riskloom.scratch import intermediate_path
+from riskloom.operators.lookups import drop_matching
+from riskloom.scratch import intermediate_path, materialise
 from riskloom.sources.declared import (
     COUNTRIES,
     CURRENCIES,
@@ -18,9 +21,10 @@ from riskloom.sources.declared import (
     USERS,
     DeclaredTable,
 )
-from riskloom.sources.deliveries import LINES_SCHEMA, read_landing, unpack_archive
+from riskloom.sources.deliveries import LINES_SCHEMA, list_landing, read_landing, unpack_archive
 from riskloom.sources.results import ResultFolder
 from riskloom.sources.stored import StoredTable
+from riskloom.sources.validation import FILE
 
 DELIVERY_ARCHIVE = "csv_lines"
 FEED = "incoming_transactions"
@@ -106,17 +110,29 @@ class Tables:
         stored = warehouse_table(self.spark, warehouse_dir, DECLARED[name])
         return stored.create_if_absent(self.read(name))
 
-    def landing_folder(self, names: Iterable[str], keep_in: str | None = None) -> str:
+    def has_archive(self) -> bool:
+        """Whether the deliveries come from ``csv_lines`` and not from files."""
+        path = f"{self.location}/{DELIVERY_ARCHIVE}.parquet"
+        return self._in_catalog() or files.exists(self.spark, path)
+
+    def landing_folder(self, names: Collection[str], keep_in: str | None = None) -> str:
         """A folder that holds the deliveries for these tables as CSV files.
 
-        An archive is unpacked into working space, or once into ``keep_in`` if a restart has to
-        find the same files again.
+        An archive is unpacked into working space, or into ``keep_in`` if a restart has to find the
+        same files again. Each call then adds only the deliveries that are not there yet.
         """
-        if not self._has_archive():
+        if not self.has_archive():
             return self.location
-        unpack = partial(unpack_archive, self.read(DELIVERY_ARCHIVE), names)
-        results = ResultFolder(self.spark, keep_in or intermediate_path(self.spark), resume=True)
-        return results.publish("landing", unpack)
+        folder = f"{keep_in}/landing" if keep_in else intermediate_path(self.spark)
+        lines = self.read(DELIVERY_ARCHIVE).where(F.col("table_name").isin(*names))
+        if files.exists(self.spark, folder):
+            landed = materialise(list_landing(self.spark, folder).select(*FILE).distinct())
+            lines = drop_matching(lines, FILE, landed)
+            if lines.isEmpty():
+                return folder
+        unpack = partial(unpack_archive, lines, names)
+        ResultFolder(self.spark, folder).publish(f"unpacked-{uuid.uuid4().hex}", unpack)
+        return folder
 
     def with_users(self, users: DataFrame) -> "Tables":
         """The same tables, but with other accounts."""
@@ -152,7 +168,7 @@ class Tables:
     @cached_property
     def delivered_lines(self) -> DataFrame:
         """The lines of the delivered CSV files."""
-        if self._has_archive():
+        if self.has_archive():
             return self.read(DELIVERY_ARCHIVE)
         return read_landing(self.spark, self.location)
 
@@ -171,10 +187,6 @@ class Tables:
         """Agents' second checks of transactions. A row may be repeated."""
         return self.read(REVIEWS)
 
-    def _has_archive(self) -> bool:
-        path = f"{self.location}/{DELIVERY_ARCHIVE}.parquet"
-        return self._in_catalog() or files.exists(self.spark, path)
-
     def _in_catalog(self) -> bool:
         return self.location.startswith(CATALOG_PREFIX)
 

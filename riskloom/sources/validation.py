@@ -126,6 +126,13 @@ def valid_rows(checked: DataFrame, table: DeclaredTable) -> DataFrame:
     return valid.select(f"{_record_name(table)}.*", *DELIVERY_ORDER)
 
 
+def converted_rows(lines: DataFrame, headers: DataFrame, table: DeclaredTable) -> DataFrame:
+    """Like ``valid_rows``, straight from the lines of files that are known to be valid."""
+    own = pick_fields(lines.where(F.col("table_name") == table.name), headers)
+    typed = own.selectExpr(_record(table), *DELIVERY_ORDER)
+    return typed.select(f"{_record_name(table)}.*", *DELIVERY_ORDER)
+
+
 def mark_repeats(checked: DataFrame, among: Column) -> DataFrame:
     """Add ``repeated``: the line meets ``among``, and so does an earlier one with its key."""
     place = F.struct(*DELIVERY_ORDER)

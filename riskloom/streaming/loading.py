@@ -6,15 +6,33 @@ from pyspark.sql import functions as F
 from riskloom.plans.loading import set_aside_lines
 from riskloom.plans.maintenance import EVENT_ORDER, is_usable_event, rejected_events
 from riskloom.registry import job
-from riskloom.scratch import work_folder
+from riskloom.scratch import short_lived_intermediates, work_folder
 from riskloom.sources.declared import DECLARED, TRANSACTIONS, only
 from riskloom.sources.deliveries import number_lines, stream_landing
 from riskloom.sources.stored import StoredTable
-from riskloom.sources.tables import FEED, SCHEMAS, Tables
+from riskloom.sources.tables import DELIVERY_ARCHIVE, FEED, SCHEMAS, Tables
 from riskloom.sources.validation import DELIVERY_ORDER, valid_rows, validate
 from riskloom.streaming.runner import Pace, first_sightings, run_stream
 
 
+class _Landing:
+    """The folder in which transaction files land, kept up with the archive if there is one."""
+
+    def __init__(self, tables: Tables, work_dir: str):
+        self._tables, self._work_dir, self._unpacked = tables, work_dir, None
+        self.path = tables.location
+        self.refill()
+
+    def refill(self) -> None:
+        """Unpack the deliveries that are not there yet, if the archive has changed."""
+        if self._tables.has_archive():
+            parts = set(self._tables.read(DELIVERY_ARCHIVE).inputFiles())
+            if parts != self._unpacked:
+                with short_lived_intermediates(self._tables.spark):
+                    self.path = self._tables.landing_folder([TRANSACTIONS], self._work_dir)
+                self._unpacked = parts
+
+
 @job
 def stream_load_files(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
@@ -39,9 +57,11 @@ def stream_load_files(
         ranked = rows.selectExpr("*", "array(-file_id, -line_no) AS earliness")
         transactions.merge(ranked, label=label)
 
-    landing_dir = Tables(spark, data_dir).landing_folder([TRANSACTIONS], keep_in=folder)
-    text = stream_landing(spark, landing_dir, **pace.source_options)
-    run_stream(text, store, "landed_transactions", folder, pace, take_in=number_lines)
+    landing = _Landing(Tables(spark, data_dir), folder)
+    text = stream_landing(spark, landing.path, **pace.source_options)
+    run_stream(
+        text, store, "landed_transactions", folder, pace, take_in=number_lines, replenish=landing.refill
+    )
     return transactions.read().select(*declared.stored_names, *DELIVERY_ORDER)
 
 

@@ -62,6 +62,7 @@ def run_stream(
     pace: Pace,
     mode: str = "append",
     take_in: Callable[[DataFrame], DataFrame] = materialise,
+    replenish: Callable[[], None] | None = None,
 ) -> None:
     """Pass each batch to ``store`` with a label, keeping the stream's progress in ``work_dir``.
 
@@ -70,6 +71,8 @@ def run_stream(
 
     ``take_in`` runs the batch exactly once and returns what ``store`` gets. Running a batch is
     what commits its state, whether ``store`` then reads it several times or skips it.
+
+    A stream that keeps running calls ``replenish`` once per interval, to feed its source.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -85,6 +88,10 @@ def run_stream(
     with _starting, _state_on_disk(stream.sparkSession):
         query = writer.start()
     try:
+        if replenish and pace.interval:
+            [interval] = stream.sparkSession.sql(f"SELECT INTERVAL '{pace.interval}'").first()
+            while not query.awaitTermination(interval.total_seconds()):
+                replenish()
         query.awaitTermination()
     finally:
         query.stop()

@@ -33,10 +33,11 @@ def write_rows(path: Path, table: str, rows: list[dict]) -> None:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write all input tables, each in three files. Those not given are empty."""
+    """Write all input tables, each in three files that part no delivery. Others are empty."""
     for name in SCHEMAS:
         for part in range(3):
-            rows = tables.get(name, [])[part::3]
+            given = enumerate(tables.get(name, []))
+            rows = [row for at, row in given if row.get("file_id", at) % 3 == part]
             write_rows(folder / f"{name}.parquet" / f"part-{part}.parquet", name, rows)
     return str(folder)
 

@@ -11,6 +11,7 @@ from riskloom import scratch
 from riskloom.plans.user_activity import user_amount_stats, user_decline_rates
 from riskloom.session import side_by_side, small_table
 from riskloom.sources import stored
+from riskloom.sources.arrivals import Arrivals
 from riskloom.sources.declared import DECLARED, read_declarations
 from riskloom.sources.deliveries import read_landing, unpack_archive
 from riskloom.sources.results import ResultFolder
@@ -77,7 +78,7 @@ def test_a_failed_merge_leaves_the_old_table(spark, tmp_path, rows, failing_rows
 
 
 def test_changes_are_folded_in_once_they_outweigh_the_table(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(stored, "MERGES_BETWEEN_SIZE_CHECKS", 3)
+    monkeypatch.setattr(stored, "MOST_LIVE_FOLDERS", 2)
     table = StoredTable(spark, str(tmp_path), COLUMNS, ["id"])
     for value in "abc":
         assert not table.obsolete_folders()
@@ -86,6 +87,23 @@ def test_changes_are_folded_in_once_they_outweigh_the_table(spark, tmp_path, row
     assert values_in(table) == {1: "c"}
 
 
+@pytest.mark.parametrize("write", ["append", "merge"])
+def test_many_small_writes_leave_few_folders_and_spare_the_base(
+    spark, tmp_path, rows, monkeypatch, write
+):
+    monkeypatch.setattr(stored, "MOST_LIVE_FOLDERS", 3)
+    base = spark.range(100, 5100).selectExpr("id", "md5(string(id)) AS value")
+    table = StoredTable(spark, str(tmp_path), COLUMNS, ["id"]).create_if_absent(base)
+    for at in [*range(8), 0]:
+        deletion = {"deleted": rows((100 + at, "", 0))} if write == "merge" else {}
+        getattr(table, write)(rows((at, "new", 0)), label=f"batch-{at}", **deletion)
+
+    reopened = StoredTable(spark, str(tmp_path), COLUMNS, ["id"])
+    folders = sorted({Path(file).parent.name for file in reopened.read().inputFiles()})
+    assert len(folders) <= 3 and folders[0].startswith("0000000001.")
+    assert values_in(reopened).keys() == {*range(8), *range(108 if write == "merge" else 100, 5100)}
+
+
 def test_results_are_never_overwritten_or_half_written(spark, tmp_path, rows, failing_rows):
     results = ResultFolder(spark, str(tmp_path))
     with pytest.raises(Exception, match="lost"):
@@ -159,9 +177,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     (landing / "countries.csv").write_text("\r\n".join(lines) + "\r\n", encoding="utf-8-sig")
     (landing / "fraudsters.3.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     (landing / "notes.txt").write_text("not a delivery")
-    nothing = small_table(spark, [], "table_name string, file_id long")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        found = read_landing(spark, str(landing), skip=nothing)
+        found = Arrivals(spark, str(landing), str(tmp_path / "warehouse"), DECLARED).lines()
     # From here on Spark would cut the files differently, as it does after losing an executor.
     expected = [
         {"table_name": table, "file_id": file_id, "line_no": line_no, "line": line}

@@ -22,6 +22,7 @@ from tests.support import assert_same_rows, by_key, defined_rows, outcomes_of, r
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 STREAMED_TABLES = {
+    loading.stream_load_files: ["csv_lines"],
     loading.stream_upsert_transactions: ["incoming_transactions"],
     activity.stream_user_amount_stats: ["bank_transactions"],
     activity.stream_hourly_activity: ["incoming_transactions"],
@@ -46,7 +47,8 @@ def after_a_restart(spark, awkward_dir, tmp_path_factory):
     def run(job):
         data_dir = copy_without_late_parts(awkward_dir, folders[job] / "data", STREAMED_TABLES[job])
         work_dir = folders[job] / "work"
-        job(spark, data_dir, str(work_dir), FILE_BY_FILE)
+        pace = Pace(files_per_batch=5) if job is loading.stream_load_files else FILE_BY_FILE
+        job(spark, data_dir, str(work_dir), pace)
 
         # As if the stream had died after storing its last batch, but before noting that it had.
         notes = list(work_dir.glob("progress/*/commits/*1*"))
@@ -54,7 +56,7 @@ def after_a_restart(spark, awkward_dir, tmp_path_factory):
         for note in notes:
             note.unlink()
         shutil.copytree(awkward_dir, data_dir, dirs_exist_ok=True)
-        return rows_of(job(spark, data_dir, str(work_dir), FILE_BY_FILE))
+        return rows_of(job(spark, data_dir, str(work_dir), pace))
 
     return outcomes_of(run, STREAMED_TABLES)
 
@@ -64,28 +66,54 @@ def test_late_files_and_a_replayed_batch_change_nothing(after_a_restart, awkward
     assert_same_rows(after_a_restart[job].result(), defined_rows(awkward_dir, job.__name__))
 
 
-def test_a_running_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
-    data_dir, work_dir = write_tables(tmp_path / "data"), str(tmp_path / "work")
-    totals = StoredTable(spark, f"{work_dir}/user_totals", activity.USER_TOTALS_SCHEMA, ["user_id"])
-    job, pace = activity.stream_user_amount_stats, Pace(interval="200 milliseconds")
+def feed_while_running(spark, folder: Path, job, table: str, pieces: list[list[dict]], has_taken):
+    """Add the pieces to the table one by one, each once the stream ``has_taken`` those before."""
+    data_dir, pace = write_tables(folder / "data"), Pace(interval="200 milliseconds")
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(job, spark, data_dir, work_dir, pace)
+        running = pool.submit(job, spark, data_dir, str(folder / "work"), pace)
         while not (spark.streams.active or running.done()):
             time.sleep(0.1)
         [stream] = spark.streams.active
         try:
-            for count in (1, 2):
-                draft = tmp_path / "draft.parquet"
-                write_rows(draft, "bank_transactions", [transaction(count)])
-                draft.rename(f"{data_dir}/bank_transactions.parquet/new-{count}.parquet")
+            for count, piece in enumerate(pieces, 1):
+                draft = folder / "draft.parquet"
+                write_rows(draft, table, piece)
+                draft.rename(f"{data_dir}/{table}.parquet/new-{count}.parquet")
                 deadline = time.monotonic() + 120
-                while totals.read().where(f"transactions = {count}").isEmpty():
+                while not has_taken(count):
                     assert stream.isActive and time.monotonic() < deadline
                     time.sleep(0.2)
             stream.processAllAvailable()
         finally:
             stream.stop()
-    assert [row["amount_sum"] for row in rows_of(running.result())] == [1400]
+    return rows_of(running.result())
+
+
+def test_a_running_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+    path = f"{tmp_path}/work/user_totals"
+    totals = StoredTable(spark, path, activity.USER_TOTALS_SCHEMA, ["user_id"])
+    rows = feed_while_running(
+        spark,
+        tmp_path,
+        activity.stream_user_amount_stats,
+        "bank_transactions",
+        [[transaction(1)], [transaction(2)]],
+        lambda count: totals.read().where(f"transactions = {count}").count(),
+    )
+    assert [row["amount_sum"] for row in rows] == [1400]
+
+
+def test_a_running_load_unpacks_what_the_archive_gains(spark, tmp_path):
+    landed = StoredTable(spark, f"{tmp_path}/work/landed_transactions", "id string", ["id"])
+    rows = feed_while_running(
+        spark,
+        tmp_path,
+        loading.stream_load_files,
+        "csv_lines",
+        [delivery("bank_transactions", at, transaction(at)) for at in (2, 1)],
+        lambda count: landed.read().count() == count,
+    )
+    assert_same_rows(rows, [transaction(at, file_id=at, line_no=2) for at in (1, 2)])
 
 
 def test_a_stop_between_tallies_and_block_list_counts_no_strike_twice(spark, awkward_dir, tmp_path):
