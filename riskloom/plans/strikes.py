@@ -13,6 +13,7 @@ from riskloom.plans.enrichment import with_user_label
 from riskloom.registry import job
 from riskloom.scratch import materialise, work_folder
 from riskloom.sources.declared import DECLARED, USERS
+from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import Tables
 
 STRIKE_LIMIT = 3
@@ -48,6 +49,17 @@ def earliest_flags(user_flags: DataFrame, count: int) -> DataFrame:
     return firsts.groupBy("user_id").agg(in_order.alias("earliest"))
 
 
+def lock_accounts(users: StoredTable, strikes: DataFrame, limit: int, label: str = "") -> DataFrame:
+    """Lock those who reached the limit. Returns the accounts with ``strikes``, and ``newly_locked``."""
+    struck = materialise(
+        users.read()
+        .join(strikes.withColumnRenamed("user_id", "id"), "id")
+        .withColumn("newly_locked", (F.col("strikes") >= limit) & (F.upper("state") != LOCKED))
+    )
+    users.merge(struck.where("newly_locked").withColumn("state", F.lit(LOCKED)), label=label)
+    return struck
+
+
 @job
 def user_strikes(spark: SparkSession, data_dir: str, limit: int = STRIKE_LIMIT) -> DataFrame:
     """Each flagged user's strikes, and whether and when they reached the limit."""
@@ -72,12 +84,7 @@ def lock_flagged_users(
     """
     tables = Tables(spark, data_dir)
     users = tables.stored_copy(USERS, work_folder(spark, work_dir))
-    struck = materialise(
-        users.read()
-        .join(strike_counts(tables.scores).withColumnRenamed("user_id", "id"), "id")
-        .withColumn("newly_locked", (F.col("strikes") >= limit) & (F.upper("state") != LOCKED))
-    )
-    users.merge(struck.where("newly_locked").withColumn("state", F.lit(LOCKED)))
+    struck = lock_accounts(users, strike_counts(tables.scores), limit)
     return (
         users.read()
         .select(*DECLARED[USERS].stored_names)

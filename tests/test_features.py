@@ -3,14 +3,15 @@
 import pytest
 
 from riskloom.plans import enrichment, profiles, user_activity
+from riskloom.plans.drift import input_drift
 from riskloom.plans.enrichment import CountryMatching
-from riskloom.plans.features import FeatureSettings, feature_table
+from riskloom.plans.features import FeatureSettings, feature_table, null_profile
 from tests import made_up
-from tests.made_up import listed, transaction, user, uuid
+from tests.made_up import event, listed, transaction, user, uuid
 from tests.support import assert_same_rows, by_key, defined_rows, rows_of
 
 
-def tables_with(folder, transactions: list[dict]) -> str:
+def tables_with(folder, transactions: list[dict], **others: list[dict]) -> str:
     return made_up.write_tables(
         folder,
         bank_transactions=transactions,
@@ -18,6 +19,7 @@ def tables_with(folder, transactions: list[dict]) -> str:
         fraudsters=listed(3, 3, None),
         currency_details=made_up.CURRENCIES,
         countries=made_up.COUNTRIES,
+        **others,
     )
 
 
@@ -95,3 +97,28 @@ def test_the_last_bin_of_the_histogram_holds_its_end(spark, tmp_path):
     densities = {row["bin"]: row["density"] for row in rows if row["n"]}
     assert densities == pytest.approx({1: 0.0495, 2: 0.02475, 99: 0.02475})
     assert [row["density"] for row in rows if row["fraudster"]] == [None] * 99
+
+
+def test_an_amount_too_large_to_scale_is_profiled_and_named(spark, tmp_path):
+    data_dir = tables_with(tmp_path, [transaction(100), transaction(101, amount_usd=10**17)])
+    assert by_key(null_profile(spark, data_dir), "column_name")["amount_usd"]["null_percent"] == 0
+    with pytest.raises(Exception, match=f"transaction {uuid(101)} is too large"):
+        feature_table(spark, data_dir).collect()
+
+
+def test_drift_compares_the_values_that_are_there(spark, tmp_path, like_a_cluster):
+    stored = [transaction(at, amount_usd=10 * at, type="WIRE" if at > 1 else "CASH") for at in (1, 2, 3, 4)]
+    changes = [(25, "wire"), (40, "GIFT"), (41, None), (None, None)]
+    events = [event(at, 0, 9, amount_usd=usd, type=kind) for at, (usd, kind) in enumerate(changes)]
+    data_dir = tables_with(tmp_path / "both", stored, incoming_transactions=events * 2)
+    drift = {row.input: tuple(row)[1:] for row in input_drift(spark, data_dir).collect()}
+    assert len(drift) == 14
+    assert drift["amount_usd"] == ("numeric", 4, 4, 1, 1, 0.5)
+    assert drift["type"] == ("categorical", 4, 4, 2, 1, 0.5)
+    assert drift["age"] == ("numeric", 4, 4, 0, 0, 0)
+
+    data_dir = tables_with(tmp_path / "feed", [], incoming_transactions=events)
+    drift = {row.input: tuple(row)[2:] for row in input_drift(spark, data_dir).collect()}
+    assert (drift["amount_usd"], drift["type"]) == ((0, 4, 1, 3, None), (0, 4, 2, 2, None))
+    empty = input_drift(spark, tables_with(tmp_path / "neither", [])).collect()
+    assert [tuple(row)[2:] for row in empty] == [(0, 0, 0, 0, None)] * 14

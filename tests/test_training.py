@@ -2,12 +2,14 @@
 
 from collections import Counter
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.ml import PipelineModel
 
-from riskloom.ml.forest import score
-from riskloom.plans import experiments, retraining, runs, training, tuning, user_models
+from riskloom.definitions import definition
+from riskloom.ml.forest import ForestSettings, score, train_forest
+from riskloom.plans import enforcement, experiments, retraining, runs, training, tuning, user_models
 from riskloom.plans.features import MODEL_INPUTS, feature_rows
 from riskloom.sources.tables import Tables
 from riskloom.streaming import scoring
@@ -19,6 +21,8 @@ from tests.support import (
     defined_rows,
     outcomes_of,
     pairwise_roc_auc,
+    physical_plan,
+    query,
     rows_of,
 )
 
@@ -32,6 +36,7 @@ WRITING_JOBS = [
     training.train_with_extended_inputs,
     training.retrain_with_verdicts,
     training.score_incoming_transactions,
+    enforcement.feed_to_locks_run,
     experiments.oversampling_comparison,
     user_models.confirm_locks_by_profile,
 ]
@@ -199,10 +204,54 @@ def test_a_run_stopped_in_training_resumes_after_its_finished_stages(
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(training, "train_forest", stop)
         runs.files_to_model_run(spark, sample_dir, str(tmp_path))
-    for finished_stage in ("amount_statistics", "category_shares", "joined_features"):
+    for finished_stage in ("amount_statistics", "category_shares", "missing_values", "feature_rows"):
         monkeypatch.setattr(runs, finished_stage, stop)
     resumed = runs.files_to_model_run(spark, sample_dir, str(tmp_path))
     assert_same_rows(resumed, result_of(runs.files_to_model_run))
+    assert len(list(tmp_path.glob("landing/unpacked-*"))) == 1
+
+
+def test_a_bound_on_the_fitted_rows_leaves_no_test_row_unscored(spark, sample_dir):
+    rows, settings = feature_rows(Tables(spark, sample_dir)), ForestSettings(rows_per_class=150)
+
+    def scores(partitions: int) -> dict:
+        holdout = training.Holdout(rows.repartition(partitions))
+        assert holdout.examples.at_most(150, settings.seed).class_sizes == (150, 150)
+        scored = holdout.test_scores(train_forest(holdout.examples, settings))
+        assert "json" not in physical_plan(scored)
+        assert scored.where("score IS NOT NULL").count() == len(held_out(rows_of(holdout.rows)))
+        return by_key(scored, "id")
+
+    one_way, another = (outcome.result() for outcome in outcomes_of(scores, (1, 7)).values())
+    assert one_way == another
+    assert pairwise_roc_auc(one_way.values()) > 0.8
+
+
+def test_the_feed_leads_to_locks_by_the_saved_models_scores(
+    spark, sample_dir, result_of, output, monkeypatch
+):
+    rows, folder = result_of(enforcement.feed_to_locks_run), output / "feed_to_locks_run"
+    merged = [row for row in defined_rows(sample_dir, "upsert_transactions") if row["event_id"] is not None]
+    key = ("id", "event_id", "user_id")
+    assert by_key(rows, *key).keys() == by_key(merged, *key).keys()
+
+    scores = by_key(result_of(training.score_incoming_transactions), "event_id")
+    strikes = Counter(row["user_id"] for row in rows if row["score"] > 0.5)
+    before = {row["id"]: row["state"] for row in rows_of(Tables(spark, sample_dir).users)}
+    locked = {user for user, state in before.items() if strikes[user] >= 3 and state.upper() != "LOCKED"}
+    after = before | dict.fromkeys(locked, "LOCKED")
+    assert locked
+    for row in rows:
+        assert row["score"] == scores[row["event_id"]]["score"]
+        assert (row["flagged"], row["strikes"]) == (row["score"] > 0.5, strikes[row["user_id"]])
+        assert row["user_state"] == after.get(row["user_id"])
+    assert dict(Tables(spark, folder / "warehouse").users.select("id", "state").collect()) == after
+    [to_review] = folder.glob("feed-*/to_review")
+    assert by_key(written(spark, to_review), "id").keys() == {r["id"] for r in rows if r["flagged"]}
+
+    for module, stage in [(training, "train_forest"), (enforcement, "merge_feed"), (enforcement, "lock_accounts")]:
+        monkeypatch.setattr(module, stage, lambda *_: pytest.fail("done again"))
+    assert_same_rows(enforcement.feed_to_locks_run(spark, sample_dir, str(folder)), rows)
 
 
 def test_importances_cover_the_inputs_and_sum_to_one(result_of):
@@ -218,7 +267,9 @@ def test_importances_cover_the_inputs_and_sum_to_one(result_of):
 def test_tuning_saves_the_best_candidate(result_of, output):
     rows = result_of(tuning.tune_forest)
     [best] = [row for row in rows if row["best"]]
-    assert [row["folds"] for row in rows] == [3] * len(tuning.CANDIDATES)
+    assert [row["folds"] for row in rows] == [3] * 8
+    grid = by_key(rows, "trees", "max_depth", "oversampling")
+    assert grid.keys() == set(product((10, 20), (10, 30), (0.25, 1)))
     assert best["average_precision"] == max(row["average_precision"] for row in rows)
     forest = PipelineModel.load(str(output / "tune_forest" / "model")).stages[-1]
     assert (forest.getNumTrees, forest.getMaxDepth()) == (best["trees"], best["max_depth"])
@@ -237,6 +288,51 @@ def test_each_quarter_trains_on_all_the_quarters_before(result_of, output, featu
     assert sum(quarter["roc_auc"] for quarter in later) / len(later) > 0.75
 
 
+def test_each_quarters_counts_are_those_of_its_saved_model(
+    spark, sample_dir, result_of, output, features
+):
+    quarters = query(sample_dir, "SELECT id, date_trunc('quarter', created_date)::DATE FROM bank_transactions")
+    quarter_of = dict(row.values() for row in quarters)
+    reviews = query(sample_dir, "FROM reviews ORDER BY reviewed_at, review_id")
+    rows = feature_rows(Tables(spark, sample_dir))
+
+    def check(start: date) -> None:
+        labels = {key: row["fraudster"] for key, row in features.items() if quarter_of[key] < start}
+        for review in reviews:
+            verdict = {"fraud": 1, "genuine": 0}.get((review["verdict"] or "").lower().strip(" "))
+            is_known = review["transaction_id"] in labels and review["reviewed_at"].date() < start
+            if is_known and verdict is not None:
+                labels[review["transaction_id"]] = verdict
+        model = PipelineModel.load(str(output / f"quarterly_retraining/quarter-{start}/model"))
+        tested = [row for row in rows_of(score(model, rows)) if quarter_of[row["id"]] == start]
+        cells, report = Counter((r["fraudster"], r["prediction"]) for r in tested), reports[start]
+        assert report["train_fraud_rows"] == sum(labels.values())
+        assert report["test_fraud_rows"] == cells[1, 0] + cells[1, 1]
+        assert (report["tp"], report["fp"]) == (cells[1, 1], cells[0, 1])
+        assert report["roc_auc"] == pytest.approx(pairwise_roc_auc(tested))
+
+    reports = by_key(result_of(retraining.quarterly_retraining), "quarter_start")
+    for outcome in outcomes_of(check, sorted(reports)[1:]).values():
+        outcome.result()
+
+
+def test_every_quarter_with_enough_fraudsters_is_predicted_well(spark, large_sample_dir):
+    reports = rows_of(retraining.quarterly_retraining(spark, large_sample_dir))
+    frauds = query(
+        large_sample_dir,
+        f"""SELECT DISTINCT t.user_id, date_trunc('quarter', created_date)::DATE AS start
+            FROM ({definition("feature_table")}) JOIN bank_transactions t USING (id)
+            WHERE fraudster = 1""",
+    )
+
+    def has_enough(start: date) -> bool:
+        earlier = {row["user_id"] for row in frauds if row["start"] < start}
+        return min(len(earlier), sum(row["start"] == start for row in frauds)) >= 30
+
+    areas = [row["roc_auc"] for row in reports if has_enough(row["quarter_start"])]
+    assert len(areas) >= 5 and min(areas) >= 0.7
+
+
 def test_a_quarter_knows_only_earlier_verdicts_and_is_not_redone(spark, tmp_path, monkeypatch):
     made_in = [made_up.IN_THE_CLOCK_GAP.replace(month=month) for month in (3, 4, 7)]
     made_in.append(datetime.min)
