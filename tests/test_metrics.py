@@ -49,6 +49,21 @@ def test_a_report_from_counts_beyond_32_bits(spark):
     assert report["macro avg"]["precision"] == pytest.approx((90 / 95 + 3 / 5) / 2)
 
 
+@pytest.mark.parametrize(
+    ("cells", "fraud", "macro", "weighted", "accuracy"),
+    [
+        ((124_031, 293, 975, 1734), (0.86, 0.64, 0.73), (0.92, 0.82, 0.86), (0.99, 0.99, 0.99), 0.99),
+        ((122_089, 2235, 468, 2241), (0.5, 0.83, 0.62), (0.75, 0.9, 0.81), (0.99, 0.98, 0.98), 0.98),
+    ],
+)
+def test_reports_of_two_known_confusion_matrices(spark, cells, fraud, macro, weighted, accuracy):
+    outcomes = small_table(spark, [cells], "tn long, fp long, fn long, tp long")
+    report = by_key(metrics.classification_report(outcomes), "entry")
+    for entry, expected in [("1", fraud), ("macro avg", macro), ("weighted avg", weighted)]:
+        assert tuple(round(report[entry][name], 2) for name in ("precision", "recall", "f1")) == expected
+    assert (round(report["accuracy"]["f1"], 2), report["1"]["support"]) == (accuracy, 2709)
+
+
 def test_the_sketched_curve_stays_close_to_the_exact_one(spark, data_dir):
     exact = [point for point in defined_rows(data_dir, "roc_curve") if point["basis"] == "score"]
     areas = {row["model_name"]: row["roc_auc"] for row in defined_rows(data_dir, "roc_auc")}
