@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from riskloom.llm.execution import Columns, chunkwise, map_chunks, map_partitions, store
 from riskloom.llm.texts import Bytes, Words, as_lists, chunks, list_offsets, offsets_of, owners_of
 from riskloom.llm.word_classes import class_bigrams, exchange_classes
-from riskloom.operators.lookups import join_lookups
 
 END = "\n"
 UNIGRAM_SMOOTHING = 0.1
@@ -31,7 +30,7 @@ COUNT_ROWS_SCHEMA = "previous int, units array<int>, counts array<long>"
 
 @dataclass(frozen=True)
 class ClassSettings:
-    """The shape of the model. Up to ``common_words`` counts go to every task; the rest are joined."""
+    """The model's shape. Up to ``common_words`` counts go to every task; the rest are joined."""
 
     classes: int = 48
     clustered_words: int = 1536
@@ -140,7 +139,8 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
     seen_once = np.bincount(classes, _words_seen_once(vocabulary, units), settings.classes)
     steps = np.log10(transitions / (sizes + seen_once + UNSEEN_COUNT))
     words, counts = common["word"].combine_chunks(), common["count"].to_numpy()
-    return ClassModel(vocabulary, tokens, distinct_tokens, Scorer(words, counts, units, classes, steps))
+    scorer = Scorer(words, counts, units, classes, steps)
+    return ClassModel(vocabulary, tokens, distinct_tokens, scorer)
 
 
 def _count_words(chunk: pa.RecordBatch) -> Columns:
@@ -199,7 +199,7 @@ def _sparse_rows(table: np.ndarray) -> Iterator[Columns]:
 def _dense_sum(size: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     table = np.zeros((size, size), np.int64)
     for batch in batches:
-        rows = batch["previous"].to_numpy().astype(np.int64)[owners_of(list_offsets(batch["units"]))]
+        rows = batch["previous"].to_numpy()[owners_of(list_offsets(batch["units"]))]
         columns, counts = (batch[name].flatten().to_numpy() for name in ("units", "counts"))
         np.add.at(table.ravel(), rows * size + columns, counts)
     return table
@@ -213,12 +213,13 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     ids are carried along, and a model that has seen no text knows no token.
     """
     schema = "doc_id long, n_tokens long, base_score double, score double, rare array<string>"
-    partial_sums = map_chunks(docs.select("doc_id", "text"), model.scorer, schema, TOKEN_CHUNK_BYTES)
-    partial_sums = store(partial_sums.withColumn("row", F.monotonically_increasing_id()))
+    scored = map_chunks(docs.select("doc_id", "text"), model.scorer, schema, TOKEN_CHUNK_BYTES)
+    partial_sums = store(scored.withColumn("row", F.monotonically_increasing_id()))
 
+    # No frequent training word is left here. Adaptive execution splits any other that is hot.
     rare_words = partial_sums.select("row", F.explode("rare").alias("word"))
     rare_sums = (
-        join_lookups(rare_words, ["word"], model.vocabulary)
+        rare_words.join(model.vocabulary, "word", "left")
         .groupBy("row")
         .agg(
             F.count_if(F.isnull("count")).alias("unseen"),
@@ -227,7 +228,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         )
     )
     weight = model.tokens + UNIGRAM_SMOOTHING * (model.distinct_tokens + 1)
-    base_score = F.col("base_score") + F.zeroifnull("rare_base") - F.col("n_tokens") * F.log10(F.lit(weight))
+    log_counts = F.col("base_score") + F.zeroifnull("rare_base")
+    base_score = log_counts - F.col("n_tokens") * F.log10(F.lit(weight))
     score = F.col("score") + F.zeroifnull("rare_score")
     return partial_sums.join(rare_sums, "row", "left").select(
         "doc_id",
