@@ -51,7 +51,8 @@ class Encoder:
         self.specials = {text: array("i", [token]).tobytes() for text, token in specials.items()}
         longest_first = sorted(specials, key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self.split = self.cautious_split = regex.compile(SPLIT.format(letter=r"\p{L}", digit=r"\p{N}"))
+        self.split = regex.compile(SPLIT.format(letter=r"\p{L}", digit=r"\p{N}"))
+        self.cautious_split = self.split
         self.too_new = re.compile(r"\A(?!)")
         if too_new := _letters_unknown_to_the_format():
             classes = {"letter": rf"[\p{{L}}--[{too_new}]]", "digit": rf"[\p{{N}}--[{too_new}]]"}
@@ -111,8 +112,11 @@ class ByteTokenizer:
 
         hidden = [byte for byte in range(256) if byte not in VISIBLE_BYTES]
         unhide = dict(enumerate(hidden, start=256))
-        spelled = {token: text.translate(unhide) for text, token in vocabulary.items() if text not in specials}
-        labels = {token: text.encode("latin-1") for token, text in spelled.items()}
+        labels = {
+            token: text.translate(unhide).encode("latin-1")
+            for text, token in vocabulary.items()
+            if text not in specials
+        }
         labels |= {token: text.encode() for text, token in specials.items()}
         labels = [labels.get(token, b"") for token in range(max(labels) + 1)]
 

@@ -10,7 +10,7 @@ from riskloom.operators.lookups import join_lookups
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of a two-column table of edges, loops aside, the lowest it can reach: ``root``.
+    """Each ``node`` of a two-column table of edges, loops aside, and its lowest peer: ``root``.
 
     The number of steps grows with the logarithm of a component's size. Each is written to shared
     storage, and a node with very many neighbours is aggregated and salted like any hot key.

@@ -91,11 +91,11 @@ class DictionaryPair:
         stride = CODES_PER_WORD * (self.window_words - self.window_words // 8)
         last_starts = np.maximum(np.diff(offsets) - window, 0)
         counts = -(-last_starts // stride) + 1
-        starts = np.minimum(stride * ranges(np.zeros_like(counts), counts), last_starts.repeat(counts))
-        starts += offsets[:-1].repeat(counts)
+        strides = stride * ranges(np.zeros_like(counts), counts)
+        starts = offsets[:-1].repeat(counts) + np.minimum(strides, last_starts.repeat(counts))
         ends = np.minimum(starts + window, offsets[1:].repeat(counts))
 
-        as_toxic, as_ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
+        toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
         windows = (codes[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist()))
-        saved = np.array([len(as_ordinary(data)) - len(as_toxic(data)) for data in windows], np.int64)
-        return np.maximum.reduceat(saved, offsets_of(counts)[:-1])
+        saved = (len(ordinary.compress(data)) - len(toxic.compress(data)) for data in windows)
+        return np.maximum.reduceat(np.fromiter(saved, np.int64), offsets_of(counts)[:-1])

@@ -64,7 +64,8 @@ def features_of(words: Column) -> Column:
 
 def _shingles(words: Column, length: int) -> Column:
     starts = one_to(F.size(words) - length + 1)
-    return F.array_distinct(F.transform(starts, lambda at: F.array_join(F.slice(words, at, length), " ")))
+    runs = F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
+    return F.array_distinct(runs)
 
 
 def _tokenised(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -76,9 +77,8 @@ def _tokenised(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 def _weighted_items(items: DataFrame, count: int, settings: LeakSettings) -> DataFrame:
     """Each item's shingles, weighted by their rarity among items: shared wording counts less."""
-    shingles = items.select(
-        "item", "item_id", F.explode(_shingles(F.col("words"), settings.shingle_words)).alias("shingle")
-    )
+    own = _shingles(F.col("words"), settings.shingle_words)
+    shingles = items.select("item", "item_id", F.explode(own).alias("shingle"))
     weights = shingles.groupBy("shingle").agg(F.log1p(count / F.count("*")).alias("weight"))
     return (
         join_lookups(shingles, ["shingle"], store(weights))
@@ -131,9 +131,8 @@ def _candidates(docs: DataFrame, windows: DataFrame, sizes: list[int], settings:
 
 def _share_of_weight(found: Column) -> Column:
     def total(count) -> Column:
-        return F.aggregate(
-            "by_weight", F.lit(0.0), lambda sum_, part: sum_ + part["weight"] * count(part["shingles"])
-        )
+        weights = F.transform("by_weight", lambda part: part["weight"] * count(part["shingles"]))
+        return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
 
     return total(lambda shingles: F.size(F.array_intersect(shingles, found))) / total(F.size)
 
@@ -174,6 +173,6 @@ def find_leaks(
         join_lookups(store(candidates), ["item"], store(_weighted_items(items, count, settings)))
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(best.alias("best"))
-        .select("doc_id", "text_hash", "item_id", (-F.col("best.negated")).alias("similarity"), "best.start")
+        .selectExpr("doc_id", "text_hash", "item_id", "-best.negated AS similarity", "best.start")
         .where(F.col("similarity") >= settings.similarity)
     )

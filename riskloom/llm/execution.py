@@ -74,7 +74,7 @@ def map_chunks(
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Turn each chunk of rows, bounded by the size of ``text``, into columns that fit ``schema``."""
+    """Turn each chunk of rows, bounded by the size of ``text``, into the columns of ``schema``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

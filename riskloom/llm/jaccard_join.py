@@ -110,7 +110,8 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
         links = store(_join_cells(_in_cells(sets, settings), settings, _every, within_linked=True))
         for side in links.columns:
             named = F.struct("first_id", "digest").alias(f"{side}_text")
-            links = join_lookups(links, [side], store(texts.select(F.col("node").alias(side), named)))
+            names = store(texts.select(F.col("node").alias(side), named))
+            links = join_lookups(links, [side], names)
         ordered = links.selectExpr("least(a_text, b_text) AS a", "greatest(a_text, b_text) AS b")
         pairs = ordered.select("a.*", "b.*").toDF("doc_id", "digest", "other_id", "other_digest")
         return store(pairs, pairs_path)
@@ -161,7 +162,8 @@ def _in_cells(sets: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _follow_leaders(members: DataFrame, settings: JoinSettings, standing: Column) -> DataFrame:
     claim = F.min(F.struct(standing.alias("standing"), (-F.col("size")).alias("length"), "node"))
-    groups = store(members.groupBy("group").agg(claim.alias("claim"), F.min(_prefix()).alias("prefix")))
+    prefix = F.min(_prefix()).alias("prefix")
+    groups = store(members.groupBy("group").agg(claim.alias("claim"), prefix))
     postings = groups.select("group", "claim", F.explode("prefix").alias("shingle"))
     strongest = store(postings.groupBy("shingle").agg(F.min("claim").alias("claim")))
     leaders = store(
@@ -191,8 +193,10 @@ def _tile_pairs(
     )
     a, b = (postings.select("shingle", F.struct("*").alias(side)) for side in "ab")
     a_cell, b_cell = (F.struct(*(f"{side}.{name}" for name in CELL)) for side in "ab")
-    itself = (a_cell == b_cell) & (F.col("a.sets") > 1) & (~F.col("a.linked") | F.lit(within_linked))
-    sizes_fit = 100 * F.least("a.most", "b.most") >= settings.percent * F.greatest("a.least", "b.least")
+    has_pairs = (F.col("a.sets") > 1) & (~F.col("a.linked") | F.lit(within_linked))
+    itself = (a_cell == b_cell) & has_pairs
+    smaller, larger = F.least("a.most", "b.most"), F.greatest("a.least", "b.least")
+    sizes_fit = 100 * smaller >= settings.percent * larger
     pairs = a.join(b, "shingle").where(((a_cell < b_cell) & sizes_fit) | itself)
     pairs = store(pairs.select(a_cell.alias("a"), b_cell.alias("b")).distinct())
 
@@ -211,18 +215,20 @@ def _join_cells(
     cells = store(members.groupBy(*CELL).agg(_tiles(settings)))
     pairs = _tile_pairs(members, cells, settings, within_linked)
     visits = store(pairs.select("a", "b", F.inline(F.array_distinct(F.array("a", "b")))))
-    tiled = join_lookups(members, CELL, cells).withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+    tile = F.pmod(F.xxhash64("node"), "tiles")
+    tiled = join_lookups(members, CELL, cells).withColumns({"tile": tile, "prefix": _prefix()})
     own = F.struct(*CELL, "tile")
     sides = ((own == F.col(side)).alias(f"in_{side}") for side in "ab")
     percent = settings.percent
 
     def join(rows: pa.Table) -> pa.Table:
         left, right = rows.filter(rows["in_a"]), rows.filter(rows["in_b"])
-        return pa.table(list(report(left, right, *similar_members(left, right, percent))), ["a", "b"])
+        links = report(left, right, *similar_members(left, right, percent))
+        return pa.table(list(links), ["a", "b"])
 
     return (
         tiled.join(visits, [*CELL, "tile"])
-        .select("a", "b", *sides, "node", "family", "group", "size", "shared", _prefix().alias("prefix"))
+        .select("a", "b", *sides, "node", "family", "group", "size", "shared", "prefix")
         .groupBy("a", "b")
         .applyInArrow(join, "a long, b long")
     )

@@ -70,14 +70,19 @@ class KDTree:
         order = np.argsort(leaves)
         for rows in np.split(order, run_starts(leaves[order]))[1:]:
             leaf_ids, points = self.leaves[leaves[rows[0]]]
-            scores[rows, : len(points)], ids[rows, : len(points)] = queries[rows] @ points.T, leaf_ids
+            scores[rows, : len(points)] = queries[rows] @ points.T
+            ids[rows, : len(points)] = leaf_ids
         itself = ids == query_ids[:, None]
         scores[itself], ids[itself] = LOWEST_SCORE, LAST_ID
         return scores, ids
 
 
 def _keep_best(
-    scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray
+    scores: np.ndarray,
+    ids: np.ndarray,
+    rows: np.ndarray,
+    new_scores: np.ndarray,
+    new_ids: np.ndarray,
 ) -> None:
     changed = new_scores.max(axis=1) >= scores[rows, -1]
     rows = rows[changed]

@@ -26,7 +26,7 @@ SLOT_MULTIPLIER = np.uint32(0x9E3779B1)
 TEXTS_PER_PRODUCT = 32
 SHARPNESS_CHOICES = np.geomspace(2, 32, 17)
 
-# Outputs aim at 1 for a text's language and 0 for the others. "None of them" competes with this one.
+# Outputs aim at 1 for a text's language and 0 for the others. "None of them" always has this one.
 OUTPUT_FOR_NONE = 0.15
 
 
@@ -122,7 +122,8 @@ def _landmark_vectors(chosen: DataFrame) -> np.ndarray:
     def pack(texts: pa.Array) -> pa.Array:
         return pa.array(map(bytes, np.packbits(presence(texts), axis=1)), pa.binary())
 
-    packed = b"".join(sorted(row[0] for row in chosen.select(chunkwise(pack, "binary")("text")).collect()))
+    rows = chosen.select(chunkwise(pack, "binary")("text")).collect()
+    packed = b"".join(sorted(row[0] for row in rows))
     vectors = np.unpackbits(np.frombuffer(packed, np.uint8)).reshape(-1, SLOTS).astype(np.float32)
     vectors /= np.sqrt(vectors.sum(axis=1, keepdims=True))
     return vectors.T

@@ -169,13 +169,14 @@ def _suspect_passages(texts: DataFrame, sharding: Sharding) -> DataFrame:
 
 
 def _distinct_passages(suspects: DataFrame, sharding: Sharding) -> DataFrame:
-    """Each different passage with its first place and its copies, under anchors of bounded crowds."""
+    """Each different passage with its first place and its copies. No anchor has a crowd of them."""
     schema = f"{PLACE_SCHEMA}, anchor long, copies long, text {sharding.units.sql_type}"
     passages, settled = map_chunks(suspects, partial(_cut_out, sharding), schema), []
     while True:
+        first = F.min(F.struct(*TEXT_KEY, "start")).alias("first")
         distinct = store(
             passages.groupBy("anchor", "text")
-            .agg(F.min(F.struct(*TEXT_KEY, "start")).alias("first"), F.sum("copies").alias("copies"))
+            .agg(first, F.sum("copies").alias("copies"))
             .select("first.*", "anchor", "copies", "text")
         )
         sizes = distinct.groupBy("anchor").count()
@@ -200,7 +201,7 @@ def _cut_again(sharding: Sharding, chunk: pa.RecordBatch) -> Columns:
     units = sharding.units(chunk["text"])
     found = sharding.cut(units)
     content = sharding.content(units, units.offsets[found.text] + found.start, found.windows)
-    *keys, starts, copies = (chunk[name].take(found.text) for name in (*TEXT_KEY, "start", "copies"))
+    *keys, starts, copies = chunk.select([*TEXT_KEY, "start", "copies"]).take(found.text).columns
     return *keys, starts.to_numpy() + found.start, found.anchor, copies, content
 
 
@@ -241,7 +242,8 @@ def _clear(
 
 def _strike_out(sharding: Sharding, chunk: pa.RecordBatch) -> Columns:
     units = sharding.units(chunk["text"])
-    ends = units.offsets[owners_of(list_offsets(chunk["ends"]))] + chunk["ends"].flatten().to_numpy()
+    text_starts = units.offsets[owners_of(list_offsets(chunk["ends"]))]
+    ends = text_starts + chunk["ends"].flatten().to_numpy()
     # Cleared runs lie within suspect ones, so the ends that do not cancel out bound the repeats.
     ends, times = np.unique(ends, return_counts=True)
     starts, stops = ends[times % 2 == 1].reshape(-1, 2).T

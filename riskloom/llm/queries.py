@@ -78,7 +78,8 @@ def token_round_trip(
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the runs of 20 words that occurred earlier."""
     removed = remove_repeated_words(read_table(spark, data_dir, "documents"))
-    return removed.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return removed.select("doc_id", "n_words", "n_removed", digest)
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

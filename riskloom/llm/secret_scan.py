@@ -47,7 +47,8 @@ def _transitions(token: Column) -> Column:
         return F.transform(one_to(F.size(states) - 1), lambda i: states[i - 1] * STATES + states[i])
 
     by_code = _literal_array((ALPHABET.find(chr(code)) + 1 for code in range(128)), "int")
-    states = F.transform(F.split(token, ""), lambda sign: F.zeroifnull(F.get(by_code, F.ascii(sign))))
+    signs = F.split(token, "")
+    states = F.transform(signs, lambda sign: F.zeroifnull(F.get(by_code, F.ascii(sign))))
     return let(states, pairs)
 
 
@@ -134,12 +135,13 @@ def labelled_tokens(docs: DataFrame, sample_size: int = 200) -> DataFrame:
 
 
 def _spans(text: Column, kind: str, accept: Callable[[Column], Column]) -> Column:
-    """The accepted ones of a kind's leftmost matches, placed by the lengths of what lies between."""
+    """A kind's leftmost matches that are accepted, placed by the lengths of what lies between."""
     pattern, rank = PATTERNS[kind], list(PATTERNS).index(kind)
 
     def span(piece: Column, before: Column) -> Column:
         start = before + piece["gap"]
-        fields = (start.alias("start"), F.lit(rank).alias("rank"), (start + piece["size"]).alias("end"))
+        end = start + piece["size"]
+        fields = start.alias("start"), F.lit(rank).alias("rank"), end.alias("end")
         return F.when(piece["accepted"], F.struct(*fields))
 
     def measure(match: Column, gap: Column) -> Column:
@@ -185,7 +187,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, mark: str = REDACTION) -> DataFrame:
-    """Put one ``mark`` in place of each run of overlapping secrets. Other texts stay as they are."""
+    """Put one ``mark`` in place of each run of overlapping secrets. Other texts do not change."""
     text = F.col("text")
 
     def rewrite(spans: Column, signs: Column) -> Column:

@@ -66,7 +66,8 @@ def ordered_sets(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
         texts.groupBy("shard")
         .cogroup(totals.groupBy("shard"))
         .applyInArrow(
-            lambda own, known: _order(own, known, length), "node long, size long, shared array<long>"
+            lambda own, known: _order(own, known, length),
+            "node long, size long, shared array<long>",
         )
     )
 
@@ -106,4 +107,5 @@ def _order(texts: pa.Table, totals: pa.Table, length: int) -> pa.Table:
     holders, ranks = np.divmod(np.sort((owners * 2**32 + ranks)[ranks >= 0]), 2**32)
     offsets = offsets_of(np.bincount(holders, minlength=len(texts)))
     sizes = np.bincount(owners, minlength=len(texts))
-    return pa.table({"node": texts["node"], "size": sizes, "shared": as_lists(offsets, shared[ranks])})
+    columns = [texts["node"], sizes, as_lists(offsets, shared[ranks])]
+    return pa.table(columns, ["node", "size", "shared"])

@@ -60,14 +60,14 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> D
     """Replace the 64-bit ``features`` by a row of start, size and fingerprint for each window.
 
     A fingerprint has the bits that most of the window's features have. Windows start at every
-    ``stride``-th feature, and each of the ascending ``sizes`` builds on the votes of the one before.
+    ``stride``-th feature, and each of the ascending ``sizes`` builds on the votes of the last.
     """
     kept = [name for name in rows.columns if name != "features"]
     starts = f"sequence(0, greatest(size(features) - {sizes[0]}, 0), {stride})"
     tally = _Tally(rows.selectExpr("*", f"explode({starts}) AS start"))
     for counted, size in pairwise([0, *sizes]):
         tally.add([f"coalesce(get(features, start + {at}), 0L)" for at in range(counted, size)])
-        # A generator starts a new method in Spark's code, so that each stays small enough to compile.
+        # A generator starts a new method in Spark's code, so each stays short enough to compile.
         majority = f"explode(array({tally.at_least(size // 2 + 1)})) AS _of{size}"
         tally.rows = tally.rows.selectExpr("*", majority)
     fingerprints = ", ".join(f"_of{size}" for size in sizes)

@@ -1,4 +1,4 @@
-"""Removing every long byte string that occurs twice in the corpus, with a suffix array per shard."""
+"""Removing every long byte string that occurs twice in a corpus, with a suffix array per shard."""
 
 from functools import partial
 

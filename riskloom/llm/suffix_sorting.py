@@ -27,7 +27,7 @@ def _break_ties(ranks: np.ndarray, tied: np.ndarray, keys: np.ndarray, bits: int
 
 
 def _deepen(ranks: np.ndarray, depth: float = math.inf) -> None:
-    """From ranks by the first symbol to ranks by ``depth`` symbols, multiplying the depth each pass."""
+    """From ranks by one symbol to ranks by ``depth`` symbols. Each pass multiplies the depth."""
     bits = len(ranks).bit_length()
     followers = KEY_BITS // bits - 1
     tied, known = np.flatnonzero(np.bincount(ranks)[ranks] > 1), 1

@@ -16,7 +16,7 @@ GOLDEN, FIRST_MIXER, SECOND_MIXER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94
 
 
 def chunks(values: pa.Array, size: int) -> Iterator[slice]:
-    """Runs of texts or lists whose lengths add up to ``size`` at most, besides the first of them."""
+    """Runs of texts or lists whose lengths, besides the first, add up to ``size`` at most."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     lengths = measure(values).fill_null(0).to_numpy().astype(np.int64)
     cuts = np.flatnonzero(np.diff(np.cumsum(lengths + ROW_OVERHEAD_BYTES) // size)) + 1

@@ -1,4 +1,4 @@
-"""The grouped prefix join of two bounded tiles of sets (GroupJoin; Bouros, Ge and Mamoulis, 2012)."""
+"""The grouped prefix join of two bounded tiles of sets (Bouros, Ge and Mamoulis, 2012)."""
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     def incidence(side: pa.ChunkedArray, shingles: np.ndarray):
         order = np.flatnonzero(np.isin(shingles, common))
         order = order[shingles[order].argsort()]
-        rows, columns = owners_of(list_offsets(side))[order], np.searchsorted(common, shingles[order])
+        rows, columns = owners_of(list_offsets(side))[order], common.searchsorted(shingles[order])
         for first in range(0, len(common), SHINGLES_PER_PRODUCT):
             width = min(SHINGLES_PER_PRODUCT, len(common) - first)
             part = slice(*np.searchsorted(columns, [first, first + width]))

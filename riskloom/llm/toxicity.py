@@ -60,7 +60,7 @@ def fit_toxicity_model(
     classes all texts score alike, near 1 if there were only toxic ones and otherwise near 0.
     """
     spark = docs.sparkSession
-    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
+    labels = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
     label_counts = dict(labels.groupBy("label").count().collect())
     with short_lived_intermediates(spark):
         drawn = F.broadcast(balanced_sample(labels, "doc_id", sample_size))
@@ -90,7 +90,7 @@ def _code_sets(sample: DataFrame, among: np.ndarray | None = None) -> DataFrame:
 
 
 def _train_pairs(sample: DataFrame, size: int, window_words: int) -> list[DictionaryPair]:
-    """Dictionaries trained without each fold in turn, and lastly on all. Both end in common codes."""
+    """Pairs trained without each fold in turn, and lastly on all. All end in the common codes."""
     cells = [(label, fold) for label in (0, 1) for fold in range(FOLDS)]
     tallies = [F.expr(f"count_if(label = {a} AND fold = {b}) AS n{a}{b}") for a, b in cells]
     held = _code_sets(sample).select("label", "fold", F.explode("codes").alias("code"))
@@ -111,7 +111,8 @@ def _train_pairs(sample: DataFrame, size: int, window_words: int) -> list[Dictio
 
     background = top(counts, F.least(sum(in_folds(0)), sum(in_folds(1))), BACKGROUND_CODES)
     sets = _code_sets(sample, np.append(promising(0), promising(1))).toArrow()
-    codes, holders = sets["codes"].combine_chunks().flatten(), owners_of(list_offsets(sets["codes"]))
+    lists = sets["codes"].combine_chunks()
+    codes, holders = lists.flatten(), owners_of(list_offsets(lists))
     toxic, folds = sets["label"].to_numpy() == 1, sets["fold"].to_numpy()
 
     def content(own: np.ndarray, seen: np.ndarray) -> bytes:
@@ -141,8 +142,9 @@ def rising_chances(values: np.ndarray, outcomes: np.ndarray, weights: np.ndarray
         return np.zeros(1), np.zeros(1)
     levels, at_level = np.unique(values, return_inverse=True)
     pools = []
-    for hits, total in zip(np.bincount(at_level, weights * outcomes), np.bincount(at_level, weights)):
-        pool = np.array([hits, total, 1])
+    for level in range(len(levels)):
+        own = at_level == level
+        pool = np.array([weights[own] @ outcomes[own], weights[own].sum(), 1], float)
         while pools and pools[-1][0] / pools[-1][1] > pool[0] / pool[1]:
             pool += pools.pop()
         pools.append(pool)

@@ -39,7 +39,7 @@ def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     scaled = F.transform("embedding", lambda value: value.cast("double") * scale)
     squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value)
     return embeddings.where(F.isnotnull("vec_id") & (squared_norm < LARGEST_SQUARED_NORM)).select(
-        F.col("vec_id").cast("long"), F.transform(scaled, lambda value: F.floor(value)).alias("vector")
+        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
     )
 
 

@@ -24,7 +24,8 @@ def multilingual(rng: random.Random, count: int) -> list[tuple]:
 
 
 def insulting(rng: random.Random, count: int) -> str:
-    mixed = words(rng, count) + [rng.choice([word, f"{word.upper()}!"]) for word in rng.sample(INSULTS, 3)]
+    insults = [rng.choice([word, f"{word.upper()}!"]) for word in rng.sample(INSULTS, 3)]
+    mixed = words(rng, count) + insults
     return " ".join(rng.sample(mixed, len(mixed)))
 
 
@@ -59,7 +60,8 @@ def test_presence_counts_each_gram_once_and_none_across_texts():
 
 
 def test_a_sample_is_bounded_balanced_and_the_same_in_any_layout(spark):
-    rows = spark.range(5000).selectExpr("IF(id < 2000, 0, id) AS key", "IF(id > 4990, 'b', 'a') AS label")
+    columns = "IF(id < 2000, 0, id) AS key", "IF(id > 4990, 'b', 'a') AS label"
+    rows = spark.range(5000).selectExpr(*columns)
     one, other = (by_key(balanced_sample(rows.repartition(n), "key", 40), "key") for n in (1, 7))
     assert one == other
     assert Counter(row["label"] for row in one.values()) == {"a": 20, "b": 9}
@@ -73,7 +75,8 @@ def labels(spark, rows):
 def toxicity_model(spark):
     rng = random.Random(19)
     texts = [insulting(rng, 60) if at % 8 == 0 else prose(rng, 60) for at in range(600)]
-    known = [(at, int(at % 8 == 0)) for at in range(600)] + [(None, 1), (600, 0), (601, None), (999, 1)]
+    known = [(at, int(at % 8 == 0)) for at in range(600)]
+    known += [(None, 1), (600, 0), (601, None), (999, 1)]
     docs = documents(spark, [*enumerate(texts + ODD_TEXTS), (0, texts[0]), (None, texts[1])])
     return fit_toxicity_model(docs, labels(spark, known * 2), sample_size=800)
 
@@ -81,11 +84,13 @@ def toxicity_model(spark):
 def test_insults_are_caught_anywhere_in_unseen_texts(spark, toxicity_model):
     rng = random.Random(20)
     long_text = prose(rng, 40_000)
-    toxic = [*(insulting(rng, rng.randrange(200)) for _ in range(50)), f"{long_text} {insulting(rng, 9)}"]
+    toxic = [insulting(rng, rng.randrange(200)) for _ in range(50)]
+    toxic.append(f"{long_text} {insulting(rng, 9)}")
     ordinary = [*(prose(rng, rng.randrange(900)) for _ in range(50)), long_text, *ODD_TEXTS * 2]
     docs = documents(spark, [*((1, text) for text in toxic), *((None, text) for text in ordinary)])
     rows = rows_of(score_toxicity(docs, toxicity_model))
-    assert Counter((r["doc_id"], r["predicted"]) for r in rows) == {(1, 1): 51, (None, 0): len(ordinary)}
+    calls = Counter((row["doc_id"], row["predicted"]) for row in rows)
+    assert calls == {(1, 1): len(toxic), (None, 0): len(ordinary)}
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in rows)
 
 
@@ -98,7 +103,8 @@ def test_calibration_pools_chances_that_would_fall():
 def test_models_that_learned_nothing_still_answer(spark):
     empty, docs = documents(spark, []), documents(spark, [(1, "kaki grolb")])
     language, toxicity = fit_language_model(empty), fit_toxicity_model(empty, labels(spark, []))
-    assert rows_of(identify_languages(empty, language)) == rows_of(score_toxicity(empty, toxicity)) == []
+    assert rows_of(identify_languages(empty, language)) == []
+    assert rows_of(score_toxicity(empty, toxicity)) == []
     assert identify_languages(docs, language).first().lang_pred == "und"
     assert score_toxicity(docs, toxicity).first().predicted == 0
     one_sided = fit_toxicity_model(docs, labels(spark, [(1, 1)]))

@@ -49,8 +49,8 @@ def test_copies_of_any_length_are_found_at_any_offset(spark, settings):
     rng = random.Random(14)
     items = [prose(rng, length) for length in (5, 6, 9, 14, 20, 33, 59, 200)]
     planted = {(10 * item + shift, item): shift for item in range(len(items)) for shift in range(4)}
-    rows = [(doc, f"{prose(rng, shift, 'bb')} {items[item]}") for (doc, item), shift in planted.items()]
-    rows += [
+    rows = [
+        *((doc, f"{prose(rng, n, 'bb')} {items[item]}") for (doc, item), n in planted.items()),
         (100, f"{prose(rng, 30_000, 'bb')} {items[4]} {prose(rng, 50)} {items[4]}"),
         *[(None, items[5].upper().replace(" ", ",\n"))] * 2,
         *enumerate([*ODD_TEXTS, items[6][:150], " ".join(reversed(items[6].split()))], 200),
@@ -80,7 +80,8 @@ def test_wording_that_items_share_counts_less(spark):
     items = benchmark(spark, [(at, f"{opening} {prose(rng, 4, 'bb')}") for at in (1, None)])
     found = by_key(find_leaks(documents(spark, [(7, opening)]), items), "item_id")
     shared, own = 36 * math.log(2), 4 * math.log(3)
-    assert found[None]["similarity"] == found[1]["similarity"] == pytest.approx(shared / (shared + own))
+    expected = pytest.approx(shared / (shared + own))
+    assert found[None]["similarity"] == found[1]["similarity"] == expected
 
 
 @pytest.mark.parametrize(("texts", "items"), [([], ["a b c d e f"]), (["a b c d e f"], [])])

@@ -44,7 +44,8 @@ def test_backward_search_gives_the_matching_statistics(indexed, streamed, occurr
     index = FMIndex(np.array(text), longest)
     lengths, _ = index.matching_statistics(np.array(stream), ends, occurrences)
     for end, length in zip(ends, lengths):
-        assert length == max(n for n in range(min(end, longest) + 1) if is_held(stream[end - n : end]))
+        pieces = (stream[start:end] for start in range(max(0, end - longest), end + 1))
+        assert length == max(map(len, filter(is_held, pieces)))
 
 
 def test_a_wavelet_tree_is_about_as_small_as_the_entropy():

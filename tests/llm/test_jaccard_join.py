@@ -17,11 +17,12 @@ SMALL_TASKS = JoinSettings(shard_bytes=20_000, tile_rows=4)
 
 def similar_rows() -> list[tuple]:
     rng = random.Random(2)
-    original, chain, tie, long_text = prose(rng, 100), words(rng, 300), words(rng, 9), prose(rng, 30_000)
-    boilerplate = prose(rng, 60)
+    original, chain, tie = prose(rng, 100), words(rng, 300), words(rng, 9)
+    long_text, boilerplate = prose(rng, 30_000), prose(rng, 60)
     texts = [
         *ODD_TEXTS * 2,
-        *["ONE", "two words", "Two\nWORDS", "É", "é", original, long_text, edited(rng, long_text, 99)],
+        *["ONE", "two words", "Two\nWORDS", "É", "é"],
+        *[original, long_text, edited(rng, long_text, 99)],
         *(edited(rng, original, rng.randrange(6)) for _ in range(40)),
         *(" ".join(chain[at : at + 80]) for at in range(0, 200, 9)),
         *(" ".join(tie[:length]) for length in (5, 6, 7, 8)),

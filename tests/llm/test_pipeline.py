@@ -15,12 +15,14 @@ ITEM = prose(RNG, 30)
 CLEAN = [(at, prose(RNG, 90, lang), lang) for at, lang in enumerate(list(SYLLABLES) * 10)]
 CLEAN += [(40, prose(RNG, 30_000), "aa"), (41, prose(RNG, 50), None), (None, prose(RNG, 50), "aa")]
 LETTERLESS = [(50, None, "aa"), (51, "", None), (52, "12 34", "bb")]
-COPIES = [CLEAN[0], (60, *CLEAN[1][1:]), (61, edited(RNG, CLEAN[3][1], 1), "aa"), (None, *CLEAN[4][1:])]
+NEAR_COPY = (61, edited(RNG, CLEAN[3][1], 1), "aa")
+COPIES = [CLEAN[0], (60, *CLEAN[1][1:]), NEAR_COPY, (None, *CLEAN[4][1:])]
 LEAKS = [(70, f"{prose(RNG, 80)} {ITEM}", "aa"), (None, f"{ITEM} {prose(RNG, 80)}", "aa")]
 
 # The password is made up for the test.
 OPENING = prose(RNG, 60)
-SECRET, REDACTED = (80, f"{OPENING} password: notARealOne123", "aa"), (80, f"{OPENING} [SECRET]", "aa")
+SECRET = (80, f"{OPENING} password: notARealOne123", "aa")
+REDACTED = (80, f"{OPENING} [SECRET]", "aa")
 
 EVERYTHING = [*CLEAN, *LETTERLESS, *COPIES, *LEAKS, SECRET]
 KEPT = {
@@ -57,7 +59,8 @@ def test_every_row_is_tokenised_without_loss(spark, data_dir):
 
 def test_without_language_labels_only_letterless_texts_go(spark, data_dir):
     docs = documents(spark, [(1, "kaki"), (2, "12")])
-    assert list(by_key(corpus_pipeline.keep_known_languages(spark, docs, data_dir), "doc_id")) == [1]
+    kept = corpus_pipeline.keep_known_languages(spark, docs, data_dir)
+    assert list(by_key(kept, "doc_id")) == [1]
 
 
 def test_the_whole_pipeline_keeps_each_clean_document_once(spark, data_dir):

@@ -70,7 +70,8 @@ def test_repeated_bytes_are_those_of_every_window(with_documents):
     expected = without_repeated_bytes([(row["doc_id"], row["text"]) for row in rows], 400)
     for row, wanted in zip(rows, expected):
         assert (row["n_bytes"], row["n_removed"]) == (wanted["n_bytes"], wanted["n_removed"])
-        assert (row["n_spans"], row["kept_sha256"]) == (len(wanted["spans"]), sha256(wanted["kept"]))
+        assert row["n_spans"] == len(wanted["spans"])
+        assert row["kept_sha256"] == sha256(wanted["kept"])
 
 
 def test_the_leaks_are_the_items_that_stand_in_documents(spark, sample_dir):

@@ -49,7 +49,8 @@ def without_earlier_words(rows: list[tuple], window: int) -> list[dict]:
             seen.add(content)
         removed, spans, kept = struck_out(words, starts, window)
         results[doc_id, text] = doc_id, len(words), removed, spans, " ".join(kept)
-    return [dict(zip(("doc_id", "n_words", "n_removed", "spans", "kept"), results[r])) for r in rows]
+    columns = "doc_id", "n_words", "n_removed", "spans", "kept"
+    return [dict(zip(columns, results[row])) for row in rows]
 
 
 def without_repeated_bytes(rows: list[tuple], window: int) -> list[dict]:
@@ -98,7 +99,7 @@ def test_a_repeat_counts_from_the_length_of_the_window(spark):
     words = by_key(remove_repeated_words(docs, window=3), "doc_id")
     assert [words[doc_id]["kept"] for doc_id in (1, 2, 3)] == ["a b c d", "x a b y", "q"]
     kept = by_key(remove_repeated_bytes(docs, window=5), "doc_id")
-    assert [kept[doc_id]["kept"] for doc_id in (1, 2, 3, 4)] == [b"a", b"x a b y", b"", "é1é1".encode()]
+    assert [kept[at]["kept"].decode() for at in (1, 2, 3, 4)] == ["a", "x a b y", "", "é1é1"]
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])

@@ -13,7 +13,11 @@ from tests.llm.made_up import ODD_TEXTS, documents, prose, words
 from tests.support import physical_plan, rows_of
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
-RULES = [("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+RULES = [
+    ("assign", ASSIGNMENT, 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 
 # Made up for the test: random letters that are no key to anything.
 RANDOM_KEY = "q8ZxV2mJ7pLw0KfT5hYc9BnR3dGs"
@@ -42,7 +46,8 @@ def test_pattern_spans_are_leftmost_and_counted_in_code_points(spark, model):
     parts += ["ABCDEFG", "ABCDEF", "0123abcd", "0123abc", "x.y/z"]
     rng = random.Random(10)
     texts = [*ODD_TEXTS * 2, *("".join(rng.choices(parts, k=60)) for _ in range(300))]
-    texts += ["".join(rng.choices(parts, k=200_000)), "token=token: 123456789012", "token=12345678901"]
+    texts += ["".join(rng.choices(parts, k=200_000))]
+    texts += ["token=token: 123456789012", "token=12345678901"]
     scanned = scan_secrets(documents(spark, ((None, text) for text in texts)), model)
     assert not re.search("Python|Arrow|Exchange", physical_plan(scanned))
     rows, kinds = rows_of(scanned), set()

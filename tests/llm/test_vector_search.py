@@ -22,17 +22,21 @@ def best_five(rows: list[tuple]) -> list[dict]:
     whole = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in rows}
     found = []
     for query_id, query in whole.items():
-        scores = {at: sum(a * b for a, b in zip(query, whole[at])) for at in whole if at != query_id}
+        others = whole.keys() - {query_id}
+        scores = {at: sum(a * b for a, b in zip(query, whole[at])) for at in others}
         for rank, at in enumerate(sorted(scores, key=lambda at: (-scores[at], at))[:5], 1):
             found.append({"query_id": query_id, "rank": rank, "vec_id": at, "score": scores[at]})
     return found
 
 
-@pytest.mark.parametrize("layout", [SearchLayout(), SearchLayout(40, 70, 4), SearchLayout(90, 30, 2)])
+@pytest.mark.parametrize(
+    "layout", [SearchLayout(), SearchLayout(40, 70, 4), SearchLayout(90, 30, 2)]
+)
 def test_the_top_five_are_exact_among_ties_and_odd_vectors(spark, layout):
     rng = random.Random(5)
     usable = [[rng.gauss(0, 1) for _ in range(6)] for _ in range(120)]
-    usable += [usable[0]] * 60 + [[], [0.0] * 6, [-0.001], [9e6, 1 / 256], [9e6, 2 / 256], [1.0] * 9]
+    usable += [usable[0]] * 60
+    usable += [[], [0.0] * 6, [-0.001], [9e6, 1 / 256], [9e6, 2 / 256], [1.0] * 9]
     rows = list(zip(rng.sample(range(-50, 500), len(usable)), usable))
     table = vectors(spark, [*rows, *rows[:9], *enumerate(UNUSABLE, 600), (None, usable[1])])
     assert_same_rows(top_inner_products(table, table, layout=layout), best_five(rows))
