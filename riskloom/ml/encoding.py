@@ -136,7 +136,7 @@ class Encoding(Model, MLReadable, MLWritable):
         return [F.expr(f"numbers[{at}] AS {s.name}") for at, s in enumerate(self.scalings)]
 
     def vectors(self, encoded: DataFrame, keep: list[str], slot_values: Column) -> DataFrame:
-        """``keep`` and ``features``, the Spark ML vector in which ``slots`` hold the given values."""
+        """``keep`` and ``features``, the Spark ML vector whose ``slots`` hold the given values."""
         indices = F.expr(f"concat(sequence(0, {len(self.scalings) - 1}), slots)")
         values = F.concat("numbers", slot_values)
         return with_sparse_vector(encoded, keep, "features", self.vector_size, indices, values)

@@ -42,7 +42,7 @@ _SEEKER = ["id", "position", "exact"]
 
 @dataclass(frozen=True)
 class TreeShape:
-    """The sizes of the search's units of work, and the boxes that an approximate one starts with."""
+    """The sizes of the units of work, and the boxes that an approximate search starts with."""
 
     leaf_points: int = 256
     leaves_per_home: int = 4
@@ -93,7 +93,8 @@ def nearest_neighbours(
             visits = _descend(seekers, levels, shape, most_boxes, dimensions, attributes)
             candidates = candidates.union(_search_visited_leaves(visits, members, count, shape))
         pairs = candidates.select(*_SEEKER, F.inline("found"))
-        nearest = first_few_per_key(pairs, ["position", "exact"], ["squared", "neighbour_id"], count)
+        nearest_first = ["squared", "neighbour_id"]
+        nearest = first_few_per_key(pairs, ["position", "exact"], nearest_first, count)
         return materialise(nearest.withColumn("distance", F.sqrt("squared")))
 
     result = ["id", "position", "place", "neighbour_id", "distance"]
@@ -189,10 +190,14 @@ def _descend(
         [f"IF({is_held}, 0D, 2D)" for is_held in held]
         + [f"pow(greatest(low{d} - x{d}, x{d} - high{d}, 0D), 2)" for d in range(dimensions)]
     )
-    mixture = [f"IF({held[a]}, 1 - 1 / bit_count(shiftleft(set{a}, 16)), 0)" for a in range(attributes)]
+    categories = [f"bit_count(shiftleft(set{a}, 16))" for a in range(attributes)]
+    mixture = [f"IF({is_held}, 1 - 1 / {kinds}, 0)" for is_held, kinds in zip(held, categories)]
+    likely_distance = " + ".join([nearest_possible, *mixture])
 
+    # Every seeker starts in the root, which like any other box has at most fan_out children.
+    root = f"home div {shape.fan_out ** len(levels)} AS inside"
     carried = ["id", "exact", *_POINT, "home"]
-    visits = seekers.selectExpr(*carried, "array_max(found.squared) AS radius", "home * 0 AS inside")
+    visits = seekers.selectExpr(*carried, "array_max(found.squared) AS radius", root)
     visits = visits.where("radius > 0")
     for level in reversed(levels):
         opened = join_lookups(_spread(visits, "position", "exact"), ["inside"], level)
@@ -201,7 +206,7 @@ def _descend(
         if level is levels[0]:
             reached = reached.where(f"box div {shape.leaves_per_home} != home")
         if most_boxes:
-            promise = f"PARTITION BY position, exact ORDER BY {' + '.join([nearest_possible, *mixture])}, box"
+            promise = f"PARTITION BY position, exact ORDER BY {likely_distance}, box"
             reached = reached.selectExpr("*", f"row_number() OVER ({promise}) AS place")
             reached = reached.where(f"exact OR place <= {most_boxes}")
         visits = materialise(reached.selectExpr(*carried, "radius", "box AS inside"))

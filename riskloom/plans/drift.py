@@ -60,15 +60,17 @@ def compare_inputs(stored: DataFrame, incoming: DataFrame, inputs: Inputs) -> Da
             F.expr(f"sum({gap('{0}')}) FILTER (WHERE category IS NOT NULL) / 2"),
         ).alias("distance"),
     )
-    kinds = [(name, "numeric" if name in inputs.numeric else "categorical") for name in inputs.names]
-    named = small_table(stored.sparkSession, kinds, "input string, kind string")
-    return named.join(measures, "input", "left").fillna(0, ["stored_rows", "events", "missing", "unseen"])
+    kinds = dict.fromkeys(inputs.names, "categorical") | dict.fromkeys(inputs.numeric, "numeric")
+    named = small_table(stored.sparkSession, kinds.items(), "input string, kind string")
+    report = named.join(measures, "input", "left")
+    return report.fillna(0, ["stored_rows", "events", "missing", "unseen"])
 
 
 def _value_counts(stored: DataFrame, incoming: DataFrame, inputs: Inputs) -> DataFrame:
     def cell(name: str) -> str:
         number, category = (name, "NULL") if name in inputs.numeric else ("NULL", name)
-        return f"struct('{name}' AS input, bigint({number}) AS number, string({category}) AS category)"
+        values = f"bigint({number}) AS number, string({category}) AS category"
+        return f"struct('{name}' AS input, {values})"
 
     cells = f"inline(array({', '.join(map(cell, inputs.names))}))"
     return (

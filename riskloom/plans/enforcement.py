@@ -41,7 +41,8 @@ def feed_to_locks_run(
         merged = merge_feed(tables, warehouse_dir, feed_state).read()
         latest = merged.where("event_id IS NOT NULL").select(*tables.feed.columns)
         scored = score_events(model, latest, tables)
-        return scored.selectExpr("id", "event_id", "user_id", "score", "prediction <=> 1 AS flagged")
+        flagged = "prediction <=> 1 AS flagged"
+        return scored.selectExpr("id", "event_id", "user_id", "score", flagged)
 
     scores = results.stage("scores", score_latest_versions)
     to_review = results.stage("to_review", lambda: scores.where("flagged").drop("flagged"))

@@ -100,8 +100,9 @@ def derived_numbers(settings: FeatureSettings) -> dict[str, Column]:
     """The numeric features that are computed. Here ``created_date`` is the account's sign-up."""
     too_large = F.format_string("the amount_usd of transaction %s is too large to scale", "id")
     refusal = F.when(F.isnotnull("amount_usd"), F.raise_error(too_large))
+    scaled = F.try_multiply("amount_usd", F.lit(settings.amount_factor))
     return {
-        "amount_usd": F.coalesce(F.try_multiply("amount_usd", F.lit(settings.amount_factor)), refusal),
+        "amount_usd": F.coalesce(scaled, refusal),
         "age": settings.as_of_year - F.col("birth_year"),
         "diff_in_days": whole_days_between(F.col("created_date"), F.col("transaction_date")),
     }

@@ -73,7 +73,7 @@ def load_files(
     declared: Declarations = DECLARED,
     conform: bool = False,
 ) -> DataFrame:
-    """Create the declared tables if absent, and load each new or replaced file wholly or not at all.
+    """Create the declared tables if absent, and load each new delivery wholly or not at all.
 
     A file is rejected for a ``bad_header``, for any ``bad_line``, or for a ``repeated_key``: one
     that stands twice in it, or in a file loaded before it. One that is not named as a delivery is

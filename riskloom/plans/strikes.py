@@ -50,7 +50,7 @@ def earliest_flags(user_flags: DataFrame, count: int) -> DataFrame:
 
 
 def lock_accounts(users: StoredTable, strikes: DataFrame, limit: int, label: str = "") -> DataFrame:
-    """Lock those who reached the limit. Returns the accounts with ``strikes``, and ``newly_locked``."""
+    """Lock those who reached the limit. Returns all who have ``strikes``, and ``newly_locked``."""
     struck = materialise(
         users.read()
         .join(strikes.withColumnRenamed("user_id", "id"), "id")

@@ -51,7 +51,9 @@ class Arrivals:
 
 
 def _with_ids(parts: DataFrame, register: DataFrame) -> DataFrame:
-    present = parts.groupBy(*_NAME).agg(F.bit_xor("stamp").alias("stamp"), F.min("path").alias("path"))
+    present = parts.groupBy(*_NAME).agg(
+        F.bit_xor("stamp").alias("stamp"), F.min("path").alias("path")
+    )
     used = register.selectExpr("table_name", "file_id AS named_id", "true AS is_taken")
     highest = register.groupBy("table_name").agg(F.max("file_id").alias("highest"))
     next_free = """greatest(highest, max(named_id) OVER (PARTITION BY table_name))

@@ -74,7 +74,8 @@ def number_lines(text: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     scanned = materialise(text.withColumn("serial", F.monotonically_increasing_id()))
     blocks = _locate_blocks(scanned)
     if ids is not None:
-        blocks = blocks.withColumnRenamed("file_id", "named_id").join(ids, ["table_name", "named_id"])
+        named = blocks.withColumnRenamed("file_id", "named_id")
+        blocks = named.join(ids, ["table_name", "named_id"])
     return (
         join_lookups(scanned, _BLOCK, materialise(blocks))
         .where("NOT (repeats_header AND serial = first_serial)")

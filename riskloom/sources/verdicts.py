@@ -48,9 +48,9 @@ class Verdicts:
             .groupBy(*FILE, "key", "is_stored")
             .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line_no"))
         )
-        marked = files.join(self._refused().withColumn("refusal", F.lit(REPEATED_KEY)), FILE, "left")
+        refused = self._refused().withColumn("refusal", F.lit(REPEATED_KEY))
         status = F.coalesce("status", "refusal", F.lit(LOADED))
-        self.files = materialise(marked.withColumn("status", status))
+        self.files = materialise(files.join(refused, FILE, "left").withColumn("status", status))
 
     def faults(self) -> DataFrame:
         """Every fault behind a rejection, with the offending line."""
@@ -61,8 +61,9 @@ class Verdicts:
             "explode(missing) AS column_name",
             "'missing_column' AS rule",
         )
-        breaches = "IF(reason = 'malformed', array(struct('*' AS column_name, reason AS rule)), broken)"
-        in_lines = self._checked.selectExpr(*FILE, f"'{BAD_LINE}'", "line_no", f"inline({breaches})")
+        whole_line = "array(struct('*' AS column_name, reason AS rule))"
+        breaches = f"inline(IF(reason = 'malformed', {whole_line}, broken))"
+        in_lines = self._checked.selectExpr(*FILE, f"'{BAD_LINE}'", "line_no", breaches)
         repeated = F.lit(REPEATED_KEY)
         in_keys = self._repeating_lines().select(
             *FILE, repeated.alias("status"), "line_no", key_column_name(self._declared), repeated

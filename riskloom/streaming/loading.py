@@ -59,9 +59,8 @@ def stream_load_files(
 
     landing = _Landing(Tables(spark, data_dir), folder)
     text = stream_landing(spark, landing.path, **pace.source_options)
-    run_stream(
-        text, store, "landed_transactions", folder, pace, take_in=number_lines, replenish=landing.refill
-    )
+    steps = {"take_in": number_lines, "replenish": landing.refill}
+    run_stream(text, store, "landed_transactions", folder, pace, **steps)
     return transactions.read().select(*declared.stored_names, *DELIVERY_ORDER)
 
 

@@ -200,7 +200,11 @@ ANSWERS = {
     "major_unit_amounts": (
         "id exponent amount_major",
         {},
-        [*((at, 2, 2.5) for at in (11, 21, 23, 41, 81)), (12, 0, -7), (13, None, None), (22, None, None)],
+        [
+            *((at, 2, 2.5) for at in (11, 21, 23, 41, 81)),
+            *((at, None, None) for at in (13, 22)),
+            (12, 0, -7),
+        ],
     ),
     "class_profile": (
         "fraud_class value n percent place",
@@ -210,7 +214,11 @@ ANSWERS = {
     "fraud_rate_by_category": (
         "value transactions fraud_transactions fraud_users fraud_rate lift",
         {"attribute": "state"},
-        [("SETTLED", 5, 2, 1, 0.4, 16 / 15), ("DECLINED", 2, 1, 1, 0.5, 4 / 3), ("DECLINED ", 1, 0, 0, 0, 0)],
+        [
+            ("SETTLED", 5, 2, 1, 0.4, 16 / 15),
+            ("DECLINED", 2, 1, 1, 0.5, 4 / 3),
+            ("DECLINED ", 1, 0, 0, 0, 0),
+        ],
     ),
     "fraud_rate_by_calendar": (
         "feature value transactions fraud_transactions fraud_rate",
@@ -218,15 +226,24 @@ ANSWERS = {
         [
             ("month", 3, 8, 3, 3 / 8),
             ("quarter", 1, 8, 3, 3 / 8),
-            *[("day", 10, 2, 0, 0), ("day", 11, 5, 3, 0.6), ("day", 12, 1, 0, 0)],
-            *[("day_of_week", 5, 2, 0, 0), ("day_of_week", 6, 5, 3, 0.6), ("day_of_week", 0, 1, 0, 0)],
-            *[("is_weekend", 1, 7, 3, 3 / 7), ("is_weekend", 0, 1, 0, 0)],
+            ("day", 10, 2, 0, 0),
+            ("day", 11, 5, 3, 0.6),
+            ("day", 12, 1, 0, 0),
+            ("day_of_week", 5, 2, 0, 0),
+            ("day_of_week", 6, 5, 3, 0.6),
+            ("day_of_week", 0, 1, 0, 0),
+            ("is_weekend", 1, 7, 3, 3 / 7),
+            ("is_weekend", 0, 1, 0, 0),
         ],
     ),
     "fraud_rate_by_country_pair": (
         "user_country merchant_country transactions fraud_transactions fraud_amount fraud_rate",
         {},
-        [("ALPHA", "ZED", 1, 0, 0, 0), ("NORTH", "ALPHA", 1, 1, 40, 1), ("NORTH", "ZED", 1, 1, 50, 1)],
+        [
+            ("ALPHA", "ZED", 1, 0, 0, 0),
+            ("NORTH", "ALPHA", 1, 1, 40, 1),
+            ("NORTH", "ZED", 1, 1, 50, 1),
+        ],
     ),
     "incoming_amount_deviation": (
         "event_id z_score median_ratio",
@@ -322,6 +339,6 @@ def test_a_job_gives_the_answer_worked_out_by_hand(outcomes, name):
     ]
 
     def comparable(rows: list[tuple]) -> Counter:
-        return Counter(tuple(round(x, 9) if isinstance(x, float) else x for x in row) for row in rows)
+        return Counter(tuple(round(x, 9) if type(x) is float else x for x in row) for row in rows)
 
     assert comparable(shown) == comparable(expected)

@@ -107,7 +107,8 @@ def test_an_amount_too_large_to_scale_is_profiled_and_named(spark, tmp_path):
 
 
 def test_drift_compares_the_values_that_are_there(spark, tmp_path, like_a_cluster):
-    stored = [transaction(at, amount_usd=10 * at, type="WIRE" if at > 1 else "CASH") for at in (1, 2, 3, 4)]
+    paid = [(10, "CASH"), (20, "WIRE"), (30, "WIRE"), (40, "WIRE")]
+    stored = [transaction(usd, amount_usd=usd, type=kind) for usd, kind in paid]
     changes = [(25, "wire"), (40, "GIFT"), (41, None), (None, None)]
     events = [event(at, 0, 9, amount_usd=usd, type=kind) for at, (usd, kind) in enumerate(changes)]
     data_dir = tables_with(tmp_path / "both", stored, incoming_transactions=events * 2)

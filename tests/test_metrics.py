@@ -50,18 +50,19 @@ def test_a_report_from_counts_beyond_32_bits(spark):
 
 
 @pytest.mark.parametrize(
-    ("cells", "fraud", "macro", "weighted", "accuracy"),
+    ("cells", "fraud", "macro", "weighted"),
     [
-        ((124_031, 293, 975, 1734), (0.86, 0.64, 0.73), (0.92, 0.82, 0.86), (0.99, 0.99, 0.99), 0.99),
-        ((122_089, 2235, 468, 2241), (0.5, 0.83, 0.62), (0.75, 0.9, 0.81), (0.99, 0.98, 0.98), 0.98),
+        ((124031, 293, 975, 1734), (0.86, 0.64, 0.73), (0.92, 0.82, 0.86), (0.99, 0.99, 0.99)),
+        ((122089, 2235, 468, 2241), (0.5, 0.83, 0.62), (0.75, 0.9, 0.81), (0.99, 0.98, 0.98)),
     ],
 )
-def test_reports_of_two_known_confusion_matrices(spark, cells, fraud, macro, weighted, accuracy):
+def test_reports_of_two_known_confusion_matrices(spark, cells, fraud, macro, weighted):
     outcomes = small_table(spark, [cells], "tn long, fp long, fn long, tp long")
     report = by_key(metrics.classification_report(outcomes), "entry")
     for entry, expected in [("1", fraud), ("macro avg", macro), ("weighted avg", weighted)]:
-        assert tuple(round(report[entry][name], 2) for name in ("precision", "recall", "f1")) == expected
-    assert (round(report["accuracy"]["f1"], 2), report["1"]["support"]) == (accuracy, 2709)
+        measures = (report[entry][name] for name in ("precision", "recall", "f1"))
+        assert tuple(round(measure, 2) for measure in measures) == expected
+    assert (round(report["accuracy"]["f1"], 2), report["1"]["support"]) == (weighted[1], 2709)
 
 
 def test_the_sketched_curve_stays_close_to_the_exact_one(spark, data_dir):

@@ -98,9 +98,12 @@ def test_an_approximate_search_bounds_the_visits_of_every_point(spark, visits):
 
 def test_a_box_that_all_points_open_is_salted(spark, like_a_cluster, monkeypatch):
     plans, materialise = [], neighbours.materialise
-    monkeypatch.setattr(
-        neighbours, "materialise", lambda rows: plans.append(physical_plan(rows)) or materialise(rows)
-    )
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return materialise(rows)
+
+    monkeypatch.setattr(neighbours, "materialise", recording)
     nearest_neighbours(small_table(spark, random_points(200), POINTS), shape=TreeShape(16))
     assert any(re.search(r"hashpartitioning\(inside#\w+, _slice", plan) for plan in plans)
 
@@ -118,7 +121,8 @@ def test_a_handful_of_points_list_all_the_others(spark, count):
     [(preparation.minority_neighbours, 1), (preparation.minority_neighbours_approx, 0.9)],
 )
 def test_the_jobs_search_the_encoded_fraud_rows(spark, large_sample_dir, visits, job, least_share):
-    fraud = query(large_sample_dir, f"FROM ({definition('encode_feature_rows')}) WHERE fraudster = 1")
+    encoded = definition("encode_feature_rows")
+    fraud = query(large_sample_dir, f"FROM ({encoded}) WHERE fraudster = 1")
     found = rows_of(job(spark, large_sample_dir))
     assert not visits[0].isEmpty()
     assert share_of_true_neighbours(found, dense_vectors(fraud)) >= least_share

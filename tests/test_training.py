@@ -204,7 +204,8 @@ def test_a_run_stopped_in_training_resumes_after_its_finished_stages(
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(training, "train_forest", stop)
         runs.files_to_model_run(spark, sample_dir, str(tmp_path))
-    for finished_stage in ("amount_statistics", "category_shares", "missing_values", "feature_rows"):
+    stages = "amount_statistics", "category_shares", "missing_values", "feature_rows"
+    for finished_stage in stages:
         monkeypatch.setattr(runs, finished_stage, stop)
     resumed = runs.files_to_model_run(spark, sample_dir, str(tmp_path))
     assert_same_rows(resumed, result_of(runs.files_to_model_run))
@@ -231,14 +232,14 @@ def test_the_feed_leads_to_locks_by_the_saved_models_scores(
     spark, sample_dir, result_of, output, monkeypatch
 ):
     rows, folder = result_of(enforcement.feed_to_locks_run), output / "feed_to_locks_run"
-    merged = [row for row in defined_rows(sample_dir, "upsert_transactions") if row["event_id"] is not None]
+    merged = query(sample_dir, f"FROM ({definition('upsert_transactions')}) WHERE event_id NOTNULL")
     key = ("id", "event_id", "user_id")
     assert by_key(rows, *key).keys() == by_key(merged, *key).keys()
 
     scores = by_key(result_of(training.score_incoming_transactions), "event_id")
     strikes = Counter(row["user_id"] for row in rows if row["score"] > 0.5)
     before = {row["id"]: row["state"] for row in rows_of(Tables(spark, sample_dir).users)}
-    locked = {user for user, state in before.items() if strikes[user] >= 3 and state.upper() != "LOCKED"}
+    locked = {user for user in before if strikes[user] >= 3 and before[user].upper() != "LOCKED"}
     after = before | dict.fromkeys(locked, "LOCKED")
     assert locked
     for row in rows:
@@ -249,8 +250,8 @@ def test_the_feed_leads_to_locks_by_the_saved_models_scores(
     [to_review] = folder.glob("feed-*/to_review")
     assert by_key(written(spark, to_review), "id").keys() == {r["id"] for r in rows if r["flagged"]}
 
-    for module, stage in [(training, "train_forest"), (enforcement, "merge_feed"), (enforcement, "lock_accounts")]:
-        monkeypatch.setattr(module, stage, lambda *_: pytest.fail("done again"))
+    for stage in ("training.train_forest", "enforcement.merge_feed", "enforcement.lock_accounts"):
+        monkeypatch.setattr(f"riskloom.plans.{stage}", lambda *_: pytest.fail("done again"))
     assert_same_rows(enforcement.feed_to_locks_run(spark, sample_dir, str(folder)), rows)
 
 
@@ -291,7 +292,8 @@ def test_each_quarter_trains_on_all_the_quarters_before(result_of, output, featu
 def test_each_quarters_counts_are_those_of_its_saved_model(
     spark, sample_dir, result_of, output, features
 ):
-    quarters = query(sample_dir, "SELECT id, date_trunc('quarter', created_date)::DATE FROM bank_transactions")
+    quarter = "date_trunc('quarter', created_date)::DATE"
+    quarters = query(sample_dir, f"SELECT id, {quarter} FROM bank_transactions")
     quarter_of = dict(row.values() for row in quarters)
     reviews = query(sample_dir, "FROM reviews ORDER BY reviewed_at, review_id")
     rows = feature_rows(Tables(spark, sample_dir))
