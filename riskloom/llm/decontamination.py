@@ -119,13 +119,12 @@ def _candidates(docs: DataFrame, windows: DataFrame, sizes: list[int], settings:
 
     aligned, margin = F.col("start") - F.col("offset"), settings.shingle_words
     first = F.greatest(aligned - margin, F.lit(0))
-    return hits.select(
-        "doc_id",
-        "text_hash",
-        "item",
-        F.greatest(aligned, F.lit(0)).alias("start"),
-        distance.alias("distance"),
-        F.slice("words", first + 1, F.col("item_words") + 2 * margin).alias("passage"),
+    passage = F.slice("words", first + 1, F.col("item_words") + 2 * margin)
+    place = ["doc_id", "text_hash", "item", aligned.alias("start")]
+    return (
+        hits.select(*place, distance.alias("distance"), passage.alias("passage"))
+        .groupBy("doc_id", "text_hash", "item", "start", "passage")
+        .agg(F.avg("distance").alias("distance"))
     )
 
 
@@ -145,7 +144,7 @@ def find_leaks(
     A word-for-word copy is always found, anywhere in a text of any length; an edited one if a
     window stays within the radius. Null and empty texts, and items shorter than a shingle, match
     nothing. Repeated rows count once, null ids are carried along, and of equally similar passages
-    the one with the closest fingerprint and then the first is given.
+    the one with the closest fingerprints and then the first is given.
     """
     room = F.size("features") - settings.stride + 1
     fitting = F.filter(F.array(*map(F.lit, WINDOW_SIZES)), lambda size: size <= room)
@@ -174,5 +173,6 @@ def find_leaks(
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(best.alias("best"))
         .selectExpr("doc_id", "text_hash", "item_id", "-best.negated AS similarity", "best.start")
+        .withColumn("start", F.greatest("start", F.lit(0)))
         .where(F.col("similarity") >= settings.similarity)
     )
