@@ -8,6 +8,14 @@ LOWEST_SCORE, LAST_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 # Bounds are floats. Up to this size they are exact, and beyond it they are rounded up safely.
 EXACT_BELOW = 2.0**40
+LARGEST_SCORE = 2**63 - 2**20
+
+
+def inner_products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Exact scores, held at plus or minus ``LARGEST_SCORE`` where 64 bits would overflow."""
+    rough = queries.astype(float) @ points.T
+    held = np.where(rough < 0, -LARGEST_SCORE, LARGEST_SCORE)
+    return np.where(np.abs(rough) < LARGEST_SCORE, queries @ points.T, held)
 
 
 class KDTree:
@@ -34,7 +42,8 @@ class KDTree:
     def bounds(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The highest score that each query can reach in its node's box."""
         terms = np.maximum(queries * self.lows[nodes], queries * self.highs[nodes])
-        return terms.sum(axis=1) + np.abs(terms).sum(axis=1) // EXACT_BELOW
+        rounding = np.abs(terms).sum(axis=1) // EXACT_BELOW
+        return np.maximum(terms.sum(axis=1) + rounding, -LARGEST_SCORE)
 
     def improve(
         self, query_ids: np.ndarray, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray
@@ -70,7 +79,7 @@ class KDTree:
         order = np.argsort(leaves)
         for rows in np.split(order, run_starts(leaves[order]))[1:]:
             leaf_ids, points = self.leaves[leaves[rows[0]]]
-            scores[rows, : len(points)] = queries[rows] @ points.T
+            scores[rows, : len(points)] = inner_products(queries[rows], points)
             ids[rows, : len(points)] = leaf_ids
         itself = ids == query_ids[:, None]
         scores[itself], ids[itself] = LOWEST_SCORE, LAST_ID

@@ -17,7 +17,6 @@ from riskloom.llm.kd_tree import LAST_ID, LOWEST_SCORE, KDTree
 from riskloom.llm.texts import list_offsets
 
 QUERIES_PER_PASS = 2048
-LARGEST_SQUARED_NORM = 9e18
 MATCH_COLUMNS = ["query_id", "vec_id", "score"]
 
 
@@ -33,14 +32,12 @@ class SearchLayout:
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``, the floor of ``scale`` times each component of ``embedding``.
 
-    Left out are rows with a null id, a null vector, or a null or non-finite component, and vectors
-    so long that a score might not fit 64 bits.
+    Left out are rows with a null id, a null vector, or a null or non-finite component.
     """
-    scaled = F.transform("embedding", lambda value: value.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value)
-    return embeddings.where(F.isnotnull("vec_id") & (squared_norm < LARGEST_SQUARED_NORM)).select(
-        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
-    )
+    is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    whole = F.transform("embedding", lambda value: F.floor(value.cast("double") * scale))
+    usable = embeddings.where(F.isnotnull("vec_id") & is_finite)
+    return usable.select(F.col("vec_id").cast("long"), whole.alias("vector"))
 
 
 def top_inner_products(
@@ -50,7 +47,8 @@ def top_inner_products(
 
     Both sides are as ``quantise`` returns them. A candidate with the query's id is passed over, and
     ties go to the smaller id. Rows with one id count as one, with the smallest of their vectors.
-    Shorter vectors, empty ones too, are filled up with zeros.
+    Shorter vectors, empty ones too, are filled up with zeros. Components and scores beyond 64 bits
+    are held at the end of that range.
     """
     candidates, shards = _in_parts(candidates, "shard", layout.shard_rows)
     queries, blocks = _in_parts(queries, "block", layout.block_rows)

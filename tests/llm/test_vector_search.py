@@ -5,12 +5,13 @@ import random
 
 import pytest
 
+from riskloom.llm.kd_tree import LARGEST_SCORE
 from riskloom.llm.vector_search import SearchLayout, quantise, top_inner_products
 from riskloom.session import small_table
 from tests.llm.made_up import with_clashing_columns
 from tests.support import assert_same_rows
 
-UNUSABLE = [None, [1.0, None], [math.nan], [0.5, -math.inf], [1e30]]
+UNUSABLE = [None, [1.0, None], [math.nan], [0.5, -math.inf]]
 
 
 def vectors(spark, rows):
@@ -37,6 +38,7 @@ def test_the_top_five_are_exact_among_ties_and_odd_vectors(spark, layout):
     usable = [[rng.gauss(0, 1) for _ in range(6)] for _ in range(120)]
     usable += [usable[0]] * 60
     usable += [[], [0.0] * 6, [-0.001], [9e6, 1 / 256], [9e6, 2 / 256], [1.0] * 9]
+    usable += [[0, 0, 1e12]]
     rows = list(zip(rng.sample(range(-50, 500), len(usable)), usable))
     table = vectors(spark, [*rows, *rows[:9], *enumerate(UNUSABLE, 600), (None, usable[1])])
     assert_same_rows(top_inner_products(table, table, layout=layout), best_five(rows))
@@ -47,3 +49,9 @@ def test_with_few_candidates_all_the_others_are_listed(spark, count):
     rows = [(at, [at - 1.5]) for at in range(count)]
     table = vectors(spark, rows)
     assert_same_rows(top_inner_products(table, table, layout=SearchLayout(2, 2)), best_five(rows))
+
+
+def test_scores_beyond_64_bits_are_held_at_the_limit(spark):
+    table = vectors(spark, [(0, [1e30]), (1, [-1e30]), (2, [1e12]), (3, [0.0])])
+    found = top_inner_products(table.where("vec_id = 0"), table).orderBy("rank").collect()
+    assert [row[2:] for row in found] == [(2, LARGEST_SCORE), (3, 0), (1, -LARGEST_SCORE)]
