@@ -27,12 +27,14 @@ LONGEST_COMMON_WORD = 3
 class LeakSettings:
     """What counts as a leak, and how it is looked for.
 
-    ``similarity`` is the share of an item's shingle weight that a passage has to hold. A benchmark
+    ``similarity`` is the share of an item's shingle weight that a passage has to hold. An item
+    longer than ``section_words`` is cut into equal sections, any of which is a leak. A benchmark
     whose index exceeds ``index_rows`` is searched in parts, so that no broadcast is larger.
     """
 
     shingle_words: int = 5
     similarity: float = 0.75
+    section_words: int = 256
     radius: int = 9
     stride: int = 3
     index_rows: int = 2_000_000
@@ -68,11 +70,23 @@ def _shingles(words: Column, length: int) -> Column:
     return F.array_distinct(runs)
 
 
-def _tokenised(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def _sections(words: Column, longest: int) -> Column:
+    count = F.ceil(F.size(words) / longest).cast("int")
+
+    def end_of(number: Column) -> Column:
+        return F.floor(number.cast("long") * F.size(words) / count).cast("int")
+
+    def section(number: Column) -> Column:
+        return F.slice(words, end_of(number - 1) + 1, end_of(number) - end_of(number - 1))
+
+    return F.transform(one_to(count), section)
+
+
+def _with_features(words: Column) -> Column:
     def both(words: Column) -> Column:
         return F.struct(words.alias("words"), features_of(words).alias("features"))
 
-    return rows.select(*keys, F.inline(F.transform(F.array(words_of(F.col("text"))), both)))
+    return F.inline(F.transform(F.array(words), both))
 
 
 def _weighted_items(items: DataFrame, count: int, settings: LeakSettings) -> DataFrame:
@@ -110,7 +124,8 @@ def _candidates(docs: DataFrame, windows: DataFrame, sizes: list[int], settings:
         "item_words",
         "offset",
     )
-    texts = _tokenised(docs, "doc_id", F.xxhash64("text").alias("text_hash"))
+    tokenised = _with_features(words_of(F.col("text")))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), tokenised)
     probes = window_fingerprints(texts, sizes, settings.stride).withColumn(
         "key", F.explode(block_keys(fingerprint, size, settings.blocks))
     )
@@ -148,8 +163,12 @@ def find_leaks(
     """
     room = F.size("features") - settings.stride + 1
     fitting = F.filter(F.array(*map(F.lit, WINDOW_SIZES)), lambda size: size <= room)
+    sections = let(words_of(F.col("text")), lambda words: _sections(words, settings.section_words))
     items = store(
-        _tokenised(benchmark.select("item_id", "text").distinct(), "item_id")
+        benchmark.select("item_id", "text")
+        .distinct()
+        .select("item_id", F.explode(sections).alias("section"))
+        .select("item_id", _with_features(F.col("section")))
         .where(F.size("words") >= settings.shingle_words)
         .withColumns({"size": F.array_max(fitting), "item": F.monotonically_increasing_id()})
     )

@@ -74,6 +74,12 @@ def test_lightly_edited_copies_are_found_and_heavily_edited_ones_are_not(spark):
     assert len(found) >= 90
 
 
+def test_any_section_of_a_very_long_item_is_a_leak(spark):
+    item = prose(random.Random(25), 8000, "bb")
+    docs = documents(spark, enumerate([item, item[-4000:], item[:500]]))
+    assert by_key(find_leaks(docs, benchmark(spark, [(1, item)])), "doc_id").keys() == {0, 1}
+
+
 def test_wording_that_items_share_counts_less(spark):
     rng = random.Random(16)
     opening = prose(rng, 40)
