@@ -97,7 +97,7 @@ def load_files(
             verdicts = Verdicts(lines, headers, _stored_keys(tables), declared)
             _store_faults(verdicts, load_faults(spark, warehouse_dir))
             accepted = verdicts.files.where(f"status = '{LOADED}' AND NOT stored_before")
-            rows_for = partial(converted_rows, keep_matching(lines, FILE, accepted), headers)
+            rows_for = partial(converted_rows, lines, accepted)
             side_by_side(spark, lambda t: tables[t.name].append(rows_for(t)), declared.values())
             log.append(verdicts.files)
     side_by_side(spark, StoredTable.create_if_absent, tables.values())

@@ -127,7 +127,7 @@ def valid_rows(checked: DataFrame, table: DeclaredTable) -> DataFrame:
 
 
 def converted_rows(lines: DataFrame, headers: DataFrame, table: DeclaredTable) -> DataFrame:
-    """Like ``valid_rows``, straight from the lines of files that are known to be valid."""
+    """Like ``valid_rows``, for the files in ``headers``, whose lines are known to be valid."""
     own = pick_fields(lines.where(F.col("table_name") == table.name), headers)
     typed = own.selectExpr(_record(table), *DELIVERY_ORDER)
     return typed.select(f"{_record_name(table)}.*", *DELIVERY_ORDER)

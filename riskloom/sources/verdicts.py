@@ -28,7 +28,7 @@ def taken_keys(checked: DataFrame, stored: DataFrame) -> DataFrame:
 class Verdicts:
     """The judgement of some files against the keys ``stored`` so far.
 
-    ``files`` has each one's ``status`` and ``data_lines``, and whether all of its rows were
+    ``files`` has each one's header with its ``status``, and whether all of its rows were
     ``stored_before``. Of the lines, only their keys and faults are kept.
     """
 
@@ -78,8 +78,7 @@ class Verdicts:
             self._headers.join(flaws, FILE, "left")
             .join(stored_rows, FILE, "left")
             .selectExpr(
-                *FILE,
-                "data_lines",
+                *self._headers.columns,
                 "stored_rows <=> data_lines AS stored_before",
                 f"""CASE WHEN NOT usable THEN '{BAD_HEADER}'
                          WHEN bad_lines > 0 THEN '{BAD_LINE}'
