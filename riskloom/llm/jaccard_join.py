@@ -26,6 +26,7 @@ from riskloom.operators.lookups import drop_matching, join_lookups, keep_matchin
 from riskloom.scratch import intermediate_path, short_lived_intermediates
 
 CELL = ["leader", "linked"]
+TILE = [*CELL, "tile"]
 ELECTIONS = 3
 TILES_WORTH_AN_ELECTION = 8
 
@@ -175,50 +176,59 @@ def _follow_leaders(members: DataFrame, settings: JoinSettings, standing: Column
     leading = members.selectExpr("node AS leader", "size AS leader_size", "shared AS leader_shared")
     common = F.size(F.array_intersect("shared", "leader_shared")).cast("long")
     similar = 100 * common >= settings.percent * (F.col("size") + F.col("leader_size") - common)
+    # The sets of near copies compress so well that their stored size is no bound for a broadcast.
     return store(
-        join_lookups(followers, ["leader"], leading)
+        followers.join(leading.hint("merge"), "leader")
         .withColumn("linked", (F.col("node") == F.col("leader")) | similar)
         .drop("leader_size", "leader_shared")
     )
 
 
-def _tile_pairs(
-    members: DataFrame, cells: DataFrame, settings: JoinSettings, within_linked: bool
-) -> DataFrame:
-    """The tiles ``a`` and ``b`` of the cells that share a prefix shingle at sizes that may link."""
+def _tile_pairs(tiled: DataFrame, settings: JoinSettings, within_linked: bool) -> DataFrame:
+    """The tiles ``a`` and ``b`` that hold the same prefix ``shingles`` at sizes that may link.
+
+    A tile first meets whole cells, so the tiles of a linked cell are never paired to be discarded.
+    """
     postings = store(
-        members.select(*CELL, "size", F.explode(_prefix()).alias("shingle"))
-        .groupBy("shingle", *CELL)
+        tiled.select(*TILE, "size", F.explode("prefix").alias("shingle"))
+        .groupBy("shingle", *TILE)
         .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.count("*").alias("sets"))
     )
-    a, b = (postings.select("shingle", F.struct("*").alias(side)) for side in "ab")
-    a_cell, b_cell = (F.struct(*(f"{side}.{name}" for name in CELL)) for side in "ab")
-    has_pairs = (F.col("a.sets") > 1) & (~F.col("a.linked") | F.lit(within_linked))
-    itself = (a_cell == b_cell) & has_pairs
-    smaller, larger = F.least("a.most", "b.most"), F.greatest("a.least", "b.least")
-    sizes_fit = 100 * smaller >= settings.percent * larger
-    pairs = a.join(b, "shingle").where(((a_cell < b_cell) & sizes_fit) | itself)
-    pairs = store(pairs.select(a_cell.alias("a"), b_cell.alias("b")).distinct())
+    holders = store(postings.select("shingle", *CELL).distinct())
+    a = postings.select("shingle", F.struct("*").alias("a"))
+    b = postings.select("shingle", *CELL, F.struct("*").alias("b"))
+
+    def named(side: str, columns: list[str]) -> Column:
+        return F.struct(*(f"{side}.{name}" for name in columns))
 
-    for side in "ab":
-        tiles = cells.select(F.struct(*CELL).alias(side), "tiles")
-        pairs = join_lookups(pairs, [side], tiles)
-        pairs = pairs.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        pairs = pairs.withColumn(side, F.struct(f"{side}.*", "tile")).drop("tiles", "tile")
-    return pairs.where("a <= b")
+    own_cell, cell = named("a", CELL), F.struct(*CELL)
+    joins_itself = ~F.col("linked") | F.lit(within_linked)
+    first, second = named("a", TILE), named("b", TILE)
+    smaller, larger = F.least("a.most", "b.most"), F.greatest("a.least", "b.least")
+    return (
+        a.join(holders, "shingle")
+        .where((own_cell < cell) | ((own_cell == cell) & joins_itself))
+        .join(b, ["shingle", *CELL])
+        .where((first < second) | ((first == second) & (F.col("a.sets") > 1)))
+        .where(100 * smaller >= settings.percent * larger)
+        .groupBy(first.alias("a"), second.alias("b"))
+        .agg(F.collect_list("shingle").alias("shingles"))
+    )
 
 
 def _join_cells(
     members: DataFrame, settings: JoinSettings, report: Callable, within_linked: bool
 ) -> DataFrame:
-    """Nodes ``a`` and ``b``: what ``report`` makes of the links in each pair of tiles."""
+    """Nodes ``a`` and ``b``: what ``report`` makes of the links in each pair of tiles.
+
+    Only the members that hold one of a pair's shingles are sent to it.
+    """
     cells = store(members.groupBy(*CELL).agg(_tiles(settings)))
-    pairs = _tile_pairs(members, cells, settings, within_linked)
-    visits = store(pairs.select("a", "b", F.inline(F.array_distinct(F.array("a", "b")))))
     tile = F.pmod(F.xxhash64("node"), "tiles")
     tiled = join_lookups(members, CELL, cells).withColumns({"tile": tile, "prefix": _prefix()})
-    own = F.struct(*CELL, "tile")
-    sides = ((own == F.col(side)).alias(f"in_{side}") for side in "ab")
+    pairs = _tile_pairs(tiled, settings, within_linked)
+    visits = store(pairs.select("*", F.inline(F.array_distinct(F.array("a", "b")))))
+    sides = ((F.struct(*TILE) == F.col(side)).alias(f"in_{side}") for side in "ab")
     percent = settings.percent
 
     def join(rows: pa.Table) -> pa.Table:
@@ -227,7 +237,8 @@ def _join_cells(
         return pa.table(list(links), ["a", "b"])
 
     return (
-        tiled.join(visits, [*CELL, "tile"])
+        tiled.join(visits.hint("merge"), TILE)
+        .where(F.arrays_overlap("prefix", "shingles"))
         .select("a", "b", *sides, "node", "family", "group", "size", "shared", "prefix")
         .groupBy("a", "b")
         .applyInArrow(join, "a long, b long")
