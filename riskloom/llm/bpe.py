@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from riskloom.llm.execution import chunkwise, limit_arrow_batches
@@ -161,3 +162,24 @@ def decode_tokens(rows: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
     """
     limit_arrow_batches(rows.sparkSession)
     return rows.withColumn("decoded", chunkwise(tokenizer.decode, "string")("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
+    """Both steps in one Python worker per task, where chaining them would need two.
+
+    Also adds ``packed_ids``, the ids as little-endian 32-bit integers, for training shards.
+    """
+    types = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
+    encode, decode = tokenizer.encode, tokenizer.decode
+
+    def both(texts: pa.Array) -> pa.StructArray:
+        token_lists = encode(texts)
+        tokens = token_lists.flatten().to_numpy().astype("<u4")
+        packed = [ids.tobytes() for ids in np.split(tokens, list_offsets(token_lists))[1:-1]]
+        columns = [token_lists, pa.array(packed, pa.binary()), decode(token_lists)]
+        return pa.StructArray.from_arrays(columns, list(types))
+
+    limit_arrow_batches(docs.sparkSession)
+    fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
+    found = docs.withColumn("token_ids", chunkwise(both, f"struct<{fields}>")("text"))
+    return found.withColumns({name: F.col("token_ids")[name] for name in types})

@@ -1,23 +1,17 @@
 """Each operator applied to a whole table, with digests in place of bulky results."""
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.bpe import ByteTokenizer, decode_tokens, encode_texts
+from riskloom.llm.bpe import ByteTokenizer, encode_and_decode
 from riskloom.llm.class_model import fit_class_model, score_texts
 from riskloom.llm.corpus import in_fold, read_table
 from riskloom.llm.decontamination import find_leaks
-from riskloom.llm.execution import chunkwise
 from riskloom.llm.jaccard_join import link_components
 from riskloom.llm.language import fit_language_model, identify_languages
 from riskloom.llm.secret_scan import PATTERN_KINDS, fit_secret_model, labelled_tokens, scan_secrets
 from riskloom.llm.substring_dedup import remove_repeated_words
 from riskloom.llm.suffix_dedup import remove_repeated_bytes
-from riskloom.llm.texts import list_offsets
 from riskloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from riskloom.llm.vector_search import quantise, top_inner_products
 
@@ -55,22 +49,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _digest_ids(token_lists: pa.Array) -> pa.Array:
-    tokens, offsets = token_lists.flatten().to_numpy().astype("<u4"), list_offsets(token_lists)
-    digests = [hashlib.sha256(ids).hexdigest() for ids in np.split(tokens, offsets)[1:-1]]
-    return pa.array(digests, pa.string())
-
-
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Every document's number of tokens, with digests of the ids and of the text decoded again."""
-    tokenizer = ByteTokenizer(tokenizer_file)
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer)
-    return decode_tokens(encoded.select("doc_id", "token_ids"), tokenizer).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_and_decode(docs, ByteTokenizer(tokenizer_file)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        chunkwise(_digest_ids, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -8,7 +8,13 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from riskloom.llm.bpe import DEFAULT_FILE, ByteTokenizer, decode_tokens, encode_texts
+from riskloom.llm.bpe import (
+    DEFAULT_FILE,
+    ByteTokenizer,
+    decode_tokens,
+    encode_and_decode,
+    encode_texts,
+)
 from riskloom.session import small_table
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 from tests.support import rows_of
@@ -26,7 +32,12 @@ def library():
     return Tokenizer.from_file(str(FOLDER / DEFAULT_FILE))
 
 
-def test_texts_get_the_librarys_ids_and_come_back_whole(spark, tokenizer, library):
+def step_by_step(docs, tokenizer):
+    return decode_tokens(encode_texts(docs, tokenizer), tokenizer)
+
+
+@pytest.mark.parametrize("round_trip", [step_by_step, encode_and_decode])
+def test_texts_get_the_librarys_ids_and_come_back_whole(spark, tokenizer, library, round_trip):
     texts = [
         *ODD_TEXTS * 2,
         "I'LL say it's   here,\n\n\tisn't it?  1234567 ٣½ \x85\x1f᠎﻿ ",
@@ -35,7 +46,7 @@ def test_texts_get_the_librarys_ids_and_come_back_whole(spark, tokenizer, librar
         prose(random.Random(6), 50_000, "bb"),
     ]
     docs = documents(spark, ((at % 5 or None, text) for at, text in enumerate(texts)))
-    rows = rows_of(decode_tokens(encode_texts(docs, tokenizer), tokenizer))
+    rows = rows_of(round_trip(docs, tokenizer))
     assert len(rows) == len(texts)
     for row in rows:
         assert row["token_ids"] == library.encode(row["text"] or "", add_special_tokens=False).ids
@@ -59,8 +70,9 @@ def test_broken_and_unknown_ids_decode_as_by_the_library(spark, tokenizer, libra
     assert [row["decoded"] for row in rows_of(decode_tokens(rows, tokenizer))] == expected
 
 
-def test_an_empty_table_has_no_tokens(spark, tokenizer):
-    assert rows_of(decode_tokens(encode_texts(documents(spark, []), tokenizer), tokenizer)) == []
+@pytest.mark.parametrize("round_trip", [step_by_step, encode_and_decode])
+def test_an_empty_table_has_no_tokens(spark, tokenizer, round_trip):
+    assert rows_of(round_trip(documents(spark, []), tokenizer)) == []
 
 
 def test_other_kinds_of_tokenizer_are_refused():
