@@ -9,7 +9,7 @@ empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.bpe import ByteTokenizer, decode_tokens, encode_texts
+from riskloom.llm.bpe import ByteTokenizer, encode_and_decode
 from riskloom.llm.corpus import DOCUMENT_COLUMNS, read_table
 from riskloom.llm.decontamination import find_leaks
 from riskloom.llm.execution import store
@@ -73,9 +73,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty and has no tokens.
     """
-    tokenizer = ByteTokenizer()
-    decoded = decode_tokens(encode_texts(docs.select(*DOCUMENT_COLUMNS), tokenizer), tokenizer)
-    return decoded.select(
+    return encode_and_decode(docs.select(*DOCUMENT_COLUMNS), ByteTokenizer()).select(
         *(name for name in DOCUMENT_COLUMNS if name != "text"),
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
