@@ -5,11 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.sizes import measured_bytes
 from riskloom.operators.skew import SLICE, estimated_bytes, find_hot_groups
 
 BROADCAST_SETTING = "spark.riskloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
+# In memory a lookup may take this many times the limit. The smallest are not worth a job to check.
+EXPANSION_IN_MEMORY = 8
+UNMEASURED_SHARE = 1 / 32
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes, as stored, of the largest lookup that may be broadcast."""
@@ -17,23 +22,24 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a table is known to be within the broadcast limit."""
-    return estimated_bytes(lookup) <= broadcast_limit(lookup.sparkSession)
+    """Whether a table is within the broadcast limit, both as stored and once it is unpacked."""
+    stored, limit = estimated_bytes(lookup), broadcast_limit(lookup.sparkSession)
+    if stored > limit:
+        return False
+    is_tiny = stored <= UNMEASURED_SHARE * limit
+    return is_tiny or measured_bytes(lookup) <= EXPANSION_IN_MEMORY * limit
 
 
 def join_lookups(rows: DataFrame, keys: Sequence[str], *lookups: DataFrame) -> DataFrame:
     """Left-join lookups that have at most one row per key.
 
-    A lookup whose size is within ``broadcast_limit`` is broadcast. For the larger ones the rows are
-    shuffled, once for all of them, with each hot key salted over many tasks and only that key's
-    lookup row copied. Adaptive execution cannot be relied on for this, since it does not split a
-    join whose other side was just aggregated or de-duplicated.
+    Those that pass ``fits_broadcast`` are broadcast, and the others go through ``join_salted``.
     """
     keys = list(keys)
     small, large = [], []
     for lookup in lookups:
         (small if fits_broadcast(lookup) else large).append(lookup)
-    joined = _shuffle_join(rows, keys, large) if large else rows
+    joined = join_salted(rows, keys, *large) if large else rows
     for lookup in small:
         joined = joined.join(F.broadcast(lookup), keys, "left")
     return joined
@@ -55,11 +61,18 @@ def drop_matching(rows: DataFrame, keys: Sequence[str], unwanted: DataFrame) ->
     return mark_matching(rows, keys, unwanted, "_matches").where("NOT _matches").drop("_matches")
 
 
-def _shuffle_join(rows: DataFrame, keys: list[str], lookups: list[DataFrame]) -> DataFrame:
+def join_salted(rows: DataFrame, keys: list[str], *lookups: DataFrame) -> DataFrame:
+    """Left-join lookups that have at most one row per key, by one shuffle of the rows for all.
+
+    Each hot key is salted over many tasks, and only that key's lookup row is copied. Adaptive
+    execution cannot be relied on for this, since it does not split a join whose other side was
+    just aggregated or de-duplicated. Nor may the planner broadcast a lookup by its stored size.
+    """
     hot = find_hot_groups(rows, keys)
     if hot:
         rows, keys = hot.scatter(rows), [*keys, SLICE]
-        lookups = [hot.replicate(lookup) for lookup in lookups]
     for lookup in lookups:
-        rows = rows.join(lookup, keys, "left")
+        looks_small = estimated_bytes(lookup) <= broadcast_limit(rows.sparkSession)
+        copied = hot.replicate(lookup) if hot else lookup
+        rows = rows.join(copied.hint("merge") if looks_small else copied, keys, "left")
     return rows.drop(SLICE)

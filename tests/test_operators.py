@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import claims as claims_module
 from riskloom.operators.claims import refused_claimants
-from riskloom.operators.lookups import drop_matching, join_lookups, keep_matching
+from riskloom.operators.lookups import BROADCAST_SETTING, drop_matching, join_lookups, keep_matching
 from riskloom.operators.missing import count_nulls, fill_with_means
 from riskloom.operators.picking import first_few_per_key
 from riskloom.operators.running import ROW_COUNT, Total, running_totals
-from riskloom.operators.skew import SLICE, SLICE_ROWS_SETTING, find_hot_groups
+from riskloom.operators.sizes import measured_bytes
+from riskloom.operators.skew import SLICE, SLICE_ROWS_SETTING, estimated_bytes, find_hot_groups
 from riskloom.operators.summaries import exact_summary
 from riskloom.operators.trailing import trailing_totals
+from riskloom.scratch import materialise
 from riskloom.session import small_table
 from tests.support import assert_same_rows, by_key, configured, physical_plan, rows_of
 
@@ -216,3 +218,19 @@ def test_means_are_not_truncated_and_not_invented(spark):
     rows = small_table(spark, zip([1, 2, None], itertools.repeat(None)), "a int, b int")
     filled = rows_of(fill_with_means(rows, ["a", "b"]))
     assert [(row["a"], row["b"]) for row in filled] == [(1.0, None), (2.0, None), (1.5, None)]
+
+
+def test_rows_are_measured_with_all_that_they_hold(spark):
+    schema = "id long, name string, parts array<struct<tag: string>>"
+    full, hollow = (1, "né", [{"tag": "abc"}, None]), (None, None, None)
+    sizes = [measured_bytes(small_table(spark, rows, schema)) for rows in ([], [hollow], [full])]
+    assert sizes == [0, 48, 48 + 3 + (8 + 8 + 3) + 8]
+
+
+@pytest.mark.parametrize("width, join", [(1, "BroadcastHashJoin"), (5000, "SortMergeJoin")])
+def test_a_lookup_that_only_compresses_well_is_not_broadcast(spark, width, join):
+    lookup = materialise(spark.range(2000).withColumn("text", F.repeat(F.lit("x"), width)))
+    with configured(spark, {BROADCAST_SETTING: str(estimated_bytes(lookup))}):
+        joined = join_lookups(spark.range(3000), ["id"], lookup)
+        assert join in physical_plan(joined)
+        assert tuple(joined.agg(F.count("*"), F.count("text")).first()) == (3000, 2000)
