@@ -10,10 +10,11 @@ rest. Cells that share a prefix shingle are then joined in tiles of bounded size
 linked cell needs no join with itself, which is what keeps a crowd from costing its square.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.execution import store
 from riskloom.llm.shingle_sets import ordered_sets
 from riskloom.llm.tile_join import similar_members, spanning_links
-from riskloom.operators.lookups import drop_matching, join_lookups, keep_matching
+from riskloom.operators.lookups import drop_matching, join_lookups, join_salted, keep_matching
 from riskloom.scratch import intermediate_path, short_lived_intermediates
 
 CELL = ["leader", "linked"]
@@ -73,7 +74,7 @@ def link_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
         leaders = members.where("linked AND node != leader").selectExpr("leader AS node").distinct()
         roots = connected_components(links.union(families.join(leaders, "node", "left_semi")))
 
-        classes = texts.drop("text", "bytes").join(sets.select("node", "size"), "node")
+        classes = texts.drop("text", "bytes", "copies").join(sets.select("node", "size"), "node")
         classes = classes.join(families, "node", "left")
         classes = classes.withColumn("node", F.coalesce("family", "node"))
         classes = join_lookups(classes, ["node"], roots)
@@ -118,10 +119,37 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
         return store(pairs, pairs_path)
 
 
+def count_links(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """For each row: doc_id, digest and n_links, the number of other rows that it links with.
+
+    Copies and repeated rows count, and a null or wordless text has 0. Links are added up inside
+    each pair of tiles and never listed, but every two texts of a crowd have to be compared.
+    """
+    spark = docs.sparkSession
+    rows = store(docs.select("doc_id", text_digest().alias("digest")))
+    counts_path = intermediate_path(spark)
+    with short_lived_intermediates(spark):
+        texts, sets = _distinct_sets(docs, settings)
+        members = store(_in_cells(sets, settings).join(texts.select("node", "copies"), "node"))
+        tallies = _join_cells(members, settings, _tally, within_linked=True, carried=["copies"])
+        others = tallies.groupBy(F.col("a").alias("node")).agg(F.sum("b").alias("others"))
+        counts = (
+            texts.join(sets, "node")
+            .join(others, "node", "left")
+            .selectExpr("digest", "IF(size > 0, copies - 1, 0) + zeroifnull(others) AS n_links")
+        )
+        counts = store(counts, counts_path)
+    return join_lookups(rows, ["digest"], counts).select("doc_id", "digest", "n_links")
+
+
 def _distinct_sets(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
     texts = store(
         docs.groupBy(text_digest().alias("digest"))
-        .agg(F.min("doc_id").alias("first_id"), F.first("text").alias("text"))
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.count("*").alias("copies"),
+            F.first("text").alias("text"),
+        )
         .withColumns({"node": F.monotonically_increasing_id(), "bytes": F.octet_length("text")})
     )
     return texts, store(ordered_sets(texts, settings.shingle_words, settings.shard_bytes))
@@ -176,9 +204,9 @@ def _follow_leaders(members: DataFrame, settings: JoinSettings, standing: Column
     leading = members.selectExpr("node AS leader", "size AS leader_size", "shared AS leader_shared")
     common = F.size(F.array_intersect("shared", "leader_shared")).cast("long")
     similar = 100 * common >= settings.percent * (F.col("size") + F.col("leader_size") - common)
-    # The sets of near copies compress so well that their stored size is no bound for a broadcast.
+    # A whole crowd follows one leader, so its followers are spread over many tasks.
     return store(
-        followers.join(leading.hint("merge"), "leader")
+        join_salted(followers, ["leader"], leading)
         .withColumn("linked", (F.col("node") == F.col("leader")) | similar)
         .drop("leader_size", "leader_shared")
     )
@@ -217,11 +245,15 @@ def _tile_pairs(tiled: DataFrame, settings: JoinSettings, within_linked: bool) -
 
 
 def _join_cells(
-    members: DataFrame, settings: JoinSettings, report: Callable, within_linked: bool
+    members: DataFrame,
+    settings: JoinSettings,
+    report: Callable,
+    within_linked: bool,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Nodes ``a`` and ``b``: what ``report`` makes of the links in each pair of tiles.
+    """Columns ``a`` and ``b``: what ``report`` makes of the links in each pair of tiles.
 
-    Only the members that hold one of a pair's shingles are sent to it.
+    Only the members that hold one of a pair's shingles are sent to it, with ``carried`` columns.
     """
     cells = store(members.groupBy(*CELL).agg(_tiles(settings)))
     tile = F.pmod(F.xxhash64("node"), "tiles")
@@ -239,7 +271,7 @@ def _join_cells(
     return (
         tiled.join(visits.hint("merge"), TILE)
         .where(F.arrays_overlap("prefix", "shingles"))
-        .select("a", "b", *sides, "node", "family", "group", "size", "shared", "prefix")
+        .select("a", "b", *sides, "node", "family", "group", "size", "shared", "prefix", *carried)
         .groupBy("a", "b")
         .applyInArrow(join, "a long, b long")
     )
@@ -249,7 +281,21 @@ def _spanning(left: pa.Table, right: pa.Table, rows, columns):
     return spanning_links(left["family"].to_numpy()[rows], right["family"].to_numpy()[columns])
 
 
+def _once(left: pa.Table, right: pa.Table, rows, columns):
+    """The links without their mirror images, which a tile finds when it is joined with itself."""
+    ascending = left["node"].to_numpy()[rows] < right["node"].to_numpy()[columns]
+    once = ascending | ~left["in_b"].to_numpy()[rows]
+    return rows[once], columns[once]
+
+
 def _every(left: pa.Table, right: pa.Table, rows, columns):
-    first, second = left["node"].to_numpy()[rows], right["node"].to_numpy()[columns]
-    once = (first < second) | ~left["in_b"].to_numpy()[rows]
-    return first[once], second[once]
+    rows, columns = _once(left, right, rows, columns)
+    return left["node"].to_numpy()[rows], right["node"].to_numpy()[columns]
+
+
+def _tally(left: pa.Table, right: pa.Table, rows, columns):
+    rows, columns = _once(left, right, rows, columns)
+    of_left = np.bincount(rows, right["copies"].to_numpy()[columns], len(left))
+    of_right = np.bincount(columns, left["copies"].to_numpy()[rows], len(right))
+    nodes, links = np.append(left["node"], right["node"]), np.append(of_left, of_right)
+    return nodes[links > 0], links[links > 0].astype(np.int64)

@@ -1,13 +1,14 @@
 """The similarity join finds the links and components that comparing all pairs would."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from riskloom.llm import jaccard_join
 from riskloom.llm.components import connected_components
-from riskloom.llm.jaccard_join import JoinSettings, link_components, similar_pairs
+from riskloom.llm.jaccard_join import JoinSettings, count_links, link_components, similar_pairs
 from riskloom.session import small_table
 from tests.llm.made_up import ODD_TEXTS, ascii_lower, documents, edited, prose, split_words, words
 from tests.support import assert_same_rows
@@ -73,6 +74,13 @@ def test_every_link_between_different_texts_is_listed_once(spark):
     assert sorted(map(tuple, found.select("doc_id", "other_id").collect())) == all_links(texts)
 
 
+@pytest.mark.parametrize("rows", [similar_rows(), []], ids=["odd rows", "no rows"])
+def test_each_row_counts_the_rows_that_it_links_with(spark, rows):
+    links = Counter(at for pair in all_links([text for _, text in rows]) for at in pair)
+    expected = [{"doc_id": doc_id, "n_links": links[at]} for at, (doc_id, _) in enumerate(rows)]
+    assert_same_rows(count_links(documents(spark, rows), SMALL_TASKS).drop("digest"), expected)
+
+
 def test_a_crowd_of_near_copies_is_not_joined_with_itself(spark, monkeypatch):
     counts, tile_pairs = [], jaccard_join._tile_pairs
 
