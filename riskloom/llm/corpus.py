@@ -28,8 +28,9 @@ def balanced_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     given as ``draw``, so the choice does not depend on how the table is partitioned.
     """
     rows = rows.dropna(subset=["label", key])
-    counts = dict(rows.groupBy("label").count().collect())
     rows = rows.withColumn("draw", F.pmod(F.xxhash64(key), F.lit(DRAW_RANGE)))
+    # Keys are counted and not rows, since most rows of a label may be copies of a few.
+    counts = dict(rows.groupBy("label").agg(F.approx_count_distinct("draw")).collect())
     if not counts:
         return rows
     quota = max(1, size // len(counts))

@@ -67,6 +67,12 @@ def test_a_sample_is_bounded_balanced_and_the_same_in_any_layout(spark):
     assert Counter(row["label"] for row in one.values()) == {"a": 20, "b": 9}
 
 
+def test_a_label_that_is_mostly_copies_still_gets_its_share(spark):
+    columns = "IF(id < 90000, id % 7, id) AS key", "IF(id < 90000, 'copied', 'varied') AS label"
+    sample = balanced_sample(spark.range(100_000).selectExpr(*columns), "key", 10)
+    assert Counter(row["label"] for row in rows_of(sample)) == {"copied": 5, "varied": 5}
+
+
 def labels(spark, rows):
     return with_clashing_columns(small_table(spark, rows, "doc_id long, toxic int"))
 
