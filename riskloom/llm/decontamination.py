@@ -180,15 +180,14 @@ def find_leaks(
     windows = store(_item_windows(items, sizes))
     parts = math.ceil((window_count or 1) * (64 + settings.blocks) / settings.index_rows)
     part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
-    candidates = reduce(
-        DataFrame.unionByName,
-        (_candidates(docs, windows.where(part == n), sizes, settings) for n in range(parts)),
-    )
+    searches = (_candidates(docs, windows.where(part == n), sizes, settings) for n in range(parts))
+    # Each part is stored before the next begins. In one query all their indexes would be in use.
+    candidates = reduce(DataFrame.unionByName, map(store, searches))
 
     similarity = let(_shingles(F.col("passage"), settings.shingle_words), _share_of_weight)
     best = F.min(F.struct((-similarity).alias("negated"), "distance", "start"))
     return (
-        join_lookups(store(candidates), ["item"], store(_weighted_items(items, count, settings)))
+        join_lookups(candidates, ["item"], store(_weighted_items(items, count, settings)))
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(best.alias("best"))
         .selectExpr("doc_id", "text_hash", "item_id", "-best.negated AS similarity", "best.start")

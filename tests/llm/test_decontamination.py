@@ -6,11 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.llm import decontamination
 from riskloom.llm.decontamination import LeakSettings, find_leaks
 from riskloom.llm.simhash import block_keys, nearby_block_keys, window_fingerprints
 from riskloom.session import small_table
 from tests.llm.made_up import ODD_TEXTS, documents, edited, prose, with_clashing_columns
-from tests.support import by_key, rows_of
+from tests.support import by_key, physical_plan, rows_of
 
 
 def benchmark(spark, rows):
@@ -64,6 +65,20 @@ def test_copies_of_any_length_are_found_at_any_offset(spark, settings):
     assert {row["similarity"] for row in found.values()} == {1}
 
 
+def test_a_large_benchmark_is_broadcast_one_part_at_a_time(spark, monkeypatch):
+    plans, store = [], decontamination.store
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return store(rows)
+
+    monkeypatch.setattr(decontamination, "store", recording)
+    rows = [(1, prose(random.Random(28), 12))]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, rows), LeakSettings(index_rows=150))
+    indexes = [plan.count("BroadcastHashJoin [key") for plan in plans]
+    assert (leaks.count(), max(indexes), sum(indexes)) == (1, 1, 3)
+
+
 def test_lightly_edited_copies_are_found_and_heavily_edited_ones_are_not(spark):
     rng = random.Random(15)
     items = [prose(rng, rng.randrange(30, 60)) for _ in range(100)]
