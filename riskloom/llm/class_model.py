@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.execution import Columns, chunkwise, map_chunks, map_partitions, store
 from riskloom.llm.texts import Bytes, Words, as_lists, chunks, list_offsets, offsets_of, owners_of
 from riskloom.llm.word_classes import class_bigrams, exchange_classes
+from riskloom.operators.lookups import join_salted
 
 END = "\n"
 UNIGRAM_SMOOTHING = 0.1
@@ -216,10 +217,10 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     scored = map_chunks(docs.select("doc_id", "text"), model.scorer, schema, TOKEN_CHUNK_BYTES)
     partial_sums = store(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    # No frequent training word is left here. Adaptive execution splits any other that is hot.
+    # A word can still be hot here, if it is very long or was rare in training.
     rare_words = partial_sums.select("row", F.explode("rare").alias("word"))
     rare_sums = (
-        rare_words.join(model.vocabulary, "word", "left")
+        join_salted(rare_words, ["word"], model.vocabulary)
         .groupBy("row")
         .agg(
             F.count_if(F.isnull("count")).alias("unseen"),

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from riskloom.llm.class_model import END, ClassSettings, fit_class_model, score_texts
 from tests.llm.made_up import ODD_TEXTS, ascii_lower, documents, split_words, words
-from tests.support import assert_same_rows, by_key, rows_of
+from tests.support import assert_same_rows, by_key, physical_plan, rows_of
 
 FEW_COMMON_WORDS = ClassSettings(classes=6, clustered_words=30, common_words=60)
 
@@ -59,6 +60,12 @@ def test_scores_are_sums_over_all_tokens(spark, like_a_cluster, training_texts,
     assert_same_rows(score_texts(documents(spark, rows), model), [expected(*row) for row in rows])
 
 
+def test_a_word_that_is_hot_only_in_the_scored_texts_is_salted(spark, like_a_cluster, model):
+    scored = score_texts(documents(spark, enumerate(["unseen unseen"] * 200)), model)
+    assert re.search(r"hashpartitioning\(word#\d+, _slice", physical_plan(scored))
+    assert [(row["n_tokens"], row["n_known"]) for row in rows_of(scored)] == [(3, 1)] * 200
+
+
 def test_the_known_words_leave_some_probability_for_unseen_ones(model):
     vocabulary, scorer = model.vocabulary.toArrow(), model.scorer
     classes = scorer.classes[scorer.units.of(vocabulary["word"].combine_chunks())]
