@@ -7,7 +7,9 @@ A crowd of near copies would still give a pair for every two of its groups. So e
 paired with a leader: of all groups that share a prefix shingle with it, the one with the least text
 of its own. The followers of a leader form two cells, those who prove to be linked with it and the
 rest. Cells that share a prefix shingle are then joined in tiles of bounded size. For components, a
-linked cell needs no join with itself, which is what keeps a crowd from costing its square.
+linked cell needs no join with itself, which is what keeps a crowd from costing its square. Texts
+that share a template but have too much of their own are told apart, cell by cell, by where in their
+sets the template starts (the positional filter of Xiao, Wang, Lin and Yu, 2008).
 """
 
 from collections.abc import Callable, Sequence
@@ -31,6 +33,10 @@ TILE = [*CELL, "tile"]
 ELECTIONS = 3
 TILES_WORTH_AN_ELECTION = 8
 
+# What is kept of the sets that hold a shingle: the range of their sizes, the fewest shingles that
+# come before it, and the most that are left from it on.
+EXTENT = {"least": F.min, "most": F.max, "passed": F.min, "rest": F.max}
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -212,17 +218,30 @@ def _follow_leaders(members: DataFrame, settings: JoinSettings, standing: Column
     )
 
 
+def _may_link(a: Column, b: Column, percent: int) -> Column:
+    """Whether sets within these two extents can link, if the shingle is the first they share."""
+    smaller, larger = F.least(a["most"], b["most"]), F.greatest(a["least"], b["least"])
+    common = F.least(a["rest"], b["rest"])
+    union = common + a["passed"] + b["passed"]
+    return (100 * smaller >= percent * larger) & (100 * common >= percent * union)
+
+
 def _tile_pairs(tiled: DataFrame, settings: JoinSettings, within_linked: bool) -> DataFrame:
-    """The tiles ``a`` and ``b`` that hold the same prefix ``shingles`` at sizes that may link.
+    """The tiles ``a`` and ``b``, with the prefix ``shingles`` through which their sets may link.
 
-    A tile first meets whole cells, so the tiles of a linked cell are never paired to be discarded.
+    A tile first meets whole cells, so the tiles of a crowd are never paired to be discarded.
     """
+    extent = [bound(name).alias(name) for name, bound in EXTENT.items()]
+    own = (F.col("size") - F.size("shared")).alias("own")
     postings = store(
-        tiled.select(*TILE, "size", F.explode("prefix").alias("shingle"))
+        tiled.select(*TILE, "size", own, "prefix")
+        .selectExpr("*", "posexplode(prefix) AS (place, shingle)")
+        .selectExpr("*", "size AS least", "size AS most", "own + place AS passed")
+        .withColumn("rest", F.col("size") - F.col("passed"))
         .groupBy("shingle", *TILE)
-        .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.count("*").alias("sets"))
+        .agg(*extent, F.count("*").alias("sets"))
     )
-    holders = store(postings.select("shingle", *CELL).distinct())
+    holders = store(postings.groupBy("shingle", *CELL).agg(F.struct(*extent).alias("whole")))
     a = postings.select("shingle", F.struct("*").alias("a"))
     b = postings.select("shingle", *CELL, F.struct("*").alias("b"))
 
@@ -232,13 +251,13 @@ def _tile_pairs(tiled: DataFrame, settings: JoinSettings, within_linked: bool) -
     own_cell, cell = named("a", CELL), F.struct(*CELL)
     joins_itself = ~F.col("linked") | F.lit(within_linked)
     first, second = named("a", TILE), named("b", TILE)
-    smaller, larger = F.least("a.most", "b.most"), F.greatest("a.least", "b.least")
     return (
         a.join(holders, "shingle")
         .where((own_cell < cell) | ((own_cell == cell) & joins_itself))
+        .where(_may_link(F.col("a"), F.col("whole"), settings.percent))
         .join(b, ["shingle", *CELL])
         .where((first < second) | ((first == second) & (F.col("a.sets") > 1)))
-        .where(100 * smaller >= settings.percent * larger)
+        .where(_may_link(F.col("a"), F.col("b"), settings.percent))
         .groupBy(first.alias("a"), second.alias("b"))
         .agg(F.collect_list("shingle").alias("shingles"))
     )

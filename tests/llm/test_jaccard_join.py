@@ -81,7 +81,9 @@ def test_each_row_counts_the_rows_that_it_links_with(spark, rows):
     assert_same_rows(count_links(documents(spark, rows), SMALL_TASKS).drop("digest"), expected)
 
 
-def test_a_crowd_of_near_copies_is_not_joined_with_itself(spark, monkeypatch):
+@pytest.fixture
+def tile_pair_counts(monkeypatch):
+    """How many pairs of tiles each join compares."""
     counts, tile_pairs = [], jaccard_join._tile_pairs
 
     def counted(*arguments):
@@ -90,11 +92,31 @@ def test_a_crowd_of_near_copies_is_not_joined_with_itself(spark, monkeypatch):
         return pairs
 
     monkeypatch.setattr(jaccard_join, "_tile_pairs", counted)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_not_joined_with_itself(spark, tile_pair_counts):
     rng = random.Random(3)
     original = prose(rng, 120)
     docs = documents(spark, ((at, edited(rng, original, 1)) for at in range(600)))
     assert {row.component_id for row in link_components(docs, SMALL_TASKS).collect()} == {0}
-    assert counts[0] < 600
+    assert tile_pair_counts[0] < 600
+
+
+def test_texts_that_only_share_a_template_are_not_compared(spark, tile_pair_counts):
+    rng = random.Random(26)
+    template = prose(rng, 100)
+    # Any two have a similarity of 96 / 130, just below the threshold.
+    docs = documents(spark, ((at, f"{template} page{at} {prose(rng, 16)}") for at in range(600)))
+    assert link_components(docs, SMALL_TASKS).where("component_id = doc_id").count() == 600
+    assert tile_pair_counts == [0]
+
+
+def test_links_through_a_template_are_kept_up_to_the_very_threshold(spark):
+    template = prose(random.Random(27), 100)
+    texts = [" ".join([template, *(f"{at}.{n}" for n in range(at // 2))]) for at in range(1, 70)]
+    found = similar_pairs(documents(spark, enumerate(texts)), JoinSettings(tile_rows=1))
+    assert sorted(map(tuple, found.select("doc_id", "other_id").collect())) == all_links(texts)
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
