@@ -76,10 +76,10 @@ def load_files(
     """Create the declared tables if absent, and load each new delivery wholly or not at all.
 
     A file is rejected for a ``bad_header``, for any ``bad_line``, or for a ``repeated_key``: one
-    that stands twice in it, or in a file loaded before it. One that is not named as a delivery is
-    ``unrecognised``. Returns one row for every file ever met, with its ``status`` and the size of
-    its table. With ``conform``, the files are first rewritten into the warehouse's ``conformed``
-    folder and loaded from there.
+    that stands twice in it, or in a file loaded before it. One that is not named as a delivery, or
+    has no byte yet, is ``unrecognised``. Returns one row for every file ever met, with its
+    ``status`` and the size of its table. With ``conform``, the files are first rewritten into the
+    warehouse's ``conformed`` folder and loaded from there.
 
     Faults are stored first, then rows and then the log, and each names its file. So a run that
     follows a stop between them recognises those files and stores nothing twice.

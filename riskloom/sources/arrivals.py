@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom import files
 from riskloom.scratch import materialise
 from riskloom.sources.declared import Declarations
-from riskloom.sources.deliveries import list_landing, read_deliveries
+from riskloom.sources.deliveries import empty_files, list_landing, read_deliveries
 from riskloom.sources.stored import StoredTable
 
 REGISTER_SCHEMA = "table_name string, file_id bigint, named_id bigint, stamp bigint, path string"
@@ -24,7 +24,7 @@ class Arrivals:
 
     A file whose size or time of writing has changed is a new delivery. A delivery gets the id in
     its name, or the next one after all of its table's ids if that is taken. ``strays`` are the
-    files that are not named as a delivery for any of the declared tables.
+    files that are not named as a delivery for any of the declared tables, and those of zero bytes.
     """
 
     def __init__(
@@ -33,7 +33,8 @@ class Arrivals:
         listing = list_landing(spark, landing_dir).withColumnRenamed("file_id", "named_id")
         is_delivery = F.col("table_name").isin(*declared)
         in_warehouse = F.col("path").startswith(f"{files.qualified(spark, warehouse_dir)}/")
-        self.strays = listing.where(~is_delivery & ~in_warehouse).select("path")
+        misnamed = listing.where(~is_delivery).select("path")
+        self.strays = misnamed.union(empty_files(listing)).where(~in_warehouse)
         self._parts = listing.where(is_delivery)
 
         register = delivery_register(spark, warehouse_dir)

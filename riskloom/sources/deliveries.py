@@ -8,6 +8,7 @@ folder with one file in it, as Spark writes them. Delivered files are only ever
 """
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +44,14 @@ def list_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     return named.select("path", *_FILE, stamp.alias("stamp"))
 
 
+def empty_files(listing: DataFrame) -> DataFrame:
+    """The ``path`` of each file of zero bytes, which ``list_landing`` found but has no row for."""
+    # Spark holds these names in this process anyway. They are URIs, and the rows have plain paths.
+    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in listing.inputFiles()]
+    found = small_table(listing.sparkSession, paths, "path string")
+    return found.join(listing, "path", "left_anti")
+
+
 def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines of all delivered files, under the ids in their names."""
     return number_lines(_with_source(spark.read.options(**_READ_OPTIONS).text(landing_dir)))
