@@ -13,7 +13,11 @@ LARGEST_SCORE = 2**63 - 2**20
 
 def inner_products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Exact scores, held at plus or minus ``LARGEST_SCORE`` where 64 bits would overflow."""
-    rough = queries.astype(float) @ points.T
+    left, right = queries.astype(float), points.T.astype(float)
+    rough = left @ right
+    # Products of floats are much faster than those of integers, and exact while all sums are small.
+    if np.abs(left).sum(axis=1).max() * np.abs(right).max() < EXACT_BELOW:
+        return rough.astype(np.int64)
     held = np.where(rough < 0, -LARGEST_SCORE, LARGEST_SCORE)
     return np.where(np.abs(rough) < LARGEST_SCORE, queries @ points.T, held)
 

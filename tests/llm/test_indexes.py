@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.llm.fm_index import FMIndex, WaveletTree
-from riskloom.llm.kd_tree import LAST_ID, LOWEST_SCORE, KDTree
+from riskloom.llm.kd_tree import LAST_ID, LOWEST_SCORE, KDTree, inner_products
 from riskloom.llm.suffix_sorting import adjacent_common_prefixes, two_stage_suffix_array
 from riskloom.llm.texts import Bytes, Words, chunks
 from riskloom.llm.tile_join import spanning_links
@@ -117,6 +117,14 @@ def test_equal_vectors_do_not_make_a_tree_open_all_leaves():
     assert opened < 0.05
 
 
+def test_scores_are_exact_on_both_sides_of_what_floats_can_hold():
+    rng = np.random.default_rng(5)
+    for bits in range(1, 31):
+        queries, points = rng.integers(-(2**bits), 2**bits, (2, 9, 7))
+        exact = queries.astype(object) @ points.T.astype(object)
+        assert inner_products(queries, points).tolist() == exact.tolist()
+
+
 def test_links_are_reduced_to_stars():
     nodes, roots = spanning_links(np.array([9, 8, 7, 20, 5]), np.array([8, 7, 3, 30, 5]))
     assert dict(zip(nodes, roots)) == {7: 3, 8: 3, 9: 3, 30: 20}
