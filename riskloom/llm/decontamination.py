@@ -1,9 +1,10 @@
 """Finding benchmark items inside documents by SimHash, in Spark SQL alone.
 
-Windows about as long as the items slide over each text. Their 64-bit fingerprints are cut into
-blocks and looked up in an index of the items' own windows, which holds each block with all its
-one-bit changes. Two fingerprints within the radius differ by at most one bit in some block, so
-none is missed. Each hit is then checked exactly, on weighted word shingles.
+Windows slide over each text, short enough to fit into what a leak has to keep of an item in one
+piece. Their 64-bit fingerprints are cut into blocks and looked up in an index of the items' own
+windows, which holds each block with all its one-bit changes. Two fingerprints within the radius
+differ by at most one bit in some block, so none is missed. Each hit is then checked exactly, on
+weighted word shingles.
 """
 
 import math
@@ -18,9 +19,12 @@ from riskloom.llm.execution import store
 from riskloom.llm.simhash import block_keys, nearby_block_keys, window_fingerprints
 from riskloom.operators.lookups import join_lookups
 
-# Odd, so that no bit's vote is tied. An item gets the longest size that it holds at every offset.
+# Odd, so that no bit's vote is tied. An item gets the longest size that each of its leaks holds.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 LONGEST_COMMON_WORD = 3
+ITEM_COLUMNS = ("item", "item_words", "offset")
+# Sums of weights are rounded, which must not lose a passage that is exactly at the threshold.
+ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -103,6 +107,35 @@ def _weighted_items(items: DataFrame, count: int, settings: LeakSettings) -> Dat
     )
 
 
+def _fewest_shingles(share: float) -> Column:
+    """How many shingles it takes, the heaviest first, to hold a share of an item's weight."""
+
+    def repeated(part: Column) -> Column:
+        return F.array_repeat(part["weight"], F.size(part["shingles"]))
+
+    def take(done: Column, weight: Column) -> Column:
+        count = done["count"] + (done["missing"] > 0).cast("int")
+        return F.struct((done["missing"] - weight).alias("missing"), count.alias("count"))
+
+    weights = F.reverse(F.flatten(F.transform("by_weight", repeated)))
+    total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+    nothing = F.struct((total * (share - ROUNDING)).alias("missing"), F.lit(0).alias("count"))
+    return F.greatest(F.aggregate(weights, nothing, take)["count"], F.lit(1))
+
+
+def _window_size(settings: LeakSettings) -> Column:
+    """The longest window that lies, at every offset, in an unbroken run of any leak of the item.
+
+    Each break costs the shingles across it. So the shingles that a leak can do without bound the
+    number of its runs, and the longest run has at least an even share of the others.
+    """
+    overlap, needed = settings.shingle_words - 1, _fewest_shingles(settings.similarity)
+    runs = F.floor((F.size("words") - overlap - needed) / overlap) + 1
+    room = F.ceil(needed / runs) + overlap - settings.stride
+    sizes = F.array(*map(F.lit, WINDOW_SIZES))
+    return let(room, lambda most: F.array_max(F.filter(sizes, lambda size: size <= most)))
+
+
 def _item_windows(items: DataFrame, sizes: list[int]) -> DataFrame:
     described = items.select(
         "item", "features", F.size("words").alias("item_words"), F.col("size").alias("own_size")
@@ -117,12 +150,19 @@ def _item_windows(items: DataFrame, sizes: list[int]) -> DataFrame:
 def _candidates(docs: DataFrame, windows: DataFrame, sizes: list[int], settings: LeakSettings):
     """The item-sized passage around each window that is within the radius of an item's window."""
     size, fingerprint = F.col("size"), F.col("fingerprint")
-    index = windows.select(
+    entries = windows.select(
         F.explode(nearby_block_keys(fingerprint, size, settings.blocks)).alias("key"),
-        fingerprint.alias("item_fingerprint"),
-        "item",
-        "item_words",
-        "offset",
+        F.struct("fingerprint", "item", "item_words", "offset").alias("entry"),
+    )
+    # A key's fingerprints lie side by side, which is much faster to scan than a row for each.
+    index = (
+        entries.groupBy("key")
+        .agg(F.collect_list("entry").alias("entries"))
+        .selectExpr(
+            "key",
+            "entries.fingerprint AS fingerprints",
+            *(f"entries.{name} AS {name}" for name in ITEM_COLUMNS),
+        )
     )
     tokenised = _with_features(words_of(F.col("text")))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), tokenised)
@@ -130,7 +170,12 @@ def _candidates(docs: DataFrame, windows: DataFrame, sizes: list[int], settings:
         "key", F.explode(block_keys(fingerprint, size, settings.blocks))
     )
     distance = F.bit_count(fingerprint.bitwiseXOR(F.col("item_fingerprint")))
-    hits = probes.join(F.broadcast(index), "key").where(distance <= settings.radius)
+    hits = (
+        probes.join(F.broadcast(index), "key")
+        .select("*", F.posexplode("fingerprints").alias("entry", "item_fingerprint"))
+        .where(distance <= settings.radius)
+        .withColumns({name: F.col(name)[F.col("entry")] for name in ITEM_COLUMNS})
+    )
 
     aligned, margin = F.col("start") - F.col("offset"), settings.shingle_words
     first = F.greatest(aligned - margin, F.lit(0))
@@ -156,13 +201,12 @@ def find_leaks(
 ) -> DataFrame:
     """One row per text and item in it: doc_id, text_hash, item_id, similarity, start (a word).
 
-    A word-for-word copy is always found, anywhere in a text of any length; an edited one if a
-    window stays within the radius. Null and empty texts, and items shorter than a shingle, match
-    nothing. Repeated rows count once, null ids are carried along, and of equally similar passages
-    the one with the closest fingerprints and then the first is given.
+    A copy is found anywhere in a text of any length, whether whole, cut off, or with words changed,
+    added or left out, if the item-sized passage around it reaches the similarity. Null and empty
+    texts, and items shorter than a shingle, match nothing. Repeated rows count once, null ids are
+    carried along, and of equally similar passages the one with the closest fingerprints and then
+    the first is given.
     """
-    room = F.size("features") - settings.stride + 1
-    fitting = F.filter(F.array(*map(F.lit, WINDOW_SIZES)), lambda size: size <= room)
     sections = let(words_of(F.col("text")), lambda words: _sections(words, settings.section_words))
     items = store(
         benchmark.select("item_id", "text")
@@ -170,10 +214,13 @@ def find_leaks(
         .select("item_id", F.explode(sections).alias("section"))
         .select("item_id", _with_features(F.col("section")))
         .where(F.size("words") >= settings.shingle_words)
-        .withColumns({"size": F.array_max(fitting), "item": F.monotonically_increasing_id()})
+        .withColumn("item", F.monotonically_increasing_id())
     )
-    count, window_count, sizes = items.agg(
-        F.count("*"), F.sum(F.size("features") - F.col("size") + 1), F.collect_set("size")
+    weighted = store(_weighted_items(items, items.count(), settings))
+    sized = join_lookups(items, ["item"], weighted.drop("item_id"))
+    items = store(sized.select("item", "words", "features", _window_size(settings).alias("size")))
+    window_count, sizes = items.agg(
+        F.sum(F.size("features") - F.col("size") + 1), F.collect_set("size")
     ).first()
     sizes = sorted(sizes) or [WINDOW_SIZES[0]]
 
@@ -187,10 +234,10 @@ def find_leaks(
     similarity = let(_shingles(F.col("passage"), settings.shingle_words), _share_of_weight)
     best = F.min(F.struct((-similarity).alias("negated"), "distance", "start"))
     return (
-        join_lookups(candidates, ["item"], store(_weighted_items(items, count, settings)))
+        join_lookups(candidates, ["item"], weighted)
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(best.alias("best"))
         .selectExpr("doc_id", "text_hash", "item_id", "-best.negated AS similarity", "best.start")
         .withColumn("start", F.greatest("start", F.lit(0)))
-        .where(F.col("similarity") >= settings.similarity)
+        .where(F.col("similarity") >= settings.similarity - ROUNDING)
     )

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,35 @@ def signed(bits: int) -> int:
     return (bits + 2**63) % 2**64 - 2**63
 
 
+def contained(texts: list[str], items: list[str]) -> dict[tuple[int, int], float]:
+    """The share of an item's weight in a text, for all pairs that reach the threshold."""
+
+    def shingles(text: str) -> set[tuple]:
+        words = text.split()
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    wanted = [shingles(item) for item in items]
+    holders = Counter(shingle for own in wanted for shingle in own)
+
+    def weight(some: set[tuple]) -> float:
+        return math.fsum(math.log1p(len(items) / holders[shingle]) for shingle in some)
+
+    return {
+        (doc_id, item_id): share
+        for doc_id, held in enumerate(map(shingles, texts))
+        for item_id, own in enumerate(wanted)
+        if round(share := weight(own & held) / weight(own), 12) >= 0.75
+    }
+
+
+def assert_leaks_are_those_of_all_pairs(spark, texts: list[str], items: list[str]):
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    found = {key: row["similarity"] for key, row in by_key(leaks, "doc_id", "item_id").items()}
+    expected = contained(texts, items)
+    assert len(found) == len(expected) > 0
+    assert found == pytest.approx(expected)
+
+
 def test_a_fingerprint_is_the_majority_of_each_bit(spark):
     rng, sizes = random.Random(12), [1, 5, 11, 23, 63]
     features = [signed(rng.getrandbits(64)) for _ in range(70)]
@@ -89,6 +119,36 @@ def test_lightly_edited_copies_are_found_and_heavily_edited_ones_are_not(spark):
     assert len(found) >= 90
 
 
+def test_cut_off_items_are_found_alone_and_inside_longer_texts(spark):
+    rng = random.Random(29)
+    items, texts = [prose(rng, length) for length in (*range(8, 70), 120, 250)], []
+    for words in map(str.split, items):
+        for kept in (round(share * len(words)) for share in (0.7, 0.78, 0.8, 0.85, 0.9)):
+            for part in map(" ".join, (words[:kept], words[-kept:])):
+                before, after = prose(rng, rng.randrange(30), "bb"), prose(rng, 20, "bb")
+                texts += [part, f"{before} {part} {after}"]
+    assert_leaks_are_those_of_all_pairs(spark, texts, items)
+
+
+def test_items_that_edits_break_into_pieces_are_found(spark):
+    rng = random.Random(30)
+    items, texts = [prose(rng, length) for length in range(20, 120, 2)], []
+    for item in items * 6:
+        words = item.split()
+        for _ in range(len(words) // 20):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([[], ["other"], ["added", words[at]]])
+        texts.append(f"{prose(rng, rng.randrange(4), 'bb')} {' '.join(words)}")
+    assert_leaks_are_those_of_all_pairs(spark, texts, items)
+
+
+def test_a_short_part_with_most_of_the_weight_is_found(spark):
+    rng = random.Random(31)
+    opening, questions = prose(rng, 28), [prose(rng, 30, "bb") for _ in range(100)]
+    items = [f"{opening} {question}" for question in questions]
+    assert_leaks_are_those_of_all_pairs(spark, questions[:20], items)
+
+
 def test_any_section_of_a_very_long_item_is_a_leak(spark):
     item = prose(random.Random(25), 8000, "bb")
     docs = documents(spark, enumerate([item, item[-4000:], item[:500]]))
