@@ -29,14 +29,15 @@ class ForestSettings:
     """How a forest is grown: always on bootstrap samples, by Gini, from √n inputs per split.
 
     ``oversampling`` is the size that the rare class is brought to, as a share of the other; 0
-    turns it off. ``rows_per_class`` bounds the labelled rows that are fitted on, since unpruned
-    trees grow with them and have to fit in memory. Scoring and evaluation take all rows.
+    turns it off. All labelled rows are fitted on. Unpruned trees grow with them, so where they
+    outgrow memory, ``rows_per_class`` bounds the larger class and the other is drawn at the same
+    rate. Scoring and evaluation always take all rows.
     """
 
     trees: int = 10
     max_depth: int = DEEPEST_TREE
     oversampling: float = 1.0
-    rows_per_class: int = 1_000_000
+    rows_per_class: int | None = None
     seed: int = SEED
 
     def classifier(self) -> RandomForestClassifier:

@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 
 NEIGHBOURS = 5
 FEWEST_MINORITY_ROWS = NEIGHBOURS + 1
+FEWEST_DRAWN_ROWS = 1000
 
 # The share of true neighbours that a search has to reach. The first leaves a margin above 90%.
 APPROXIMATE = 0.94
@@ -69,15 +70,25 @@ class Examples:
         self._locks: dict[tuple, threading.Lock] = {}
 
     @_once
-    def at_most(self, rows_per_class: int, seed: int) -> "Examples":
-        """The examples with the lowest draws of each class, whatever the order of the rows."""
-        if max(self.class_sizes) <= rows_per_class:
+    def at_most(self, rows_per_class: int | None, seed: int) -> "Examples":
+        """The same share of both classes, by lowest draw, whatever the order of the rows.
+
+        The rare class is not thinned below ``FEWEST_DRAWN_ROWS``, or the bound if that is lower.
+        Without a bound all examples are kept.
+        """
+        largest = max(self.class_sizes)
+        if rows_per_class is None or largest <= rows_per_class:
             return self
+        shares = [size * rows_per_class // largest for size in self.class_sizes]
+        floors = [min(size, rows_per_class, FEWEST_DRAWN_ROWS) for size in self.class_sizes]
+        kept = list(map(max, shares, floors))
+        if kept != shares:
+            log.warning("the bound changes the class ratio: %s rows of %s", kept, self.class_sizes)
         drawn = self.rows.withColumn("draw", draw_fraction("id", seed, "fit"))
-        generous = [(2 * rows_per_class + 100) / max(size, 1) for size in self.class_sizes]
+        generous = [(2 * kept[at] + 100) / max(size, 1) for at, size in enumerate(self.class_sizes)]
         likely = materialise(drawn.where(F.col("draw") < F.lit(generous)[F.col("label")]))
         placed = number_rows(likely, ["label"], ["draw", "id"], "place")
-        chosen = materialise(placed.where(F.col("place") < rows_per_class))
+        chosen = materialise(placed.where(F.col("place") < F.lit(kept)[F.col("label")]))
         return Examples(chosen, "label", self.inputs, self.recall)
 
     @property

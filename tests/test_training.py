@@ -8,7 +8,9 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from riskloom.definitions import definition
+from riskloom.ml.encoding import Inputs
 from riskloom.ml.forest import ForestSettings, score, train_forest
+from riskloom.ml.oversampling import Examples
 from riskloom.plans import enforcement, experiments, retraining, runs, training, tuning, user_models
 from riskloom.plans.features import MODEL_INPUTS, feature_rows
 from riskloom.sources.tables import Tables
@@ -228,6 +230,26 @@ def test_a_bound_on_the_fitted_rows_leaves_no_test_row_unscored(spark, sample_di
     assert pairwise_roc_auc(one_way.values()) > 0.8
 
 
+def numbered_examples(spark, honest: int, fraud: int) -> Examples:
+    rows = spark.range(honest + fraud).selectExpr("id", f"int(id < {fraud}) AS label")
+    return Examples(rows, "label", Inputs((), ()))
+
+
+def test_millions_of_rows_are_all_fitted_on_and_still_need_oversampling(spark):
+    settings = ForestSettings()
+    examples = numbered_examples(spark, 6_000_000, 1_100_000)
+    fitted = examples.at_most(settings.rows_per_class, settings.seed)
+    assert fitted.class_sizes == (6_000_000, 1_100_000)
+    assert [fitted.shortfall(ratio) for ratio in (0, 0.25, 1)] == [0, 400_000, 4_900_000]
+
+
+@pytest.mark.parametrize(("fraud", "kept"), [(20_000, 2000), (3000, 1000), (40, 40)])
+def test_a_bound_draws_both_classes_at_one_rate_down_to_a_floor(spark, caplog, fraud, kept):
+    fitted = numbered_examples(spark, 100_000, fraud).at_most(10_000, ForestSettings.seed)
+    assert fitted.class_sizes == (10_000, kept)
+    assert ("changes the class ratio" in caplog.text) == (kept != fraud // 10)
+
+
 def test_the_feed_leads_to_locks_by_the_saved_models_scores(
     spark, sample_dir, result_of, output, monkeypatch
 ):
