@@ -3,7 +3,8 @@
 P(word | previous word) = P(class | previous class) * P(word | class). The commonest words are
 clustered one by one, and the rest in pools of words with the same ending. So the table that
 clustering works on has a fixed size and still counts every token, and unseen words have a class.
-The vocabulary has no such bound and stays a table.
+Then every pooled word that was seen often enough moves to the class that suits its own neighbours.
+The vocabulary has no bound and stays a table.
 """
 
 from collections.abc import Iterator
@@ -31,13 +32,17 @@ COUNT_ROWS_SCHEMA = "previous int, units array<int>, counts array<long>"
 
 @dataclass(frozen=True)
 class ClassSettings:
-    """The model's shape. Up to ``common_words`` counts go to every task; the rest are joined."""
+    """The model's shape. Up to ``common_words`` counts go to every task; the rest are joined.
+
+    A word that was seen ``least_count`` times or more gets its class from its own contexts.
+    """
 
     classes: int = 48
     clustered_words: int = 1536
     pools: int = 509
     sweeps: int = 6
     common_words: int = 300_000
+    least_count: int = 2
 
 
 class Tokens(Words):
@@ -71,25 +76,23 @@ class Units:
 
 @dataclass(frozen=True)
 class Scorer:
-    """The part of the model that every task holds.
-
-    ``steps[a, b]`` is log10 of P(class b | class a) over the weight of all the words in b.
-    """
+    """The part of the model that every task holds. ``classes`` are those of the units."""
 
     common_words: pa.Array
     common_counts: np.ndarray
+    common_classes: np.ndarray
     units: Units
     classes: np.ndarray
-    steps: np.ndarray
 
     def __call__(self, chunk: pa.RecordBatch) -> Columns:
-        """Each text's sums over its transitions and common words, and a list of its other words."""
+        """Each text's sums over its common words, its classes, and its other words with places."""
         tokens = Tokens(chunk["text"])
-        classes = self.classes[self.units.of(tokens.vocabulary)][tokens.values]
         places = pc.index_in(tokens.vocabulary, self.common_words).fill_null(-1).to_numpy()
         counts = np.append(self.common_counts, 0)[places]
         is_common = counts > 0
         is_rare = ~is_common[tokens.values]
+        own = np.append(self.common_classes, -1)[places]
+        classes = np.where(own >= 0, own, self.classes[self.units.of(tokens.vocabulary)])
 
         def by_text(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, tokens.offsets[:-1])
@@ -97,24 +100,32 @@ class Scorer:
         def log_counts(extra: float) -> np.ndarray:
             return by_text(np.log10(np.where(is_common, counts + extra, 1))[tokens.values])
 
-        rare = tokens.vocabulary.take(tokens.values[is_rare])
+        listed = partial(as_lists, offsets_of(is_rare)[tokens.offsets])
+        text_starts = tokens.offsets[owners_of(tokens.offsets)]
         return (
             chunk["doc_id"],
             np.diff(tokens.offsets),
             log_counts(UNIGRAM_SMOOTHING),
-            log_counts(0) + by_text(self.steps[np.roll(classes, 1), classes]),
-            as_lists(offsets_of(is_rare)[tokens.offsets], rare),
+            log_counts(0),
+            as_lists(tokens.offsets, classes.astype(np.int16)[tokens.values]),
+            listed(tokens.vocabulary.take(tokens.values[is_rare])),
+            listed(np.flatnonzero(is_rare) - text_starts[is_rare]),
         )
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The count of every training word, their sum and number, and the classes."""
+    """The count of every training word, their sum and number, and the classes.
+
+    A word's ``own_class`` in the vocabulary is null if it has the class of its unit.
+    ``steps[a, b]`` is log10 of P(class b | class a) over the weight of all the words in b.
+    """
 
     vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
     scorer: Scorer
+    steps: np.ndarray
 
 
 def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()) -> ClassModel:
@@ -132,16 +143,74 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
 
     bigrams = _count_bigrams(texts, units).astype(float)
     classes = exchange_classes(bigrams, settings.classes, settings.sweeps)
-    table = class_bigrams(bigrams, classes, settings.classes)
-    sizes = table.sum(axis=1)
-    prior = table.size * (sizes + 1) / (sizes + 1).sum()
-    transitions = (table + prior) / (sizes[:, None] + prior.sum())
+    pooled_table = class_bigrams(bigrams, classes, settings.classes)
+    chosen = _choose_classes(texts, units, classes, pooled_table, settings.least_count)
+    vocabulary = store(vocabulary.join(chosen, "word", "left"))
+    common, _, _ = _common_words(vocabulary, settings.common_words)
+    words, counts = common["word"].combine_chunks(), common["count"].to_numpy()
+    scorer = Scorer(words, counts, common["own_class"].fill_null(-1).to_numpy(), units, classes)
 
+    read = _read_texts(texts.withColumn("doc_id", F.lit(0).cast("long")), scorer, vocabulary)
+    table = _count_class_bigrams(read, settings.classes)
     seen_once = np.bincount(classes, _words_seen_once(vocabulary, units), settings.classes)
-    steps = np.log10(transitions / (sizes + seen_once + UNSEEN_COUNT))
-    words, counts = common["word"].combine_chunks(), common["count"].to_numpy()
-    scorer = Scorer(words, counts, units, classes, steps)
-    return ClassModel(vocabulary, tokens, distinct_tokens, scorer)
+    steps = np.log10(_transitions(table) / (table.sum(axis=1) + seen_once + UNSEEN_COUNT))
+    return ClassModel(vocabulary, tokens, distinct_tokens, scorer, steps)
+
+
+def _shares(table: np.ndarray) -> np.ndarray:
+    sizes = table.sum(axis=1) + 1
+    return sizes / sizes.sum()
+
+
+def _transitions(table: np.ndarray) -> np.ndarray:
+    return (table + table.size * _shares(table)) / (table.sum(axis=1)[:, None] + table.size)
+
+
+def _choose_classes(
+    texts: DataFrame, units: Units, classes: np.ndarray, table: np.ndarray, least_count: int
+) -> DataFrame:
+    """One exchange step for all pooled words at once: word and own_class.
+
+    Each takes the class under which the classes before and after it are likeliest. These counts
+    are added up in a shuffle, so no task holds more than a batch of words.
+    """
+    lift = np.log(_transitions(table) / _shares(table))
+    gains, width = np.vstack([lift, lift.T]), 2 * len(table)
+
+    def count(chunk: pa.RecordBatch) -> Columns:
+        tokens = Tokens(chunk["text"])
+        sequence = units.of(tokens.vocabulary)[tokens.values]
+        at = np.flatnonzero(sequence >= len(units.words))
+        sides = np.array([classes[sequence[at - 1]], len(table) + classes[sequence[at + 1]]])
+        cells, counts = np.unique(np.int64(width) * tokens.values[at] + sides, return_counts=True)
+        words, sizes = np.unique(cells // width, return_counts=True)
+        listed = partial(as_lists, offsets_of(sizes))
+        return tokens.vocabulary.take(words), listed(cells % width), listed(counts)
+
+    def best(words: pa.Array, counts: np.ndarray) -> Columns:
+        is_known = counts.sum(axis=1) >= 2 * least_count
+        return words.filter(is_known), 1 + (counts[is_known] @ gains[:, 1:]).argmax(axis=1)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        last_word, last_counts = [], np.zeros((0, width), np.int64)
+        for batch in batches:
+            words = pa.concat_arrays([*last_word, batch["word"]]).dictionary_encode()
+            rows = words.indices.to_numpy()[len(last_word) :]
+            rows = rows[owners_of(list_offsets(batch["sides"]))]
+            sides, added = (batch[name].flatten().to_numpy() for name in ("sides", "counts"))
+            counts = np.zeros((len(words.dictionary), width), np.int64)
+            counts[: len(last_word)] = last_counts
+            np.add.at(counts.ravel(), rows * width + sides, added)
+            # The last word may go on in the next batch.
+            last_word, last_counts = [words.dictionary[-1:]], counts[-1:]
+            yield best(words.dictionary[:-1], counts[:-1])
+        if last_word:
+            yield best(*last_word, last_counts)
+
+    schema = "word string, sides array<short>, counts array<long>"
+    contexts = map_chunks(texts, count, schema, TOKEN_CHUNK_BYTES)
+    by_word = contexts.repartition("word").sortWithinPartitions("word")
+    return map_partitions(by_word, choose, "word string, own_class int")
 
 
 def _count_words(chunk: pa.RecordBatch) -> Columns:
@@ -183,10 +252,14 @@ def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
                 np.add.at(table.ravel(), np.roll(sequence, 1) * size + sequence, 1)
         return _sparse_rows(table)
 
+    return _add_tables(map_partitions(texts, count, COUNT_ROWS_SCHEMA), size)
+
+
+def _add_tables(rows: DataFrame, size: int) -> np.ndarray:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return _sparse_rows(_dense_sum(size, batches))
 
-    rows = map_partitions(texts, count, COUNT_ROWS_SCHEMA).repartition("previous")
+    rows = rows.repartition("previous")
     return _dense_sum(size, map_partitions(rows, add, COUNT_ROWS_SCHEMA).toArrow().to_batches())
 
 
@@ -206,37 +279,77 @@ def _dense_sum(size: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return table
 
 
-def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """For each row: doc_id, n_tokens, n_known, base_score, score and perplexity, of its whole text.
-
-    ``score`` is the log10 probability under the class model, and ``base_score`` that under word
-    counts alone, each raised by 0.1. A null or empty text is just its end token. Null and repeated
-    ids are carried along, and a model that has seen no text knows no token.
-    """
-    schema = "doc_id long, n_tokens long, base_score double, score double, rare array<string>"
-    scored = map_chunks(docs.select("doc_id", "text"), model.scorer, schema, TOKEN_CHUNK_BYTES)
+def _read_texts(docs: DataFrame, scorer: Scorer, vocabulary: DataFrame) -> DataFrame:
+    """Each text's sums over its words, its ``classes``, and the ``moves`` of rare words in them."""
+    schema = (
+        "doc_id long, n_tokens long, base_score double, score double, classes array<short>,"
+        " word array<string>, place array<int>"
+    )
+    scored = map_chunks(docs.select("doc_id", "text"), scorer, schema, TOKEN_CHUNK_BYTES)
     partial_sums = store(scored.withColumn("row", F.monotonically_increasing_id()))
 
     # A word can still be hot here, if it is very long or was rare in training.
-    rare_words = partial_sums.select("row", F.explode("rare").alias("word"))
+    rare_words = partial_sums.select("row", F.inline(F.arrays_zip("word", "place")))
+    move = F.when(F.isnotnull("own_class"), F.struct("place", "own_class"))
     rare_sums = (
-        join_salted(rare_words, ["word"], model.vocabulary)
+        join_salted(rare_words, ["word"], vocabulary)
         .groupBy("row")
         .agg(
             F.count_if(F.isnull("count")).alias("unseen"),
             F.sum(F.log10(F.zeroifnull("count") + UNIGRAM_SMOOTHING)).alias("rare_base"),
             F.sum(F.log10(F.coalesce("count", F.lit(UNSEEN_COUNT)))).alias("rare_score"),
+            F.collect_list(move).alias("moves"),
         )
     )
-    weight = model.tokens + UNIGRAM_SMOOTHING * (model.distinct_tokens + 1)
-    log_counts = F.col("base_score") + F.zeroifnull("rare_base")
-    base_score = log_counts - F.col("n_tokens") * F.log10(F.lit(weight))
-    score = F.col("score") + F.zeroifnull("rare_score")
     return partial_sums.join(rare_sums, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - F.zeroifnull("unseen")).alias("n_known"),
-        base_score.alias("base_score"),
-        score.alias("score"),
-        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
+        (F.col("base_score") + F.zeroifnull("rare_base")).alias("base_score"),
+        (F.col("score") + F.zeroifnull("rare_score")).alias("score"),
+        "classes",
+        F.coalesce("moves", F.array()).alias("moves"),
     )
+
+
+def _class_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The class before each token of the texts, and its own."""
+    classes = batch["classes"].flatten().to_numpy().astype(np.int64)
+    starts = offsets_of(batch["n_tokens"].to_numpy())[owners_of(list_offsets(batch["moves"]))]
+    places, own = (field.to_numpy() for field in batch["moves"].flatten().flatten())
+    classes[starts + places] = own
+    return np.roll(classes, 1), classes
+
+
+def _count_class_bigrams(read: DataFrame, size: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        table = np.zeros((size, size), np.int64)
+        for before, own in map(_class_pairs, batches):
+            np.add.at(table.ravel(), before * size + own, 1)
+        return _sparse_rows(table)
+
+    sequences = read.select("n_tokens", "classes", "moves")
+    return _add_tables(map_partitions(sequences, count, COUNT_ROWS_SCHEMA), size)
+
+
+def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """For each row: doc_id, n_tokens, n_known, base_score, score and perplexity, of its whole text.
+
+    ``score`` is the log10 probability under the class model, and ``base_score`` that under word
+    counts alone, each raised by 0.1. A null or empty text is just its end token. Null and repeated
+    ids are carried along, and a model that has seen no text knows no token.
+    """
+    steps = model.steps
+
+    def add_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            starts = offsets_of(batch["n_tokens"].to_numpy())[:-1]
+            score = batch["score"].to_numpy() + np.add.reduceat(steps[_class_pairs(batch)], starts)
+            yield batch["doc_id"], batch["n_tokens"], batch["n_known"], batch["base_score"], score
+
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    scored = map_partitions(_read_texts(docs, model.scorer, model.vocabulary), add_steps, schema)
+    weight = model.tokens + UNIGRAM_SMOOTHING * (model.distinct_tokens + 1)
+    base_score = F.col("base_score") - F.col("n_tokens") * F.log10(F.lit(weight))
+    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
+    return scored.withColumns({"base_score": base_score, "perplexity": perplexity})

@@ -11,7 +11,7 @@ import pytest
 
 from riskloom.llm.class_model import END, ClassSettings, fit_class_model, score_texts
 from tests.llm.made_up import ODD_TEXTS, ascii_lower, documents, split_words, words
-from tests.support import assert_same_rows, by_key, physical_plan, rows_of
+from tests.support import assert_same_rows, by_key, configured, physical_plan, rows_of
 
 FEW_COMMON_WORDS = ClassSettings(classes=6, clustered_words=30, common_words=60)
 
@@ -25,6 +25,12 @@ def tokens(text: str | None) -> list[str]:
     return [*split_words(ascii_lower(text)), END]
 
 
+def classes_of(model, some: list[str]) -> np.ndarray:
+    own = dict(model.vocabulary.select("word", "own_class").dropna().collect())
+    pooled = model.scorer.classes[model.scorer.units.of(pa.array(some))]
+    return np.array(list(map(own.get, some, pooled)))
+
+
 @pytest.fixture(scope="module")
 def training_texts():
     rng = random.Random(21)
@@ -39,12 +45,12 @@ def model(spark, training_texts):
 def test_scores_are_sums_over_all_tokens(spark, like_a_cluster, training_texts, model):
     counts = Counter(token for text in training_texts for token in tokens(text))
     assert (model.tokens, model.distinct_tokens) == (counts.total(), len(counts))
-    weight, scorer = counts.total() + 0.1 * (len(counts) + 1), model.scorer
+    weight = counts.total() + 0.1 * (len(counts) + 1)
 
     def expected(doc_id: int | None, text: str | None) -> dict:
         own = tokens(text)
-        classes = scorer.classes[scorer.units.of(pa.array([END, *own]))]
-        score = float(scorer.steps[classes[:-1], classes[1:]].sum())
+        classes = classes_of(model, [END, *own])
+        score = float(model.steps[classes[:-1], classes[1:]].sum())
         score += sum(math.log10(counts[token] or 0.5) for token in own)
         return {
             "doc_id": doc_id,
@@ -67,9 +73,9 @@ def test_a_word_that_is_hot_only_in_the_scored_texts_is_salted(spark, like_a_clu
 
 
 def test_the_known_words_leave_some_probability_for_unseen_ones(model):
-    vocabulary, scorer = model.vocabulary.toArrow(), model.scorer
-    classes = scorer.classes[scorer.units.of(vocabulary["word"].combine_chunks())]
-    totals = 10 ** scorer.steps[:, classes] @ vocabulary["count"].to_numpy()
+    vocabulary = model.vocabulary.toArrow()
+    classes = classes_of(model, vocabulary["word"].to_pylist())
+    totals = 10 ** model.steps[:, classes] @ vocabulary["count"].to_numpy()
     assert np.all((totals > 0.6) & (totals < 1))
 
 
@@ -82,6 +88,17 @@ def test_classes_reward_the_usual_order_of_words(spark, model):
     assert backwards["perplexity"] > 10 * usual["perplexity"]
 
 
+def test_words_with_one_ending_get_their_classes_from_their_contexts(spark):
+    usual = [text for at in range(30) for text in (f"the noun{at}zz", f"we verb{at}zz")]
+    swapped = [text for at in range(30) for text in (f"we noun{at}zz", f"the verb{at}zz")]
+    texts = ["the cat", "we run"] * 1000 + usual * 20 + usual[:4] * 20
+    settings = ClassSettings(classes=6, clustered_words=5, common_words=10)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        model = fit_class_model(documents(spark, enumerate(texts)), settings)
+    scored = by_key(score_texts(documents(spark, enumerate(usual + swapped)), model), "doc_id")
+    assert all(scored[at]["score"] > scored[at + 60]["score"] + 1 for at in range(60))
+
+
 def test_a_model_of_no_text_knows_no_token(spark):
     empty = documents(spark, [])
     model = fit_class_model(empty)
