@@ -24,7 +24,7 @@ PATTERNS = {
     "assign": ASSIGNED_NAME + "[A-Za-z0-9+/_.=-]+",
     "access": "AKIA[A-Z0-9]{14,}",
     "hex": "[0-9a-f]{16,}",
-    "random": "[A-Za-z0-9+/_-]{20,}={0,2}",
+    "random": "[A-Za-z0-9+/_-]{12,}={0,2}",
 }
 PATTERN_KINDS = ("assign", "access", "hex")
 

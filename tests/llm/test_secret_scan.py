@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,18 @@ def test_the_chains_tell_unseen_keys_from_unseen_identifiers(spark, model):
     assert max(caught) < len(keys)
 
 
+@pytest.mark.parametrize("length", [12, 16, 19])
+def test_short_bare_keys_are_redacted_and_short_identifiers_are_not(spark, model, length):
+    rng, signs = random.Random(length), string.ascii_letters + string.digits
+    # Made up for the test: random letters and digits that are no key to anything.
+    keys = ["".join(rng.choices(signs, k=length)) for _ in range(200)]
+    names = [joint.join(words(rng, 10))[:length] for joint in ("", "_", "-") * 100]
+    docs = documents(spark, enumerate(f"see {token}, then" for token in keys + names))
+    texts = [row["text"] for row in rows_of(redact_secrets(docs, model).orderBy("doc_id"))]
+    assert texts[: len(keys)].count("see [SECRET], then") >= 0.97 * len(keys)
+    assert texts[len(keys) :] == [f"see {name}, then" for name in names]
+
+
 def test_the_ratio_is_that_of_the_counted_transitions(spark):
     samples = [("ab", True), ("ab", True), ("ac", False), (None, True), ("ab", None), ("", False)]
     model = fit_secret_model(small_table(spark, samples, "token string, is_secret boolean"))
