@@ -97,6 +97,14 @@ class Revisions:
             base, revised = (keep_matching(rows, ["user_id"], users) for rows in (base, revised))
         return base.join(self._winners, self._taken_in.key, "left_anti").unionByName(revised)
 
+    def new_or_owned_by(self, users: DataFrame) -> DataFrame:
+        """The new rows, and all other current rows of the given distinct ``user_id`` values."""
+        # Stored first, or Spark would move the anti-join ahead of the filter and shuffle every row.
+        base = materialise(keep_matching(self._base, ["user_id"], users))
+        known = keep_matching(self._winners.where("_known"), ["user_id"], users)
+        revised = known.unionByName(self.new).select(*base.columns)
+        return base.join(self._winners, self._taken_in.key, "left_anti").unionByName(revised)
+
     def commit(self) -> None:
         """Record that the derived table now reflects the new rows."""
         self._taken_in.merge(self.new)
@@ -189,11 +197,7 @@ def refresh_feature_table(
     delivered = valid_rows(validate(tables.delivered_lines, only(USERS)), DECLARED[USERS])
     users = Revisions(tables.users, delivered, warehouse_table(spark, folder, DECLARED[USERS]))
 
-    concerned = materialise(
-        transactions.current(users.new.selectExpr("id AS user_id"))
-        .join(transactions.new, "id", "left_anti")
-        .unionByName(transactions.new.select(*tables.transactions.columns))
-    )
+    concerned = materialise(transactions.new_or_owned_by(users.new.selectExpr("id AS user_id")))
     joined = joined_features(concerned, tables.with_users(users.current()))
     rebuilt = materialise(complete_rows(joined))
     features.merge(rebuilt, deleted=concerned.join(rebuilt, "id", "left_anti"))

@@ -46,6 +46,14 @@ def test_a_table_that_took_a_large_merge_is_a_plain_scan(spark, sample_dir, like
     assert "Exchange" not in plan
 
 
+def test_transactions_of_unchanged_users_never_reach_the_join_by_id(spark, sample_dir, tmp_path):
+    tables = Tables(spark, sample_dir)
+    revised = maintenance._revised_transactions(tables, str(tmp_path))
+    concerned = revised.new_or_owned_by(tables.fraudsters.distinct())
+    assert not transaction_scans(physical_plan(concerned))
+    assert revised.new.count() < concerned.count() < tables.transactions.count()
+
+
 def test_the_histogram_range_reaches_the_scan(spark, sample_dir):
     [scan] = transaction_scans(physical_plan(profiles.amount_histogram(spark, sample_dir)))
     assert "GreaterThanOrEqual(amount_usd,500)" in scan

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom import scratch
+from riskloom.operators.lookups import BROADCAST_SETTING
 from riskloom.plans.user_activity import user_amount_stats, user_decline_rates
 from riskloom.session import side_by_side, small_table
 from riskloom.sources import stored
@@ -104,6 +105,38 @@ def test_many_small_writes_leave_few_folders_and_spare_the_base(
     assert values_in(reopened).keys() == {*range(8), *range(108 if write == "merge" else 100, 5100)}
 
 
+def shuffled_rows(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag("merge"))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    ran = [stage for stage in stages if tracker.getStageInfo(stage)]
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
+
+
+def test_folding_in_a_large_merge_does_not_shuffle_the_unchanged_rows(spark, tmp_path):
+    base = spark.range(100_000).selectExpr("id", "'old' AS value")
+    table = StoredTable(spark, str(tmp_path), COLUMNS, ["id"]).create_if_absent(base)
+    spark.sparkContext.addJobTag("merge")
+    with configured(spark, {BROADCAST_SETTING: "4096"}):
+        table.merge(spark.range(99_500, 100_500).selectExpr("id", "'new' AS value"), spark.range(9))
+    spark.sparkContext.removeJobTag("merge")
+    assert len(table.obsolete_folders()) == 2
+    assert 0 < shuffled_rows(spark) < 10_000
+    assert values_in(table) == {at: "old" if at < 99_500 else "new" for at in range(9, 100_500)}
+
+
+@pytest.mark.parametrize("limit", ["-1", "16", "256"])
+def test_a_large_merge_keeps_precedence_however_full_the_sieve_is(spark, tmp_path, limit):
+    base = spark.range(1000).selectExpr("id", "'old' AS value", "1 AS rank")
+    changes = spark.range(300).selectExpr("id", "'new' AS value", "int(id % 3) AS rank")
+    table = StoredTable(spark, str(tmp_path), COLUMNS, ["id"], ["rank"]).create_if_absent(base)
+    with configured(spark, {BROADCAST_SETTING: limit}):
+        table.merge(changes)
+    assert values_in(table) == {at: "new" if at < 300 and at % 3 else "old" for at in range(1000)}
+
+
 def test_results_are_never_overwritten_or_half_written(spark, tmp_path, rows, failing_rows):
     results = ResultFolder(spark, str(tmp_path))
     with pytest.raises(Exception, match="lost"):
