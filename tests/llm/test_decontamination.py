@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import decontamination
 from riskloom.llm.decontamination import LeakSettings, find_leaks
 from riskloom.llm.simhash import block_keys, nearby_block_keys, window_fingerprints
+from riskloom.operators.sizes import measured_bytes
 from riskloom.session import small_table
 from tests.llm.made_up import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import by_key, physical_plan, rows_of
@@ -109,6 +110,15 @@ def test_a_large_benchmark_is_broadcast_one_part_at_a_time(spark, monkeypatch):
     assert (leaks.count(), max(indexes), sum(indexes)) == (1, 1, 3)
 
 
+def test_the_index_holds_a_fingerprint_once_however_many_items_have_it(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows) or broadcast(rows))
+    text = prose(random.Random(31), 40)
+    leaks = find_leaks(documents(spark, [(1, text)]), benchmark(spark, enumerate([text] * 50)))
+    assert by_key(leaks, "item_id").keys() == set(range(50))
+    assert max(map(measured_bytes, sent)) < 200_000
+
+
 def test_lightly_edited_copies_are_found_and_heavily_edited_ones_are_not(spark):
     rng = random.Random(15)
     items = [prose(rng, rng.randrange(30, 60)) for _ in range(100)]
