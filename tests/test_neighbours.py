@@ -108,6 +108,18 @@ def test_a_box_that_all_points_open_is_salted(spark, like_a_cluster, monkeypatch
     assert any(re.search(r"hashpartitioning\(inside#\w+, _slice", plan) for plan in plans)
 
 
+def test_the_distance_to_a_box_is_computed_once(spark, monkeypatch):
+    plans, materialise = [], neighbours.materialise
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return materialise(rows)
+
+    monkeypatch.setattr(neighbours, "materialise", recording)
+    nearest_neighbours(small_table(spark, random_points(200), POINTS), 5, 0.5, TreeShape(16))
+    assert max(plan.count("greatest((low0") for plan in plans) == 1
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 5])
 def test_a_handful_of_points_list_all_the_others(spark, count):
     points = random_points(count)

@@ -3,7 +3,11 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector
 
 from riskloom.ml.binned_rows import quantile_edges
@@ -13,7 +17,7 @@ from riskloom.ml.oversampling import Examples
 from riskloom.ml.subtrees import fit_by_subtrees
 from riskloom.ml.tree_nodes import BINS, NO_SLOT, ROOT, Sample, Tree
 from riskloom.session import small_table
-from tests.support import outcomes_of
+from tests.support import by_key, outcomes_of
 
 INPUTS = Inputs(("amount", "noise"), ("kind",))
 
@@ -82,6 +86,50 @@ def test_with_every_slot_a_candidate_the_tree_is_that_of_spark_ml(spark, monkeyp
         assert node.ones / (node.zeros + node.ones) == pytest.approx(row.probability[1])
 
 
+def noisy_payments(spark, count: int):
+    noisy = "label ^ int(pmod(hash(id, 1), 9) = 0) AS label"
+    return payments(spark, count).selectExpr("id", *INPUTS.names, noisy)
+
+
+def test_a_table_of_nodes_scores_like_spark_ml_without_building_its_model(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("riskloom.ml.forest.FEWEST_ROWS_FOR_SUBTREES", 0)
+    odd = [(-1, None, None, None, 0), (-2, 10**9, -5, "unseen", 0)]
+    odd = small_table(spark, odd, "id long, amount long, noise int, kind string, label int")
+    rows, examples = payments(spark, 500).union(odd), noisy_payments(spark, 1500)
+    with monkeypatch.context() as patch:
+        patch.setattr(RandomForestClassificationModel, "load", lambda *_: pytest.fail("built"))
+        model = train_forest(Examples(examples, "label", INPUTS), ForestSettings(oversampling=0))
+        model.save(str(tmp_path / "model"))
+        model = PipelineModel.load(str(tmp_path / "model"))
+        found = by_key(score(model, rows), "id")
+
+    native = PipelineModel([model.stages[0], model.stages[1].as_spark_model()])
+    assert found == by_key(score(native, rows), "id")
+    assert len({row["score"] for row in found.values()}) > 10
+    assert importance_by_input(model) == pytest.approx(importance_by_input(native))
+    assert all(r.probability[1] == found[r.id]["score"] for r in model.transform(rows).collect())
+
+
+def test_large_nodes_are_not_counted_row_by_row_and_split_the_same(monkeypatch):
+    draws = np.random.default_rng(2)
+    bins = draws.integers(1, BINS, (30, 8000), np.uint8) * (draws.random((30, 8000)) < 0.1)
+    labels = (bins[:5].sum(axis=0) + draws.normal(0, 8, 8000) > 15).astype(np.uint8)
+    tree, sample = Tree(0, 30, 30, 42), Sample(bins, labels, draws.integers(0, 4, 8000, np.uint8))
+    sizes, counts = [], Sample.counts
+
+    def recording(own, level, slots):
+        sizes.extend(level.sizes)
+        return counts(own, level, slots)
+
+    monkeypatch.setattr(Sample, "counts", recording)
+    nodes = tree.grow(ROOT, sample)
+    assert max(sizes) < 500
+    monkeypatch.setattr("riskloom.ml.tree_nodes.ROWS_WORTH_A_TALLY", 10**6)
+    assert nodes == tree.grow(ROOT, sample)
+
+
 def test_each_node_draws_its_own_candidates_evenly():
     slots = Tree(3, 90, 30, -7).candidates(np.arange(1, 9001))
     assert {len(set(own)) for own in slots.tolist()} == {10}
