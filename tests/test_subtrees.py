@@ -112,6 +112,24 @@ def test_a_table_of_nodes_scores_like_spark_ml_without_building_its_model(
     assert all(r.probability[1] == found[r.id]["score"] for r in model.transform(rows).collect())
 
 
+def test_smaller_candidates_are_cut_from_the_largest_and_stay_the_same(spark, monkeypatch):
+    grown = []
+
+    def recording(classifier, *given):
+        grown.append((classifier.getNumTrees(), classifier.getMaxDepth()))
+        return fit_by_subtrees(classifier, *given)
+
+    monkeypatch.setattr("riskloom.ml.forest.FEWEST_ROWS_FOR_SUBTREES", 0)
+    monkeypatch.setattr("riskloom.ml.forest.fit_by_subtrees", recording)
+    examples = Examples(noisy_payments(spark, 1500), "label", INPUTS)
+    grid = [ForestSettings(trees, depth, 0) for trees in (2, 4) for depth in (4, 30)]
+    smallest, *_ = (train_forest(examples, settings, grid).stages[1] for settings in grid)
+    assert grown == [(4, 30)]
+    alone = train_forest(examples, grid[0]).stages[1]
+    assert grown == [(4, 30), (2, 4)]
+    assert by_key(smallest.nodes, "tree", "node") == by_key(alone.nodes, "tree", "node")
+
+
 def test_large_nodes_are_not_counted_row_by_row_and_split_the_same(monkeypatch):
     draws = np.random.default_rng(2)
     bins = draws.integers(1, BINS, (30, 8000), np.uint8) * (draws.random((30, 8000)) < 0.1)
