@@ -39,7 +39,7 @@ def feed_to_locks_run(
 
     def score_latest_versions() -> DataFrame:
         merged = merge_feed(tables, warehouse_dir, feed_state).read()
-        latest = merged.where("event_id IS NOT NULL").select(*tables.feed.columns)
+        latest = materialise(merged.where("event_id IS NOT NULL").select(*tables.feed.columns))
         scored = score_events(model, latest, tables)
         flagged = "prediction <=> 1 AS flagged"
         return scored.selectExpr("id", "event_id", "user_id", "score", flagged)
