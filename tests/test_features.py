@@ -5,10 +5,18 @@ import pytest
 from riskloom.plans import enrichment, profiles, user_activity
 from riskloom.plans.drift import input_drift
 from riskloom.plans.enrichment import CountryMatching
-from riskloom.plans.features import FeatureSettings, feature_table, null_profile
+from riskloom.plans.features import (
+    FeatureSettings,
+    complete_rows,
+    feature_rows,
+    feature_table,
+    joined_features,
+    null_profile,
+)
+from riskloom.sources.tables import Tables
 from tests import made_up
 from tests.made_up import event, listed, transaction, user, uuid
-from tests.support import assert_same_rows, by_key, defined_rows, rows_of
+from tests.support import assert_same_rows, by_key, defined_rows, physical_plan, rows_of
 
 
 def tables_with(folder, transactions: list[dict], **others: list[dict]) -> str:
@@ -123,3 +131,12 @@ def test_drift_compares_the_values_that_are_there(spark, tmp_path, like_a_cluste
     assert (drift["amount_usd"], drift["type"]) == ((0, 4, 1, 3, None), (0, 4, 2, 2, None))
     empty = input_drift(spark, tables_with(tmp_path / "neither", [])).collect()
     assert [tuple(row)[2:] for row in empty] == [(0, 0, 0, 0, None)] * 14
+
+
+def test_incomplete_rows_are_found_without_computing_features_twice(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    rows = feature_rows(tables)
+    filters = [step for step in physical_plan(rows).splitlines() if "atleastnnonnulls" in step]
+    [test] = [step for step in filters if "amount_usd" in step]
+    assert "upper(" not in test and "month(" not in test
+    assert_same_rows(rows, rows_of(complete_rows(joined_features(tables.transactions, tables))))
