@@ -1,11 +1,11 @@
 """Trees as flat arrays of a few bytes per node, which score a batch of rows at a time."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,25 +26,61 @@ def class_probabilities(nodes: DataFrame, binning: Binning) -> Callable[[Column,
 
     Tasks flatten the trees, and each worker then receives them once, whatever it scores.
     """
-    flat = nodes.groupBy("tree").applyInArrow(_flatten, "tree long, steps binary, votes binary")
-    trees = nodes.sparkSession.sparkContext.broadcast([row[1:] for row in sorted(flat.collect())])
-    rows_at_once = max(1, BIN_BYTES_AT_ONCE // binning.vector_size)
+    trees = _broadcast(nodes)
 
     def probabilities(indices: pa.Array, values: pa.Array) -> pa.Array:
-        totals = np.zeros((len(indices), 2))
-        for start in range(0, len(indices), rows_at_once):
-            part = slice(start, start + rows_at_once)
-            bins = binning.bins_of(indices[part], values[part])
-            for steps, votes in trees.value:
-                leaves = _leaves(np.frombuffer(steps, _STEP), bins)
-                counts = np.frombuffer(votes, np.uint32).reshape(-1, 2).take(leaves, axis=0)
-                totals[part] += counts / np.maximum(counts[:, :1] + 0.0 + counts[:, 1:], 1)
-        totals /= totals[:, :1] + totals[:, 1:]
-        return pa.StructArray.from_arrays([totals[:, 0], totals[:, 1]], ["zero", "one"])
+        chances = np.empty((len(indices), 2))
+        for part, bins in _binned_parts(binning, indices, values):
+            chances[part] = _chances(trees.value, bins)
+        return pa.StructArray.from_arrays([chances[:, 0], chances[:, 1]], ["zero", "one"])
 
     return F.arrow_udf(probabilities, "zero double, one double")
 
 
+def scores_without(
+    nodes: DataFrame, binning: Binning, runs: Sequence[slice]
+) -> Callable[[Column, Column], Column]:
+    """A function from a sparse vector to its chances of a 1, with each run of slots set to 0."""
+    trees, blank = _broadcast(nodes), np.zeros(binning.vector_size, np.uint8)
+    blank[: len(binning.edges)] = [np.searchsorted(edges, 0.0) for edges in binning.edges]
+
+    def scores(indices: pa.Array, values: pa.Array) -> pa.Array:
+        found = np.empty((len(indices), len(runs)))
+        for part, bins in _binned_parts(binning, indices, values):
+            for at, run in enumerate(runs):
+                blanked = bins.copy()
+                blanked[:, run] = blank[run]
+                found[part, at] = _chances(trees.value, blanked)[:, 1]
+        starts = np.arange(len(found) + 1, dtype=np.int32) * len(runs)
+        return pa.ListArray.from_arrays(starts, found.ravel())
+
+    return F.arrow_udf(scores, "array<double>")
+
+
+def _broadcast(nodes: DataFrame) -> Broadcast:
+    flat = nodes.groupBy("tree").applyInArrow(_flatten, "tree long, steps binary, votes binary")
+    return nodes.sparkSession.sparkContext.broadcast([row[1:] for row in sorted(flat.collect())])
+
+
+def _binned_parts(
+    binning: Binning, indices: pa.Array, values: pa.Array
+) -> Iterator[tuple[slice, np.ndarray]]:
+    rows_at_once = max(1, BIN_BYTES_AT_ONCE // binning.vector_size)
+    for start in range(0, len(indices), rows_at_once):
+        part = slice(start, start + rows_at_once)
+        yield part, binning.bins_of(indices[part], values[part])
+
+
+def _chances(trees: list[tuple[bytes, bytes]], bins: np.ndarray) -> np.ndarray:
+    """The chances of the two labels for each row, averaged over the trees."""
+    totals = np.zeros((len(bins), 2))
+    for steps, votes in trees:
+        leaves = _leaves(np.frombuffer(steps, _STEP), bins)
+        counts = np.frombuffer(votes, np.uint32).reshape(-1, 2).take(leaves, axis=0)
+        totals += counts / np.maximum(counts[:, :1] + 0.0 + counts[:, 1:], 1)
+    return totals / (totals[:, :1] + totals[:, 1:])
+
+
 def _flatten(nodes: pa.Table) -> pa.Table:
     """Numbered level by level from 0, the k-th split of a tree has the children 2k - 1 and 2k."""
     nodes = nodes.sort_by("node")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.payments import is_flagged
 from riskloom.ml.encoding import whole_slot_values
+from riskloom.ml.flat_trees import scores_without
 from riskloom.ml.forest_model import TableForest
 from riskloom.ml.oversampling import FEWEST_MINORITY_ROWS, Examples, once
 from riskloom.ml.splits import SEED
@@ -136,12 +137,28 @@ def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", is_flagged().cast("int"))
 
 
+def score_withholding(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` and ``score`` of every row with each input ``withheld``, and with none ("").
+
+    A table of nodes encodes and bins a row once for all of these.
+    """
+    encoding, forest = model.stages
+    runs = {"": slice(0), **encoding.slots_by_input}
+    names = F.lit(list(runs))
+    if isinstance(forest, TableForest):
+        scorer = scores_without(forest.nodes, forest.binning, list(runs.values()))
+        scores = scorer(*encoding.entries(whole_slot_values())).alias("scores")
+        scored = encoding.encode(rows).select(*keep, scores)
+        # A plain explode brings a filter with it, for which Spark would score every row again.
+        scored = scored.select(*keep, F.posexplode_outer("scores").alias("_at", "score"))
+        return scored.select(*keep, names[F.col("_at")].alias("withheld"), "score")
+    blanks = {n: F.expr(f"IF(withheld = '{n}', NULL, {n})") for n in encoding.slots_by_input}
+    variants = rows.withColumn("withheld", F.explode(names)).withColumns(blanks)
+    return score(model, variants).select(*keep, "withheld", "score")
+
+
 def importance_by_input(model: PipelineModel) -> dict[str, float]:
     """Each input's share of the forest's impurity reduction, with its indicators added up."""
     encoding, forest = model.stages
     per_slot = forest.featureImportances.toArray()
-    shares = {scaling.name: float(per_slot[at]) for at, scaling in enumerate(encoding.scalings)}
-    for attribute in encoding.attributes:
-        own = per_slot[attribute.first_slot : attribute.first_slot + attribute.categories]
-        shares[attribute.name] = float(own.sum())
-    return shares
+    return {name: float(per_slot[run].sum()) for name, run in encoding.slots_by_input.items()}

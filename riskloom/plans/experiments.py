@@ -5,10 +5,9 @@ from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.ml import metrics
-from riskloom.ml.forest import ForestSettings, importance_by_input, score, train_forest
+from riskloom.ml.forest import ForestSettings, importance_by_input, score_withholding, train_forest
 from riskloom.ml.oversampling import class_sizes
 from riskloom.ml.splits import held_out_part
 from riskloom.plans.features import MODEL_INPUTS, feature_rows
@@ -91,11 +90,7 @@ def input_importance(
 
 def _roc_auc_drops(model: PipelineModel, test_rows: DataFrame) -> dict[str, float]:
     """Score every test row once as it is, and once with each input missing."""
-    variants = test_rows.withColumn("withheld", F.explode(F.lit(["", *MODEL_INPUTS.names])))
-    blanked = variants.withColumns(
-        {name: F.expr(f"IF(withheld = '{name}', NULL, {name})") for name in MODEL_INPUTS.names}
-    )
-    scored = score(model, blanked).withColumnRenamed("fraudster", "label")
+    scored = score_withholding(model, test_rows.withColumnRenamed("fraudster", "label"), ["label"])
     summary = metrics.detection_summary(scored, ["withheld"])
     areas = dict(summary.select("withheld", "roc_auc").collect())
     full = areas.pop("", None)

@@ -12,12 +12,18 @@ from pyspark.ml.functions import array_to_vector
 
 from riskloom.ml.binned_rows import quantile_edges
 from riskloom.ml.encoding import Inputs
-from riskloom.ml.forest import ForestSettings, importance_by_input, score, train_forest
+from riskloom.ml.forest import (
+    ForestSettings,
+    importance_by_input,
+    score,
+    score_withholding,
+    train_forest,
+)
 from riskloom.ml.oversampling import Examples
 from riskloom.ml.subtrees import fit_by_subtrees
 from riskloom.ml.tree_nodes import BINS, NO_SLOT, ROOT, Sample, Tree
 from riskloom.session import small_table
-from tests.support import by_key, outcomes_of
+from tests.support import by_key, outcomes_of, physical_plan
 
 INPUTS = Inputs(("amount", "noise"), ("kind",))
 
@@ -112,6 +118,21 @@ def test_a_table_of_nodes_scores_like_spark_ml_without_building_its_model(
     assert all(r.probability[1] == found[r.id]["score"] for r in model.transform(rows).collect())
 
 
+def test_a_row_is_encoded_once_for_all_withheld_inputs(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.ml.forest.FEWEST_ROWS_FOR_SUBTREES", 0)
+    examples, rows = Examples(noisy_payments(spark, 1500), "label", INPUTS), payments(spark, 200)
+    model = train_forest(examples, ForestSettings(oversampling=0))
+    scored = score_withholding(model, rows, ["id"])
+    plan = physical_plan(scored)
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.rindex("Generate") < plan.index("ArrowEvalPython")
+
+    native = PipelineModel([model.stages[0], model.stages[1].as_spark_model()])
+    found = by_key(scored, "id", "withheld")
+    assert len(found) == 200 * 4
+    assert found == by_key(score_withholding(native, rows, ["id"]), "id", "withheld")
+
+
 def test_smaller_candidates_are_cut_from_the_largest_and_stay_the_same(spark, monkeypatch):
     grown = []
 
