@@ -48,10 +48,10 @@ class Level(NamedTuple):
         """A single node."""
         return cls(np.array([node]), np.array([len(members)]), members)
 
-    def only(self, chosen: np.ndarray) -> "Level":
-        """The nodes for which ``chosen`` is true."""
-        members = self.members[chosen.repeat(self.sizes)]
-        return Level(self.nodes[chosen], self.sizes[chosen], members)
+    def emptied(self, chosen: np.ndarray) -> "Level":
+        """The same nodes, without the members of those for which ``chosen`` is true."""
+        members = self.members[(~chosen).repeat(self.sizes)]
+        return Level(self.nodes, np.where(chosen, 0, self.sizes), members)
 
     def each(self, chosen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each node for which ``chosen`` is true, with its members."""
@@ -61,27 +61,33 @@ class Level(NamedTuple):
 
 
 class Sample(NamedTuple):
-    """Rows as ``bins`` by slot and row, their labels, and how often a tree has drawn each."""
+    """Rows as ``bins`` by slot and row, their labels, and how often a tree has drawn each.
+
+    Counting needs their ``tally_cells`` too, since it reads only the slots that a row has set.
+    """
 
     bins: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
+    cells: np.ndarray | None = None
 
     def counts(self, level: Level, slots: np.ndarray) -> np.ndarray:
         """The rows by label, node, candidate and bin. Most are in bin 0, found by subtraction."""
-        nodes, weights = len(slots), self.weights.take(level.members)
-        groups = self.labels.take(level.members) * np.intp(nodes)
-        groups += np.arange(nodes).repeat(level.sizes)
-        counts = np.empty((2, *slots.shape, BINS))
-        for candidate, own in enumerate(slots.T):
-            bins = self._bins_in(level, own)
-            filled = np.flatnonzero(bins != 0)
-            cells = groups.take(filled) * BINS + bins.take(filled)
-            found = np.bincount(cells, weights.take(filled), 2 * nodes * BINS)
-            counts[:, :, candidate] = found.reshape(2, nodes, BINS)
-        totals = np.bincount(groups, weights, 2 * nodes).reshape(2, nodes, 1)
-        counts[..., 0] = totals - counts.sum(axis=3)
-        return counts
+        (nodes, width), weights = slots.shape, self.weights.take(level.members)
+        numbers = np.zeros((nodes, 2, len(self.bins)), np.min_scalar_type(width))
+        numbers[np.arange(nodes)[:, None], :, slots] = np.arange(1, width + 1)[:, None]
+        owners, cells = np.arange(nodes).repeat(level.sizes), self.cells.take(level.members, axis=0)
+        groups = self.labels.take(level.members) * np.intp(nodes) + owners
+
+        numbered = numbers.take(cells // BINS + (owners * numbers[0].size)[:, None])
+        hits = np.flatnonzero(numbered != 0)
+        rows = hits // cells.shape[1]
+        pairs, drawn = groups.take(rows) * width + numbered.take(hits) - 1, weights.take(rows)
+        counts = np.bincount(pairs * BINS + cells.take(hits) % BINS, drawn, 2 * slots.size * BINS)
+        counts = counts.astype(float, copy=False)
+        totals = np.bincount(groups, weights, 2 * nodes).repeat(width)
+        counts[::BINS] += totals - np.bincount(pairs, drawn, 2 * slots.size)
+        return counts.reshape(2, nodes, width, BINS)
 
     def children(self, level: Level, splits: list[Node]) -> list[Level]:
         """The left and the right children of those nodes that are no leaves."""
@@ -110,17 +116,16 @@ class Tallies:
     """
 
     def __init__(self, sample: Sample, cells: np.ndarray | None = None):
-        self.sample, self.shape = sample, (2, len(sample.bins), BINS)
         if cells is None:
             slots = np.arange(len(sample.bins))
             cells = tally_cells(sample.labels, slots, sample.bins.T, len(slots))
+        self.sample, self.shape = sample._replace(cells=cells), (2, len(sample.bins), BINS)
         self.cells, self.known = cells, {}
 
     def counts(self, level: Level, slots: np.ndarray) -> np.ndarray:
         """The same as ``Sample.counts``."""
-        counts, large = np.empty((2, *slots.shape, BINS)), level.sizes >= ROWS_WORTH_A_TALLY
-        if not large.all():
-            counts[:, ~large] = self.sample.counts(level.only(~large), slots[~large])
+        large = level.sizes >= ROWS_WORTH_A_TALLY
+        counts = self.sample.counts(level.emptied(large), slots)
         for at, (node, members) in zip(np.flatnonzero(large), level.each(large)):
             if node not in self.known:
                 self.known[node] = self._tally(members)
@@ -170,18 +175,31 @@ class Tree:
         seed = _mixed(np.array([self.seed % 2**64], np.uint64))
         states = _mixed(seed + (self.number << 32) + nodes.astype(np.uint64))
         draws = _mixed(states[:, None] + np.arange(self.vector_size, dtype=np.uint64))
-        return draws.argsort(axis=1)[:, : math.ceil(self.vector_size**0.5)]
+        wanted = math.ceil(self.vector_size**0.5)
+        lowest = draws.argpartition(wanted - 1, axis=1)[:, :wanted]
+        in_order = np.take_along_axis(draws, lowest, axis=1).argsort(axis=1)
+        return np.take_along_axis(lowest, in_order, axis=1)
 
     def best_splits(self, nodes: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> list[Node]:
-        """For each node the split that lowers the Gini impurity most, or a leaf if none does."""
-        left_zeros, left_ones = counts.cumsum(axis=3).reshape(2, len(nodes), -1)
-        zeros, ones, left = left_zeros[:, -1], left_ones[:, -1], left_zeros + left_ones
+        """For each node the split that lowers the Gini impurity most, or a leaf if none does.
+
+        Most candidates have all the rows of their node in bin 0, and their cuts are not tried.
+        """
+        zeros, ones = counts[:, :, 0].sum(axis=2)
+        tried = np.nonzero(counts[0, ..., 0] + counts[1, ..., 0] < (zeros + ones)[:, None])
+        left_zeros, left_ones = counts[:, *tried].cumsum(axis=2)
+        left = left_zeros + left_ones
         right = left[:, -1:] - left
-        gains = np.square(left_ones * zeros[:, None] - left_zeros * ones[:, None])
+        gains = np.square(left_ones * left_zeros[:, -1:] - left_zeros * left_ones[:, -1:])
         gains /= np.maximum(left * right, 1)
-        each, best = np.arange(len(nodes)), gains.argmax(axis=1)
-        gain = 2 * gains[each, best] / np.maximum(zeros + ones, 1) ** 2
-        found = zeros, ones, slots[each, best // BINS], best % BINS, gain, right[each, best]
+        best_cuts = np.arange(len(gains)), gains.argmax(axis=1)
+        offers = np.zeros((3, *slots.shape))
+        offers[:, *tried] = gains[best_cuts], best_cuts[1], right[best_cuts]
+
+        best = np.arange(len(nodes)), offers[0].argmax(axis=1)
+        gain, cuts, right_sizes = offers[:, *best]
+        gain = 2 * gain / np.maximum(zeros + ones, 1) ** 2
+        found = zeros, ones, slots[best], cuts.astype(int), gain, right_sizes
         inner = (gain > 0) & (nodes < 2**self.max_depth)
         rows = zip(inner.tolist(), zip(*(column.tolist() for column in found)))
         return [Node(*row) if is_inner else Node(*row[:2]) for is_inner, row in rows]
