@@ -8,7 +8,7 @@ from riskloom.functions.times import first_day_of
 from riskloom.ml import metrics
 from riskloom.ml.forest import FORESTS_AT_ONCE, ForestSettings, score, train_forest
 from riskloom.ml.oversampling import APPROXIMATE, Examples, class_sizes
-from riskloom.plans.features import MODEL_INPUTS, complete_rows, joined_features
+from riskloom.plans.features import MODEL_INPUTS, feature_rows
 from riskloom.plans.reviews import with_reviewed_label
 from riskloom.plans.training import MODEL
 from riskloom.registry import job
@@ -38,12 +38,14 @@ def quarterly_retraining(
     each other, so they are trained side by side, and a restart redoes only the unfinished ones.
     """
     tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
-    dated = joined_features(tables.transactions, tables).withColumn(
-        "quarter_start", first_day_of("quarter", "transaction_date")
-    )
-    rows = materialise(
-        complete_rows(dated).select("id", "fraudster", "quarter_start", *MODEL_INPUTS.names)
+    dated = feature_rows(tables, keep=["transaction_date"]).select(
+        "id",
+        "fraudster",
+        first_day_of("quarter", "transaction_date").alias("quarter_start"),
+        *MODEL_INPUTS.names,
     )
+    reviewed = tables.reviews.selectExpr("transaction_id AS id", "true AS reviewed").distinct()
+    rows = materialise(dated.join(reviewed, "id", "left").fillna({"reviewed": False}))
 
     def run_quarter(start: date) -> str:
         results = ResultFolder(spark, f"{folder}/quarter-{start}", resume=True)
@@ -53,7 +55,8 @@ def quarterly_retraining(
         return results.path_of(REPORT)
 
     quarters = sorted(row[0] for row in rows.select("quarter_start").distinct().collect())
-    reports = side_by_side(spark, run_quarter, quarters, forests_at_once)
+    # The last quarter has the most rows to learn from, and must not be left to run alone.
+    reports = side_by_side(spark, run_quarter, quarters[::-1], forests_at_once)[::-1]
     return spark.read.schema(REPORT_SCHEMA).parquet(*reports)
 
 
@@ -66,7 +69,8 @@ def _train_and_test(
 ) -> tuple:
     known_reviews = reviews.where(f"reviewed_at < TIMESTAMP_NTZ '{start}'")
     earlier = rows.where(f"quarter_start < DATE '{start}'")
-    past = materialise(with_reviewed_label(earlier, known_reviews))
+    judged = materialise(with_reviewed_label(earlier.where("reviewed"), known_reviews))
+    past = judged.unionByName(earlier.where("NOT reviewed").selectExpr("*", "fraudster AS label"))
     current = rows.where(f"quarter_start = DATE '{start}'").withColumnRenamed("fraudster", "label")
 
     examples = Examples(past, "label", MODEL_INPUTS, APPROXIMATE)
@@ -78,5 +82,5 @@ def _train_and_test(
         quality = summary.select("tp", "fp", "roc_auc").first()
 
     trained, tested = examples.class_sizes, class_sizes(current, "label")
-    relabelled = past.where("label != fraudster").count()
+    relabelled = judged.where("label != fraudster").count()
     return start, sum(trained), trained[1], relabelled, sum(tested), tested[1], *quality

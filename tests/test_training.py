@@ -377,6 +377,29 @@ def test_a_quarter_knows_only_earlier_verdicts_and_is_not_redone(spark, tmp_path
     assert relabelled == {date(2018, 1, 1): 0, date(2018, 4, 1): 0, date(2018, 7, 1): 1}
 
 
+def test_only_reviewed_rows_are_relabelled_for_each_quarter(spark, tmp_path, monkeypatch):
+    made_in = [made_up.IN_THE_CLOCK_GAP.replace(month=month) for month in (3, 3, 3, 7)]
+    data_dir = made_up.write_tables(
+        tmp_path,
+        bank_transactions=[made_up.transaction(at, created_date=t) for at, t in enumerate(made_in)],
+        reviews=[made_up.review(1, 0, "genuine", hour=1), made_up.review(2, 0, "fraud", hour=2)],
+        users=[made_up.user(1)],
+        currency_details=made_up.CURRENCIES,
+        countries=made_up.COUNTRIES,
+    )
+    joined, relabel = [], retraining.with_reviewed_label
+
+    def recording(rows, reviews):
+        joined.append(rows.count())
+        return relabel(rows, reviews)
+
+    monkeypatch.setattr(retraining, "with_reviewed_label", recording)
+    reports = by_key(retraining.quarterly_retraining(spark, data_dir), "quarter_start")
+    last = reports[date(2018, 7, 1)]
+    assert (last["train_rows"], last["train_fraud_rows"], last["relabelled_rows"]) == (3, 1, 1)
+    assert sorted(joined) == [0, 1]
+
+
 def test_activity_profiles_give_fraudsters_away(spark, large_sample_dir):
     rows = rows_of(user_models.user_profile_model(spark, large_sample_dir))
     assert len(rows) == len(defined_rows(large_sample_dir, "user_activity_profile"))
