@@ -10,6 +10,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector
 
+from riskloom.ml import subtrees
 from riskloom.ml.binned_rows import quantile_edges
 from riskloom.ml.encoding import Inputs
 from riskloom.ml.forest import (
@@ -71,6 +72,23 @@ def test_the_trees_depend_on_neither_task_size_nor_partitions(spark):
     assert "Predict: 1.0" in forest
 
 
+def test_all_levels_scan_one_cached_copy_which_is_then_released(spark, monkeypatch):
+    scanned, split = [], subtrees._split_large_nodes
+
+    def recording(blocks, *given):
+        assert blocks.is_cached
+        scanned.append(blocks)
+        return split(blocks, *given)
+
+    monkeypatch.setattr(subtrees, "_split_large_nodes", recording)
+    examples = Examples(payments(spark, 600), "label", INPUTS)
+    classifier = ForestSettings(trees=2, max_depth=2).classifier()
+    fit_by_subtrees(classifier, examples.encoding, examples.real, ["id"], 600, 1)
+    assert len(scanned) == 3
+    [blocks] = set(scanned)
+    assert not blocks.is_cached
+
+
 def test_with_every_slot_a_candidate_the_tree_is_that_of_spark_ml(spark, monkeypatch):
     monkeypatch.setattr(Tree, "candidates", lambda _, nodes: np.tile(range(4), (len(nodes), 1)))
     monkeypatch.setattr("riskloom.ml.tree_nodes.NODES_AT_ONCE", 4)
