@@ -153,16 +153,19 @@ class Examples:
             draw_below(pair_count, "id", seed, "pair").alias("pair"),
             draw_fraction("id", seed, "gap").alias("gap"),
         )
+        # Spark interprets a lambda element by element, so most rows are built without one.
+        numbers = (f"starts[{at}] + gap * steps[{at}]" for at in range(len(self.inputs.numeric)))
+        steady = "array_min(trends) = 0 AND array_max(trends) = 0"
+        shifting = "transform(trends, t -> CASE t WHEN 0 THEN 1D WHEN 1 THEN gap ELSE 1 - gap END)"
         return join_lookups(draws, ["pair"], self._pairs).selectExpr(
             "sample_no",
             f"{self.minority_label} AS label",
             "base_id",
             "neighbour_id",
             "gap",
-            "zip_with(starts, steps, (start, step) -> start + gap * step) AS numbers",
+            f"CAST(array({', '.join(numbers)}) AS array<double>) AS numbers",
             "slots",
-            "transform(trends, t -> CASE t WHEN 0 THEN 1D WHEN 1 THEN gap ELSE 1 - gap END)"
-            " AS slot_values",
+            f"IF({steady}, array_repeat(1D, size(trends)), {shifting}) AS slot_values",
         )
 
     def balanced(self, ratio: float = 1.0, seed: int = SEED) -> DataFrame:

@@ -12,8 +12,13 @@ SEEKERS_PER_BLOCK = 64
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def nearest_in_leaf(seekers: pa.Table, leaf: pa.Table, count: int) -> pa.Array:
-    """For each seeker, its ``count`` nearest other points of the leaf with squared distances."""
+def nearest_in_leaf(
+    seekers: pa.Table, leaf: pa.Table, count: int, radii: np.ndarray | float = np.inf
+) -> pa.Array:
+    """For each seeker, its ``count`` nearest other points of the leaf with squared distances.
+
+    Those whose squared distance exceeds the seeker's entry in ``radii`` are left out.
+    """
     leaf = leaf.sort_by("position")
     seeker_numbers, leaf_numbers = _by_dimension(seekers["numbers"]), _by_dimension(leaf["numbers"])
     seeker_slots, leaf_slots = _by_dimension(seekers["slots"]), _by_dimension(leaf["slots"])
@@ -34,11 +39,13 @@ def nearest_in_leaf(seekers: pa.Table, leaf: pa.Table, count: int) -> pa.Array:
         nearest[block] = np.argpartition(squared, count - 1, axis=1)[:, :count]
         distances[block] = np.take_along_axis(squared, nearest[block], axis=1)
 
+    kept = ~(distances > np.reshape(radii, (-1, 1)))
     found = pa.StructArray.from_arrays(
-        [pa.array(distances.ravel()), leaf["id"].combine_chunks().take(nearest.ravel())],
+        [pa.array(distances[kept]), leaf["id"].combine_chunks().take(nearest[kept])],
         names=["squared", "neighbour_id"],
     )
-    return pa.ListArray.from_arrays(np.arange(len(seekers) + 1, dtype=np.int32) * count, found)
+    starts = np.append(0, kept.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(starts, found)
 
 
 def _by_dimension(lists: pa.ChunkedArray) -> np.ndarray:

@@ -212,7 +212,7 @@ def _descend(
             reached = reached.selectExpr("*", f"row_number() OVER ({promise}) AS place")
             reached = reached.where(f"exact OR place <= {most_boxes}")
         visits = materialise(reached.selectExpr(*carried, "radius", "box AS inside"))
-    return visits.selectExpr("id", "exact", *_POINT, "inside AS leaf")
+    return visits.selectExpr("id", "exact", *_POINT, "radius", "inside AS leaf")
 
 
 def _with_own_step(rows: DataFrame, name: str, value: str) -> DataFrame:
@@ -227,12 +227,15 @@ def _with_own_step(rows: DataFrame, name: str, value: str) -> DataFrame:
 def _search_visited_leaves(
     visits: DataFrame, members: DataFrame, count: int, shape: TreeShape
 ) -> DataFrame:
-    """Search each leaf for its visitors. A much visited leaf is copied to several tasks."""
+    """Search each leaf for its visitors. A much visited leaf is copied to several tasks.
+
+    A point beyond a visitor's radius cannot displace one found at home, so it is not reported.
+    """
     shifts = materialise(
         visits.groupBy("leaf").agg(F.ceil(F.count("*") / shape.visitors_per_task).alias("shifts"))
     )
     visitors = join_lookups(visits, ["leaf"], shifts).selectExpr(
-        "leaf", "pmod(xxhash64(position), shifts) AS shift", "id", "exact", *_POINT
+        "leaf", "pmod(xxhash64(position), shifts) AS shift", "id", "exact", *_POINT, "radius"
     )
     hosts = join_lookups(members, ["leaf"], shifts).selectExpr(
         "leaf", "explode(sequence(0L, shifts - 1)) AS shift", "id", *_POINT
@@ -241,8 +244,9 @@ def _search_visited_leaves(
     def search(seekers: pa.Table, leaf: pa.Table) -> pa.Table:
         if not seekers.num_rows:
             return pa.table({})
-        found = nearest_in_leaf(seekers, leaf, count)
-        return seekers.select(_SEEKER).append_column("found", found)
+        found = nearest_in_leaf(seekers, leaf, count, seekers["radius"].to_numpy())
+        answers = seekers.select(_SEEKER).append_column("found", found)
+        return answers.filter(found.value_lengths().to_numpy() > 0)
 
     task = ["leaf", "shift"]
     seeking, hosting = (_spread(side, *task).groupBy(*task) for side in (visitors, hosts))

@@ -96,6 +96,23 @@ def test_an_approximate_search_bounds_the_visits_of_every_point(spark, visits):
     assert max(row["count"] for row in per_point) == shape.boxes_per_level
 
 
+def test_a_visited_leaf_reports_only_points_within_the_visitors_radius(spark, monkeypatch):
+    made, search = [], neighbours._search_visited_leaves
+
+    def recording(visits, *given):
+        made.append((visits, search(visits, *given)))
+        return made[-1][1]
+
+    monkeypatch.setattr(neighbours, "_search_visited_leaves", recording)
+    points = random_points(200)
+    found = rows_of(nearest_neighbours(small_table(spark, points, POINTS), shape=TreeShape(16)))
+    assert share_of_true_neighbours(found, vectors_of(points)) == 1
+    [(visits, answers)] = made
+    radii = {row.position: row.radius for row in visits.collect()}
+    reported = answers.selectExpr("position", "inline(found)").collect()
+    assert {row.squared <= radii[row.position] for row in reported} == {True}
+
+
 def test_a_box_that_all_points_open_is_salted(spark, like_a_cluster, monkeypatch):
     plans, materialise = [], neighbours.materialise
 
