@@ -7,7 +7,7 @@ import pytest
 from riskloom.ml.binned_rows import Binning, each_block
 from riskloom.ml.block_index import BlockIndex, finished_counts
 from riskloom.ml.subtrees import _drained
-from riskloom.ml.tree_nodes import BINS
+from riskloom.ml.tree_nodes import BINS, ROOT, Tree
 
 
 @pytest.mark.parametrize("size", [40, 3000])
@@ -40,6 +40,29 @@ def test_a_block_counts_and_splits_like_its_rows(size, monkeypatch):
         assert np.array_equal(finished_counts(counts), expected)
 
 
+def test_equal_rows_share_a_record_and_grow_the_same_tree():
+    draws, binning = np.random.default_rng(5), Binning([[-1.0, 0.0, 1.0]], 2, 3)
+    numbers = draws.normal(size=(6000, 1))
+    rows = pa.table(
+        {
+            "label": (numbers[:, 0] > draws.normal(size=6000)).astype(int),
+            "numbers": numbers.tolist(),
+            "slots": draws.integers(1, 3, (6000, 1)).tolist(),
+            "slot_values": [[1.0]] * 6000,
+            "draws": draws.choice([0.1, 0.5, 1 - 2**-53], (6000, 1), p=[0.1, 0.1, 0.8]).tolist(),
+        }
+    )
+    single, merged = (
+        binning.unpack(pa.Table.from_batches(binning.pack(rows.to_batches(2500), merge_equal)))
+        for merge_equal in (False, True)
+    )
+    assert len(merged[0].labels) < len(single[0].labels) / 10
+    assert merged[0].weights.sum() == single[0].weights.sum()
+    tree = Tree(0, 3, 30, 42)
+    assert len(tree.grow(ROOT, *single)) > 1
+    assert tree.grow(ROOT, *merged) == tree.grow(ROOT, *single)
+
+
 def test_large_output_waits_until_all_input_is_read():
     batches = [pa.record_batch({"number": [at]}) for at in range(3)]
     unread = iter(batches)
