@@ -100,6 +100,16 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark: SparkSession, tag: str) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    ran = [stage for stage in stages if tracker.getStageInfo(stage)]
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
+
+
 def dense_vectors(encoded_rows: list[dict]) -> dict[str, np.ndarray]:
     """The full vector of each row that ``encode_feature_rows`` spells out, by id."""
     vectors = {}

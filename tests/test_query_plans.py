@@ -29,6 +29,11 @@ def test_large_users_and_fraudsters_share_one_salted_shuffle(spark, large_sample
     assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+, _slice", plan)) == 3
 
 
+def test_transactions_without_a_country_are_dropped_at_the_scan(spark, sample_dir):
+    [scan] = transaction_scans(physical_plan(feature_rows(Tables(spark, sample_dir))))
+    assert "isnotnull(merchant_country" in scan
+
+
 def test_statistics_read_two_columns_and_shuffle_them_once(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     plan = physical_plan(user_activity.amount_statistics(tables.transactions, tables))

@@ -18,7 +18,7 @@ from riskloom.sources.deliveries import read_landing, unpack_archive
 from riskloom.sources.results import ResultFolder
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import Tables
-from tests.support import assert_same_rows, by_key, configured, defined_rows, rows_of
+from tests.support import assert_same_rows, by_key, configured, defined_rows, rows_of, shuffled_rows
 
 COLUMNS = "id long, value string, rank int"
 
@@ -105,16 +105,6 @@ def test_many_small_writes_leave_few_folders_and_spare_the_base(
     assert values_in(reopened).keys() == {*range(8), *range(108 if write == "merge" else 100, 5100)}
 
 
-def shuffled_rows(spark) -> int:
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    tracker = spark.sparkContext.statusTracker()
-    jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag("merge"))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    ran = [stage for stage in stages if tracker.getStageInfo(stage)]
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
-
-
 def test_folding_in_a_large_merge_does_not_shuffle_the_unchanged_rows(spark, tmp_path):
     base = spark.range(100_000).selectExpr("id", "'old' AS value")
     table = StoredTable(spark, str(tmp_path), COLUMNS, ["id"]).create_if_absent(base)
@@ -123,7 +113,7 @@ def test_folding_in_a_large_merge_does_not_shuffle_the_unchanged_rows(spark, tmp
         table.merge(spark.range(99_500, 100_500).selectExpr("id", "'new' AS value"), spark.range(9))
     spark.sparkContext.removeJobTag("merge")
     assert len(table.obsolete_folders()) == 2
-    assert 0 < shuffled_rows(spark) < 10_000
+    assert 0 < shuffled_rows(spark, "merge") < 10_000
     assert values_in(table) == {at: "old" if at < 99_500 else "new" for at in range(9, 100_500)}
 
 
