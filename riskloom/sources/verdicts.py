@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.claims import refused_claimants
-from riskloom.operators.lookups import drop_matching, join_lookups, keep_matching
+from riskloom.operators.lookups import drop_matching, join_lookups, keep_matching, sieve
 from riskloom.scratch import materialise
 from riskloom.session import side_by_side
 from riskloom.sources.declared import Declarations
@@ -53,7 +53,10 @@ class Verdicts:
         self.files = materialise(files.join(refused, FILE, "left").withColumn("status", status))
 
     def faults(self) -> DataFrame:
-        """Every fault behind a rejection, with the offending line."""
+        """Every fault behind a rejection, with the offending line.
+
+        Few lines are at fault, so a sieve keeps the text of the others out of the shuffle.
+        """
         in_headers = self._headers.selectExpr(
             *FILE,
             f"'{BAD_HEADER}' AS status",
@@ -68,7 +71,9 @@ class Verdicts:
         in_keys = self._repeating_lines().select(
             *FILE, repeated.alias("status"), "line_no", key_column_name(self._declared), repeated
         )
-        return in_headers.union(in_lines).union(in_keys).join(self._lines, [*FILE, "line_no"])
+        faults, place = materialise(in_headers.union(in_lines).union(in_keys)), [*FILE, "line_no"]
+        suspected, _ = sieve(self._lines, place, faults)
+        return faults.join(suspected, place)
 
     def _by_content(self, stored: DataFrame) -> DataFrame:
         """Each file's ``status`` as far as it does not depend on keys; otherwise null."""
