@@ -42,12 +42,12 @@ def test_a_block_counts_and_splits_like_its_rows(size, monkeypatch):
 
 def test_equal_rows_share_a_record_and_grow_the_same_tree():
     draws, binning = np.random.default_rng(5), Binning([[-1.0, 0.0, 1.0]], 2, 3)
-    numbers = draws.normal(size=(6000, 1))
+    numbers, slots = draws.normal(size=(6000, 1)), draws.integers(1, 3, (6000, 1))
     rows = pa.table(
         {
-            "label": (numbers[:, 0] > draws.normal(size=6000)).astype(int),
+            "label": (numbers[:, 0] + slots[:, 0] > draws.normal(1.5, size=6000)).astype(int),
             "numbers": numbers.tolist(),
-            "slots": draws.integers(1, 3, (6000, 1)).tolist(),
+            "slots": slots.tolist(),
             "slot_values": [[1.0]] * 6000,
             "draws": draws.choice([0.1, 0.5, 1 - 2**-53], (6000, 1), p=[0.1, 0.1, 0.8]).tolist(),
         }
