@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.lookups import drop_matching, keep_matching, mark_matching
 from riskloom.registry import job
-from riskloom.scratch import materialise, short_lived_intermediates, work_folder
+from riskloom.scratch import intermediate_path, materialise, short_lived_intermediates, work_folder
 from riskloom.session import side_by_side, together
 from riskloom.sources.arrivals import Arrivals
 from riskloom.sources.conforming import conform_lines, write_conformed
@@ -94,10 +94,10 @@ def load_files(
             lines = _through_conformed_files(lines, f"{warehouse_dir}/conformed", declared)
         headers = materialise(read_headers(lines, declared))
         if not headers.isEmpty():
-            verdicts = Verdicts(lines, headers, _stored_keys(tables), declared)
+            verdicts = Verdicts(lines, headers, _stored_keys(tables), declared, keep_values=conform)
             _store_faults(verdicts, load_faults(spark, warehouse_dir))
             accepted = verdicts.files.where(f"status = '{LOADED}' AND NOT stored_before")
-            rows_for = partial(converted_rows, lines, accepted)
+            rows_for = partial(converted_rows, verdicts.checked if conform else lines, accepted)
             side_by_side(spark, lambda t: tables[t.name].append(rows_for(t)), declared.values())
             log.append(verdicts.files)
     side_by_side(spark, StoredTable.create_if_absent, tables.values())
@@ -230,11 +230,17 @@ def _through_conformed_files(lines: DataFrame, parent: str, declared: Declaratio
     headers = materialise(read_headers(lines, declared))
     if headers.isEmpty():
         return lines
-    conformed = materialise(conform_lines(lines, headers))
-    damaged = conformed.where("line IS NULL").select(*FILE)
-    unfit = materialise(damaged.union(headers.where("NOT usable").select(*FILE)).distinct())
-
     results = ResultFolder(spark, f"{parent}/run-{uuid.uuid4().hex}")
-    fit_lines, fit_headers = (drop_matching(rows, FILE, unfit) for rows in (conformed, headers))
-    write_conformed(fit_lines, fit_headers, declared, results)
-    return read_landing(spark, results.path).unionByName(keep_matching(lines, FILE, unfit))
+    working_space = ResultFolder(spark, intermediate_path(spark))
+    # Once the files are written, only the list of those left out is still needed.
+    with short_lived_intermediates(spark):
+        conformed = materialise(conform_lines(lines, headers))
+        damaged = conformed.where("line IS NULL").select(*FILE)
+        unusable = headers.where("NOT usable").select(*FILE)
+        unfit = working_space.write_table("unfit", damaged.union(unusable).distinct())
+        fit_lines, fit_headers = (drop_matching(rows, FILE, unfit) for rows in (conformed, headers))
+        write_conformed(fit_lines, fit_headers, declared, results)
+
+    # Set apart, or each later pass would scan all deliveries again to find these lines.
+    unfit_lines = materialise(keep_matching(lines, FILE, unfit))
+    return read_landing(spark, results.path).unionByName(unfit_lines)

@@ -1,6 +1,7 @@
 """Running jobs and their SQL definitions, and comparing what they return."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -101,13 +102,28 @@ def physical_plan(frame: DataFrame) -> str:
 
 
 def shuffled_rows(spark: SparkSession, tag: str) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, tag))
+
+
+def rows_scanned_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the action reads from files, its own intermediates included."""
+    tag = uuid.uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        action()
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    return sum(stage.inputRecords() for stage in _stages(spark, tag))
+
+
+def _stages(spark: SparkSession, tag: str) -> list:
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     tracker = spark.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
     ran = [stage for stage in stages if tracker.getStageInfo(stage)]
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
+    return [context.statusStore().lastStageAttempt(stage) for stage in ran]
 
 
 def dense_vectors(encoded_rows: list[dict]) -> dict[str, np.ndarray]:
