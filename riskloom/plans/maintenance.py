@@ -199,8 +199,7 @@ def refresh_feature_table(
 
     concerned = materialise(transactions.new_or_owned_by(users.new.selectExpr("id AS user_id")))
     joined = joined_features(concerned, tables.with_users(users.current()))
-    rebuilt = materialise(complete_rows(joined))
-    features.merge(rebuilt, deleted=concerned.join(rebuilt, "id", "left_anti"))
+    features.merge(complete_rows(joined, mark_as="complete"), deleted=~F.col("complete"))
     transactions.commit()
     users.commit()
     return features.read()

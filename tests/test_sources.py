@@ -18,7 +18,15 @@ from riskloom.sources.deliveries import read_landing, unpack_archive
 from riskloom.sources.results import ResultFolder
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import Tables
-from tests.support import assert_same_rows, by_key, configured, defined_rows, rows_of, shuffled_rows
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    configured,
+    defined_rows,
+    rows_of,
+    rows_scanned_by,
+    shuffled_rows,
+)
 
 COLUMNS = "id long, value string, rank int"
 
@@ -55,6 +63,29 @@ def test_a_table_takes_appends_merges_and_deletes(spark, tmp_path, rows):
     assert len(table.obsolete_folders()) == 4
 
 
+def test_a_merge_deletes_by_a_condition_unless_it_also_writes_the_key(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), COLUMNS, ["id"])
+    table.replace(rows(*((at, "old", 0) for at in range(1, 6))))
+    rivals = [(2, "gone", -1), (2, "new", 0), (3, "new", 0), (3, "gone", -1)]
+    changes = rows((1, "gone", -1), *rivals, (4, "unranked", None), (None, "gone", -1))
+    table.merge(changes, deleted=F.col("rank") < 0)
+    assert values_in(table) == {2: "new", 3: "new", 4: "unranked", 5: "old"}
+    table.merge(rows((2, "gone", -1)), deleted=F.col("rank") < 0)
+    assert values_in(table).keys() == {3, 4, 5}
+
+
+def test_changed_keys_are_measured_once_and_without_a_shuffle(spark, tmp_path):
+    base = spark.range(5000).selectExpr("id", "md5(string(id)) AS value")
+    table = StoredTable(spark, str(tmp_path), COLUMNS, ["id"]).create_if_absent(base)
+    with configured(spark, {BROADCAST_SETTING: "200000"}):
+        spark.sparkContext.addJobTag("measure")
+        table.merge(base)
+        spark.sparkContext.removeJobTag("measure")
+        assert rows_scanned_by(spark, table.read) == 0
+    assert shuffled_rows(spark, "measure") < 1000
+    assert not table.obsolete_folders()
+
+
 def test_precedence_beats_the_order_of_merging(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path), COLUMNS, ["id"], precedence=["rank"])
     table.replace(rows((1, "unranked", None), (2, "high", 5), (3, "first", 1)))
