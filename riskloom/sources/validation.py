append_transactions: stop reading and rewriting rows it has no use for

Symptom: An append read the whole stored table twice and wrote every checked line twice.
Evidence: 1,200,000 copied rows were scanned for file ids that they do not have, and 247,106 checked lines (51 MB) were joined to two key lookups and stored again only to set their reason. Files loaded earlier were parsed again before being dropped.
Fix: Narrow the rows before the costly steps: skip rows without a file id at the scan, leave loaded files out before parsing, and mark stored keys once per key. The lines then meet one lookup, and a single table is loaded without a second copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1585 -> 665 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 4.24 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 5729 -> 2834 s, shuffle 9.64 -> 10.51 GB, spill 0.00 -> 0.00 GB, read 28.43 -> 25.99 GB, longest task 63 -> 32 s, peak JVM execution memory of a task 337 -> 337 MB; with hot keys, at 1 GB of input CPU 1545 -> 754 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.20 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.csv_fields import field_text, split_fields
-from riskloom.operators.lookups import join_lookups, keep_matching
+from riskloom.operators.lookups import drop_matching, join_lookups, keep_matching, mark_matching
 from riskloom.operators.skew import spread_if_small
 from riskloom.scratch import materialise
 from riskloom.sources.declared import Declarations, DeclaredColumn, DeclaredTable
@@ -113,9 +113,13 @@ def check_lines(lines: DataFrame, headers: DataFrame, declared: Declarations) ->
     )
 
 
-def validate(lines: DataFrame, declared: Declarations) -> DataFrame:
-    """Read the headers, check the lines under them, and keep the outcome for repeated use."""
-    headers = materialise(read_headers(lines, declared))
+def validate(lines: DataFrame, declared: Declarations, skip: DataFrame | None = None) -> DataFrame:
+    """Read the headers, check the lines under them, and keep the outcome for repeated use.
+
+    The files in ``skip`` are left out before their lines are parsed.
+    """
+    headers = read_headers(lines, declared)
+    headers = materialise(headers if skip is None else drop_matching(headers, FILE, skip))
     own = lines.where(F.col("table_name").isin(*declared))
     return materialise(check_lines(own, headers, declared))
 
@@ -139,19 +143,25 @@ def converted_rows(lines: DataFrame, headers: DataFrame, table: DeclaredTable) -
     return typed.select(f"{_record_name(table)}.*", *DELIVERY_ORDER)
 
 
-def mark_repeats(checked: DataFrame, among: Column) -> DataFrame:
-    """Add ``repeated``: the line meets ``among``, and so does an earlier one with its key."""
-    place = F.struct(*DELIVERY_ORDER)
-    firsts = materialise(
+def mark_repeats(checked: DataFrame, among: Column, taken: DataFrame | None = None) -> DataFrame:
+    """Add ``repeated``: the line meets ``among``, and so does an earlier one with its key.
+
+    A key in ``taken`` counts as repeated from its first line on.
+    """
+    key, place = ["table_name", "key"], F.struct(*DELIVERY_ORDER)
+    uses = (
         checked.where(among & F.isnotnull("key"))
-        .groupBy("table_name", "key")
+        .groupBy(*key)
         .agg(F.min(place).alias("_first"), F.count("*").alias("_lines"))
-        .where("_lines > 1")
-        .drop("_lines")
     )
-    repeated = F.coalesce(among & (place > F.col("_first")), F.lit(False))
-    marked = join_lookups(checked, ["table_name", "key"], firsts).withColumn("repeated", repeated)
-    return marked.drop("_first")
+    if taken is None:
+        uses = uses.withColumn("_taken", F.lit(False))
+    else:
+        uses = mark_matching(uses, key, taken, "_taken")
+    firsts = materialise(uses.where("_lines > 1 OR _taken").drop("_lines"))
+    repeated = F.coalesce(among & (F.col("_taken") | (place > F.col("_first"))), F.lit(False))
+    marked = join_lookups(checked, key, firsts).withColumn("repeated", repeated)
+    return marked.drop("_first", "_taken")
 
 
 def refuse_keys(checked: DataFrame, taken: Column, declared: Declarations) -> DataFrame:
